@@ -1,0 +1,12 @@
+"""The codes that the shop's systems use."""
+
+# The states of an order, in the order in which it passes through them.
+ORDER_STATUSES = ("placed", "shipped", "completed", "return_pending", "returned")
+UNSETTLED_STATUSES = ("placed", "shipped", "return_pending")
+RETURN_STATUSES = ("return_pending", "returned")
+
+# The ways in which an order can be paid.
+PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
+
+# The choices that the account form offers.
+GENDERS = ("Female", "Male", "Non-binary")
