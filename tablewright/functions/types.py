@@ -79,6 +79,8 @@ def same_type(left: DataType, right: DataType) -> bool:
 def cast_exactly(source: StructField, target: StructField) -> Column:
     """Convert a column, failing the job on a value that would be nulled, rounded or cut."""
     original = column(source.name)
+    if source == target:
+        return original
     value, lost = original, []
     if not same_type(source.dataType, target.dataType):
         value = original.try_cast(target.dataType)

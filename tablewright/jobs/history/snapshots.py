@@ -156,7 +156,7 @@ def order_status_history(
     load_incremental(set_aside, updates.where(~usable), Incremental(key="batch_no", repeatable=True))
     for batch in pending_batches(updates, "batch_no", history):
         take_snapshot(history, latest_states(batch.rows), config, properties=batch.progress)
-    seconds = F.timestamp_diff("second", VALID_FROM, VALID_TO).alias("seconds_in_status")
+    seconds = F.expr(f"({VALID_TO} - {VALID_FROM}) DIV INTERVAL 1 SECOND AS seconds_in_status")
     return history.read().select("id", VALID_FROM, "status", VALID_TO, seconds)
 
 

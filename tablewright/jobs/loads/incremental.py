@@ -8,7 +8,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.jobs.codes import ORDER_STATUSES, RETURN_STATUSES
+from tablewright.jobs.conventions import (
+    BY_ID_RANGE,
+    BY_ORDER_MONTH,
+    BY_UPDATE_MONTH,
+    NEWEST_CHANGE,
+    ORDER_STATUSES,
+    RETURN_STATUSES,
+)
 from tablewright.materializations.audited import Gate, load_audited
 from tablewright.materializations.backfill import backfill
 from tablewright.materializations.incremental import Incremental, load_incremental
@@ -16,18 +23,12 @@ from tablewright.materializations.summaries import Summary
 from tablewright.operators.rows import stack_labelled
 from tablewright.sources.batches import pending_batches
 from tablewright.sources.tables import read_table
-from tablewright.warehouse import Relation, Warehouse, if_large, monthly, ranges
+from tablewright.warehouse import Relation, Warehouse, if_large
 from tablewright.warehouse.partitioning import PartitionBy
 
 ORDER_COLUMNS = ("id", "user_id", "order_date", "status", "updated_at", "batch_no")
 MERGED_COLUMNS = ("id", "user_id", "order_date", "status", "coupon_codes", "updated_at", "batch_no")
 RECEIPT_COLUMNS = ("store_code", "receipt_no", "id", "status", "updated_at", "batch_no")
-NEWEST_CHANGE = ("updated_at", "change_id")
-
-# Changes reach back a few months, so in these layouts most of a large table is never rewritten.
-BY_ORDER_MONTH = monthly("order_date")
-BY_UPDATE_MONTH = monthly("updated_at")
-BY_ID_RANGE = ranges("id", 100_000_000)
 
 BACKFILL_RUNS = 6
 TOLERATED_OFFENDERS = Fraction(5, 100)
@@ -57,7 +58,7 @@ def orders_past_high_water_mark(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Append only the changes later than the latest stored one. Late rows are skipped for good."""
-    config = Incremental(high_water_mark="updated_at")
+    config = Incremental(high_water_mark="updated_at", fill_when_empty=False)
     return _load_orders(spark, data_dir, warehouse, "newer_orders", config)
 
 
@@ -130,6 +131,7 @@ def orders_with_late_changes(
         key="id",
         high_water_mark="updated_at",
         lookback=timedelta(days=7),
+        fill_when_empty=False,
         latest_by=NEWEST_CHANGE,
         never_older_by="updated_at",
     )

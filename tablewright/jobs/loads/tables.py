@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.jobs.codes import UNSETTLED_STATUSES
+from tablewright.jobs.conventions import UNSETTLED_STATUSES
 from tablewright.materializations.incremental import Incremental
 from tablewright.operators.rows import stack
 from tablewright.plans import Ephemeral, Model, Project, Source, Table, View, build

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import longest, words
-from tablewright.jobs.codes import RETURN_STATUSES
+from tablewright.jobs.conventions import RETURN_STATUSES
 from tablewright.operators.joins import lookup
 from tablewright.operators.python_steps import map_frames, map_series
 from tablewright.plans import Ephemeral, Model, Project, Source, build

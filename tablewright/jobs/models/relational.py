@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.jobs.codes import ORDER_STATUSES, UNSETTLED_STATUSES
+from tablewright.jobs.conventions import ORDER_STATUSES, UNSETTLED_STATUSES
 from tablewright.jobs.projects.shop_models import STAGING_QUERIES
 from tablewright.operators.joins import lookup, matching, not_matching
 from tablewright.operators.metrics import sums_by_category

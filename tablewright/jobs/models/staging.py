@@ -7,7 +7,7 @@ from tablewright.functions.dates import dateadd, parse_date, start_of_day, times
 from tablewright.functions.hashing import fingerprint, register_digest, surrogate_key
 from tablewright.functions.text import empty_as_null, split_part
 from tablewright.functions.types import cast_as, safe_cast
-from tablewright.jobs.codes import RETURN_STATUSES
+from tablewright.jobs.conventions import RETURN_STATUSES
 from tablewright.jobs.projects.shop_models import STAGING_QUERIES
 from tablewright.sources.tables import read_table
 

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs.conventions import BY_ORDER_MONTH, NEWEST_CHANGE
 from tablewright.jobs.projects.shop_models import (
     RAW_TABLES,
     STAGING_QUERIES,
-    cents_by_order,
     in_currency,
     shop_project,
+    with_cents_paid,
     with_order_history,
 )
 from tablewright.materializations.incremental import Incremental
 from tablewright.materializations.summaries import Summary
-from tablewright.operators.rows import stack
+from tablewright.operators.joins import matching
+from tablewright.operators.rows import latest_per_key, stack
 from tablewright.plans import BuildResult, Seed, Source, build
 from tablewright.plans.catalog import store_catalog
 from tablewright.sources.batches import pending_batches
 from tablewright.sources.tables import read_table, table_path
-from tablewright.warehouse import Warehouse, if_large, monthly
+from tablewright.warehouse import Warehouse, if_large
 
 # How to get a row's money in cents, for the relations that hold any.
 CENTS = {
@@ -74,34 +76,38 @@ def shop_verdicts(
 def refreshed_customer_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Fold each batch of order changes in, and recompute the customers who gain or lose by it."""
+    """Fold each batch of order changes in, and recompute the customers who gain or lose by it.
+
+    The order table keeps what each order was paid, so a run sums only its own batch's payments.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def staged(model: str, source: str) -> DataFrame:
         return spark.sql(STAGING_QUERIES[model], **{source: read_table(spark, data_dir, source)})
 
     customers = staged("stg_customers", "raw_customers").select("customer_id")
-    paid = warehouse["order_cents"]
+    payments = staged("stg_payments", "raw_payments")
     mart = Summary(
         warehouse["customer_order_history"],
-        warehouse["current_orders"],
+        warehouse["paid_orders"],
         "customer_id",
-        lambda orders, narrow: with_order_history(narrow(customers), orders, paid.read()),
+        lambda orders, narrow: with_order_history(narrow(customers), orders),
     )
     if mart.table.recover() is None:
         orders = staged("stg_orders", "raw_orders")
-        mart.detail.store(orders, if_large(orders, monthly("order_date")))
-        paid.store(cents_by_order(staged("stg_payments", "raw_payments")))
+        mart.detail.store(with_cents_paid(orders, payments), if_large(orders, BY_ORDER_MONTH))
         mart.rebuild()
 
     updates = (
         read_table(spark, data_dir, "order_updates")
         .where("id IS NOT NULL")
-        .withColumnsRenamed({"id": "order_id", "user_id": "customer_id"})
+        .select("id", "user_id", "order_date", "status", "batch_no", *NEWEST_CHANGE)
     )
-    latest_state = Incremental(key="order_id", latest_by=("updated_at", "change_id"))
     for batch in pending_batches(updates, "batch_no", mart.table):
-        mart.load(batch.rows, latest_state, batch.progress)
+        newest = latest_per_key(batch.rows, "id", NEWEST_CHANGE)
+        orders = spark.sql(STAGING_QUERIES["stg_orders"], raw_orders=newest)
+        changed = with_cents_paid(orders, matching(payments, orders, "order_id"))
+        mart.load(changed, Incremental(key="order_id"), batch.progress)
     return mart.table.read()
 
 
@@ -109,5 +115,7 @@ def _build(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, only: list[str] | None = None
 ) -> BuildResult:
     warehouse = warehouse or Warehouse.scratch(spark)
-    project = shop_project(Source(name, table_path(data_dir, name)) for name in RAW_TABLES)
+    for name in RAW_TABLES:
+        warehouse[name].attach(table_path(data_dir, name))
+    project = shop_project(Source(name, table=warehouse[name].sql_name) for name in RAW_TABLES)
     return build(project, warehouse, select=only, with_checks=only is None).raise_on_failure()

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.jobs.codes import ORDER_STATUSES, PAYMENT_METHODS
+from tablewright.jobs.conventions import ORDER_STATUSES, PAYMENT_METHODS
 from tablewright.operators.checks import AcceptedValues, NotNull, Relationships, Unique
 from tablewright.operators.joins import lookup
 from tablewright.operators.metrics import sums_by_category
@@ -69,28 +69,23 @@ def customers(
     stg_customers: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame
 ) -> DataFrame:
     """Each customer with their order history and lifetime value; nulls if they never ordered."""
-    return with_order_history(stg_customers, stg_orders, cents_by_order(stg_payments))
+    return with_order_history(stg_customers, with_cents_paid(stg_orders, stg_payments))
 
 
-def cents_by_order(stg_payments: DataFrame) -> DataFrame:
-    return stg_payments.groupBy("order_id").agg(F.sum("cents").alias("cents"))
+def with_cents_paid(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Payments are summed by order first, so no order is paired with each of its payments."""
+    paid = stg_payments.groupBy("order_id").agg(F.sum("cents").alias("cents"))
+    return lookup(stg_orders, paid, "order_id")
 
 
-def with_order_history(
-    stg_customers: DataFrame, stg_orders: DataFrame, paid: DataFrame
-) -> DataFrame:
-    """Payments are summed by order beforehand, so no order is paired with each of its payments."""
-    history = (
-        lookup(stg_orders, paid, "order_id")
-        .groupBy("customer_id")
-        .agg(
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("most_recent_order"),
-            F.count("order_id").alias("number_of_orders"),
-            in_currency(F.sum(F.col("cents").cast("decimal(19,0)"))).alias(
-                "customer_lifetime_value"
-            ),
-        )
+def with_order_history(stg_customers: DataFrame, paid_orders: DataFrame) -> DataFrame:
+    # Repeated order rows count their payments again, which can take the sum beyond 64 bits.
+    cents = F.sum(F.col("cents").cast("decimal(19,0)"))
+    history = paid_orders.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("most_recent_order"),
+        F.count("order_id").alias("number_of_orders"),
+        in_currency(cents).alias("customer_lifetime_value"),
     )
     return lookup(stg_customers, history, "customer_id")
 

@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.jobs.codes import GENDERS, ORDER_STATUSES, PAYMENT_METHODS
+from tablewright.jobs.conventions import GENDERS, ORDER_STATUSES, PAYMENT_METHODS
 from tablewright.operators.checks import (
     AcceptedValues,
     Check,

@@ -6,12 +6,13 @@ Each job takes all that has arrived and stops; run in the same warehouse again,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.jobs.codes import PAYMENT_METHODS, RETURN_STATUSES
-from tablewright.jobs.loads.incremental import (
+from tablewright.jobs.conventions import (
     BY_ID_RANGE,
     BY_ORDER_MONTH,
     BY_UPDATE_MONTH,
     NEWEST_CHANGE,
+    PAYMENT_METHODS,
+    RETURN_STATUSES,
 )
 from tablewright.operators.checks import AcceptedValues
 from tablewright.operators.joins import lookup, matching

@@ -1,7 +1,8 @@
 """Folding a batch into a stored table."""
 
+from collections.abc import Callable
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ class Incremental:
     update_columns    for merge, the only columns that a matched row takes
     high_water_mark   take only rows past the table's greatest value of this column
     lookback          how far behind that mark to start, to catch late rows
+    fill_when_empty   an empty table, which has no mark, takes the whole batch rather than nothing
     latest_by         reduce the batch to each key's row with the greatest of these columns
     never_older_by    drop a row if the table holds its key with greater values of these columns
     on_schema_change  one of ``POLICIES``
@@ -48,6 +50,7 @@ class Incremental:
     update_columns: Names = ()
     high_water_mark: str | None = None
     lookback: timedelta | int | None = None
+    fill_when_empty: bool = True
     latest_by: Names = ()
     never_older_by: Names = ()
     on_schema_change: str = "ignore"
@@ -86,10 +89,12 @@ def load_incremental(
     *,
     full_refresh: bool = False,
     properties: Properties | None = None,
+    before_change: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Run an incremental model once. A refused or failed load leaves the previous rows.
 
     If there is no table yet, or only a view, or on a ``full_refresh``, the batch becomes the table.
+    Otherwise ``before_change`` is shown the very rows that are about to be loaded.
     """
     require_columns(config.key, batch.columns, "key")
     existing = target.recover()
@@ -101,17 +106,22 @@ def load_incremental(
     schema = evolved_schema(
         stored.schema, batch.schema, config.on_schema_change, widen=not config.enforce_schema
     )
-    if config.high_water_mark:
+    if config.high_water_mark and not (config.fill_when_empty and stored.isEmpty()):
         batch = past_high_water_mark(batch, stored, config.high_water_mark, config.lookback)
-    batch = _reduce(batch, config)
+    unused = without(batch.columns, [*schema.names, *as_names(config.latest_by)])
+    batch = _reduce(batch.drop(*unused), config)
     if config.never_older_by:
         batch = drop_stale(batch, stored, config.key, config.never_older_by)
+    if config.effective_strategy == "merge":
+        config = _with_protected_columns(config, schema.names, batch.columns)
     batch = conform(batch, schema)
 
     reshaped = not _only_gains_columns(stored.schema, schema)
     with target.staged(batch) if _must_stage(config, reshaped) else nullcontext(batch) as rows:
         if config.effective_strategy == "merge" and not config.latest_by:
             require_unique_key(rows, config.key, allow_null=True)
+        if before_change:
+            before_change(rows)
         _write(target, existing, rows, config, schema, properties or {})
 
 
@@ -129,6 +139,14 @@ def _reduce(batch: DataFrame, config: Incremental) -> DataFrame:
     return latest_per_key(batch, config.key, config.latest_by) if config.latest_by else batch
 
 
+def _with_protected_columns(config: Incremental, stored: Names, offered: Names) -> Incremental:
+    """Spell out what a matched row keeps, which includes every column that the batch lacks."""
+    require_columns(config.exclude_columns or config.update_columns, stored, "merge")
+    updated = without(config.update_columns or offered, config.exclude_columns)
+    protected = {*without(stored, updated), *without(stored, offered)}
+    return replace(config, exclude_columns=sorted(protected), update_columns=())
+
+
 def _must_stage(config: Incremental, reshaped: bool) -> bool:
     """Whether the batch is read several times, or only after the table has been replaced."""
     if config.effective_strategy == "append":
@@ -182,16 +200,11 @@ def _fold(stored: DataFrame, batch: DataFrame, config: Incremental) -> DataFrame
         return stored.unionByName(batch)
     if config.effective_strategy == "delete+insert":
         return delete_insert(stored, batch, config.key, predicates)
-    protected = config.exclude_columns
-    require_columns(config.exclude_columns or config.update_columns, stored.columns, "merge")
-    if config.update_columns:
-        protected = without(stored.columns, config.update_columns)
-    return merge(stored, batch, config.key, predicates, protected)
+    return merge(stored, batch, config.key, predicates, config.exclude_columns)
 
 
 def _touched(stored: DataFrame, batch: DataFrame, config: Incremental) -> DataFrame:
     """The replaced rows, and the rows that take their place."""
     eligible = stored.where(all_of(as_names(config.predicates)))
     replaced = matching(eligible, batch, config.key, nulls_match=True)
-    mixes_rows = config.exclude_columns or config.update_columns
-    return replaced.unionByName(_fold(replaced, batch, config) if mixes_rows else batch)
+    return replaced.unionByName(_fold(replaced, batch, config) if config.exclude_columns else batch)

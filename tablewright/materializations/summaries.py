@@ -1,7 +1,7 @@
 """Keeping a summary table in step with the detail table under it."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -61,12 +61,16 @@ class Summary:
         if config.effective_strategy != "delete+insert":
             raise ConfigError("a summary follows a detail table that is loaded by delete+insert")
         pending = self.table.warehouse[f"{self.table.name}__pending"]
-        self.detail.recover()
-        with self.detail.staged(batch) as rows:
+
+        def note_groups(rows: DataFrame) -> None:
             replaced = matching(self.detail.read(), rows, config.key, nulls_match=True)
             group = columns(self.group_by)
             affected = replaced.select(group).union(rows.select(group)).distinct()
             load_incremental(pending, affected, Incremental())
-            load_incremental(self.detail, rows, replace(config, repeatable=True))
-        self.refresh(pending.read(), properties)
-        pending.drop()
+
+        load_incremental(self.detail, batch, config, before_change=note_groups)
+        if pending.describe() is None:
+            self.rebuild(properties)
+        else:
+            self.refresh(pending.read(), properties)
+            pending.drop()

@@ -4,6 +4,7 @@ Names given to the library are always plain text: ``Pay Method`` and ``a.b`` eac
 column. They compare without regard to case, as they do in Spark SQL.
 """
 
+import functools
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -26,7 +27,7 @@ def quote_text(text: str) -> str:
 
 def column(name: str | Column) -> Column:
     """The column with exactly this name; a ``Column`` passes through."""
-    return F.col(quote(name)) if isinstance(name, str) else name
+    return _named_column(name) if isinstance(name, str) else name
 
 
 def columns(names: Names) -> list[Column]:
@@ -48,3 +49,9 @@ def require_columns(names: Names, available: Iterable[str], role: str) -> None:
     missing = without(names, available)
     if missing:
         raise ConfigError(f"unknown {role} column: {', '.join(missing)}")
+
+
+@functools.lru_cache(maxsize=4096)
+def _named_column(name: str) -> Column:
+    """Columns are immutable, and making one takes some twenty calls into the JVM."""
+    return F.col(quote(name))

@@ -54,21 +54,15 @@ def merge(
 
 
 def past_high_water_mark(
-    batch: DataFrame,
-    target: DataFrame,
-    mark_column: str,
-    lookback: timedelta | int | None = None,
-    *,
-    all_without_mark: bool = False,
+    batch: DataFrame, target: DataFrame, mark_column: str, lookback: timedelta | int | None = None
 ) -> DataFrame:
     """The batch rows strictly after the target's greatest ``mark_column``, less the ``lookback``.
 
-    A target without any value in that column admits nothing, unless ``all_without_mark``.
+    A target without any value in that column admits nothing.
     """
     greatest = F.max(column(mark_column))
     mark = target.agg(greatest if lookback is None else greatest - F.lit(lookback)).scalar()
-    admitted = column(mark_column) > mark
-    return batch.where(admitted | mark.isNull() if all_without_mark else admitted)
+    return batch.where(column(mark_column) > mark)
 
 
 def drop_stale(batch: DataFrame, target: DataFrame, key: Names, order_by: Names) -> DataFrame:

@@ -23,9 +23,12 @@ def number_rows(rows: DataFrame, order_by: Names, name: str = "row_no") -> DataF
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    # Equal rows compress to almost nothing, so adaptive execution would merge their ranges again.
+    range_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*columns(order_by), "_origin")
+        .repartitionByRange(range_count, *columns(order_by), "_origin")
+        .sortWithinPartitions(columns(order_by))
         .select(
             *columns(rows.columns),
             F.spark_partition_id().alias("_range"),

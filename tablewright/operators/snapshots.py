@@ -182,13 +182,14 @@ def versions_from_observations(
         .withColumn(VALID_TO, F.lead(start).over(in_day))
     )
 
-    settled = F.col("_before").isNotNull() & F.col(VALID_TO).isNotNull()
+    opens_day = F.col("_before").isNull()
+    settled = ~opens_day & F.col(VALID_TO).isNotNull()
     latest_first = Window.partitionBy(columns(key)).orderBy(start.desc())
     later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     next_change = F.when(F.col("_repeats"), F.col(VALID_TO)).otherwise(start)
     edges = (
         daily.where(~settled)
-        .withColumn("_repeats", holds(state == F.lead(state).over(latest_first)))
+        .withColumn("_repeats", holds(opens_day & (state == F.lead(state).over(latest_first))))
         .withColumn(VALID_TO, F.coalesce(VALID_TO, F.min(next_change).over(later)))
         .where(~F.col("_repeats"))
     )

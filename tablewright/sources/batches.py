@@ -16,7 +16,7 @@ LAST_BATCH_PROPERTY = "tablewright.last_batch"
 class Batch:
     """One delivery. ``label`` is its number or time as text, and ``value`` the same in its type."""
 
-    label: str
+    label: str | None
     value: Column
     rows: DataFrame
     size: int
@@ -24,13 +24,14 @@ class Batch:
     @property
     def progress(self) -> dict[str, str]:
         """The table property to publish with this batch, so that it is not offered again."""
-        return {LAST_BATCH_PROPERTY: self.label}
+        return {} if self.label is None else {LAST_BATCH_PROPERTY: self.label}
 
 
 def pending_batches(feed: DataFrame, batch_column: str, target: Relation) -> list[Batch]:
     """The feed's batches after the last one that ``target`` took, in rising order.
 
-    Only the label and size of each batch are fetched; its rows stay a filter on the feed.
+    Only the label and size of each batch are fetched; its rows stay a filter on the feed. If there
+    is neither a target nor a row yet, one empty batch without a label lets the first run create it.
     """
     label = column(batch_column)
     label_type = feed.select(label).schema[0].dataType
@@ -46,4 +47,6 @@ def pending_batches(feed: DataFrame, batch_column: str, target: Relation) -> lis
             raise KeyViolation(f"{size} row(s) belong to no batch: {batch_column} is null")
         value = F.lit(text).cast(label_type)
         batches.append(Batch(text, value, feed.where(label == value), size))
+    if existing is None and not batches:
+        return [Batch(None, F.lit(None).cast(label_type), feed, 0)]
     return batches

@@ -21,6 +21,8 @@ _FIELD_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 _FILE_OPTIONS = {
     "header": True,
     "escape": '"',
+    # By default this is the NUL character, which would then vanish from the text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -32,11 +32,14 @@ class TextType:
     spark_type: str
     pattern: str | None = None
 
+    def matches(self, text: Column) -> Column:
+        return text.rlike(rf"\A(?:{self.pattern})\z")
+
     def parse(self, text: Column) -> Column:
         """The value, or null if the text does not spell one."""
         if self.pattern is None:
             return text
-        return F.when(text.rlike(rf"\A(?:{self.pattern})\z"), text.try_cast(self.spark_type))
+        return F.when(self.matches(text), text.try_cast(self.spark_type))
 
     def refuses(self, text: Column) -> Column:
         """Whether a non-null text spells no value, or a number beyond the type's range."""
@@ -59,6 +62,7 @@ DATE_OR_TIMESTAMP = TextType("timestamp", "timestamp_ntz", f"{_DAY}(?: {_TIME})?
 
 # A column gets the first of these that fits all of its values.
 INFERENCE_ORDER = (BOOLEAN, INT, BIGINT, PLAIN_DOUBLE, PLAIN_DATE, DATE_OR_TIMESTAMP)
+_TYPE_BITS = {kind: 1 << place for place, kind in enumerate(INFERENCE_ORDER)}
 
 # A type that is declared by name accepts everything that Spark itself writes for it.
 _DECLARED_PATTERNS = {
@@ -100,18 +104,13 @@ def infer_types(values: DataFrame, column_key: Names) -> DataFrame:
     type that it fits, and a column keeps the bits common to all of its values.
     """
     value = F.col("value")
-    bits = {candidate: 1 << place for place, candidate in enumerate(INFERENCE_ORDER)}
-    fitting = sum(
-        F.when(candidate.parse(value).isNotNull(), bit).otherwise(0)
-        for candidate, bit in bits.items()
-    )
     evidence = values.groupBy(columns(column_key)).agg(
-        F.bit_and(F.when(value.isNotNull(), fitting)).alias("_fitting"),
+        F.bit_and(_fitting_types(value)).alias("_fitting"),
         F.count(value).alias("value_count"),
         F.max(F.octet_length(value)).alias("_longest"),
     )
     typed = F.coalesce(
-        *[F.when(F.col("_fitting").bitwiseAND(bit) != 0, kind.name) for kind, bit in bits.items()]
+        *[F.when(F.col("_fitting").bitwiseAND(bit) != 0, kind.name) for kind, bit in _TYPE_BITS.items()]
     )
     text_length = F.when(typed.isNull(), F.greatest("_longest", F.lit(LEAST_TEXT_LENGTH)))
     return evidence.select(
@@ -120,3 +119,27 @@ def infer_types(values: DataFrame, column_key: Names) -> DataFrame:
         "value_count",
         text_length.alias("text_length"),
     )
+
+
+def _fitting_types(value: Column) -> Column:
+    """Tests run from cheap to costly. A cast that fails is slow, so none is tried in vain."""
+
+    def bits(*kinds: TextType) -> int:
+        return sum(_TYPE_BITS[kind] for kind in kinds)
+
+    whole = value.try_cast("bigint")
+    whole_types = (
+        F.when(whole.between(-(2**31), 2**31 - 1), bits(INT, BIGINT, PLAIN_DOUBLE))
+        .when(whole.isNotNull(), bits(BIGINT, PLAIN_DOUBLE))
+        .otherwise(bits(PLAIN_DOUBLE))
+    )
+    starts_like_a_number = F.left(value, F.lit(1)).between("-", "9")
+    return (
+        F.when(value.isNull(), None)
+        .when(~starts_like_a_number, F.when(BOOLEAN.matches(value), bits(BOOLEAN)).otherwise(0))
+        .when(BIGINT.matches(value), whole_types)
+        .when(PLAIN_DOUBLE.matches(value), bits(PLAIN_DOUBLE))
+        .when(PLAIN_DATE.parse(value).isNotNull(), bits(PLAIN_DATE, DATE_OR_TIMESTAMP))
+        .when(DATE_OR_TIMESTAMP.parse(value).isNotNull(), bits(DATE_OR_TIMESTAMP))
+        .otherwise(0)
+    )

@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablewright.errors import ConfigError
 from tablewright.functions.types import declared_type
 from tablewright.names import column, columns, quote, quote_text, require_columns, without
+from tablewright.operators.schema_change import conform
 from tablewright.warehouse.partitioning import (
     Partition,
     PartitionBy,
@@ -49,6 +50,7 @@ LARGEST_PATCH_SHARE = 0.5
 _WORKING_NAME = re.compile(
     r"(?P<owner>\w+)__(?:backup|patch|pending|(?P<unfinished>build|stage)_[0-9a-f]{12})"
 )
+_APPEND_PROPERTY = "tablewright.append_under_way"
 _REPLACED_PARTITION = "_replaced_partition"
 _OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 _overwrite_mode_lock = threading.Lock()
@@ -124,7 +126,7 @@ class Relation:
         backup, patch = self._working("backup"), self._working("patch")
         if backup.name in present:
             if self.name not in present:
-                backup._rename(self)
+                backup._rename(self, ())
             self._sync_partitions(self._table().partitions)
             backup.drop()
         if patch.name in present:
@@ -133,6 +135,13 @@ class Relation:
             working = _WORKING_NAME.fullmatch(name)
             if working and working["owner"] == self.name and working["unfinished"]:
                 self.warehouse[name]._drop_table()
+        existing = self.describe()
+        if existing is None or _APPEND_PROPERTY not in existing.properties:
+            return existing
+        announced = json.loads(existing.properties[_APPEND_PROPERTY])
+        self.spark.catalog.refreshTable(self.sql_name)
+        arrived = self._file_count() > announced["files"]
+        self._finish_append(announced["properties"] if arrived else {})
         return self.describe()
 
     def store(
@@ -145,12 +154,12 @@ class Relation:
         self._replace(self.recover(), rows, as_partitions(partition_by), properties or {})
         return self.read()
 
-    def store_view(self, query: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
+    def store_view(self, query: str, arguments: Mapping[str, object] | None = None) -> None:
         """Store a query as a view. A query that does not compile leaves the old relation."""
         existing = self.recover()
         replaces_table = existing is not None and existing.kind == "table"
         if replaces_table:
-            self._rename(self._working("backup"))
+            self._rename(self._working("backup"), existing.partitions)
         try:
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {self.sql_name} AS\n{query}", dict(arguments or {})
@@ -158,19 +167,33 @@ class Relation:
         finally:
             if replaces_table:
                 self.recover()
-        return self.read()
 
-    def attach(self, path: str) -> DataFrame:
+    def attach(self, path: str) -> None:
         """Register Parquet files as an external table: they are not copied and never removed."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name} USING parquet LOCATION {quote_text(path)}"
         )
-        return self.read()
+        self._sync_partitions(self._table().partitions)
+        self.spark.catalog.refreshTable(self.sql_name)
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
-        """Add rows, matched to the table's columns by name, without touching the stored ones."""
-        self._insert(rows, self._writable().partitions)
-        self.set_properties(properties)
+        """Add rows, matched to the table's columns by name, without touching the stored ones.
+
+        An insert cannot set properties. They are announced first, with the number of files, from
+        which ``recover`` can tell whether the rows of a stopped append arrived.
+        """
+        partitions = self._writable().partitions
+        if not properties:
+            self._insert(rows, partitions)
+            return
+        announced = {"files": self._file_count(), "properties": dict(properties)}
+        self.set_properties({_APPEND_PROPERTY: json.dumps(announced)})
+        try:
+            self._insert(rows, partitions)
+        except Exception:
+            self.recover()
+            raise
+        self._finish_append(properties)
 
     def overwrite_partitions(self, rows: DataFrame, properties: Properties | None = None) -> None:
         """Replace exactly the partitions for which there are ``rows``."""
@@ -200,9 +223,8 @@ class Relation:
                 self._write_patch(rows, labels, properties or {})
                 self._apply_patch()
                 return
-        declared = [column(f.name).alias(f.name, metadata=f.metadata) for f in stored.schema]
         carried = {**table.properties, **(properties or {})}
-        self._replace(table, change(stored).select(declared), table.partitions, carried)
+        self._replace(table, conform(change(stored), stored.schema), table.partitions, carried)
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Add columns in the catalog alone; stored rows read as null in them."""
@@ -277,11 +299,10 @@ class Relation:
         build = self._write_working("build", rows, partitions, properties)
         backup = self._working("backup") if existing and existing.kind == "table" else None
         if backup:
-            self._rename(backup)
+            self._rename(backup, existing.partitions)
         elif existing:
             self.drop()
-        build._rename(self)
-        self._sync_partitions(partitions)
+        build._rename(self, partitions)
         if backup:
             backup._drop_table()
 
@@ -296,6 +317,13 @@ class Relation:
         in_table_order = columns(self.spark.table(self.sql_name).columns)
         rows.select(in_table_order).write.insertInto(self.sql_name, overwrite)
 
+    def _file_count(self) -> int:
+        return len(self.spark.table(self.sql_name).inputFiles())
+
+    def _finish_append(self, properties: Properties) -> None:
+        self.set_properties(properties)
+        self.spark.sql(f"ALTER TABLE {self.sql_name} UNSET TBLPROPERTIES ('{_APPEND_PROPERTY}')")
+
     def _overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         # Inserts ignore the writer option of this name and would empty every other partition.
         with _overwrite_mode_lock:
@@ -326,7 +354,7 @@ class Relation:
             F.explode(F.lit(labels)).alias(_REPLACED_PARTITION)
         )
         contents = rows.unionByName(markers, allowMissingColumns=True)
-        self._write_working("build", contents, (), properties)._rename(self._working("patch"))
+        self._write_working("build", contents, (), properties)._rename(self._working("patch"), ())
 
     def _apply_patch(self) -> None:
         """Copy the patch into the table. Doing so again after a stop gives the same table."""
@@ -343,11 +371,15 @@ class Relation:
         self.set_properties(patch._table().properties)
         patch._drop_table()
 
-    def _rename(self, other: "Relation") -> None:
+    def _rename(self, other: "Relation", partitions: Sequence[Partition]) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} RENAME TO {other.sql_name}")
+        other._sync_partitions(partitions)
 
     def _sync_partitions(self, partitions: Sequence[Partition]) -> None:
-        """After a rename the catalog can still point at the partitions' old folders."""
+        """After a rename the catalog can still point at the partitions' old folders.
+
+        The table would read as empty, and dropping it would empty whichever table has its old name.
+        """
         if partitions:
             self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
 

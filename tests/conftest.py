@@ -1,5 +1,6 @@
 from collections.abc import Callable, Iterator
 
+import hypothesis
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright import Warehouse, build_session
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=15,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    # Every example runs Spark jobs, so shrinking a failure would take many minutes.
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -45,3 +58,8 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
         return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
     return build
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd_tables"))

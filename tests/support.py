@@ -1,17 +1,22 @@
 """Helpers for comparing Spark results with expected rows and with DuckDB."""
 
+import itertools
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from typing import TypeVar
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs import expected_sql
 
+T = TypeVar("T")
+
 FAULT = "fault made up for the test"
 
 
@@ -76,3 +81,38 @@ def assert_matches_sql(job: Callable, result: DataFrame, folder: str) -> None:
         assert fetch(layout, "actual") == fetch(layout, "expected")
         unexpected, missing = fetch(surplus, "actual", "expected"), fetch(surplus, "expected", "actual")
         assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
+
+
+class Stopped(BaseException):
+    """Stands for the death of the application, which no ``except Exception`` gets to see."""
+
+
+def stops_at_every_statement(start: Callable[[], T], work: Callable[[T], object]) -> Iterator[T]:
+    """Run ``work`` on a fresh ``start()`` again and again, letting it make one more change each time.
+
+    From the stop on, no statement or insert goes through, so not even ``finally`` can tidy up. The
+    last run is the one that finishes.
+    """
+    for allowed in itertools.count():
+        state, changes = start(), itertools.count()
+
+        def mortal(method: Callable, allowed: int = allowed, changes: Iterator = changes) -> Callable:
+            def call(self: object, text: str, *args: object, **options: object) -> object:
+                reads_only = text.lstrip().startswith(("SHOW", "DESCRIBE", "SELECT"))
+                if not reads_only and next(changes) >= allowed:
+                    raise Stopped
+                return method(self, text, *args, **options)
+
+            return call
+
+        try:
+            with (
+                patch.object(SparkSession, "sql", mortal(SparkSession.sql)),
+                patch.object(DataFrameWriter, "insertInto", mortal(DataFrameWriter.insertInto)),
+            ):
+                work(state)
+        except Stopped:
+            yield state
+        else:
+            yield state
+            return
