@@ -7,6 +7,7 @@ from tablewright.errors import (
     SchemaChangeError,
     TablewrightError,
 )
+from tablewright.materializations.checks import store_checks
 from tablewright.materializations.incremental import (
     Incremental,
     alter_column_type,
@@ -17,14 +18,27 @@ from tablewright.materializations.snapshots import Snapshot, take_snapshot
 from tablewright.materializations.summaries import Summary
 from tablewright.operators.checks import (
     AcceptedValues,
+    Fresh,
     Never,
+    NoOverlap,
     NotNull,
     Relationships,
     Thresholds,
     Unique,
     run_checks,
 )
-from tablewright.plans import Ephemeral, Model, Project, Seed, Singular, Source, Table, View, build
+from tablewright.plans import (
+    Ephemeral,
+    Macro,
+    Model,
+    Project,
+    Seed,
+    Singular,
+    Source,
+    Table,
+    View,
+    build,
+)
 from tablewright.plans.folder import load_project
 from tablewright.session import build_session
 from tablewright.sources.csv import read_csv
@@ -35,10 +49,13 @@ __all__ = [
     "BuildFailed",
     "ConfigError",
     "Ephemeral",
+    "Fresh",
     "Incremental",
     "KeyViolation",
+    "Macro",
     "Model",
     "Never",
+    "NoOverlap",
     "NotNull",
     "Project",
     "Relation",
@@ -65,5 +82,6 @@ __all__ = [
     "ranges",
     "read_csv",
     "run_checks",
+    "store_checks",
     "take_snapshot",
 ]

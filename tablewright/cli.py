@@ -1,13 +1,15 @@
-"""The command line: build or test a project folder, and catalog or compare what is stored."""
+"""Build or test a project folder, run a ready-made job, and catalog or compare what is stored."""
 
 import argparse
+import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tablewright.errors import ConfigError, TablewrightError
+from tablewright.jobs import find_jobs
 from tablewright.operators.diff import count_differences
 from tablewright.plans.build import BuildResult, build, check
 from tablewright.plans.catalog import catalog
@@ -20,6 +22,8 @@ EXIT_OK, EXIT_FINDINGS, EXIT_MISUSE = 0, 1, 2
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     arguments = _parser().parse_args(argv)
+    if arguments.command == "jobs":
+        return _list_jobs()
     try:
         spark = spark or build_session(arguments.master, dict(arguments.conf))
         return arguments.run(spark, arguments)
@@ -33,16 +37,18 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="Spark master; by default the one of spark-submit")
     session.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
 
-    project = argparse.ArgumentParser(add_help=False, parents=[session])
+    place = argparse.ArgumentParser(add_help=False, parents=[session])
+    place.add_argument("--schema", help="where the tables are kept; by default a scratch schema")
+    place.add_argument("--location", help="the folder for a schema that does not exist yet")
+
+    project = argparse.ArgumentParser(add_help=False, parents=[place])
     project.add_argument("folder", help="the folder that holds project.toml")
-    project.add_argument("--schema", help="where the tables are kept; by default a scratch schema")
-    project.add_argument("--location", help="the folder for a schema that does not exist yet")
     project.add_argument("--select", nargs="+", help="name, +name, name+ or tag:label")
     project.add_argument("--exclude", nargs="+", default=[])
     project.add_argument("--var", type=_variable, action="append", default=[], metavar="NAME=VALUE")
 
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
 
     command = commands.add_parser("build", parents=[project], help="build a project and test it")
     command.add_argument("--full-refresh", action="store_true", help="rebuild incremental models")
@@ -54,6 +60,14 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("test", parents=[project], help="test what is already built")
     command.set_defaults(run=_test)
 
+    commands.add_parser("jobs", help="list the ready-made jobs and what each is for")
+
+    command = commands.add_parser("run", parents=[place], help="run a ready-made job")
+    command.add_argument("job")
+    command.add_argument("data_dir", help="the folder that holds the raw <table>.parquet")
+    command.add_argument("--output", help="a new Parquet folder for the result, else it is shown")
+    command.set_defaults(run=_run_job)
+
     command = commands.add_parser("catalog", parents=[session], help="profile a schema's columns")
     command.add_argument("schema")
     command.set_defaults(run=_catalog)
@@ -97,12 +111,30 @@ def _test(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if not arguments.schema:
         raise ConfigError("name the --schema in which the project was built")
     project = load_project(arguments.folder, dict(arguments.var))
-    warehouse = _warehouse(spark, arguments)
+    warehouse = _existing_warehouse(spark, arguments.schema)
     return _report(check(project, warehouse, select=arguments.select, exclude=arguments.exclude))
 
 
+def _list_jobs() -> int:
+    _print_aligned((name, inspect.getdoc(job).splitlines()[0]) for name, job in find_jobs().items())
+    return EXIT_OK
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    job = find_jobs().get(arguments.job)
+    if job is None:
+        raise ConfigError(f"there is no job {arguments.job!r}; 'tablewright jobs' lists them")
+    stores = "warehouse" in inspect.signature(job).parameters
+    result = job(spark, arguments.data_dir, *([_warehouse(spark, arguments)] if stores else []))
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+    return EXIT_OK
+
+
 def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    _show(catalog(Warehouse(spark, arguments.schema), estimate_distinct=True))
+    _show(catalog(_existing_warehouse(spark, arguments.schema), estimate_distinct=True))
     return EXIT_OK
 
 
@@ -112,9 +144,17 @@ def _diff(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    if arguments.schema:
-        return Warehouse.open(spark, arguments.schema, arguments.location)
-    return Warehouse.scratch(spark)
+    if not arguments.schema:
+        return Warehouse.scratch(spark)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        print("warning: without a metastore, later runs will not know these tables", file=sys.stderr)
+    return Warehouse.open(spark, arguments.schema, arguments.location)
+
+
+def _existing_warehouse(spark: SparkSession, schema: str) -> Warehouse:
+    if not spark.catalog.databaseExists(schema):
+        raise ConfigError(f"the session's catalog has no schema {schema}")
+    return Warehouse(spark, schema)
 
 
 def _report(result: BuildResult) -> int:
@@ -123,11 +163,15 @@ def _report(result: BuildResult) -> int:
     return EXIT_FINDINGS if statuses & {"failed", "error"} else EXIT_OK
 
 
-def _show(report: DataFrame) -> list:
+def _show(report: DataFrame) -> list[Row]:
     """Print a report, which has a row per model, check or column, and return its rows."""
     rows = report.collect()
-    lines = [report.columns, *(["" if v is None else str(v) for v in row] for row in rows)]
+    _print_aligned([report.columns, *rows])
+    return rows
+
+
+def _print_aligned(rows: Iterable[Sequence[object]]) -> None:
+    lines = [["" if value is None else str(value) for value in row] for row in rows]
     widths = [max(map(len, cells)) for cells in zip(*lines, strict=True)]
     for line in lines:
         print("  ".join(map(str.ljust, line, widths)).rstrip())
-    return rows

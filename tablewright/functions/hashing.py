@@ -55,6 +55,6 @@ def register_digest(spark: SparkSession) -> None:
         digests = [None if content is None else hex_digest(name, content) for name, content in pairs]
         return pa.array(digests, pa.string())
 
-    if not spark.catalog.functionExists("hashlib_digest"):
+    if not spark.catalog.functionExists("digest"):
         spark.udf.register("hashlib_digest", hashlib_digest)
         spark.sql(_DIGEST_FUNCTION)

@@ -7,11 +7,26 @@ goes on from what it stored there.
 Where plain SQL can state a job's result, ``<job>.sql`` beside its module does so for DuckDB.
 """
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
 
+def find_jobs() -> dict[str, Callable]:
+    """Every job of this package, by the name of its function."""
+    found = pkgutil.walk_packages(__path__, f"{__name__}.")
+    return {
+        name: function
+        for module in (importlib.import_module(entry.name) for entry in found)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def expected_sql(job: Callable) -> str | None:
     """The DuckDB query that gives the same rows as the job, if there is one."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

@@ -13,6 +13,9 @@ PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
 # The choices that the account form offers.
 GENDERS = ("Female", "Male", "Non-binary")
 
+# When the raw tables and the live accounts were copied, in UTC.
+EXPORTED_AT = "2025-07-01 00:00:00"
+
 # Of several changes to an order, the one with the greatest of these values counts.
 NEWEST_CHANGE = ("updated_at", "change_id")
 

@@ -1,6 +1,6 @@
 """Histories of accounts and of order statuses."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import start_of_day, timestamp_literal
 from tablewright.functions.hashing import surrogate_key
+from tablewright.jobs.conventions import EXPORTED_AT
 from tablewright.materializations.incremental import Incremental, load_incremental
 from tablewright.materializations.snapshots import Snapshot, take_snapshot
+from tablewright.names import without
+from tablewright.operators.checks import NoOverlap
 from tablewright.operators.rows import latest_per_key
 from tablewright.operators.snapshots import (
     CHANGE_TYPE,
+    HISTORY_COLUMNS,
     UPDATED_AT,
     VALID_FROM,
     VALID_TO,
@@ -27,10 +31,9 @@ from tablewright.sources.tables import read_table
 from tablewright.warehouse import Relation, Warehouse, if_large, monthly
 
 ACCOUNT_DETAILS = ("first_name", "last_name", "email", "gender", "ip_address")
-LIVE_ACCOUNTS_AT = "2025-07-01 00:00:00"
 
 # The account table enforces its key, so no run has to verify it.
-BY_UPDATE_TIME = Snapshot("id", updated_at="updated_at", verify_key=False)
+BY_UPDATE_TIME = Snapshot("id", updated_at="updated_at", verify_key=False, repeatable=True)
 BY_UPDATE_TIME_WITH_DELETES = replace(BY_UPDATE_TIME, hard_deletes=True)
 
 
@@ -39,7 +42,7 @@ def snapshot_extracts(
 ) -> DataFrame:
     """Snapshot the named columns of every extract that the history has not seen, in time order."""
     layout = if_large(extracts, monthly(VALID_TO))
-    config = replace(config, partition_by=layout, verify_key=False)
+    config = replace(config, partition_by=layout, verify_key=False, repeatable=True)
     for extract in pending_batches(extracts, "extracted_at", history):
         source = extract.rows.select("id", *names)
         take_snapshot(history, source, config, extract.value, properties=extract.progress)
@@ -97,6 +100,31 @@ def complete_account_history(
     return history.select("id", VALID_FROM, *names, VALID_TO)
 
 
+def snapshot_growing_extracts(warehouse: Warehouse, deliveries: Iterable[DataFrame]) -> DataFrame:
+    """Check every column of extracts that gain columns from one delivery to the next.
+
+    The history gains them too, and the run that first sees one opens a version for each of its ids.
+    """
+    history, config = warehouse["growing_account_history"], Snapshot("id", check="all")
+    for extracts in deliveries:
+        names = without(extracts.columns, ("id", "extracted_at"))
+        snapshot_extracts(history, extracts, names, config)
+    versions = history.read()
+    details = without(versions.columns, ("id", *HISTORY_COLUMNS))
+    return versions.select("id", VALID_FROM, *details, VALID_TO)
+
+
+def overlapping_account_versions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Audit the history with deletes for versions that would answer a lookup in time twice.
+
+    They arise when an account returns with an update time from before it was seen to be gone.
+    """
+    history = account_history_with_deletes(spark, data_dir, warehouse)
+    return NoOverlap("present_account_history", "id").offenders(lambda _: history)
+
+
 def orders_with_email_at_the_time(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -145,6 +173,7 @@ def order_status_history(
         check="status",
         partition_by=if_large(export, monthly(VALID_FROM)),
         verify_key=False,
+        repeatable=True,
     )
 
     def latest_states(rows: DataFrame) -> DataFrame:
@@ -176,9 +205,9 @@ def _last_extracted_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = read_table(spark, data_dir, "user_extracts")
     sightings = extracts.select("id", "email", "updated_at", "extracted_at")
     last_seen = latest_per_key(sightings, "id", "extracted_at").drop("extracted_at")
-    return open_versions(last_seen, BY_UPDATE_TIME, timestamp_literal(LIVE_ACCOUNTS_AT))
+    return open_versions(last_seen, BY_UPDATE_TIME, timestamp_literal(EXPORTED_AT))
 
 
 def _live_changes(spark: SparkSession, data_dir: str, history: DataFrame) -> DataFrame:
     live = read_table(spark, data_dir, "raw_users").select("id", "email", "updated_at")
-    return change_set(live, history, BY_UPDATE_TIME_WITH_DELETES, timestamp_literal(LIVE_ACCOUNTS_AT))
+    return change_set(live, history, BY_UPDATE_TIME_WITH_DELETES, timestamp_literal(EXPORTED_AT))

@@ -21,6 +21,7 @@ from tablewright.materializations.backfill import backfill
 from tablewright.materializations.incremental import Incremental, load_incremental
 from tablewright.materializations.summaries import Summary
 from tablewright.operators.rows import stack_labelled
+from tablewright.plans import Model, Project, Source, build
 from tablewright.sources.batches import pending_batches
 from tablewright.sources.tables import read_table
 from tablewright.warehouse import Relation, Warehouse, if_large
@@ -30,6 +31,8 @@ ORDER_COLUMNS = ("id", "user_id", "order_date", "status", "updated_at", "batch_n
 MERGED_COLUMNS = ("id", "user_id", "order_date", "status", "coupon_codes", "updated_at", "batch_no")
 RECEIPT_COLUMNS = ("store_code", "receipt_no", "id", "status", "updated_at", "batch_no")
 
+QUOTED_PAYMENTS = "SELECT `col_A`, `Order`, `Pay Method`, `col_B` FROM {legacy_payments}"
+
 BACKFILL_RUNS = 6
 TOLERATED_OFFENDERS = Fraction(5, 100)
 
@@ -37,19 +40,34 @@ TOLERATED_OFFENDERS = Fraction(5, 100)
 def load_batches(
     target: Relation, feed: DataFrame, batch_column: str, config: Incremental
 ) -> DataFrame:
-    """Run an incremental model once for every batch of a stored feed that it has not yet taken."""
-    config = replace(config, repeatable=True, partition_by=if_large(feed, config.partition_by))
+    """Run an incremental model once for every batch of a stored feed that it has not yet taken.
+
+    The table takes the model's layout once it or the feed has grown large.
+    """
+    layout = if_large(feed, config.partition_by)
+    if config.partition_by and not layout and target.recover():
+        layout = if_large(target.read(), config.partition_by)
+    config = replace(config, repeatable=True, partition_by=layout)
     for batch in pending_batches(feed, batch_column, target):
         load_incremental(target, batch.rows, config, properties=batch.progress)
     return target.read()
 
 
+def start_from_export(
+    target: Relation, data_dir: str, names: Sequence[str], partition_by: PartitionBy = ()
+) -> None:
+    """Fill an order table that does not exist yet with the named columns of the order export."""
+    if target.recover() is None:
+        orders = _export(target.spark, data_dir).select(*names)
+        target.store(orders, if_large(orders, partition_by))
+
+
 def appended_orders(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Append every change to the order export. Columns are matched by name, not by position."""
     target = (warehouse or Warehouse.scratch(spark))["appended_orders"]
-    _start_from_export(target, data_dir, ORDER_COLUMNS)
+    start_from_export(target, data_dir, ORDER_COLUMNS)
     updates = read_table(spark, data_dir, "order_updates").select(*reversed(ORDER_COLUMNS))
     return load_batches(target, updates, "batch_no", Incremental(strategy="append"))
 
@@ -134,8 +152,9 @@ def orders_with_late_changes(
         fill_when_empty=False,
         latest_by=NEWEST_CHANGE,
         never_older_by="updated_at",
+        partition_by=BY_ORDER_MONTH,
     )
-    _start_from_export(target, data_dir, ORDER_COLUMNS, BY_ORDER_MONTH)
+    start_from_export(target, data_dir, ORDER_COLUMNS, config.partition_by)
     updates = read_table(spark, data_dir, "order_updates").where("id IS NOT NULL")
     return load_batches(target, updates, "batch_no", config)
 
@@ -147,7 +166,8 @@ def orders_with_months_replaced(
     target = (warehouse or Warehouse.scratch(spark))["monthly_orders"]
     config = Incremental(strategy="insert_overwrite", partition_by="order_month")
     names = ["order_month", "id", "user_id", "order_date", "status", "batch_no"]
-    for rows in (_export(spark, data_dir), read_table(spark, data_dir, "order_updates")):
+    first_rows = [] if target.recover() else [_export(spark, data_dir)]
+    for rows in (*first_rows, read_table(spark, data_dir, "order_updates")):
         by_month = rows.withColumn("order_month", F.trunc("order_date", "month"))
         load_incremental(target, by_month.select(names), config)
     return target.read().select(names)
@@ -210,7 +230,7 @@ def daily_order_summary(
     )
     if summary.table.recover() is None:
         names = ("id", "user_id", "order_date", "status")
-        _start_from_export(summary.detail, data_dir, names, BY_ORDER_MONTH)
+        start_from_export(summary.detail, data_dir, names, BY_ORDER_MONTH)
         summary.rebuild()
     updates = read_table(spark, data_dir, "order_updates").where("id IS NOT NULL")
     for batch in pending_batches(updates, "batch_no", summary.table):
@@ -235,7 +255,7 @@ def gated_order_loads(
     """Test each batch for missing ids and unknown statuses, and refuse it if over 5% offend."""
     warehouse = warehouse or Warehouse.scratch(spark)
     target, ledger = warehouse["published_orders"], warehouse["publish_ledger"]
-    _start_from_export(target, data_dir, ("id", "user_id", "status"), BY_ID_RANGE)
+    start_from_export(target, data_dir, ("id", "user_id", "status"), BY_ID_RANGE)
     gate = Gate(F.isnull("id") | ~F.col("status").isin(*ORDER_STATUSES), TOLERATED_OFFENDERS)
     updates = read_table(spark, data_dir, "order_updates")
     config = Incremental(key="id", repeatable=True)
@@ -247,26 +267,32 @@ def gated_order_loads(
 def audited_order_loads(warehouse: Warehouse, data_dir: str, updates: DataFrame) -> DataFrame:
     """Replace orders by id and report what each load changed. After a stop, just run it again."""
     target, ledger = warehouse["audited_orders"], warehouse["load_ledger"]
-    _start_from_export(target, data_dir, ("id", "user_id", "status", "updated_at"), BY_UPDATE_MONTH)
+    start_from_export(target, data_dir, ("id", "user_id", "status", "updated_at"), BY_UPDATE_MONTH)
     config = Incremental(key="id", repeatable=True)
     return load_audited(target, ledger, updates, "batch_no", config).select(
         "batch_no", "rows_before", "rows_deleted", "rows_inserted", "rows_after"
     )
 
 
+def reload_legacy_payments(warehouse: Warehouse, payments: DataFrame, runs: int) -> DataFrame:
+    """Store payments whose column names need quoting, and run a keyed model over them repeatedly.
+
+    The names keep their case and spaces in both tables. Returns the model under plain names.
+    """
+    source = warehouse["legacy_payments"]
+    source.store(payments)
+    model = Model("quoted_payments", QUOTED_PAYMENTS, Incremental(key="col_A", repeatable=True))
+    project = Project([Source(source.name, table=source.sql_name), model])
+    for _ in range(runs):
+        build(project, warehouse).raise_on_failure()
+    return warehouse[model.name].read().toDF("col_a", "order_ref", "pay_method", "col_b")
+
+
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order export, which came before every batch."""
     return read_table(spark, data_dir, "raw_orders").withColumn("batch_no", F.lit(None).cast("int"))
 
 
-def _start_from_export(
-    target: Relation, data_dir: str, names: Sequence[str], partition_by: PartitionBy = ()
-) -> None:
-    if target.recover() is None:
-        orders = _export(target.spark, data_dir).select(*names)
-        target.store(orders, if_large(orders, partition_by))
-
-
 def _load_orders(
     spark: SparkSession,
     data_dir: str,
@@ -276,5 +302,5 @@ def _load_orders(
     names: Sequence[str] = ORDER_COLUMNS,
 ) -> DataFrame:
     target = (warehouse or Warehouse.scratch(spark))[table]
-    _start_from_export(target, data_dir, names, config.partition_by)
+    start_from_export(target, data_dir, names, config.partition_by)
     return load_batches(target, read_table(spark, data_dir, "order_updates"), "batch_no", config)

@@ -1,30 +1,89 @@
 """Changing the columns of a table that already holds rows."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import SchemaChangeError
 from tablewright.functions.types import bounded_text, declared_type
+from tablewright.jobs.conventions import BY_ID_RANGE, BY_ORDER_MONTH
+from tablewright.jobs.loads.incremental import start_from_export
 from tablewright.materializations.incremental import (
     Incremental,
     alter_column_type,
     load_incremental,
 )
+from tablewright.operators.rows import one_row, stack
 from tablewright.sources.batches import pending_batches
 from tablewright.sources.tables import read_table
-from tablewright.warehouse import Warehouse
+from tablewright.warehouse import Relation, Warehouse
 
+GUARDED_COLUMNS = ("id", "user_id", "order_date", "status")
 LEAST_GENDER_WIDTH = 10
 
+log = logging.getLogger(__name__)
+
+
+def load_ignoring_drift(
+    warehouse: Warehouse, data_dir: str, batches: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Replace orders by id in a table whose readers rely on its columns staying as they are.
+
+    A batch's extra columns are dropped. A batch that lacks one is refused; later ones still run.
+    """
+    target = warehouse["steady_orders"]
+    start_from_export(target, data_dir, (*GUARDED_COLUMNS, "coupon_codes"), BY_ORDER_MONTH)
+    config = Incremental(key="id", on_schema_change="ignore", repeatable=True)
+    for name, batch in batches.items():
+        _offer(target, name, batch, config)
+    return target.read()
+
+
+def load_refusing_drift(
+    warehouse: Warehouse, data_dir: str, batches: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Append only the batches that have exactly the table's columns, and report on each attempt."""
+    target = warehouse["guarded_orders"]
+    start_from_export(target, data_dir, GUARDED_COLUMNS, BY_ORDER_MONTH)
+    attempts = []
+    for name, batch in batches.items():
+        at_fault = _offer(target, name, batch, Incremental(on_schema_change="fail"))
+        attempts.append(
+            one_row(
+                warehouse.spark,
+                attempt=name,
+                outcome="refused" if at_fault else "loaded",
+                differing_column=F.lit(at_fault).cast("string"),
+                target_rows=F.lit(target.read().count()).cast("bigint"),
+            )
+        )
+    return warehouse["load_attempts"].store(stack(attempts))
+
+
+def load_with_new_columns(warehouse: Warehouse, data_dir: str, batch: DataFrame) -> DataFrame:
+    """Let the order table gain the feed's channel and nested shipping, and keep its old notes.
+
+    Returns the stored orders with their shipping shown as a carrier and a number of parcels.
+    """
+    target = warehouse["extended_orders"]
+    start_from_export(target, data_dir, ("id", "status", "note"), BY_ID_RANGE)
+    config = Incremental(key="id", on_schema_change="append_new_columns", repeatable=True)
+    load_incremental(target, batch, config)
+    parcel_count = F.array_size("shipping.parcel_grams").alias("parcel_count")
+    return target.read().select("id", "status", "note", "channel", "shipping.carrier", parcel_count)
+
 
 def orders_in_feed_schema(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Let the order table follow the feed, which dropped a column, widened one and added one."""
     target = (warehouse or Warehouse.scratch(spark))["synced_orders"]
-    target.store(read_table(spark, data_dir, "raw_orders").select("id", "status", "item_count", "note"))
-    batch = read_table(spark, data_dir, "order_updates").select("id", "status", "item_count", "channel")
+    start_from_export(target, data_dir, ("id", "status", "item_count", "note"), BY_ID_RANGE)
+    updates = read_table(spark, data_dir, "order_updates")
     config = Incremental(key="id", on_schema_change="sync_all_columns", repeatable=True)
-    load_incremental(target, batch, config)
+    load_incremental(target, updates.select("id", "status", "item_count", "channel"), config)
     return target.read()
 
 
@@ -45,10 +104,21 @@ def users_with_widened_gender(
     """Append new accounts to a table whose ``VARCHAR`` gender grows to fit every extract."""
     target = (warehouse or Warehouse.scratch(spark))["bounded_users"]
     extracts = read_table(spark, data_dir, "user_extracts")
+    config = Incremental(high_water_mark="id")
     needed_width = F.greatest(F.max(F.length("gender")), F.lit(LEAST_GENDER_WIDTH))
     for extract in pending_batches(extracts, "extracted_at", target):
         (width,) = extract.rows.agg(needed_width).first()
         batch = extract.rows.select("id", "email", bounded_text("gender", width))
-        load_incremental(target, batch, Incremental(high_water_mark="id"), properties=extract.progress)
+        load_incremental(target, batch, config, properties=extract.progress)
     users = target.read()
     return users.withColumn("gender_width", F.lit(declared_type(users.schema["gender"]).length))
+
+
+def _offer(target: Relation, name: str, batch: DataFrame, config: Incremental) -> str | None:
+    """Load the batch, or name the first column for which it is refused."""
+    try:
+        load_incremental(target, batch, config)
+    except SchemaChangeError as refusal:
+        log.warning("%s refused the batch %r: %s", target.name, name, refusal)
+        return refusal.columns[0].lower()
+    return None

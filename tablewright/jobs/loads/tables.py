@@ -1,5 +1,9 @@
 """Storing a query as a table, a view, a temporary table or nothing at all."""
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,8 @@ from tablewright.plans import Ephemeral, Model, Project, Source, Table, View, bu
 from tablewright.sources.tables import read_table, table_path
 from tablewright.warehouse import Warehouse, if_large, monthly
 
+log = logging.getLogger(__name__)
+
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order, null included: how many payments it has, their sum and the largest."""
@@ -20,6 +26,21 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_payment_table(warehouse: Warehouse, data_dir: str, proposed: DataFrame) -> DataFrame:
+    """Store the payments, rebuild the table as their totals, then try the ``proposed`` rows in it.
+
+    If these cannot be computed, the failure is logged and readers go on seeing the totals.
+    """
+    table, payments = warehouse["payments"], read_table(warehouse.spark, data_dir, "raw_payments")
+    table.store(payments)
+    table.store(payment_totals(payments))
+    try:
+        table.store(proposed)
+    except (PySparkException, Py4JJavaError) as error:
+        log.error("%s was not rebuilt: %s", table.name, str(error).strip().splitlines()[0])
+    return table.read()
+
+
 def returned_orders_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -1,5 +1,8 @@
 -- The points that each order's payments earn. Refunds take points back.
-SELECT order_id, sum(bigint(amount) * points_per_unit) DIV 100 AS points
-FROM {raw_payments}
-JOIN {point_rates} USING (payment_method)
-GROUP BY order_id
+WITH rated AS (
+    SELECT order_id, sum(bigint(amount) * points_per_unit) AS rated_cents
+    FROM {raw_payments}
+    JOIN {point_rates} USING (payment_method)
+    GROUP BY order_id
+)
+SELECT order_id, {whole_units}(rated_cents) AS points FROM rated

@@ -1,14 +1,17 @@
 """Data tests on the raw tables: their offenders, and reports with a verdict for each."""
 
 import functools
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.jobs.conventions import GENDERS, ORDER_STATUSES, PAYMENT_METHODS
+from tablewright.jobs.conventions import EXPORTED_AT, GENDERS, ORDER_STATUSES, PAYMENT_METHODS
+from tablewright.materializations.checks import offenders_table, store_checks
 from tablewright.operators.checks import (
     AcceptedValues,
     Check,
+    Fresh,
     Never,
     NotNull,
     Reader,
@@ -21,6 +24,7 @@ from tablewright.operators.checks import (
 from tablewright.operators.joins import lookup
 from tablewright.operators.rows import stack_labelled
 from tablewright.sources.tables import read_table
+from tablewright.warehouse import Warehouse
 
 REFUND_THRESHOLDS = {
     "default": Thresholds(),
@@ -38,6 +42,12 @@ ACCOUNT_CHECKS = (
     AcceptedValues("raw_users", "gender", GENDERS, severity="warn"),
 )
 
+PAYMENT_CHECKS = (
+    NotNull("raw_payments", "amount", keep_offenders=True),
+    Never("raw_payments", "amount = 0", name="zero_amount", severity="warn", keep_offenders=True),
+    Relationships("raw_payments", "order_id", to="raw_orders", field="id", keep_offenders=True),
+)
+
 
 def repeated_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and emails that should be unique and are not, with how often each occurs."""
@@ -114,6 +124,28 @@ def account_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(ACCOUNT_CHECKS, tables.get).select(full_name, "severity", "failures", "verdict")
 
 
+def kept_payment_offenders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Test the payments and keep each test's offenders in a table, for whoever has to mend them."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    store_checks(warehouse, PAYMENT_CHECKS, _raw_tables(spark, data_dir))
+    kept = {check.test_name: warehouse[offenders_table(check)].read() for check in PAYMENT_CHECKS}
+    return stack_labelled("test_name", kept)
+
+
+def freshness_verdicts(spark: SparkSession, data_dir: str, at: str = EXPORTED_AT) -> DataFrame:
+    """Tell which sources had stopped delivering, before any model is built on stale rows."""
+    checks = [
+        Fresh("raw_orders", "updated_at", timedelta(days=1), at),
+        Fresh("raw_users", "updated_at", timedelta(days=7), at),
+        Fresh("people", "created_at", timedelta(days=1), at, severity="warn"),
+        Fresh("user_extracts", "extracted_at", timedelta(days=92), at, severity="warn"),
+    ]
+    report = run_checks(checks, _raw_tables(spark, data_dir))
+    return report.selectExpr("model_name AS source_name", "column_name", "severity", "verdict")
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> Reader:
     return functools.cache(functools.partial(read_table, spark, data_dir))
 

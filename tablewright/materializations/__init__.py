@@ -1 +1 @@
-"""The operators applied to stored tables: loads, snapshots, seeds and maintained summaries."""
+"""The operators applied to stored tables: loads, snapshots, seeds, summaries and checks."""

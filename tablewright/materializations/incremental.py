@@ -13,7 +13,7 @@ from tablewright.functions.logic import all_of
 from tablewright.functions.types import declared_type, spark_type, with_type
 from tablewright.names import Names, as_names, require_columns, without
 from tablewright.operators.incremental import delete_insert, drop_stale, merge, past_high_water_mark
-from tablewright.operators.joins import matching
+from tablewright.operators.joins import matching_batch
 from tablewright.operators.rows import latest_per_key, require_unique_key
 from tablewright.operators.schema_change import POLICIES, conform, evolved_schema
 from tablewright.warehouse import Description, Relation
@@ -39,7 +39,7 @@ class Incremental:
     never_older_by    drop a row if the table holds its key with greater values of these columns
     on_schema_change  one of ``POLICIES``
     enforce_schema    never widen a column; a value that does not fit fails the load
-    partition_by      the layout of a newly built table
+    partition_by      the layout of a new table, and of a stored one that has none yet
     repeatable        the batch is cheap and gives the same rows each time, so do not stage it
     """
 
@@ -81,6 +81,10 @@ class Incremental:
             return self.strategy
         return (self.strategy or "delete+insert") if self.key else "append"
 
+    @property
+    def is_keyed(self) -> bool:
+        return self.effective_strategy in ("delete+insert", "merge")
+
 
 def load_incremental(
     target: Relation,
@@ -116,13 +120,20 @@ def load_incremental(
         config = _with_protected_columns(config, schema.names, batch.columns)
     batch = conform(batch, schema)
 
-    reshaped = not _only_gains_columns(stored.schema, schema)
-    with target.staged(batch) if _must_stage(config, reshaped) else nullcontext(batch) as rows:
+    layout = existing.partitions or as_partitions(config.partition_by)
+    rebuilds = layout != existing.partitions or not _only_gains_columns(stored.schema, schema)
+    must_stage = _must_stage(config, rebuilds, is_shown=before_change is not None)
+    with target.staged(batch) if must_stage else nullcontext(batch) as rows:
         if config.effective_strategy == "merge" and not config.latest_by:
             require_unique_key(rows, config.key, allow_null=True)
         if before_change:
             before_change(rows)
-        _write(target, existing, rows, config, schema, properties or {})
+        # A keyed load writes a table without partitions anew, so new columns can come with it.
+        if rebuilds or (config.is_keyed and not layout and schema.names != stored.columns):
+            _rebuild(target, replace(existing, partitions=layout), rows, config, schema, properties)
+        else:
+            target.add_columns([field for field in schema if field.name not in stored.columns])
+            _change_in_place(target, rows, config, properties)
 
 
 def alter_column_type(target: Relation, name: str, type_name: str) -> None:
@@ -147,13 +158,14 @@ def _with_protected_columns(config: Incremental, stored: Names, offered: Names)
     return replace(config, exclude_columns=sorted(protected), update_columns=())
 
 
-def _must_stage(config: Incremental, reshaped: bool) -> bool:
-    """Whether the batch is read several times, or only after the table has been replaced."""
-    if config.effective_strategy == "append":
-        return False
-    if config.effective_strategy == "insert_overwrite":
-        return reshaped
-    return not config.repeatable or bool(config.latest_by or config.never_older_by)
+def _must_stage(config: Incremental, rebuilds: bool, is_shown: bool) -> bool:
+    """Whether a second reading of the batch would be costly or could give other rows."""
+    if config.effective_strategy == "insert_overwrite" and rebuilds:
+        return True
+    if is_shown and config.latest_by:
+        return True
+    read_again = config.is_keyed or is_shown
+    return read_again and (not config.repeatable or bool(config.never_older_by))
 
 
 def _only_gains_columns(old: StructType, new: StructType) -> bool:
@@ -161,37 +173,36 @@ def _only_gains_columns(old: StructType, new: StructType) -> bool:
     return all(kept.get(field.name) == declared_type(field) for field in old)
 
 
-def _write(
+def _rebuild(
     target: Relation,
-    existing: Description,
+    table: Description,
     batch: DataFrame,
     config: Incremental,
     schema: StructType,
-    properties: Properties,
+    properties: Properties | None,
 ) -> None:
-    strategy, stored = config.effective_strategy, target.read()
-    added = [field for field in schema if field.name not in stored.columns]
-    rewrites_all = strategy != "append" and not existing.partitions
-    if not _only_gains_columns(stored.schema, schema) or (added and rewrites_all):
-        rows = conform(stored, schema)
-        if strategy != "insert_overwrite":
-            rows = conform(_fold(rows, batch, config), schema)
-            target.store(rows, existing.partitions, {**existing.properties, **properties})
-            return
-        target.store(rows, existing.partitions, existing.properties)
+    """Load the batch while writing the whole table with other columns or in another layout."""
+    stored = conform(target.read(), schema)
+    if config.effective_strategy == "insert_overwrite":
+        target.store(stored, table.partitions, table.properties)
+        target.overwrite_partitions(batch, properties)
     else:
-        target.add_columns(added)
+        rows = conform(_fold(stored, batch, config), schema)
+        target.store(rows, table.partitions, {**table.properties, **(properties or {})})
 
-    if strategy == "append":
-        target.append(batch, properties)
-    elif strategy == "insert_overwrite":
+
+def _change_in_place(
+    target: Relation, batch: DataFrame, config: Incremental, properties: Properties | None
+) -> None:
+    def replaced(stored: DataFrame) -> DataFrame:
+        return matching_batch(stored.where(all_of(as_names(config.predicates))), batch, config.key)
+
+    if config.is_keyed:
+        target.rewrite(lambda stored: _fold(stored, batch, config), replaced, properties)
+    elif config.effective_strategy == "insert_overwrite":
         target.overwrite_partitions(batch, properties)
     else:
-        target.rewrite(
-            change=lambda rows: _fold(rows, batch, config),
-            touched=lambda rows: _touched(rows, batch, config),
-            properties=properties,
-        )
+        target.append(batch, properties)
 
 
 def _fold(stored: DataFrame, batch: DataFrame, config: Incremental) -> DataFrame:
@@ -201,10 +212,3 @@ def _fold(stored: DataFrame, batch: DataFrame, config: Incremental) -> DataFrame
     if config.effective_strategy == "delete+insert":
         return delete_insert(stored, batch, config.key, predicates)
     return merge(stored, batch, config.key, predicates, config.exclude_columns)
-
-
-def _touched(stored: DataFrame, batch: DataFrame, config: Incremental) -> DataFrame:
-    """The replaced rows, and the rows that take their place."""
-    eligible = stored.where(all_of(as_names(config.predicates)))
-    replaced = matching(eligible, batch, config.key, nulls_match=True)
-    return replaced.unionByName(_fold(replaced, batch, config) if config.exclude_columns else batch)

@@ -1,26 +1,28 @@
 """Keeping a stored type-2 history."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
 from tablewright.functions.dates import timestamp_literal
 from tablewright.names import without
-from tablewright.operators.rows import require_unique_key
-from tablewright.operators.schema_change import conform, evolved_schema
+from tablewright.operators.joins import matching_batch
+from tablewright.operators.rows import one_row, require_unique_key
+from tablewright.operators.schema_change import evolved_schema
 from tablewright.operators.snapshots import (
     HISTORY_COLUMNS,
+    VALID_TO,
     ChangeRule,
-    affected_versions,
-    apply_changes,
-    change_set,
+    is_open,
+    next_history,
     open_versions,
 )
-from tablewright.warehouse import Relation
-from tablewright.warehouse.partitioning import PartitionBy
+from tablewright.warehouse import Description, Relation
+from tablewright.warehouse.partitioning import PartitionBy, as_partitions
 from tablewright.warehouse.relation import Properties
 
 
@@ -28,13 +30,15 @@ from tablewright.warehouse.relation import Properties
 class Snapshot(ChangeRule):
     """A ``ChangeRule`` and how its history is stored.
 
-    ``monthly("scd_valid_to")`` keeps long-closed versions out of every run. Where only recent keys
-    change, ``monthly("scd_valid_from")`` spares the old open versions as well. ``verify_key`` can be
-    turned off for a source whose key is known to be unique and never null.
+    partition_by  ``monthly("scd_valid_to")`` keeps all closed versions out of every run. Where a
+                  source holds only recent keys, ``monthly("scd_valid_from")`` spares the old ones.
+    verify_key    refuse a source whose key is repeated or null; needless if the source enforces it
+    repeatable    the source is cheap and gives the same rows each time, so do not stage it
     """
 
     partition_by: PartitionBy = ()
     verify_key: bool = True
+    repeatable: bool = False
 
 
 def take_snapshot(
@@ -45,34 +49,46 @@ def take_snapshot(
     *,
     properties: Properties | None = None,
 ) -> None:
-    """Record the source's state at ``run_at``, by default now. Repeating a run adds nothing.
-
-    The history gains the source's new columns and never loses one.
-    """
+    """Record the source's state at ``run_at``, by default now. Repeating a run adds nothing."""
     run_at = run_at if isinstance(run_at, Column) else timestamp_literal(run_at)
-    first_versions = open_versions(source, config, run_at)
-    if config.verify_key:
-        require_unique_key(source, config.key, allow_null=False)
+    config.require_suitable(source)
     existing = target.recover()
-    if existing is None:
-        target.store(first_versions, config.partition_by, properties)
-        return
-
-    history = target.read()
-    if existing.kind != "table" or without(HISTORY_COLUMNS, history.columns):
+    if existing and (existing.kind != "table" or without(HISTORY_COLUMNS, target.read().columns)):
         raise ConfigError(f"{target.name} exists and is not a snapshot table")
-    schema = evolved_schema(history.schema, source.schema, "append_new_columns")
-    offered = StructType([field for field in schema if not without(field.name, source.columns)])
-    kept, added = schema.fields[: len(history.columns)], schema.fields[len(history.columns) :]
 
-    with target.staged(change_set(conform(source, offered), history, config, run_at)) as changes:
-        # A new checked column is itself a change, so it must not be seen before its versions are.
-        if added or kept != history.schema.fields:
-            rows = conform(apply_changes(conform(history, schema), changes, config.key), schema)
-            target.store(rows, existing.partitions, {**existing.properties, **(properties or {})})
+    read_twice = config.verify_key or bool(existing and existing.partitions)
+    must_stage = read_twice and not config.repeatable
+    with target.staged(source) if must_stage else nullcontext(source) as rows:
+        if config.verify_key:
+            require_unique_key(rows, config.key, allow_null=False)
+        if existing is None:
+            target.store(open_versions(rows, config, run_at), config.partition_by, properties)
         else:
-            target.rewrite(
-                change=lambda stored: apply_changes(stored, changes, config.key),
-                touched=lambda stored: affected_versions(stored, changes, config.key),
-                properties=properties,
-            )
+            _advance(target, existing, rows, config, run_at, properties or {})
+
+
+def _advance(
+    target: Relation,
+    existing: Description,
+    source: DataFrame,
+    config: Snapshot,
+    run_at: Column,
+    properties: Properties,
+) -> None:
+    def change(history: DataFrame) -> DataFrame:
+        return next_history(source, history, config, run_at)
+
+    def versions_at_stake(history: DataFrame) -> DataFrame:
+        if all(part.source == VALID_TO for part in existing.partitions):
+            # All open versions share one partition, so there is no need to search for it.
+            return one_row(target.spark, **{VALID_TO: F.lit(None).cast("timestamp_ntz")})
+        current = history.where(is_open())
+        return current if config.hard_deletes else matching_batch(current, source, config.key)
+
+    stored = target.read()
+    schema = evolved_schema(stored.schema, source.schema, "append_new_columns")
+    layout = existing.partitions or as_partitions(config.partition_by)
+    if schema == stored.schema and layout == existing.partitions:
+        target.rewrite(change, versions_at_stake, properties)
+    else:
+        target.store(change(stored), layout, {**existing.properties, **properties})

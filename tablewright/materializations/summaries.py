@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tablewright.errors import ConfigError
 from tablewright.materializations.incremental import Incremental, load_incremental
 from tablewright.names import Names, columns
-from tablewright.operators.joins import matching, not_matching
+from tablewright.operators.joins import matching, matching_batch, not_matching
 from tablewright.warehouse import Relation
 from tablewright.warehouse.partitioning import PartitionBy
 from tablewright.warehouse.relation import Properties, Transform
@@ -63,7 +63,7 @@ class Summary:
         pending = self.table.warehouse[f"{self.table.name}__pending"]
 
         def note_groups(rows: DataFrame) -> None:
-            replaced = matching(self.detail.read(), rows, config.key, nulls_match=True)
+            replaced = matching_batch(self.detail.read(), rows, config.key)
             group = columns(self.group_by)
             affected = replaced.select(group).union(rows.select(group)).distinct()
             load_incremental(pending, affected, Incremental())

@@ -3,16 +3,19 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
+from datetime import datetime, timedelta
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
+from tablewright.functions.dates import timestamp_literal
 from tablewright.functions.logic import all_of, holds
 from tablewright.names import Names, as_names, column, columns
 from tablewright.operators.joins import not_matching
 from tablewright.operators.rows import stack
+from tablewright.operators.snapshots import VALID_FROM, VALID_TO
 
 Reader = Callable[[str], DataFrame]
 
@@ -38,7 +41,8 @@ class Thresholds:
 class Check:
     """An assertion about the rows of ``model`` that satisfy ``where``.
 
-    With the severity ``warn`` the verdict is never ``error``.
+    With the severity ``warn`` the verdict is never ``error``. With ``keep_offenders``, a run in a
+    warehouse also stores the offending rows for inspection.
     """
 
     kind: ClassVar[str]
@@ -49,6 +53,7 @@ class Check:
     severity: str = "error"
     thresholds: Thresholds = Thresholds()
     where: str | None = None
+    keep_offenders: bool = False
 
     def __post_init__(self) -> None:
         if self.severity not in SEVERITIES:
@@ -154,21 +159,76 @@ class Relationships(Check):
         return not_matching(children, parents, self.column)
 
 
-def run_checks(checks: Sequence[Check], read: Reader) -> DataFrame:
+@dataclass(frozen=True)
+class Fresh(Check):
+    """Offender: one row, with the ``newest`` time, unless that lies ``within`` a span before ``at``.
+
+    ``at`` is by default now. Later times are overlooked, so that one wrong clock cannot hide a
+    feed that has stopped.
+    """
+
+    kind = "fresh"
+    column: str
+    within: timedelta
+    at: datetime | str | None = None
+
+    def offenders(self, read: Reader) -> DataFrame:
+        time, now = column(self.column), timestamp_literal(self.at)
+        newest = self.tested_rows(read).where(time <= now).agg(F.max(time).alias("newest"))
+        return newest.where(~holds(F.col("newest") >= now - F.lit(self.within)))
+
+
+@dataclass(frozen=True)
+class NoOverlap(Check):
+    """Offenders: the versions of a history that start while another of their key is in force.
+
+    Only a key's versions meet in one task, and each run adds at most one.
+    """
+
+    kind = "no_overlap"
+    column: Names
+
+    def offenders(self, read: Reader) -> DataFrame:
+        start, end = column(VALID_FROM), column(VALID_TO)
+        in_time_order = Window.partitionBy(columns(self.column)).orderBy(start, end.asc_nulls_last())
+        earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
+        overlaps = F.bool_or(end.isNull()).over(earlier) | (F.max(end).over(earlier) > start)
+        return (
+            self.tested_rows(read)
+            .where(start.isNotNull() & (end.isNull() | (start < end)))
+            .select(*columns(self.column), start, end, overlaps.alias("_overlaps"))
+            .where("_overlaps")
+            .drop("_overlaps")
+        )
+
+
+def run_checks(
+    checks: Sequence[Check],
+    read: Reader,
+    keep: Callable[[Check, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """One report row per check, whichever fail; ``read`` gives a model's rows by name.
 
     Columns: model_name, column_name, test_name, severity, failures, should_warn, should_error and
-    verdict. The report is one query, in which a model's plain row counts share a scan.
+    verdict. The report is one query, in which a model's plain row counts share a scan. ``keep``
+    stores the offenders of the checks that ask for it, and returns the rows to be measured.
     """
     if not checks:
         raise ConfigError("there are no checks to run")
     counted: dict[str, list[RowCheck]] = defaultdict(list)
     reports = []
     for check in checks:
-        if isinstance(check, RowCheck) and check.thresholds.measure == COUNT_ROWS:
+        kept = keep is not None and check.keep_offenders
+        if isinstance(check, RowCheck) and check.thresholds.measure == COUNT_ROWS and not kept:
             counted[check.model].append(check)
-        else:
-            reports.append(_report(_measure(check, read), [check]))
+            continue
+        offenders = check.offenders(read)
+        if check.thresholds.limit is not None:
+            offenders = offenders.limit(check.thresholds.limit)
+        if kept:
+            offenders = keep(check, offenders)
+        measure = F.expr(check.thresholds.measure).alias("measure_0")
+        reports.append(_report(offenders.agg(measure), [check]))
     for model, sharing in counted.items():
         counts = [_count(check).alias(f"measure_{place}") for place, check in enumerate(sharing)]
         reports.append(_report(read(model).agg(*counts), sharing))
@@ -196,13 +256,6 @@ def _count(check: RowCheck) -> Column:
     return count if limit is None else F.least(count, F.lit(limit))
 
 
-def _measure(check: Check, read: Reader) -> DataFrame:
-    offenders, limit = check.offenders(read), check.thresholds.limit
-    if limit is not None:
-        offenders = offenders.limit(limit)
-    return offenders.agg(F.expr(check.thresholds.measure).alias("measure_0"))
-
-
 def _report(measures: DataFrame, checks: Sequence[Check]) -> DataFrame:
     entries = [
         F.struct(

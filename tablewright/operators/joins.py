@@ -8,6 +8,8 @@ from the right side instead. Nothing is forced into a broadcast; Spark chooses o
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.functions.logic import all_of
 from tablewright.names import Names, as_names, column, columns, without
@@ -44,6 +46,21 @@ def lookup(
     return rows.join(values, condition, "left").drop(*aliases)
 
 
+def matching_batch(table: DataFrame, batch: DataFrame, key: Names) -> DataFrame:
+    """``matching``, null included, for a table that is much larger than the batch.
+
+    The bounds of the batch's whole-number keys are fetched first. Where ids rise over time, Parquet
+    statistics then keep the older part of the table from being read or shuffled.
+    """
+    fields = batch.select(columns(key)).schema
+    numbers = columns(field.name for field in fields if isinstance(field.dataType, IntegralType))
+    if numbers:
+        bounds = [F.struct(F.min(part), F.max(part), F.bool_or(part.isNull())) for part in numbers]
+        for part, (least, greatest, has_null) in zip(numbers, batch.agg(*bounds).first(), strict=True):
+            table = table.where(part.between(least, greatest) | (part.isNull() & bool(has_null)))
+    return matching(table, batch, key, nulls_match=True)
+
+
 def _right_side(
     table: DataFrame, key: Names, nulls_match: bool
 ) -> tuple[DataFrame, Column, list[str]]:

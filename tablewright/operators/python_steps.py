@@ -1,6 +1,7 @@
 """Running plain Python and pandas code inside a model, on the executors."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from tablewright.names import Names, as_names, columns
 
+# Models are built side by side, and cloudpickle has one registry for the whole process.
+_packing = threading.Lock()
+
 
 def map_frames(
     rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str
@@ -63,10 +67,11 @@ def map_series(
 def _pack(function: Callable) -> bytes:
     """Serialize a function with its code, so that executors need not have its module."""
     module = sys.modules.get(getattr(function, "__module__", None))
-    if module is None or module.__name__ in cloudpickle.list_registry_pickle_by_value():
-        return cloudpickle.dumps(function)
-    cloudpickle.register_pickle_by_value(module)
-    try:
-        return cloudpickle.dumps(function)
-    finally:
-        cloudpickle.unregister_pickle_by_value(module)
+    with _packing:
+        if module is None or module.__name__ in cloudpickle.list_registry_pickle_by_value():
+            return cloudpickle.dumps(function)
+        cloudpickle.register_pickle_by_value(module)
+        try:
+            return cloudpickle.dumps(function)
+        finally:
+            cloudpickle.unregister_pickle_by_value(module)

@@ -4,6 +4,7 @@ A history has the source's columns and four of its own. ``scd_valid_to`` is null
 version of a key, and setting it is the only change that a version ever undergoes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from tablewright.functions.hashing import surrogate_key
 from tablewright.functions.logic import all_of, any_of, holds
 from tablewright.names import Names, as_names, column, columns, require_columns, without
 from tablewright.operators.joins import lookup
+from tablewright.operators.schema_change import conform, evolved_schema
 
 VERSION_ID = "scd_id"
 UPDATED_AT = "scd_updated_at"
@@ -55,97 +57,92 @@ class ChangeRule:
             return without(source.columns, self.key)
         return list(as_names(self.check or ()))
 
-    def start(self, run_at: Column) -> Column:
-        return (column(self.updated_at) if self.updated_at else run_at).cast("timestamp_ntz")
+    def require_suitable(self, source: DataFrame) -> None:
+        require_columns(self.key, source.columns, "key")
+        require_columns(self.updated_at or (), source.columns, "update time")
+        require_columns(self.checked_columns(source), source.columns, "checked")
+        if without(source.columns, (*HISTORY_COLUMNS, CHANGE_TYPE)) != source.columns:
+            raise ConfigError("a snapshot's source cannot have columns named like the history's own")
+
+
+def is_open() -> Column:
+    return column(VALID_TO).isNull()
 
 
 def open_versions(source: DataFrame, rule: ChangeRule, run_at: Column) -> DataFrame:
     """The version that each source row would open; in the first run, the whole history."""
-    require_columns(rule.key, source.columns, "key")
-    require_columns(rule.checked_columns(source), source.columns, "checked")
-    if without(source.columns, (*HISTORY_COLUMNS, CHANGE_TYPE)) != source.columns:
-        raise ConfigError("a snapshot's source cannot have columns named like the history's own")
-    start = rule.start(run_at)
-    return source.withColumns(
-        {
-            VERSION_ID: surrogate_key(*columns(rule.key), start),
-            UPDATED_AT: start,
-            VALID_FROM: start,
-            VALID_TO: F.lit(None).cast("timestamp_ntz"),
-        }
+    rule.require_suitable(source)
+    start = (column(rule.updated_at) if rule.updated_at else run_at).cast("timestamp_ntz")
+    return source.select("*", *_stamps_of_new_version(columns(rule.key), start))
+
+
+def next_history(
+    source: DataFrame, history: DataFrame, rule: ChangeRule, run_at: Column
+) -> DataFrame:
+    """The history after a run, from one join. Closed versions pass by without being shuffled.
+
+    It gains the source's new columns and wider types, and never loses a column.
+    """
+    schema = evolved_schema(history.schema, source.schema, "append_new_columns")
+    new, old, moment = column("_new"), column("_old"), column("_moment")
+    values = [new[name].alias(name) for name in without(schema.names, HISTORY_COLUMNS)]
+    stamps = _stamps_of_new_version([new[name] for name in as_names(rule.key)], moment)
+    versions = F.array(
+        old.withField(VALID_TO, F.when(column("_closes"), moment)),
+        F.when(column("_opens"), F.struct(*values, *stamps)),
     )
+    recent = (
+        _compare(source, history, rule, run_at)
+        .select(F.explode(versions).alias("_version"))
+        .where("_version IS NOT NULL")
+        .select("_version.*")
+    )
+    return conform(history.where(~is_open()), schema).unionByName(recent)
 
 
 def change_set(
     source: DataFrame, history: DataFrame, rule: ChangeRule, run_at: Column
 ) -> DataFrame:
-    """What a run would do to the history, found in one join with the open versions.
+    """What a run would do to the history, for review before ``apply_changes``.
 
     ``insert`` rows are the new versions. ``update`` and ``delete`` rows carry the id of the version
-    that they close and its end. Both sides have one row per key, so the join has no hot key.
+    that they close and its end.
     """
-    key = as_names(rule.key)
-    checked = source.select(columns(rule.checked_columns(source))).schema
-    gained = without(checked.names, history.columns)
-    compared = StructType([field for field in checked if field.name not in gained])
-    current = history.where(F.col(VALID_TO).isNull()).select(
-        *[column(name).alias(f"_open_key_{place}") for place, name in enumerate(key)],
-        F.struct(VERSION_ID, VALID_FROM, *columns(compared.names)).alias("_open"),
-    )
-    old_key = {name: F.col(f"_open_key_{place}") for place, name in enumerate(key)}
-    old = F.col("_open")
-
-    conditions = []
-    if rule.updated_at:
-        conditions.append(rule.start(run_at) > old[VALID_FROM])
-    if rule.check is not None and not gained:
-        conditions.append(any_of(differs(column(f.name), old[f.name], f.dataType) for f in compared))
-    gone = F.col("_in_source").isNull()
+    new, old, moment = column("_new"), column("_old"), column("_moment")
     change_types = (
-        F.when(gone, F.lit(["delete"]))
-        .when(old.isNull(), F.lit(["insert"]))
-        .when(all_of(conditions), F.lit(["update", "insert"]))
+        F.when(column("_closes") & column("_opens"), F.lit(["update", "insert"]))
+        .when(column("_closes"), F.lit(["delete"]))
+        .when(column("_opens"), F.lit(["insert"]))
     )
-
-    same_key = all_of(column(name) == stored for name, stored in old_key.items())
-    changes = (
-        source.withColumn("_in_source", F.lit(True))
-        .join(current, same_key, "full" if rule.hard_deletes else "left")
+    key = {name: F.coalesce(new[name], old[name]) for name in as_names(rule.key)}
+    inserts = column(CHANGE_TYPE) == "insert"
+    version_id = F.when(inserts, surrogate_key(*key.values(), moment)).otherwise(old[VERSION_ID])
+    return (
+        _compare(source, history, rule, run_at)
         .withColumn(CHANGE_TYPE, F.explode(change_types))
-    )
-    if rule.hard_deletes:
-        changes = changes.withColumns(
-            {name: F.coalesce(column(name), stored) for name, stored in old_key.items()}
+        .select(
+            CHANGE_TYPE,
+            *[value.alias(name) for name, value in key.items()],
+            *[new[name].alias(name) for name in without(source.columns, rule.key)],
+            version_id.alias(VERSION_ID),
+            moment.alias(UPDATED_AT),
+            moment.alias(VALID_FROM),
+            F.when(~inserts, moment).alias(VALID_TO),
         )
-    opens = F.col(CHANGE_TYPE) == "insert"
-    moment = F.when(gone, run_at).otherwise(rule.start(run_at))
-    version_id = F.when(opens, surrogate_key(*columns(key), moment)).otherwise(old[VERSION_ID])
-    return changes.select(
-        CHANGE_TYPE,
-        *columns(source.columns),
-        version_id.alias(VERSION_ID),
-        moment.alias(UPDATED_AT),
-        moment.alias(VALID_FROM),
-        F.when(~opens, moment).alias(VALID_TO),
     )
 
 
 def apply_changes(history: DataFrame, changes: DataFrame, key: Names) -> DataFrame:
-    """The history after a change set. Closed versions pass by without being shuffled."""
+    """The history after a change set: its versions closed, and its new ones added."""
+    inserts = column(CHANGE_TYPE) == "insert"
+    ends = changes.where(~inserts).select(*columns(key), VALID_TO)
     return (
-        history.where(F.col(VALID_TO).isNotNull())
-        .unionByName(_open_versions_with_ends(history, changes, key))
-        .unionByName(_new_versions(changes), allowMissingColumns=True)
+        history.where(~is_open())
+        .unionByName(lookup(history.where(is_open()).drop(VALID_TO), ends, key))
+        .unionByName(changes.where(inserts).drop(CHANGE_TYPE), allowMissingColumns=True)
     )
 
 
-def affected_versions(history: DataFrame, changes: DataFrame, key: Names) -> DataFrame:
-    """The versions that a change set adds, and those that it closes, both before and after."""
-    closed = _open_versions_with_ends(history, changes, key).where(F.col(VALID_TO).isNotNull())
-    both_states = closed.withColumn(VALID_TO, F.explode(F.array(F.lit(None), VALID_TO)))
-    return both_states.unionByName(_new_versions(changes), allowMissingColumns=True)
-
-
 def as_of(facts: DataFrame, history: DataFrame, key: Names, moment: Column) -> DataFrame:
     """Give each fact the other columns of its key's version in force at ``moment``, if any.
 
@@ -197,10 +194,44 @@ def versions_from_observations(
     return daily.where(settled).select(output).unionByName(edges.select(output))
 
 
-def _new_versions(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col(CHANGE_TYPE) == "insert").drop(CHANGE_TYPE)
+def _compare(source: DataFrame, history: DataFrame, rule: ChangeRule, run_at: Column) -> DataFrame:
+    """Set each key's source row, ``_new``, beside its open version, ``_old``; either may be null.
+
+    ``_closes`` and ``_opens`` tell what the run does to them at ``_moment``. Both sides have one
+    row per key, so the join has no hot key.
+    """
+    rule.require_suitable(source)
+    schema = evolved_schema(history.schema, source.schema, "append_new_columns")
+    values = StructType([field for field in schema if field.name not in HISTORY_COLUMNS])
+    new, old = column("_new"), column("_old")
+    offered = conform(source, values).select(F.struct(*columns(values.names)).alias("_new"))
+    current = conform(history.where(is_open()), schema).select(
+        F.struct(*columns([*values.names, *HISTORY_COLUMNS])).alias("_old")
+    )
+
+    start = (new[rule.updated_at] if rule.updated_at else run_at).cast("timestamp_ntz")
+    conditions = [start > old[VALID_FROM]] if rule.updated_at else []
+    checked = rule.checked_columns(source)
+    # A checked column that the history lacks is itself a change to every row.
+    if rule.check is not None and not without(checked, history.columns):
+        fields = [field for field in values if not without(field.name, checked)]
+        conditions.append(any_of(differs(new[f.name], old[f.name], f.dataType) for f in fields))
+    gone, changed = new.isNull(), holds(all_of(conditions))
+
+    same_key = all_of(new[name] == old[name] for name in as_names(rule.key))
+    return offered.join(current, same_key, "full").select(
+        new,
+        old,
+        F.when(gone, run_at.cast("timestamp_ntz")).otherwise(start).alias("_moment"),
+        (old.isNotNull() & F.when(gone, rule.hard_deletes).otherwise(changed)).alias("_closes"),
+        (~gone & (old.isNull() | changed)).alias("_opens"),
+    )
 
 
-def _open_versions_with_ends(history: DataFrame, changes: DataFrame, key: Names) -> DataFrame:
-    ends = changes.where(F.col(CHANGE_TYPE) != "insert").select(*columns(key), VALID_TO)
-    return lookup(history.where(F.col(VALID_TO).isNull()).drop(VALID_TO), ends, key)
+def _stamps_of_new_version(key: Sequence[Column], start: Column) -> list[Column]:
+    return [
+        surrogate_key(*key, start).alias(VERSION_ID),
+        start.alias(UPDATED_AT),
+        start.alias(VALID_FROM),
+        F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
+    ]

@@ -1,11 +1,22 @@
 """Projects: sources, seeds, models and checks that are declared together and built in order."""
 
 from tablewright.plans.build import BuildResult, build
-from tablewright.plans.project import Ephemeral, Model, Project, Seed, Singular, Source, Table, View
+from tablewright.plans.project import (
+    Ephemeral,
+    Macro,
+    Model,
+    Project,
+    Seed,
+    Singular,
+    Source,
+    Table,
+    View,
+)
 
 __all__ = [
     "BuildResult",
     "Ephemeral",
+    "Macro",
     "Model",
     "Project",
     "Seed",

@@ -1,6 +1,5 @@
 """Building a project: every chosen seed and model after what it reads, then its checks."""
 
-import functools
 import logging
 import time
 from collections.abc import Iterable, Mapping
@@ -15,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import BuildFailed, ConfigError
+from tablewright.materializations.checks import store_checks
 from tablewright.materializations.incremental import Incremental, load_incremental
 from tablewright.materializations.seeds import load_seed
 from tablewright.materializations.snapshots import Snapshot, take_snapshot
-from tablewright.operators.checks import run_checks
 from tablewright.operators.rows import one_row, stack
 from tablewright.plans.project import Model, Project, Seed, Table, View
 from tablewright.plans.resolve import Resolver, is_stored
@@ -26,8 +25,6 @@ from tablewright.session import share_local_files
 from tablewright.sources.csv import read_csv
 from tablewright.warehouse import Warehouse
 
-CHECK_RESULTS_TABLE = "check_results"
-
 log = logging.getLogger(__name__)
 
 
@@ -74,7 +71,8 @@ class BuildResult:
         """Raise if a node failed. A failed check is a finding about the data and does not raise."""
         errors = {name: outcome.error for name, outcome in self.outcomes.items() if outcome.error}
         if errors:
-            raise BuildFailed(f"could not build {', '.join(errors)}") from next(iter(errors.values()))
+            first_error = next(iter(errors.values()))
+            raise BuildFailed(f"could not build {', '.join(errors)}") from first_error
         return self
 
     def _step(self, name: str, status: str) -> DataFrame:
@@ -137,8 +135,8 @@ def check(
     exclude: Iterable[str] = (),
 ) -> BuildResult:
     """Run the checks of the selected nodes on what is already stored."""
-    resolver = Resolver(project, warehouse)
-    return BuildResult({}, _run_checks(resolver, _choose(project, select, exclude), set()), resolver)
+    resolver, chosen = Resolver(project, warehouse), _choose(project, select, exclude)
+    return BuildResult({}, _run_checks(resolver, chosen, unbuilt=set()), resolver)
 
 
 def _choose(project: Project, select: Iterable[str] | None, exclude: Iterable[str]) -> set[str]:
@@ -147,11 +145,12 @@ def _choose(project: Project, select: Iterable[str] | None, exclude: Iterable[st
 
 
 def _run_checks(resolver: Resolver, chosen: set[str], unbuilt: set[str]) -> DataFrame | None:
-    checks = [c for c in resolver.project.checks if c.model in chosen and unbuilt.isdisjoint(c.inputs)]
-    if not checks:
-        return None
-    report = run_checks(checks, functools.cache(resolver.read))
-    return resolver.warehouse[CHECK_RESULTS_TABLE].store(report.hint("rebalance"))
+    checks = [
+        declared
+        for declared in resolver.project.checks
+        if declared.model in chosen and unbuilt.isdisjoint(declared.inputs)
+    ]
+    return store_checks(resolver.warehouse, checks, resolver.read) if checks else None
 
 
 def _materialize(

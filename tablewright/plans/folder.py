@@ -4,6 +4,7 @@
 ``seeds/*.csv``      a seed per file, or per folder of that name
 ``models/**/*.sql``  a SQL model per file, by default a view
 ``models/**/*.py``   a Python model per file, its function ``model``, by default a table
+``macros/**/*.sql``  a SQL function per file, without the words before its parameter list
 ``tests/**/*.sql``   a query per file that should return no rows
 """
 
@@ -22,13 +23,25 @@ from tablewright.materializations.snapshots import Snapshot
 from tablewright.operators.checks import (
     AcceptedValues,
     Check,
+    Fresh,
     Never,
+    NoOverlap,
     NotNull,
     Relationships,
     Thresholds,
     Unique,
 )
-from tablewright.plans.project import Ephemeral, Model, Project, Seed, Singular, Source, Table, View
+from tablewright.plans.project import (
+    Ephemeral,
+    Macro,
+    Model,
+    Project,
+    Seed,
+    Singular,
+    Source,
+    Table,
+    View,
+)
 from tablewright.warehouse import Partition, monthly, ranges
 
 Settings = dict[str, Any]
@@ -40,14 +53,20 @@ MATERIALIZATIONS = {
     "incremental": Incremental,
     "snapshot": Snapshot,
 }
-CHECKS = {c.kind: c for c in (NotNull, Unique, AcceptedValues, Relationships, Never, Singular)}
+CHECKS = {
+    check.kind: check
+    for check in (NotNull, Unique, AcceptedValues, Relationships, Never, Fresh, NoOverlap, Singular)
+}
 SECTIONS = ("variables", "sources", "seeds", "models", "tests")
 
 
 def load_project(folder: str | Path, variables: Mapping[str, object] | None = None) -> Project:
     """``variables`` override those of ``project.toml``; paths may use them as ``{name}``."""
     root = Path(folder).resolve()
-    settings = tomllib.loads((root / "project.toml").read_text(encoding="utf-8"))
+    try:
+        settings = tomllib.loads((root / "project.toml").read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"cannot read project.toml: {error}") from error
     for section in settings.keys() - SECTIONS:
         raise ConfigError(f"project.toml has an unknown section: {section}")
     variables = {**settings.get("variables", {}), **(variables or {})}
@@ -57,7 +76,8 @@ def load_project(folder: str | Path, variables: Mapping[str, object] | None = No
         "models": _files(root / "models", "**/*.sql", "**/*.py"),
         "tests": _files(root / "tests", "**/*.sql"),
     }
-    nodes, checks = [], []
+    macros = _files(root / "macros", "**/*.sql")
+    nodes, checks = [Macro(name, _query(path)) for name, path in macros.items()], []
     for section, found in files.items():
         declared = settings.get(section, {})
         for name in sorted({*found, *declared}):
@@ -126,4 +146,6 @@ def _partition(entry: str | Settings) -> str | Partition:
 
 def _check(model: str, kind: str, **options: Any) -> Check:
     limits = {f.name: options.pop(f.name) for f in fields(Thresholds) if f.name in options}
+    if "within" in options:
+        options["within"] = timedelta(**options["within"])
     return CHECKS[kind](model, thresholds=Thresholds(**limits), **options)

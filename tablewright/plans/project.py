@@ -103,6 +103,23 @@ class Model:
         return list(inspect.signature(self.query).parameters)
 
 
+@dataclass(frozen=True)
+class Macro:
+    """A SQL function that SQL models call as ``{name}(arguments)``.
+
+    ``definition`` is what follows the name in Spark's ``CREATE FUNCTION``, such as
+    ``(cents BIGINT) RETURNS DOUBLE RETURN cents / 100``. It may name inputs as a model does. One
+    that returns a table lasts only for the session, so a view cannot call it.
+    """
+
+    name: str
+    definition: str
+
+    @property
+    def returns_table(self) -> bool:
+        return re.search(r"\bRETURNS\s+TABLE\b", self.definition, re.IGNORECASE) is not None
+
+
 @dataclass(frozen=True)
 class Singular(Check):
     """A hand-written test: every row of its model, usually an ephemeral one, is an offender."""
@@ -113,7 +130,7 @@ class Singular(Check):
         return self.tested_rows(read)
 
 
-Node = Source | Seed | Model
+Node = Source | Seed | Model | Macro
 
 
 def placeholders(sql: str) -> list[str]:
@@ -182,6 +199,8 @@ class Project:
         return named
 
     def _inputs_of(self, node: Node) -> set[str]:
+        if isinstance(node, Macro):
+            return set(placeholders(node.definition))
         if not isinstance(node, Model):
             return set()
         used = {*node.names_used(), *placeholders(node.incremental_filter or "")}

@@ -1,19 +1,25 @@
 """Turning a project's names and models into DataFrames."""
 
+import re
+import threading
 import uuid
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from tablewright.errors import ConfigError
+from tablewright.files import qualified
+from tablewright.functions.hashing import register_digest
 from tablewright.names import quote
 from tablewright.plans.project import (
     SPARK,
     THIS,
     Ephemeral,
+    Macro,
     Model,
     Node,
     Project,
+    Seed,
     Source,
     fill_placeholders,
 )
@@ -24,7 +30,7 @@ def is_stored(node: Node) -> bool:
     """Whether building the node writes to the warehouse."""
     if isinstance(node, Model):
         return not isinstance(node.materialized, Ephemeral)
-    return not isinstance(node, Source)
+    return isinstance(node, Seed)
 
 
 class Resolver:
@@ -35,6 +41,8 @@ class Resolver:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self._files: dict[str, DataFrame] = {}
+        self._functions: dict[str, str] = {}
+        self._defining = threading.RLock()
 
     def read(self, name: str) -> DataFrame:
         node = self.project.nodes[name]
@@ -42,6 +50,8 @@ class Resolver:
             return self.warehouse[name].read()
         if isinstance(node, Model):
             return self.evaluate(node)
+        if isinstance(node, Macro):
+            raise ConfigError(f"{name} is a macro, which only SQL can call")
         if node.path is None:
             return self.spark.table(node.table) if node.table else node.rows
         if name not in self._files:
@@ -73,19 +83,39 @@ class Resolver:
         node = self.project.nodes.get(name)
         if node is not None and is_stored(node):
             return self.warehouse[name].sql_rows()
+        if isinstance(node, Macro):
+            return self._function(node)
         if isinstance(node, Source) and node.rows is None:
-            return node.table or f"parquet.{quote(node.path)}"
+            return node.table or f"parquet.{quote(qualified(self.spark, node.path))}"
         if isinstance(node, Model) and isinstance(node.query, str):
             return f"(\n{self.view_text(node)}\n)"
         raise ConfigError(f"a view cannot read {name}, which exists only in this session")
 
+    def _function(self, macro: Macro) -> str:
+        """Define the macro when it is first called, and give the name by which SQL knows it."""
+        with self._defining:
+            if macro.name not in self._functions:
+                if macro.returns_table:
+                    # Spark cannot call a table function by a name that includes its schema.
+                    kind, name = "TEMPORARY FUNCTION", quote(f"{self.warehouse.schema}__{macro.name}")
+                else:
+                    kind, name = "FUNCTION", self.warehouse[macro.name].sql_name
+                definition = fill_placeholders(macro.definition, self._lasting_name)
+                self.spark.sql(f"CREATE OR REPLACE {kind} {name}\n{definition}")
+                self._functions[macro.name] = name
+            return self._functions[macro.name]
+
     def _sql(self, text: str, frames: dict[str, DataFrame]) -> DataFrame:
-        """Inputs are bound as temporary views, which are needed only until the query is analyzed."""
+        """Inputs are bound as temporary views, which last only until the query is analyzed."""
+        if re.search(r"\bdigest\s*\(", text, re.IGNORECASE):
+            register_digest(self.spark)
         with ExitStack() as bound:
 
             def bind(name: str) -> str:
                 if name == THIS and name not in frames:
                     raise ConfigError("{this} has no rows yet; use it in the incremental_filter")
+                if isinstance(self.project.nodes.get(name), Macro):
+                    return self._lasting_name(name)
                 view = f"{name}_{uuid.uuid4().hex}"
                 (frames[name] if name in frames else self.read(name)).createTempView(view)
                 bound.callback(self.spark.catalog.dropTempView, view)

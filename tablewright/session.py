@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tablewright.errors import ConfigError
+from tablewright.files import copy_from_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -17,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every batch runs the same plans again, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -40,17 +43,15 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if context.master.startswith("local"):
-        return Path(_single_machine_folder().name).as_uri()
+        return f"file:{_single_machine_folder().name}"
     raise ConfigError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
 def share_local_files(spark: SparkSession, path: Path) -> str:
     """Copy a file or folder of the submitting machine to a new place in the shared folder."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    copy = hadoop_path(f"{shared_folder(spark)}/tablewright/files_{uuid.uuid4().hex}/{path.name}")
-    files = copy.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files.copyFromLocalFile(hadoop_path(str(path.resolve())), copy)
-    return copy.toString()
+    copy = f"{shared_folder(spark)}/tablewright/files_{uuid.uuid4().hex}/{path.name}"
+    copy_from_local(spark, path, copy)
+    return copy
 
 
 @functools.cache

@@ -1,5 +1,6 @@
 """A feed that arrives in labelled batches, and which of them a table still has to take."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,11 @@ from tablewright.warehouse import Relation
 
 LAST_BATCH_PROPERTY = "tablewright.last_batch"
 
+# Copying a feed costs about as much as this many scans of it.
+MOST_SCANS_OF_A_FEED = 8
+
+_LABEL_HASH = "batch__hash"
+
 
 @dataclass(frozen=True, eq=False)
 class Batch:
@@ -27,26 +33,42 @@ class Batch:
         return {} if self.label is None else {LAST_BATCH_PROPERTY: self.label}
 
 
-def pending_batches(feed: DataFrame, batch_column: str, target: Relation) -> list[Batch]:
+def pending_batches(feed: DataFrame, batch_column: str, target: Relation) -> Iterator[Batch]:
     """The feed's batches after the last one that ``target`` took, in rising order.
 
-    Only the label and size of each batch are fetched; its rows stay a filter on the feed. If there
-    is neither a target nor a row yet, one empty batch without a label lets the first run create it.
+    Only the label and size of each batch are fetched; its rows stay a filter on the feed, and are
+    to be used before the next batch is asked for. A long backlog is first staged in one partition
+    per batch, so that the feed is not scanned once for each of them. If there is neither a target
+    nor a row yet, one empty batch without a label lets the first run create the table.
     """
     label = column(batch_column)
     label_type = feed.select(label).schema[0].dataType
+
+    def typed(text: str | None) -> Column:
+        return F.lit(text).cast(label_type)
+
     existing = target.recover()
     if existing and LAST_BATCH_PROPERTY in existing.properties:
-        last = F.lit(existing.properties[LAST_BATCH_PROPERTY]).cast(label_type)
+        last = typed(existing.properties[LAST_BATCH_PROPERTY])
         feed = feed.where(label.isNull() | (label > last))
-    sizes = feed.groupBy(label).agg(F.count("*").alias("_size"))
-    in_order = sizes.coalesce(1).sortWithinPartitions(label).select(label.cast("string"), "_size")
-    batches = []
-    for text, size in in_order.collect():
-        if text is None:
-            raise KeyViolation(f"{size} row(s) belong to no batch: {batch_column} is null")
-        value = F.lit(text).cast(label_type)
-        batches.append(Batch(text, value, feed.where(label == value), size))
-    if existing is None and not batches:
-        return [Batch(None, F.lit(None).cast(label_type), feed, 0)]
-    return batches
+    sizes = _batch_sizes(feed, batch_column)
+    if existing is None and not sizes:
+        yield Batch(None, typed(None), feed, 0)
+    elif len(sizes) <= MOST_SCANS_OF_A_FEED:
+        for text, size in sizes.items():
+            yield Batch(text, typed(text), feed.where(label == typed(text)), size)
+    else:
+        with target.staged(feed.withColumn(_LABEL_HASH, F.xxhash64(label)), _LABEL_HASH) as split:
+            for text, size in sizes.items():
+                near = split.where(F.col(_LABEL_HASH) == F.xxhash64(typed(text))).drop(_LABEL_HASH)
+                yield Batch(text, typed(text), near.where(label == typed(text)), size)
+
+
+def _batch_sizes(feed: DataFrame, batch_column: str) -> dict[str, int]:
+    label = column(batch_column)
+    one_row_per_batch = feed.groupBy(label).agg(F.count("*").alias("_size"))
+    in_order = one_row_per_batch.coalesce(1).sortWithinPartitions(label)
+    sizes = dict(in_order.select(label.cast("string"), "_size").collect())
+    if None in sizes:
+        raise KeyViolation(f"{sizes[None]} row(s) belong to no batch: {batch_column} is null")
+    return sizes

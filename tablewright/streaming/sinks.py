@@ -17,7 +17,7 @@ from tablewright.functions.logic import all_of
 from tablewright.materializations.incremental import Incremental, load_incremental
 from tablewright.materializations.summaries import Summary
 from tablewright.names import Names, as_names, column, columns, without
-from tablewright.operators.joins import matching, not_matching
+from tablewright.operators.joins import matching_batch, not_matching
 from tablewright.operators.snapshots import versions_from_observations
 from tablewright.warehouse import Relation, Warehouse
 from tablewright.warehouse.partitioning import PartitionBy
@@ -71,12 +71,11 @@ class AppendOnce:
     partition_by: PartitionBy = ()
 
     def __call__(self, target: Relation, rows: DataFrame, number: int) -> None:
-        distinct = rows.dropDuplicates(list(as_names(self.key)))
-        if target.recover() is None:
-            target.store(distinct, self.partition_by)
-            return
-        seen = matching(target.read_near(rows), rows, self.key, nulls_match=True)
-        target.append(not_matching(distinct, seen, self.key, nulls_match=True))
+        unseen = rows.dropDuplicates(list(as_names(self.key)))
+        if target.recover() is not None:
+            seen = matching_batch(target.read_near(rows), rows, self.key)
+            unseen = not_matching(unseen, seen, self.key, nulls_match=True)
+        load_incremental(target, unseen, Incremental(partition_by=self.partition_by))
 
 
 @dataclass(frozen=True)

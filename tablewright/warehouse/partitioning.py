@@ -3,16 +3,19 @@
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tablewright.names import column, quote
+from tablewright.names import column, columns, quote
 
 LARGE_TABLE_SETTING = "spark.tablewright.largeTableBytes"
 DEFAULT_LARGE_TABLE_BYTES = 1 << 30
 
 _DERIVED_COMMENT = "derived partition: "
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,9 @@ class Partition:
 
 PartitionBy = str | Partition | Iterable[str | Partition]
 
+# One partition, named by the value of each partition column as text.
+PartitionValues = list[str | None]
+
 
 def monthly(source: str) -> Partition:
     """One partition per calendar month of a date or timestamp, and one for null."""
@@ -73,6 +79,10 @@ def is_derived(comment: str | None) -> bool:
     return comment is not None and comment.startswith(_DERIVED_COMMENT)
 
 
+def derived_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if is_derived(field.metadata.get("comment"))]
+
+
 def with_partition_columns(rows: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
     for part in partitions:
         if part.expression:
@@ -80,6 +90,37 @@ def with_partition_columns(rows: DataFrame, partitions: Sequence[Partition]) ->
     return rows
 
 
-def partition_label(partitions: Sequence[Partition]) -> Column:
-    """A row's partition values as a JSON list. A filter on it prunes partitions."""
-    return F.to_json(F.array(*[column(part.name).cast("string") for part in partitions]))
+def arranged_for_writing(rows: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
+    """Gather each partition into few files, yet spread a large one over many tasks."""
+    names = [part.name for part in partitions]
+    rows = with_partition_columns(rows, partitions)
+    for field in rows.select(columns(names)).schema:
+        if isinstance(field.dataType, StringType):
+            # A folder name cannot tell empty text from null, so the value would silently change.
+            value = column(field.name)
+            error = F.raise_error(F.lit(f"partition column {field.name} holds empty text"))
+            rows = rows.withColumn(field.name, F.when(value == "", error).otherwise(value))
+    return rows.hint("rebalance", *columns(names))
+
+
+def partitions_of(rows: DataFrame, partitions: Sequence[Partition]) -> list[PartitionValues]:
+    """The partitions in which the rows belong. One row per partition is fetched."""
+    names = columns(part.name for part in partitions)
+    present = with_partition_columns(rows, partitions).select(names).distinct()
+    return [row[0] for row in present.select(_values_as_text(partitions)).collect()]
+
+
+def in_partitions(partitions: Sequence[Partition], chosen: Sequence[PartitionValues]) -> Column:
+    """A condition on the partition columns alone, so that no other partition is read."""
+    listed = F.from_json(F.lit(json.dumps(chosen)), "array<array<string>>")
+    return F.array_contains(listed, _values_as_text(partitions))
+
+
+def values_in_folder_name(folder: str) -> PartitionValues:
+    """Read a line of ``SHOW PARTITIONS``."""
+    values = [unquote(level.partition("=")[2]) for level in folder.split("/")]
+    return [None if value == _NULL_FOLDER else value for value in values]
+
+
+def _values_as_text(partitions: Sequence[Partition]) -> Column:
+    return F.array(*[column(part.name).cast("string") for part in partitions])

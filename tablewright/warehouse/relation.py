@@ -1,11 +1,11 @@
 """One table or view, and the ways to change it.
 
-Parquet tables have no ``MERGE``, ``DELETE`` or transactions, so new contents are first written to
-a working table beside the target and then published with catalog statements:
+Parquet tables have no ``MERGE``, ``DELETE`` or transactions. New rows are therefore written, once,
+to a working table beside the target, and published by renaming only when they are complete:
 
 ``<name>__build_<id>``  is being written and means nothing until it is renamed
 ``<name>__backup``      is the previous table, for the moment between two renames
-``<name>__patch``       holds the complete new contents of some partitions
+``<name>__patch``       holds finished files on their way into the table
 ``<name>__stage_<id>``  holds a batch that is read more than once
 
 ``Relation.recover`` finishes or undoes whatever a stopped job left of these. Each relation is
@@ -14,7 +14,6 @@ assumed to have one writer at a time. Files are only ever removed by the catalog
 
 import json
 import re
-import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,21 +21,24 @@ from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField
 
 from tablewright.errors import ConfigError
-from tablewright.functions.types import declared_type
-from tablewright.names import column, columns, quote, quote_text, require_columns, without
-from tablewright.operators.schema_change import conform
+from tablewright.files import move_contents, qualified
+from tablewright.names import columns, quote, quote_text, require_columns, without
 from tablewright.warehouse.partitioning import (
     Partition,
     PartitionBy,
+    PartitionValues,
+    arranged_for_writing,
     as_partitions,
-    is_derived,
-    partition_label,
+    derived_columns,
+    in_partitions,
+    partitions_of,
+    values_in_folder_name,
     with_partition_columns,
 )
+from tablewright.warehouse.statements import column_list, pairs, partition_clause, table_definition
 
 if TYPE_CHECKING:
     from tablewright.warehouse.schema import Warehouse
@@ -44,16 +46,10 @@ if TYPE_CHECKING:
 Properties = Mapping[str, str]
 Transform = Callable[[DataFrame], DataFrame]
 
-# A patch is written twice, so beyond this share of the rows it is cheaper to rebuild the table.
-LARGEST_PATCH_SHARE = 0.5
-
 _WORKING_NAME = re.compile(
     r"(?P<owner>\w+)__(?:backup|patch|pending|(?P<unfinished>build|stage)_[0-9a-f]{12})"
 )
-_APPEND_PROPERTY = "tablewright.append_under_way"
-_REPLACED_PARTITION = "_replaced_partition"
-_OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
-_overwrite_mode_lock = threading.Lock()
+_OBSOLETE_PROPERTY = "tablewright.partitions_to_drop"
 
 
 def is_working_name(name: str) -> bool:
@@ -67,13 +63,15 @@ class Description:
     kind: str
     partitions: tuple[Partition, ...]
     properties: Properties
+    location: str | None
+    attached: bool
 
 
 class Relation:
     """A name in a warehouse, whether or not anything is stored under it yet.
 
-    Every write takes ``properties``: table properties that are published with the rows, such as
-    the last batch loaded.
+    Every write is all or nothing. It takes ``properties``: table properties that are published
+    with the rows, such as the last batch loaded.
     """
 
     def __init__(self, warehouse: "Warehouse", name: str):
@@ -86,20 +84,7 @@ class Relation:
 
     def describe(self) -> Description | None:
         """The catalog's entry, or ``None`` if nothing has this name."""
-        if not self.spark.catalog.tableExists(self.sql_name):
-            return None
-        entry = json.loads(
-            self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").collect()[0][0]
-        )
-        comments = {field["name"]: field.get("comment") for field in entry["columns"]}
-        return Description(
-            kind="view" if entry["type"] == "VIEW" else "table",
-            partitions=tuple(
-                Partition.from_catalog(name, comments[name])
-                for name in entry.get("partition_columns", ())
-            ),
-            properties=entry.get("table_properties", {}),
-        )
+        return self._entry() if self.spark.catalog.tableExists(self.sql_name) else None
 
     def read(self) -> DataFrame:
         """The current rows. Read again after every write: the old files are gone."""
@@ -107,42 +92,33 @@ class Relation:
 
     def sql_rows(self) -> str:
         """What to write after ``FROM`` to get the columns that ``read`` gives."""
-        hidden = _derived_columns(self.spark.table(self.sql_name))
+        hidden = derived_columns(self.spark.table(self.sql_name))
         if not hidden:
             return self.sql_name
         return f"(SELECT * EXCEPT ({', '.join(map(quote, hidden))}) FROM {self.sql_name})"
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Read only the partitions that can hold a row agreeing with one of ``rows``."""
-        known = [p for p in self._table().partitions if not without(p.source, rows.columns)]
-        if not known:
-            return self.read()
-        labels = _distinct_partitions(rows, known).select(partition_label(known))
-        return self._read_partitions(known, [row[0] for row in labels.collect()])
+        known = [p for p in self._entry().partitions if not without(p.source, rows.columns)]
+        return self._read_partitions(known, partitions_of(rows, known)) if known else self.read()
 
     def recover(self) -> Description | None:
         """Finish or undo what a stopped write left behind, then describe the relation."""
-        present = self.warehouse.all_names(self.name)
-        backup, patch = self._working("backup"), self._working("patch")
+        present = set(self.warehouse.all_names(self.name))
+        backup = self._working("backup")
         if backup.name in present:
             if self.name not in present:
-                backup._rename(self, ())
-            self._sync_partitions(self._table().partitions)
-            backup.drop()
-        if patch.name in present:
-            self._apply_patch()
-        for name in set(present) - self.warehouse.staged_names:
+                backup._rename(self)
+                present.add(self.name)
+            self._sync_partitions(self._entry().partitions)
+            backup._drop_table()
+        if self._working("patch").name in present:
+            self._apply_patch(self._entry())
+        for name in present - self.warehouse.staged_names:
             working = _WORKING_NAME.fullmatch(name)
             if working and working["owner"] == self.name and working["unfinished"]:
                 self.warehouse[name]._drop_table()
-        existing = self.describe()
-        if existing is None or _APPEND_PROPERTY not in existing.properties:
-            return existing
-        announced = json.loads(existing.properties[_APPEND_PROPERTY])
-        self.spark.catalog.refreshTable(self.sql_name)
-        arrived = self._file_count() > announced["files"]
-        self._finish_append(announced["properties"] if arrived else {})
-        return self.describe()
+        return self._entry() if self.name in present else None
 
     def store(
         self, rows: DataFrame, partition_by: PartitionBy = (), properties: Properties | None = None
@@ -151,7 +127,8 @@ class Relation:
 
         ``rows`` may read the table that they replace. Returns the stored rows.
         """
-        self._replace(self.recover(), rows, as_partitions(partition_by), properties or {})
+        existing, partitions = self.recover(), as_partitions(partition_by)
+        self._swap(existing, self._write_new("build", rows, partitions, properties), partitions)
         return self.read()
 
     def store_view(self, query: str, arguments: Mapping[str, object] | None = None) -> None:
@@ -169,79 +146,64 @@ class Relation:
                 self.recover()
 
     def attach(self, path: str) -> None:
-        """Register Parquet files as an external table: they are not copied and never removed."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name} USING parquet LOCATION {quote_text(path)}"
-        )
-        self._sync_partitions(self._table().partitions)
-        self.spark.catalog.refreshTable(self.sql_name)
+        """Register Parquet files as an external table. They are never copied, changed or removed."""
+        location = quote_text(qualified(self.spark, path))
+        existing = self.recover()
+        if existing is not None:
+            if not existing.attached:
+                raise ConfigError(f"{self.name} is already the name of a {existing.kind}")
+            self._drop_table()
+        self.spark.sql(f"CREATE TABLE {self.sql_name} USING parquet LOCATION {location}")
+        self._sync_partitions(self._entry().partitions)
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
-        """Add rows, matched to the table's columns by name, without touching the stored ones.
-
-        An insert cannot set properties. They are announced first, with the number of files, from
-        which ``recover`` can tell whether the rows of a stopped append arrived.
-        """
-        partitions = self._writable().partitions
-        if not properties:
-            self._insert(rows, partitions)
-            return
-        announced = {"files": self._file_count(), "properties": dict(properties)}
-        self.set_properties({_APPEND_PROPERTY: json.dumps(announced)})
-        try:
-            self._insert(rows, partitions)
-        except Exception:
-            self.recover()
-            raise
-        self._finish_append(properties)
+        """Add rows, matched to the table's columns by name, without touching the stored ones."""
+        table = self._writable()
+        self._patch(table, self._write_alike(table, rows, properties), obsolete=())
 
     def overwrite_partitions(self, rows: DataFrame, properties: Properties | None = None) -> None:
         """Replace exactly the partitions for which there are ``rows``."""
-        partitions = self._writable().partitions
-        if not partitions:
+        table = self._writable()
+        if not table.partitions:
             raise ConfigError(f"{self.name} has no partitions to overwrite")
-        self._overwrite(rows, partitions)
-        self.set_properties(properties)
+        build = self._write_alike(table, rows, properties)
+        written = self.spark.sql(f"SHOW PARTITIONS {build.sql_name}").collect()
+        self._patch(table, build, [values_in_folder_name(row.partition) for row in written])
 
     def rewrite(
-        self, change: Transform, touched: Transform, properties: Properties | None = None
+        self, change: Transform, affected: Transform, properties: Properties | None = None
     ) -> None:
         """Replace the stored rows by ``change(stored)``, writing as little as the layout allows.
 
-        ``touched(stored)`` must give a row for every partition that loses or gains one. It is
-        called only for a partitioned table, and ``change`` then sees only those partitions.
+        In a partitioned table, ``affected(stored)`` picks the rows that the change may alter or
+        has to see. Only their partitions are passed to ``change`` and replaced. What it gives for
+        any other partition is added to it.
         """
         table = self._writable()
-        stored = self.read()
         if table.partitions:
-            labels, share = self._census(touched(stored), table.partitions)
-            if not labels:
-                self.set_properties(properties)
-                return
-            if share <= LARGEST_PATCH_SHARE:
-                rows = change(self._read_partitions(table.partitions, labels))
-                self._write_patch(rows, labels, properties or {})
-                self._apply_patch()
-                return
-        carried = {**table.properties, **(properties or {})}
-        self._replace(table, conform(change(stored), stored.schema), table.partitions, carried)
+            obsolete = partitions_of(affected(self.read()), table.partitions)
+            rows = change(self._read_partitions(table.partitions, obsolete))
+            self._patch(table, self._write_alike(table, rows, properties), obsolete)
+        else:
+            carried = {**table.properties, **(properties or {})}
+            self._swap(table, self._write_alike(table, change(self.read()), carried), ())
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Add columns in the catalog alone; stored rows read as null in them."""
         if fields:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({_column_list(fields)})")
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS {column_list(fields)}")
 
     def set_properties(self, properties: Properties | None) -> None:
         if properties:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} SET {_property_list(properties)}")
+            self.spark.sql(f"ALTER TABLE {self.sql_name} SET TBLPROPERTIES {pairs(properties)}")
 
     @contextmanager
-    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def staged(self, rows: DataFrame, partition_by: PartitionBy = ()) -> Iterator[DataFrame]:
         """Evaluate ``rows`` once into a temporary table, which lasts as long as the block.
 
         Unlike a cache, the table gives the same rows after the loss of an executor.
         """
-        stage = self._write_working("stage", rows, (), {})
+        stage = self._write_new("stage", rows, as_partitions(partition_by), None)
         self.warehouse.staged_names.add(stage.name)
         try:
             yield stage.read()
@@ -250,135 +212,126 @@ class Relation:
             stage._drop_table()
 
     def drop(self) -> None:
-        existing = self.describe()
+        existing = self.recover()
         if existing:
             self.spark.sql(f"DROP {existing.kind} {self.sql_name}")
 
-    def _table(self) -> Description:
-        existing = self.describe()
-        if existing is None:
-            raise ConfigError(f"{self.name} does not exist")
-        return existing
+    def _entry(self) -> Description:
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").collect()
+        entry = json.loads(described.json_metadata)
+        comments = {field["name"]: field.get("comment") for field in entry["columns"]}
+        return Description(
+            kind="view" if entry["type"] == "VIEW" else "table",
+            partitions=tuple(
+                Partition.from_catalog(name, comments[name])
+                for name in entry.get("partition_columns", ())
+            ),
+            properties=entry.get("table_properties", {}),
+            location=entry.get("location"),
+            attached=entry["type"] == "EXTERNAL",
+        )
 
     def _writable(self) -> Description:
         existing = self.recover()
-        if existing is None or existing.kind != "table":
+        if existing is None or existing.kind != "table" or existing.attached:
             raise ConfigError(f"{self.name} is not a stored table")
         return existing
 
+    def _read_partitions(
+        self, partitions: Sequence[Partition], chosen: Sequence[PartitionValues]
+    ) -> DataFrame:
+        stored = self.spark.table(self.sql_name)
+        return _hide_derived(stored.where(in_partitions(partitions, chosen)))
+
     def _working(self, role: str) -> "Relation":
         return self.warehouse[f"{self.name}__{role}"]
 
-    def _write_working(
-        self, role: str, rows: DataFrame, partitions: Sequence[Partition], properties: Properties
+    def _write_new(
+        self,
+        role: str,
+        rows: DataFrame,
+        partitions: Sequence[Partition],
+        properties: Properties | None,
     ) -> "Relation":
-        """Create the table before filling it, so that the catalog knows of a half-written one."""
+        """Write a working table whose columns are those of the rows."""
         require_columns([part.source for part in partitions], rows.columns, "partition")
-        table = self._working(f"{role}_{uuid.uuid4().hex[:12]}")
         fields = with_partition_columns(rows, partitions).schema.fields
-        clauses = [f"({_column_list(fields, partitions)})", "USING parquet"]
-        if partitions:
-            clauses.append(f"PARTITIONED BY ({', '.join(quote(p.name) for p in partitions)})")
+        return self._write(role, table_definition(fields, partitions), rows, partitions, properties)
+
+    def _write_alike(
+        self, table: Description, rows: DataFrame, properties: Properties | None
+    ) -> "Relation":
+        """Write a working table whose columns, format and layout are those of this one."""
+        return self._write("build", f"LIKE {self.sql_name}", rows, table.partitions, properties)
+
+    def _write(
+        self,
+        role: str,
+        definition: str,
+        rows: DataFrame,
+        partitions: Sequence[Partition],
+        properties: Properties | None,
+    ) -> "Relation":
+        """Create the table before filling it, so that the catalog knows of a half-written one."""
+        working = self._working(f"{role}_{uuid.uuid4().hex[:12]}")
         if properties:
-            clauses.append(_property_list(properties))
-        self.spark.sql(f"CREATE TABLE {table.sql_name} {' '.join(clauses)}")
+            definition += f" TBLPROPERTIES {pairs(properties)}"
+        self.spark.sql(f"CREATE TABLE {working.sql_name} {definition}")
         try:
-            table._insert(rows, partitions)
+            arranged = arranged_for_writing(rows, partitions) if partitions else rows
+            in_table_order = columns(self.spark.table(working.sql_name).columns)
+            arranged.select(in_table_order).write.insertInto(working.sql_name)
         except Exception:
-            table._drop_table()
+            working._drop_table()
             raise
-        return table
+        return working
 
-    def _replace(
-        self,
-        existing: Description | None,
-        rows: DataFrame,
-        partitions: Sequence[Partition],
-        properties: Properties,
+    def _swap(
+        self, existing: Description | None, build: "Relation", partitions: Sequence[Partition]
     ) -> None:
-        build = self._write_working("build", rows, partitions, properties)
+        """Publish a build as the whole table."""
         backup = self._working("backup") if existing and existing.kind == "table" else None
         if backup:
             self._rename(backup, existing.partitions)
         elif existing:
-            self.drop()
+            self.spark.sql(f"DROP VIEW {self.sql_name}")
         build._rename(self, partitions)
         if backup:
             backup._drop_table()
 
-    def _insert(
-        self, rows: DataFrame, partitions: Sequence[Partition], overwrite: bool = False
+    def _patch(
+        self, table: Description, build: "Relation", obsolete: Sequence[PartitionValues]
     ) -> None:
-        if partitions:
-            names = [part.name for part in partitions]
-            rows = _refuse_empty_text(with_partition_columns(rows, partitions), names)
-            # Gathers a partition into few files, yet spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *columns(names))
-        in_table_order = columns(self.spark.table(self.sql_name).columns)
-        rows.select(in_table_order).write.insertInto(self.sql_name, overwrite)
-
-    def _file_count(self) -> int:
-        return len(self.spark.table(self.sql_name).inputFiles())
-
-    def _finish_append(self, properties: Properties) -> None:
+        """Publish a build in place of the ``obsolete`` partitions. From the rename on, it counts."""
+        if obsolete:
+            build.set_properties({_OBSOLETE_PROPERTY: json.dumps(obsolete)})
+        build._rename(self._working("patch"))
+        self._apply_patch(table)
+
+    def _apply_patch(self, table: Description) -> None:
+        """Every step can be repeated after a stop, since no partition is dropped after a move."""
+        patch = self._working("patch")
+        entry = patch._entry()
+        properties = dict(entry.properties)
+        if obsolete := json.loads(properties.pop(_OBSOLETE_PROPERTY, "[]")):
+            clauses = ", ".join(partition_clause(table.partitions, values) for values in obsolete)
+            self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {clauses}")
+            patch.set_properties({_OBSOLETE_PROPERTY: "[]"})
+        move_contents(self.spark, entry.location, table.location)
+        self._sync_partitions(table.partitions)
+        self.spark.catalog.refreshTable(self.sql_name)
         self.set_properties(properties)
-        self.spark.sql(f"ALTER TABLE {self.sql_name} UNSET TBLPROPERTIES ('{_APPEND_PROPERTY}')")
-
-    def _overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        # Inserts ignore the writer option of this name and would empty every other partition.
-        with _overwrite_mode_lock:
-            previous = self.spark.conf.get(_OVERWRITE_MODE_SETTING)
-            self.spark.conf.set(_OVERWRITE_MODE_SETTING, "dynamic")
-            try:
-                self._insert(rows, partitions, overwrite=True)
-            finally:
-                self.spark.conf.set(_OVERWRITE_MODE_SETTING, previous)
-
-    def _census(
-        self, touched: DataFrame, partitions: Sequence[Partition]
-    ) -> tuple[list[str], float]:
-        """The touched partitions and their share of the rows. One row per partition is fetched."""
-        label = partition_label(partitions)
-        stored = self.spark.table(self.sql_name).groupBy(columns(p.name for p in partitions))
-        sizes = dict(stored.agg(F.count("*").alias("_rows")).select(label, "_rows").collect())
-        labels = [r[0] for r in _distinct_partitions(touched, partitions).select(label).collect()]
-        return labels, sum(sizes.get(name, 0) for name in labels) / max(sum(sizes.values()), 1)
-
-    def _read_partitions(self, partitions: Sequence[Partition], labels: list[str]) -> DataFrame:
-        chosen = partition_label(partitions).isin(labels)
-        return _hide_derived(self.spark.table(self.sql_name).where(chosen))
-
-    def _write_patch(self, rows: DataFrame, labels: list[str], properties: Properties) -> None:
-        """Store the new rows with a marker for each replaced partition, which may now be empty."""
-        markers = self.spark.range(0, 1, 1, 1).select(
-            F.explode(F.lit(labels)).alias(_REPLACED_PARTITION)
-        )
-        contents = rows.unionByName(markers, allowMissingColumns=True)
-        self._write_working("build", contents, (), properties)._rename(self._working("patch"), ())
-
-    def _apply_patch(self) -> None:
-        """Copy the patch into the table. Doing so again after a stop gives the same table."""
-        patch, partitions = self._working("patch"), self._table().partitions
-        marker = F.col(_REPLACED_PARTITION)
-        rows = patch.read().where(marker.isNull())
-        replaced = patch.read().where(marker.isNotNull()).select(marker)
-        filled = _distinct_partitions(rows, partitions).select(partition_label(partitions))
-        emptied = [json.loads(row[0]) for row in replaced.subtract(filled).collect()]
-        self._overwrite(rows, partitions)
-        if emptied:
-            specs = ", ".join(_partition_spec(partitions, values) for values in emptied)
-            self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {specs}")
-        self.set_properties(patch._table().properties)
         patch._drop_table()
 
-    def _rename(self, other: "Relation", partitions: Sequence[Partition]) -> None:
+    def _rename(self, other: "Relation", partitions: Sequence[Partition] = ()) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} RENAME TO {other.sql_name}")
         other._sync_partitions(partitions)
 
     def _sync_partitions(self, partitions: Sequence[Partition]) -> None:
-        """After a rename the catalog can still point at the partitions' old folders.
+        """Make the catalog list the partition folders that the table has now.
 
-        The table would read as empty, and dropping it would empty whichever table has its old name.
+        After a rename it can still point at the old folders. The table would read as empty, and
+        dropping it would empty whichever table has its old name.
         """
         if partitions:
             self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
@@ -387,48 +340,6 @@ class Relation:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
 
 
-def _derived_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if is_derived(field.metadata.get("comment"))]
-
-
 def _hide_derived(rows: DataFrame) -> DataFrame:
-    hidden = _derived_columns(rows)
+    hidden = derived_columns(rows)
     return rows.drop(*hidden) if hidden else rows
-
-
-def _distinct_partitions(rows: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
-    names = columns(part.name for part in partitions)
-    return with_partition_columns(rows, partitions).select(names).distinct()
-
-
-def _refuse_empty_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """A folder name cannot tell empty text from null, so the value would silently change."""
-    for field in rows.select(columns(names)).schema:
-        if isinstance(field.dataType, StringType):
-            value = column(field.name)
-            error = F.raise_error(F.lit(f"partition column {field.name} holds empty text"))
-            rows = rows.withColumn(field.name, F.when(value == "", error).otherwise(value))
-    return rows
-
-
-def _column_list(fields: Sequence[StructField], partitions: Sequence[Partition] = ()) -> str:
-    derived = {part.name: part.comment for part in partitions if part.expression}
-    declared = StructType()
-    for field in fields:
-        inherited = field.metadata.get("comment")
-        comment = derived.get(field.name, None if is_derived(inherited) else inherited)
-        declared.add(field.name, declared_type(field), True, {"comment": comment} if comment else {})
-    return declared.toDDL()
-
-
-def _property_list(properties: Properties) -> str:
-    pairs = (f"{quote_text(name)} = {quote_text(value)}" for name, value in properties.items())
-    return f"TBLPROPERTIES ({', '.join(pairs)})"
-
-
-def _partition_spec(partitions: Sequence[Partition], values: Sequence[str | None]) -> str:
-    pairs = (
-        f"{quote(part.name)} = {'null' if value is None else quote_text(value)}"
-        for part, value in zip(partitions, values, strict=True)
-    )
-    return f"PARTITION ({', '.join(pairs)})"

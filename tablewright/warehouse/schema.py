@@ -4,14 +4,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tablewright.files import qualified
 from tablewright.names import quote, quote_text
 from tablewright.session import shared_folder
 from tablewright.warehouse.relation import Relation, is_working_name
 
-# Hadoop's committer publishes every finished task that it finds under this attempt number. With
-# the default, 0, an append would also publish the files that a killed application left there.
-_COMMIT_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
-
 
 class Warehouse:
     """The schema in which a project keeps its tables and views: ``warehouse["orders"]``."""
@@ -20,13 +17,11 @@ class Warehouse:
         self.spark = spark
         self.schema = schema
         self.staged_names: set[str] = set()
-        if spark.conf.get(_COMMIT_ATTEMPT_SETTING, None) is None:
-            spark.conf.set(_COMMIT_ATTEMPT_SETTING, str(uuid.uuid4().int % 2**31))
 
     @classmethod
     def open(cls, spark: SparkSession, schema: str, location: str | None = None) -> "Warehouse":
         """Use a schema, creating it at ``location`` if the catalog does not have it yet."""
-        place = f" LOCATION {quote_text(location)}" if location else ""
+        place = f" LOCATION {quote_text(qualified(spark, location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)}{place}")
         return cls(spark, schema)
 

@@ -13,6 +13,7 @@ import duckdb
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright import files
 from tablewright.jobs import expected_sql
 
 T = TypeVar("T")
@@ -62,8 +63,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in Path(folder).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
+        pattern = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(pattern)).create_view(table.stem)
     return connection
 
 
@@ -88,31 +89,39 @@ class Stopped(BaseException):
 
 
 def stops_at_every_statement(start: Callable[[], T], work: Callable[[T], object]) -> Iterator[T]:
-    """Run ``work`` on a fresh ``start()`` again and again, letting it make one more change each time.
+    """Run ``work`` on a fresh ``start()`` again and again, allowing it one more change each time.
 
-    From the stop on, no statement or insert goes through, so not even ``finally`` can tidy up. The
-    last run is the one that finishes.
+    From the stop on, no statement, insert or move of a file goes through, so not even ``finally``
+    can tidy up. The last run is the one that finishes.
     """
     for allowed in itertools.count():
-        state, changes = start(), itertools.count()
-
-        def mortal(method: Callable, allowed: int = allowed, changes: Iterator = changes) -> Callable:
-            def call(self: object, text: str, *args: object, **options: object) -> object:
-                reads_only = text.lstrip().startswith(("SHOW", "DESCRIBE", "SELECT"))
-                if not reads_only and next(changes) >= allowed:
-                    raise Stopped
-                return method(self, text, *args, **options)
-
-            return call
-
+        state = start()
         try:
-            with (
-                patch.object(SparkSession, "sql", mortal(SparkSession.sql)),
-                patch.object(DataFrameWriter, "insertInto", mortal(DataFrameWriter.insertInto)),
-            ):
+            with _stopping_after(allowed):
                 work(state)
         except Stopped:
             yield state
         else:
             yield state
             return
+
+
+@contextmanager
+def _stopping_after(allowed: int) -> Iterator[None]:
+    changes = itertools.count()
+
+    def mortal(method: Callable) -> Callable:
+        def call(owner: object, subject: object, *args: object, **options: object) -> object:
+            reads_only = str(subject).lstrip().startswith(("SHOW", "DESCRIBE", "SELECT"))
+            if not reads_only and next(changes) >= allowed:
+                raise Stopped
+            return method(owner, subject, *args, **options)
+
+        return call
+
+    with (
+        patch.object(SparkSession, "sql", mortal(SparkSession.sql)),
+        patch.object(DataFrameWriter, "insertInto", mortal(DataFrameWriter.insertInto)),
+        patch.object(files, "rename", mortal(files.rename)),
+    ):
+        yield

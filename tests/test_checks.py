@@ -1,5 +1,7 @@
 """Data tests, comparisons and profiles."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -7,13 +9,16 @@ from hypothesis import strategies as st
 from tablewright import (
     AcceptedValues,
     ConfigError,
+    Fresh,
     Never,
+    NoOverlap,
     NotNull,
     Relationships,
     Singular,
     Thresholds,
     Unique,
     run_checks,
+    store_checks,
 )
 from tablewright.operators.diff import count_differences, differences_by_key
 from tablewright.operators.profile import profile_columns
@@ -72,6 +77,37 @@ def test_row_checks_on_one_model_share_a_scan(warehouse, read):
     assert final_plan(run_checks(checks, lambda _: stored)).count("FileScan") == 1
 
 
+def test_kept_offenders_are_the_rows_that_were_counted(warehouse, read):
+    checks = [
+        NotNull("pets", "id", keep_offenders=True),
+        Unique("pets", "owner", keep_offenders=True, thresholds=Thresholds(limit=1)),
+        NotNull("pets", "kind"),
+    ]
+    report = store_checks(warehouse, checks, read).select("column_name", "failures")
+    assert dict(report.collect()) == {"id": 2, "owner": 1, "kind": 1}
+    sizes = {name: warehouse[name].read().count() for name in warehouse.all_names()}
+    assert sizes == {"check_results": 3, "offenders_pets_id_not_null": 2, "offenders_pets_owner_unique": 1}
+    with pytest.raises(ConfigError, match="a name of its own"):
+        store_checks(warehouse, checks * 2, read)
+
+
+@pytest.mark.parametrize(
+    ("ages_in_hours", "is_fresh"), [([24], True), ([25], False), ([-1, 25], False), ([], False)]
+)
+def test_a_source_is_fresh_only_by_a_recent_time_that_has_passed(frame, ages_in_hours, is_fresh):
+    now = datetime(2024, 3, 10, 12)
+    times = [None, *(now - timedelta(hours=age) for age in ages_in_hours)]
+    check = Fresh("feed", "at", timedelta(days=1), now)
+    assert check.offenders(lambda _: frame("at timestamp_ntz", *zip(times))).isEmpty() == is_fresh
+
+
+def test_versions_overlap_only_while_both_are_in_force(frame):
+    sound = [(1, 1, 2), (1, 2, None), (2, 1, 9), (2, 5, 5), (2, None, 4), (3, 1, None)]
+    overlapping = [(2, 2, 3), (2, 8, None), (3, 1, None)]
+    history = frame("id int, scd_valid_from int, scd_valid_to int", *sound, *overlapping)
+    assert bag(NoOverlap("history", "id").offenders(lambda _: history)) == bag(overlapping)
+
+
 def test_an_unknown_severity_is_refused():
     with pytest.raises(ConfigError):
         NotNull("pets", "id", severity="fatal")

@@ -8,9 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright import ConfigError, Incremental, KeyViolation, load_incremental, monthly
+from tablewright.materializations.incremental import STRATEGIES
 from tablewright.operators.incremental import delete_insert, drop_stale, merge
+from tablewright.operators.joins import matching_batch
 from tablewright.operators.rows import latest_per_key
-from tablewright.sources.batches import pending_batches
+from tablewright.sources.batches import MOST_SCANS_OF_A_FEED, pending_batches
 from tests.support import FAULT, bag, failing
 
 KEYED = "shop string, number int, size int, note string"
@@ -79,6 +81,23 @@ def test_latest_and_stale_rows_agree_with_a_loop(frame, target, batch):
     assert bag(drop_stale(reduced, frame(KEYED, *target), KEY, ("size", "note"))) == bag(fresh)
 
 
+@given(keyed_rows, keyed_rows)
+def test_the_key_range_of_a_batch_loses_no_match(frame, target, batch):
+    keys = {row[:2] for row in batch}
+    found = matching_batch(frame(KEYED, *target), frame(KEYED, *batch), KEY)
+    assert bag(found) == bag([row for row in target if row[:2] in keys])
+
+
+def test_a_partition_that_only_gains_rows_keeps_its_files(warehouse, frame):
+    table, config = warehouse["orders"], Incremental(key="id", partition_by=monthly("day"))
+    load_incremental(table, frame(DATED, *YEAR), config)
+    before = set(table.read().inputFiles())
+    late = (13, date(2024, 1, 9), "late")
+    load_incremental(table, frame(DATED, late), config)
+    assert bag(table.read()) == bag([*YEAR, late])
+    assert before < set(table.read().inputFiles())
+
+
 @pytest.mark.parametrize("strategy", ["delete+insert", "merge"])
 def test_a_keyed_load_rewrites_only_the_partitions_that_it_touches(warehouse, frame, strategy):
     table = warehouse["orders"]
@@ -189,12 +208,33 @@ def test_a_view_or_a_full_refresh_starts_the_table_afresh(warehouse, frame):
 
 def test_batches_are_offered_in_order_and_only_once(warehouse, frame):
     table, feed = warehouse["log"], frame("batch int", (10,), (-1,), (2,), (2,))
-    batches = pending_batches(feed, "batch", table)
+    batches = list(pending_batches(feed, "batch", table))
     assert [(batch.label, batch.size) for batch in batches] == [("-1", 1), ("2", 2), ("10", 1)]
     table.store(batches[1].rows, properties=batches[1].progress)
     assert [batch.label for batch in pending_batches(feed, "batch", table)] == ["10"]
     with pytest.raises(KeyViolation, match="no batch"):
-        pending_batches(frame("batch int", (None,)), "batch", table)
+        next(pending_batches(frame("batch int", (None,)), "batch", table))
+
+
+def test_a_long_backlog_is_split_so_that_each_batch_reads_only_its_own_files(warehouse, frame):
+    rows = [(datetime(2024, 3, 10, 2, 30, 0, n // 2), n) for n in range(2 * MOST_SCANS_OF_A_FEED + 2)]
+    feed, taken = warehouse["feed"].store(frame("at timestamp_ntz, n int", *rows)), []
+    for batch in pending_batches(feed, "at", warehouse["log"]):
+        assert len(batch.rows.inputFiles()) == 1 and "log__stage" in batch.rows.inputFiles()[0]
+        taken += sorted(map(tuple, batch.rows.collect()))
+    assert taken == rows
+    assert warehouse.all_names() == ["feed"]
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_a_table_without_partitions_takes_the_declared_layout(warehouse, frame, strategy):
+    table = warehouse["orders"]
+    table.store(frame(DATED, *YEAR[:2]), properties={"team": "sales"})
+    config = Incremental(key="id", strategy=strategy, partition_by=monthly("day"))
+    load_incremental(table, frame(DATED, YEAR[2]), config, properties={"batch": "2"})
+    assert bag(table.read()) == bag(YEAR[:3])
+    assert table.describe().partitions == (monthly("day"),)
+    assert table.describe().properties == {"team": "sales", "batch": "2"}
 
 
 @pytest.mark.parametrize(

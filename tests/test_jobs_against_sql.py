@@ -1,8 +1,6 @@
 """Every job that has SQL beside it gives exactly the rows of that SQL."""
 
-import importlib
-import inspect
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -10,28 +8,48 @@ import pyarrow.parquet as pq
 import pytest
 
 import tablewright.jobs
-from tablewright.jobs import expected_sql
+from tablewright.jobs import expected_sql, find_jobs
 from tablewright.jobs.history import snapshots
 from tablewright.jobs.loads import incremental
 from tablewright.jobs.projects import shop
 from tablewright.warehouse.partitioning import LARGE_TABLE_SETTING
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, data_dir, settings
-
-MODULES = [
-    importlib.import_module(found.name)
-    for found in pkgutil.walk_packages(tablewright.jobs.__path__, "tablewright.jobs.")
-]
-JOBS = [
-    job
-    for module in MODULES
-    for _, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and expected_sql(job)
+from tests.support import assert_matches_sql, data_dir
+
+JOBS = [job for job in find_jobs().values() if expected_sql(job)]
+STARTING_FROM_NOTHING = [
+    incremental.keyed_and_keyless_changes,
+    incremental.order_backfill_runs,
+    snapshots.contact_history,
+    shop.refreshed_customer_mart,
 ]
-
-
-def each(jobs):
-    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
+CASES = {
+    **{f"{job.__name__} on the shop tables": (job, "shop") for job in JOBS},
+    **{f"{job.__name__} on odd rows in large layouts": (job, "odd") for job in JOBS},
+    **{f"{job.__name__} on empty tables": (job, "empty") for job in STARTING_FROM_NOTHING},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, tmp_path_factory):
+    """A job on tiny tables keeps about one core busy, so the selected cases run side by side."""
+    always_partitioning = spark.newSession()
+    always_partitioning.conf.set(LARGE_TABLE_SETTING, "0")
+    inputs = {
+        "shop": (spark, data_dir("sf0.001")),
+        "odd": (always_partitioning, odd_dir),
+        "empty": (spark, write_odd_tables(tmp_path_factory.mktemp("empty_tables"), rows=0)),
+    }
+
+    def compare(job, tables):
+        session, folder = inputs[tables]
+        assert_matches_sql(job, job(session, folder), folder)
+
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [item.callspec.params["case"] for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(compare, *CASES[case]) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 def test_every_sql_file_has_its_job():
@@ -39,43 +57,27 @@ def test_every_sql_file_has_its_job():
     assert sorted(file.stem for file in files) == sorted(job.__name__ for job in JOBS)
 
 
-@each(JOBS)
-def test_on_the_shop_tables(spark, job):
-    assert_matches_sql(job, job(spark, data_dir("sf0.001")), data_dir("sf0.001"))
-
-
-@each(JOBS)
-def test_on_odd_rows_in_the_layouts_of_large_tables(spark, odd_dir, job):
-    with settings(spark, {LARGE_TABLE_SETTING: "0"}):
-        assert_matches_sql(job, job(spark, odd_dir), odd_dir)
-
-
-@each(
-    [
-        incremental.keyed_and_keyless_changes,
-        incremental.order_backfill_runs,
-        snapshots.contact_history,
-        shop.refreshed_customer_mart,
-    ]
-)
-def test_on_empty_tables(spark, tmp_path, job):
-    folder = write_odd_tables(tmp_path, rows=0)
-    assert_matches_sql(job, job(spark, folder), folder)
+@pytest.mark.parametrize("case", CASES)
+def test_a_job_gives_the_rows_of_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
-@each(
+@pytest.mark.parametrize(
+    "job",
     [
         incremental.appended_orders,
         incremental.orders_replaced_within_window,
         incremental.daily_order_summary,
         snapshots.complete_account_history,
         snapshots.order_status_history,
-    ]
+    ],
+    ids=lambda job: job.__name__,
 )
 def test_a_later_run_takes_only_the_new_batches(spark, warehouse, odd_dir, tmp_path, job):
     write_odd_tables(tmp_path)
     for name, label in [("order_updates", "batch_no"), ("user_extracts", "extracted_at")]:
-        table = pq.read_table(tmp_path / f"{name}.parquet")
-        pq.write_table(table.filter(pc.field(label) < pc.max(table[label])), tmp_path / f"{name}.parquet")
+        path = tmp_path / f"{name}.parquet"
+        table = pq.read_table(path)
+        pq.write_table(table.filter(pc.field(label) < pc.max(table[label])), path)
     assert_matches_sql(job, job(spark, str(tmp_path), warehouse), str(tmp_path))
     assert_matches_sql(job, job(spark, odd_dir, warehouse), odd_dir)

@@ -1,5 +1,6 @@
 """Declaring, selecting and building projects, from Python, from a folder and from the command line."""
 
+import hashlib
 from datetime import date, datetime
 
 import pytest
@@ -10,6 +11,7 @@ from tablewright import (
     ConfigError,
     Ephemeral,
     Incremental,
+    Macro,
     Model,
     NotNull,
     Project,
@@ -17,12 +19,14 @@ from tablewright import (
     Source,
     Unique,
     View,
+    Warehouse,
     build,
     load_project,
     monthly,
 )
 from tablewright.cli import main
-from tests.support import FAULT, bag
+from tablewright.jobs.projects.shop import order_mart
+from tests.support import FAULT, assert_matches_sql, bag
 
 CHAIN = Project(
     [
@@ -78,6 +82,29 @@ def test_braces_in_literals_and_comments_are_text(spark, warehouse):
     assert not any(table.isTemporary for table in spark.catalog.listTables())
 
 
+def test_macros_take_values_call_each_other_and_read_models(warehouse):
+    nodes = [
+        Model("prices", "SELECT * FROM VALUES (150, 'a'), (900, 'o''clock') AS t(cents, word)"),
+        Macro("units", "(cents INT) RETURNS DOUBLE RETURN cents / 100"),
+        Macro(
+            "priced",
+            "(wanted STRING) RETURNS TABLE "
+            "RETURN SELECT {units}(cents) AS price FROM {prices} WHERE word = wanted",
+        ),
+        Model("as_view", "SELECT {units}(cents) AS price FROM {prices}", View()),
+        Model("as_table", "SELECT * FROM {priced}(:word)"),
+    ]
+    result = build(Project(nodes, variables={"word": "o'clock"}), warehouse).raise_on_failure()
+    assert bag(result.read("as_view")) == bag([(1.5,), (9.0,)])
+    assert bag(result.read("as_table")) == bag([(9.0,)])
+
+
+def test_a_sql_model_can_call_digest_without_any_setup(spark, warehouse):
+    project = Project([Model("hashed", "SELECT digest('sha1', 'é') AS value")])
+    result = build(project, Warehouse(spark.newSession(), warehouse.schema)).raise_on_failure()
+    assert result.read("hashed").first().value == hashlib.sha1("é".encode()).hexdigest()
+
+
 def test_a_failure_skips_only_what_depends_on_it(warehouse):
     def broken(spark):
         raise RuntimeError(FAULT)
@@ -171,9 +198,21 @@ def test_the_command_line_builds_tests_and_compares(spark, warehouse, folder, ca
     assert main(["build", *project, "--select", "nothing"], spark) == 2
 
 
+def test_the_command_line_lists_and_runs_the_jobs(spark, warehouse, odd_dir, tmp_path, capsys):
+    assert main(["jobs"]) == 0
+    assert f"order_mart {order_mart.__doc__}" in " ".join(capsys.readouterr().out.split())
+    output = str(tmp_path / "mart")
+    options = ["--schema", warehouse.schema, "--output", output]
+    assert main(["run", "order_mart", odd_dir, *options], spark) == 0
+    assert_matches_sql(order_mart, spark.read.parquet(output), odd_dir)
+    assert "orders" in warehouse.names()
+    assert main(["run", "nothing", odd_dir], spark) == 2
+
+
 @pytest.mark.parametrize(
     ("settings", "complaint"),
     [
+        ("[models", "cannot read"),
         ("[model.large]", "unknown section"),
         ("[models.absent]", "models.absent"),
         ("[models.large]\nmaterialized = 'cube'", "cube"),

@@ -64,7 +64,7 @@ def test_a_stopped_partition_rewrite_is_all_or_nothing(spark, frame):
     def move_two_rows(table):
         table.rewrite(
             lambda rows: rows.where("id NOT IN (1, 7)").union(frame(DATED, *moved)),
-            lambda rows: rows.where("id IN (1, 7)").union(frame(DATED, *moved)),
+            lambda rows: rows.where("id IN (1, 7)"),
             {"moved": "yes"},
         )
 
@@ -77,6 +77,31 @@ def test_a_stopped_partition_rewrite_is_all_or_nothing(spark, frame):
     assert outcomes == {False, True}
 
 
+def test_a_stopped_append_of_several_files_is_all_or_nothing(spark, frame):
+    def start():
+        table = Warehouse.scratch(spark)["events"]
+        table.store(frame(DATED, SIX_MONTHS[0]))
+        return table
+
+    def append(table):
+        table.append(frame(DATED, *SIX_MONTHS[1:3]).repartitionByRange(2, "id"), {"added": "yes"})
+
+    outcomes = set()
+    for table in stops_at_every_statement(start, append):
+        finished = "added" in table.recover().properties
+        assert bag(table.read()) == bag(SIX_MONTHS[: 3 if finished else 1])
+        assert table.warehouse.all_names() == ["events"]
+        outcomes.add(finished)
+    assert outcomes == {False, True}
+
+
+def test_a_warehouse_may_lie_in_a_folder_with_an_awkward_name(spark, frame, tmp_path):
+    table = Warehouse.open(spark, "awkward_place", str(tmp_path / "our tables é"))["events"]
+    table.store(frame(DATED, *SIX_MONTHS[:2]), monthly("day"))
+    table.append(frame(DATED, *SIX_MONTHS[1:3]))
+    assert bag(table.read()) == bag(SIX_MONTHS[:2] + SIX_MONTHS[1:3])
+
+
 def test_recovery_leaves_the_working_tables_of_other_relations(warehouse, frame):
     other_job = Warehouse(warehouse.spark, warehouse.schema)
     with other_job["events_archive"].staged(frame(DATED, *SIX_MONTHS)) as staged:
@@ -161,7 +186,11 @@ def test_attached_files_outlive_their_table(spark, warehouse, frame, tmp_path):
     frame(DATED, *SIX_MONTHS).write.partitionBy("day").parquet(path)
     warehouse["events"].attach(path)
     assert bag(warehouse["events"].read()) == bag(SIX_MONTHS)
+    with pytest.raises(ConfigError, match="not a stored table"):
+        warehouse["events"].append(frame(DATED, SIX_MONTHS[0]))
     warehouse["events"].store(frame(DATED))
+    with pytest.raises(ConfigError, match="already the name of a table"):
+        warehouse["events"].attach(path)
     warehouse["events"].drop()
     assert bag(spark.read.parquet(path)) == bag(SIX_MONTHS)
 
