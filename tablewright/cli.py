@@ -147,7 +147,7 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     if not arguments.schema:
         return Warehouse.scratch(spark)
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        print("warning: without a metastore, later runs will not know these tables", file=sys.stderr)
+        print("warning: without a metastore, no later run will know these tables", file=sys.stderr)
     return Warehouse.open(spark, arguments.schema, arguments.location)
 
 

@@ -46,14 +46,14 @@ def register_digest(spark: SparkSession) -> None:
     def hashlib_digest(algorithms: pa.Array, contents: pa.Array) -> pa.Array:
         blanks = {name: hashlib.new(name) for name in algorithms.unique().to_pylist()}
 
-        def hex_digest(name: str, content: bytes) -> str:
+        def hex_digest(name: str, content: bytes | None) -> str | None:
+            if content is None:
+                return None
             state = blanks[name].copy()
             state.update(content)
             return state.hexdigest()
 
-        pairs = zip(algorithms.to_pylist(), contents.to_pylist(), strict=True)
-        digests = [None if content is None else hex_digest(name, content) for name, content in pairs]
-        return pa.array(digests, pa.string())
+        return pa.array(map(hex_digest, algorithms.to_pylist(), contents.to_pylist()), pa.string())
 
     if not spark.catalog.functionExists("digest"):
         spark.udf.register("hashlib_digest", hashlib_digest)

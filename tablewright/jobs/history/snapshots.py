@@ -172,6 +172,7 @@ def order_status_history(
         updated_at="updated_at",
         check="status",
         partition_by=if_large(export, monthly(VALID_FROM)),
+        changes_only=True,
         verify_key=False,
         repeatable=True,
     )
@@ -182,7 +183,8 @@ def order_status_history(
     if history.recover() is None:
         set_aside.store(export.where(~usable).withColumn("batch_no", F.lit(None).cast("int")))
         take_snapshot(history, latest_states(export), config)
-    load_incremental(set_aside, updates.where(~usable), Incremental(key="batch_no", repeatable=True))
+    by_batch = Incremental(key="batch_no", repeatable=True)
+    load_incremental(set_aside, updates.where(~usable), by_batch)
     for batch in pending_batches(updates, "batch_no", history):
         take_snapshot(history, latest_states(batch.rows), config, properties=batch.progress)
     seconds = F.expr(f"({VALID_TO} - {VALID_FROM}) DIV INTERVAL 1 SECOND AS seconds_in_status")

@@ -143,7 +143,7 @@ def merged_orders_with_fixed_origin(
 def orders_with_late_changes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Take changes from a week behind the latest stored one, but never go back to an older state."""
+    """Take changes from a week behind the latest stored one, but never restore an older state."""
     target = (warehouse or Warehouse.scratch(spark))["lookback_orders"]
     config = Incremental(
         key="id",
@@ -181,7 +181,10 @@ def keyed_and_keyless_changes(
     changes = read_table(spark, data_dir, "order_updates").select(
         "change_id", "batch_no", "id", "user_id", "status", "updated_at"
     )
-    models = {"keyless": Incremental(), "keyed": Incremental(key="id", partition_by=BY_UPDATE_MONTH)}
+    models = {
+        "keyless": Incremental(),
+        "keyed": Incremental(key="id", partition_by=BY_UPDATE_MONTH),
+    }
     tables = {
         name: load_batches(warehouse[f"{name}_changes"], changes, "batch_no", config)
         for name, config in models.items()
@@ -192,7 +195,7 @@ def keyed_and_keyless_changes(
 def fully_refreshed_orders(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load by high-water mark, then refresh in full: late rows return and old ones get a new flag."""
+    """Load by high-water mark, then refresh in full: late rows return and all get a new flag."""
     target = (warehouse or Warehouse.scratch(spark))["refreshed_orders"]
     config = Incremental(high_water_mark="updated_at")
     orders, updates = (
@@ -212,13 +215,14 @@ def synced_users(
     """From each full extract take the accounts changed since the latest stored change."""
     target = (warehouse or Warehouse.scratch(spark))["synced_users"]
     config = Incremental(key="id", high_water_mark="updated_at")
-    return load_batches(target, read_table(spark, data_dir, "user_extracts"), "extracted_at", config)
+    extracts = read_table(spark, data_dir, "user_extracts")
+    return load_batches(target, extracts, "extracted_at", config)
 
 
 def daily_order_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Count orders and customers by day and status, recounting only the days that a batch affects."""
+    """Count orders and customers by day and status, recounting only the days that change."""
     warehouse = warehouse or Warehouse.scratch(spark)
     summary = Summary(
         warehouse["daily_orders"],

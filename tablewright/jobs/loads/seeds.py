@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.materializations.seeds import load_seed
 from tablewright.operators.joins import lookup
+from tablewright.sizes import spread_if_small
 from tablewright.sources.csv import CsvTable, field_values, parse_lines, read_csv
 from tablewright.sources.tables import read_table
 from tablewright.sources.text_types import PLAIN_DATE, PLAIN_DOUBLE, PLAIN_TIMESTAMP, infer_types
@@ -81,7 +82,8 @@ def members_table(
     """Load the members file with its stated types; unfit records go to ``members_rejects``."""
     warehouse = warehouse or Warehouse.scratch(spark)
     upload = _upload(spark, data_dir, "members", MEMBER_TYPES)
-    return load_seed(warehouse["members"], upload, MEMBER_TYPES, rejects=warehouse["members_rejects"])
+    members, rejects = warehouse["members"], warehouse["members_rejects"]
+    return load_seed(members, upload, MEMBER_TYPES, rejects=rejects)
 
 
 def accounts_table(
@@ -114,11 +116,12 @@ def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _uploaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     widths = _headers(spark, data_dir).select("file_name", F.size("header").alias("width"))
-    lines = lookup(read_table(spark, data_dir, "csv_lines"), widths, "file_name")
-    return parse_lines(lines, "csv_text", F.col("width"))
+    lines = spread_if_small(read_table(spark, data_dir, "csv_lines"))
+    return parse_lines(lookup(lines, widths, "file_name"), "csv_text", F.col("width"))
 
 
 def _upload(spark: SparkSession, data_dir: str, file_name: str, header: Iterable[str]) -> CsvTable:
     header = tuple(header)
     lines = read_table(spark, data_dir, "csv_lines").where(F.col("file_name") == file_name)
-    return CsvTable(header, parse_lines(lines.drop("file_name"), "csv_text", len(header)))
+    records = parse_lines(spread_if_small(lines.drop("file_name")), "csv_text", len(header))
+    return CsvTable(header, records)

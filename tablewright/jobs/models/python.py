@@ -75,7 +75,7 @@ def order_notes(raw_orders: DataFrame, raw_users: DataFrame) -> DataFrame:
 
 def order_coupon_counts(raw_orders: DataFrame) -> DataFrame:
     # As text, ids beyond 2**53 survive in a pandas column that also holds nulls.
-    lists = raw_orders.where("coupon_codes IS NOT NULL").selectExpr("string(id) AS id", "coupon_codes")
+    lists = raw_orders.selectExpr("string(id) AS id", "coupon_codes").dropna(subset="coupon_codes")
     counted = map_frames(lists, count_codes, "order_id string, code_count int, distinct_codes int")
     return counted.withColumn("order_id", F.col("order_id").cast("bigint"))
 
@@ -98,7 +98,9 @@ def customer_rhythms(raw_orders: DataFrame) -> DataFrame:
     return map_series(daily, "user_id", ("day", "count"), rhythm, schema)
 
 
-def rhythm(days: Sequence[int], orders: Sequence[int]) -> tuple[int, int, float | None, float | None]:
+def rhythm(
+    days: Sequence[int], orders: Sequence[int]
+) -> tuple[int, int, float | None, float | None]:
     """One customer's orders, active days, and median and smoothed number of days between them."""
     gaps = [float(later - earlier) for earlier, later in itertools.pairwise(days)]
     if not gaps:

@@ -47,7 +47,8 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders under the column names that the marts use."""
-    return spark.sql(STAGING_QUERIES["stg_orders"], raw_orders=read_table(spark, data_dir, "raw_orders"))
+    orders = read_table(spark, data_dir, "raw_orders")
+    return spark.sql(STAGING_QUERIES["stg_orders"], raw_orders=orders)
 
 
 def orders_to_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +97,10 @@ def orders_with_account_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_at_revisited_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past orders of customers who have recent activity at the same store."""
-    orders = read_table(spark, data_dir, "raw_orders").select("id", "user_id", "store_code", "order_date")
-    return matching(orders, read_table(spark, data_dir, "order_updates"), ("user_id", "store_code"))
+    orders = read_table(spark, data_dir, "raw_orders")
+    updates = read_table(spark, data_dir, "order_updates")
+    revisited = matching(orders, updates, ("user_id", "store_code"))
+    return revisited.select("id", "user_id", "store_code", "order_date")
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tablewright.jobs.projects.shop_models import (
 )
 from tablewright.materializations.incremental import Incremental
 from tablewright.materializations.summaries import Summary
-from tablewright.operators.joins import matching
+from tablewright.operators.joins import matching_batch
 from tablewright.operators.rows import latest_per_key, stack
 from tablewright.plans import BuildResult, Seed, Source, build
 from tablewright.plans.catalog import store_catalog
@@ -106,7 +106,7 @@ def refreshed_customer_mart(
     for batch in pending_batches(updates, "batch_no", mart.table):
         newest = latest_per_key(batch.rows, "id", NEWEST_CHANGE)
         orders = spark.sql(STAGING_QUERIES["stg_orders"], raw_orders=newest)
-        changed = with_cents_paid(orders, matching(payments, orders, "order_id"))
+        changed = with_cents_paid(orders, matching_batch(payments, orders, "order_id"))
         mart.load(changed, Incremental(key="order_id"), batch.progress)
     return mart.table.read()
 

@@ -15,7 +15,12 @@ from tablewright.plans import Model, Project, Seed, Source, View
 RAW_TABLES = {
     "raw_customers": {"id": "bigint", "first_name": "text", "last_name": "text"},
     "raw_orders": {"id": "bigint", "user_id": "bigint", "order_date": "date", "status": "text"},
-    "raw_payments": {"id": "bigint", "order_id": "bigint", "payment_method": "text", "amount": "int"},
+    "raw_payments": {
+        "id": "bigint",
+        "order_id": "bigint",
+        "payment_method": "text",
+        "amount": "int",
+    },
 }
 
 STAGING_QUERIES = {

@@ -27,8 +27,8 @@ def gender_counts_by_materialization(
     from the three that are rebuilt.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    log = warehouse["summary_log"]
-    for extract in pending_batches(read_table(spark, data_dir, "user_extracts"), "extracted_at", log):
+    log, extracts = warehouse["summary_log"], read_table(spark, data_dir, "user_extracts")
+    for extract in pending_batches(extracts, "extracted_at", log):
         build(_copies_project(extract), warehouse).raise_on_failure()
         log.set_properties(extract.progress)
     return log.read()

@@ -44,7 +44,7 @@ def accounts_changed_since_extract(spark: SparkSession, data_dir: str) -> DataFr
 def raw_layer_catalog(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Register the raw tables, in place, and a staging view; then catalog all that the schema has."""
+    """Register the raw tables, in place, and a staging view; then catalog the whole schema."""
     warehouse = warehouse or Warehouse.scratch(spark)
     for name in CATALOGED_TABLES:
         warehouse[name].attach(table_path(data_dir, name))

@@ -84,11 +84,9 @@ def orphaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         Relationships("raw_orders", "user_id", to="raw_customers", field="id"),
         Relationships("raw_payments", "order_id", to="raw_orders", field="id"),
     ]
-    orphans = {
-        _label(check): check.offenders(read).select("id", check.column).toDF("child_id", "missing_key")
-        for check in checks
-    }
-    return stack_labelled("tested", orphans)
+    orphans = {_label(check): check.offenders(read).select("id", check.column) for check in checks}
+    renamed = {label: rows.toDF("child_id", "missing_key") for label, rows in orphans.items()}
+    return stack_labelled("tested", renamed)
 
 
 def unpaid_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +95,11 @@ def unpaid_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = payments.groupBy("order_id").agg(
         F.count("*").alias("payment_count"), F.sum("amount").alias("paid_cents")
     )
-    orders = read_table(spark, data_dir, "raw_orders").selectExpr("id AS order_id", "user_id", "status")
-    model = lookup(orders, paid, "order_id").withColumn("payment_count", F.zeroifnull("payment_count"))
+    orders = read_table(spark, data_dir, "raw_orders").withColumnRenamed("id", "order_id")
+    model = lookup(orders, paid, "order_id").fillna({"payment_count": 0})
     check = Never("order_payments", "coalesce(paid_cents, 0) <= 0", where="status = 'completed'")
-    return check.offenders(lambda _: model).drop("status")
+    unpaid = check.offenders(lambda _: model)
+    return unpaid.select("order_id", "user_id", "payment_count", "paid_cents")
 
 
 def refund_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +120,8 @@ def account_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: read_table(spark, data_dir, name) for name in ("raw_users", "raw_customers")}
     tables["emails"] = tables["raw_users"].select("email").distinct()
     full_name = F.concat_ws("_", "column_name", "test_name").alias("test_name")
-    return run_checks(ACCOUNT_CHECKS, tables.get).select(full_name, "severity", "failures", "verdict")
+    report = run_checks(ACCOUNT_CHECKS, tables.get)
+    return report.select(full_name, "severity", "failures", "verdict")
 
 
 def kept_payment_offenders(

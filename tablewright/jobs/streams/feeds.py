@@ -15,7 +15,7 @@ from tablewright.jobs.conventions import (
     RETURN_STATUSES,
 )
 from tablewright.operators.checks import AcceptedValues
-from tablewright.operators.joins import lookup, matching
+from tablewright.operators.joins import lookup, matching_batch
 from tablewright.operators.snapshots import VALID_FROM, VALID_TO
 from tablewright.sources.tables import read_table, stream_table
 from tablewright.streaming.sinks import (
@@ -85,7 +85,8 @@ def observed_contact_history(
     """Keep the history of emails and network addresses from sightings that come in any order."""
     target = (warehouse or Warehouse.scratch(spark))["observed_contact_history"]
     contact = ("email", "ip_address")
-    sightings = stream_table(spark, data_dir, "user_extracts").select("id", "extracted_at", *contact)
+    extracts = stream_table(spark, data_dir, "user_extracts")
+    sightings = extracts.select("id", "extracted_at", *contact)
     layout = if_large(read_table(spark, data_dir, "user_extracts"), BY_ID_RANGE)
     history = catch_up(sightings, target, track_history("id", "extracted_at", contact, layout))
     return history.select("id", VALID_FROM, *contact, VALID_TO)
@@ -105,7 +106,8 @@ def payment_fault_counters(
             F.count_if(F.isnull("id")).alias("null_ids"),
             F.count_if(F.isnull("amount")).alias("null_amounts"),
         )
-        known = matching(orders, by_order, "order_id").distinct().withColumn("known", F.lit(True))
+        paid_orders = matching_batch(orders, payments, "order_id").distinct()
+        known = paid_orders.withColumn("known", F.lit(True))
         is_orphan = F.isnotnull("order_id") & F.isnull("known")
         return (
             lookup(by_order, known, "order_id")

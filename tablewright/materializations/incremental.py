@@ -142,7 +142,9 @@ def alter_column_type(target: Relation, name: str, type_name: str) -> None:
     stored = target.read()
     require_columns(name, stored.columns, "retyped")
     new_type = DataType.fromDDL(spark_type(type_name))
-    fields = [with_type(f, new_type) if f.name.lower() == name.lower() else f for f in stored.schema]
+    fields = [
+        with_type(f, new_type) if f.name.lower() == name.lower() else f for f in stored.schema
+    ]
     target.store(conform(stored, StructType(fields)), existing.partitions, existing.properties)
 
 

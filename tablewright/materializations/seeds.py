@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import empty_as_null
-from tablewright.names import require_columns
-from tablewright.sources.csv import CsvTable, field_values
+from tablewright.names import column, require_columns
+from tablewright.sources.csv import CsvTable
 from tablewright.sources.text_types import (
     STRING,
     TextType,
@@ -35,51 +35,55 @@ def load_seed(
     """
     column_types = column_types or {}
     require_columns(column_types, csv.header, "declared")
-    places = {name.lower(): place for place, name in enumerate(csv.header)}
-    declared = {places[name.lower()]: text_type(kind) for name, kind in column_types.items()}
-    records = csv.records.withColumn("problem", _first_problem(csv.header, declared))
+    declared = {name.lower(): text_type(kind) for name, kind in column_types.items()}
+    # Until the end the values go by their place, so that no header can clash with a working column.
+    slots = {f"_value_{place}": name for place, name in enumerate(csv.header)}
+    undeclared = [slot for slot, name in slots.items() if name.lower() not in declared]
+
+    def store(rows: DataFrame) -> DataFrame:
+        return target.store(rows.select(*slots).toDF(*csv.header), properties=properties)
+
+    records = _with_values(csv.records, slots, declared)
     if rejects is None:
-        records = records.where(F.assert_true(F.isnull("problem"), _complaint(target)).isNull())
-        if len(declared) == len(csv.header):
-            return target.store(_typed(records, csv.header, declared), properties=properties)
+        records = _failing_on_problems(records, "_value_0", f"bad CSV record for {target.name}")
+        if not undeclared:
+            return store(records)
 
     with target.staged(records) as parsed:
-        sound = parsed.where(F.col("problem").isNull())
-        types = declared if len(declared) == len(csv.header) else _complete(declared, sound)
         if rejects is not None:
-            faulty = parsed.where(F.col("problem").isNotNull())
-            rejects.store(faulty.withColumn("raw_text", _record_text()).drop("fields"))
-        return target.store(_typed(sound, csv.header, types), properties=properties)
-
-
-def _field(place: int) -> Column:
-    return empty_as_null(F.get("fields", place))
-
-
-def _first_problem(header: Sequence[str], declared: Mapping[int, TextType]) -> Column:
-    unfit = [
-        F.when(kind.refuses(_field(place)), f"{header[place]} is not {kind.name}")
-        for place, kind in sorted(declared.items())
-        if kind.pattern
-    ]
-    return F.coalesce("problem", *unfit)
+            rejects.store(parsed.where("problem IS NOT NULL").drop(*slots))
+        sound = parsed.where("problem IS NULL")
+        return store(_with_inferred_types(sound, undeclared) if undeclared else sound)
 
 
-def _record_text() -> Column:
-    return F.coalesce("raw_text", F.to_json("fields"))
-
-
-def _complaint(target: Relation) -> Column:
-    return F.concat_ws(": ", F.lit(f"bad CSV record for {target.name}"), "problem", _record_text())
+def _with_values(
+    records: DataFrame, slots: Mapping[str, str], declared: Mapping[str, TextType]
+) -> DataFrame:
+    """Turn the fields into typed columns, parsing each once; one that does not fit is a problem."""
+    values, unfit = {}, []
+    for place, (slot, name) in enumerate(slots.items()):
+        text, kind = empty_as_null(F.get("fields", place)), declared.get(name.lower(), STRING)
+        values[slot] = kind.parse(text)
+        if kind.pattern:
+            was_lost = column(slot).isNull() & text.isNotNull()
+            unfit.append(F.when(was_lost, f"{name} is not {kind.name}"))
+    raw_text = F.when(F.isnotnull("problem"), F.coalesce("raw_text", F.to_json("fields")))
+    return (
+        records.withColumns(values)
+        .withColumn("problem", F.coalesce("problem", *unfit))
+        .withColumn("raw_text", raw_text)
+        .drop("fields")
+    )
 
 
-def _complete(declared: Mapping[int, TextType], records: DataFrame) -> dict[int, TextType]:
-    values = field_values(records).where(~(F.col("column_index") - 1).isin(*declared))
-    inferred = infer_types(values, "column_index").collect()
-    return {row.column_index - 1: inferred_text_type(row.inferred_type) for row in inferred} | declared
+def _failing_on_problems(records: DataFrame, slot: str, complaint: str) -> DataFrame:
+    """The error is tied to a stored column, because a filter would parse every field again."""
+    error = F.raise_error(F.concat_ws(": ", F.lit(complaint), "problem", "raw_text"))
+    return records.withColumn(slot, F.when(F.isnull("problem"), column(slot)).otherwise(error))
 
 
-def _typed(records: DataFrame, header: Sequence[str], types: Mapping[int, TextType]) -> DataFrame:
-    return records.select(
-        [types.get(place, STRING).parse(_field(place)).alias(name) for place, name in enumerate(header)]
-    )
+def _with_inferred_types(rows: DataFrame, slots: Sequence[str]) -> DataFrame:
+    values = rows.select(F.posexplode(F.array(*slots)).alias("place", "value"))
+    one_per_column = infer_types(values, "place").collect()
+    types = {slots[row.place]: inferred_text_type(row.inferred_type) for row in one_per_column}
+    return rows.withColumns({slot: kind.parse(column(slot)) for slot, kind in types.items()})

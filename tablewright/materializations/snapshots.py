@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConfigError
 from tablewright.functions.dates import timestamp_literal
 from tablewright.names import without
-from tablewright.operators.joins import matching_batch
+from tablewright.operators.joins import matching, matching_batch, not_matching
 from tablewright.operators.rows import one_row, require_unique_key
-from tablewright.operators.schema_change import evolved_schema
+from tablewright.operators.schema_change import conform, evolved_schema
 from tablewright.operators.snapshots import (
     HISTORY_COLUMNS,
     VALID_TO,
@@ -30,16 +30,23 @@ from tablewright.warehouse.relation import Properties
 class Snapshot(ChangeRule):
     """A ``ChangeRule`` and how its history is stored.
 
-    partition_by  ``monthly("scd_valid_to")`` keeps all closed versions out of every run. Where a
-                  source holds only recent keys, ``monthly("scd_valid_from")`` spares the old ones.
+    partition_by  ``monthly("scd_valid_to")`` keeps all closed versions out of every run. Where
+                  only recent keys change, ``monthly("scd_valid_from")`` spares the old ones.
+    changes_only  the source holds just a few changed rows, so compare only their versions
     verify_key    refuse a source whose key is repeated or null; needless if the source enforces it
     repeatable    the source is cheap and gives the same rows each time, so do not stage it
     """
 
     partition_by: PartitionBy = ()
+    changes_only: bool = False
     verify_key: bool = True
     repeatable: bool = False
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.changes_only and self.hard_deletes:
+            raise ConfigError("a source of changes only cannot tell which rows were deleted")
+
 
 def take_snapshot(
     target: Relation,
@@ -56,8 +63,7 @@ def take_snapshot(
     if existing and (existing.kind != "table" or without(HISTORY_COLUMNS, target.read().columns)):
         raise ConfigError(f"{target.name} exists and is not a snapshot table")
 
-    read_twice = config.verify_key or bool(existing and existing.partitions)
-    must_stage = read_twice and not config.repeatable
+    must_stage = (config.verify_key or config.changes_only) and not config.repeatable
     with target.staged(source) if must_stage else nullcontext(source) as rows:
         if config.verify_key:
             require_unique_key(rows, config.key, allow_null=False)
@@ -75,18 +81,22 @@ def _advance(
     run_at: Column,
     properties: Properties,
 ) -> None:
+    stored = target.read()
+    schema = evolved_schema(stored.schema, source.schema, "append_new_columns")
+
     def change(history: DataFrame) -> DataFrame:
-        return next_history(source, history, config, run_at)
+        if not config.changes_only:
+            return next_history(source, history, config, run_at)
+        advanced = next_history(source, matching(history, source, config.key), config, run_at)
+        return conform(not_matching(history, source, config.key), schema).unionByName(advanced)
 
     def versions_at_stake(history: DataFrame) -> DataFrame:
         if all(part.source == VALID_TO for part in existing.partitions):
             # All open versions share one partition, so there is no need to search for it.
             return one_row(target.spark, **{VALID_TO: F.lit(None).cast("timestamp_ntz")})
         current = history.where(is_open())
-        return current if config.hard_deletes else matching_batch(current, source, config.key)
+        return matching_batch(current, source, config.key) if config.changes_only else current
 
-    stored = target.read()
-    schema = evolved_schema(stored.schema, source.schema, "append_new_columns")
     layout = existing.partitions or as_partitions(config.partition_by)
     if schema == stored.schema and layout == existing.partitions:
         target.rewrite(change, versions_at_stake, properties)

@@ -161,7 +161,7 @@ class Relationships(Check):
 
 @dataclass(frozen=True)
 class Fresh(Check):
-    """Offender: one row, with the ``newest`` time, unless that lies ``within`` a span before ``at``.
+    """Offender: the ``newest`` time, unless it lies ``within`` a span before ``at``.
 
     ``at`` is by default now. Later times are overlooked, so that one wrong clock cannot hide a
     feed that has stopped.
@@ -190,8 +190,8 @@ class NoOverlap(Check):
 
     def offenders(self, read: Reader) -> DataFrame:
         start, end = column(VALID_FROM), column(VALID_TO)
-        in_time_order = Window.partitionBy(columns(self.column)).orderBy(start, end.asc_nulls_last())
-        earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
+        by_start = Window.partitionBy(columns(self.column)).orderBy(start, end.asc_nulls_last())
+        earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
         overlaps = F.bool_or(end.isNull()).over(earlier) | (F.max(end).over(earlier) > start)
         return (
             self.tested_rows(read)

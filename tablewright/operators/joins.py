@@ -11,8 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tablewright.functions.logic import all_of
+from tablewright.functions.logic import all_of, any_of
 from tablewright.names import Names, as_names, column, columns, without
+from tablewright.sizes import is_large
+
+# With several ranges, one old key in a batch does not bring back all the keys after it.
+KEY_RANGES = 16
 
 
 def matching(
@@ -47,20 +51,27 @@ def lookup(
 
 
 def matching_batch(table: DataFrame, batch: DataFrame, key: Names) -> DataFrame:
-    """``matching``, null included, for a table that is much larger than the batch.
+    """``matching``, null included, for a table that may be much larger than the batch.
 
-    The bounds of the batch's whole-number keys are fetched first. Where ids rise over time, Parquet
-    statistics then keep the older part of the table from being read or shuffled.
+    For a large table, a few ranges that cover the batch's whole-number keys are fetched first.
+    Where ids rise over time, Parquet statistics then keep older rows from being read or shuffled.
     """
-    fields = batch.select(columns(key)).schema
-    numbers = columns(field.name for field in fields if isinstance(field.dataType, IntegralType))
-    if numbers:
-        bounds = [F.struct(F.min(part), F.max(part), F.bool_or(part.isNull())) for part in numbers]
-        for part, (least, greatest, has_null) in zip(numbers, batch.agg(*bounds).first(), strict=True):
-            table = table.where(part.between(least, greatest) | (part.isNull() & bool(has_null)))
+    if is_large(table):
+        for field in batch.select(columns(key)).schema:
+            if isinstance(field.dataType, IntegralType):
+                table = table.where(_in_ranges_of(batch, column(field.name)))
     return matching(table, batch, key, nulls_match=True)
 
 
+def _in_ranges_of(rows: DataFrame, value: Column) -> Column:
+    least, greatest = rows.agg(F.min(value), F.max(value)).first()
+    stretch = F.width_bucket(value, F.lit(least), F.lit(greatest), KEY_RANGES)
+    ranges = rows.groupBy(stretch, value.isNull()).agg(F.min(value), F.max(value)).collect()
+    return any_of(
+        value.isNull() if is_null else value.between(low, high) for _, is_null, low, high in ranges
+    )
+
+
 def _right_side(
     table: DataFrame, key: Names, nulls_match: bool
 ) -> tuple[DataFrame, Column, list[str]]:

@@ -62,7 +62,7 @@ class ChangeRule:
         require_columns(self.updated_at or (), source.columns, "update time")
         require_columns(self.checked_columns(source), source.columns, "checked")
         if without(source.columns, (*HISTORY_COLUMNS, CHANGE_TYPE)) != source.columns:
-            raise ConfigError("a snapshot's source cannot have columns named like the history's own")
+            raise ConfigError("the source has a column named like one of the history's own")
 
 
 def is_open() -> Column:

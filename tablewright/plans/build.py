@@ -80,7 +80,9 @@ class BuildResult:
         kind = type(node.materialized if isinstance(node, Model) else node).__name__.lower()
         rows = self.read(name).agg(F.count("*")).scalar() if status == "built" else None
         row_count = F.lit(rows).cast("bigint")
-        return one_row(self.resolver.spark, step=name, kind=kind, status=status, row_count=row_count)
+        return one_row(
+            self.resolver.spark, step=name, kind=kind, status=status, row_count=row_count
+        )
 
 
 def build(

@@ -124,7 +124,9 @@ def _query(path: Path) -> str | Callable:
     return path.read_text(encoding="utf-8")
 
 
-def _model(name: str, query: str | Callable, materialized: str | None = None, **options: Any) -> Model:
+def _model(
+    name: str, query: str | Callable, materialized: str | None = None, **options: Any
+) -> Model:
     own = {key: options.pop(key) for key in ("incremental_filter", "tags") if key in options}
     if "partition_by" in options:
         entries = options["partition_by"]

@@ -95,11 +95,11 @@ class Resolver:
         """Define the macro when it is first called, and give the name by which SQL knows it."""
         with self._defining:
             if macro.name not in self._functions:
+                kind, name = "FUNCTION", self.warehouse[macro.name].sql_name
                 if macro.returns_table:
                     # Spark cannot call a table function by a name that includes its schema.
-                    kind, name = "TEMPORARY FUNCTION", quote(f"{self.warehouse.schema}__{macro.name}")
-                else:
-                    kind, name = "FUNCTION", self.warehouse[macro.name].sql_name
+                    kind = "TEMPORARY FUNCTION"
+                    name = quote(f"{self.warehouse.schema}__{macro.name}")
                 definition = fill_placeholders(macro.definition, self._lasting_name)
                 self.spark.sql(f"CREATE OR REPLACE {kind} {name}\n{definition}")
                 self._functions[macro.name] = name

@@ -60,8 +60,9 @@ def parse_lines(lines: DataFrame, text_column: str, width: int | Column) -> Data
 
 def field_values(records: DataFrame, keep: Names = ()) -> DataFrame:
     """One row per field of the sound records: column_index, from 1, and value."""
-    sound = records.where(F.col("problem").isNull())
-    return sound.select(*columns(keep), F.posexplode("fields")).select(
+    # A filter would be pushed below the parsing, and every record would be parsed again for it.
+    sound_fields = F.when(F.col("problem").isNull(), F.col("fields"))
+    return records.select(*columns(keep), F.posexplode(sound_fields)).select(
         *columns(keep),
         (F.col("pos") + 1).alias("column_index"),
         empty_as_null("col").alias("value"),

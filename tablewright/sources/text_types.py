@@ -36,18 +36,13 @@ class TextType:
         return text.rlike(rf"\A(?:{self.pattern})\z")
 
     def parse(self, text: Column) -> Column:
-        """The value, or null if the text does not spell one."""
+        """The value, or null if the text spells none or a number beyond the type's range."""
         if self.pattern is None:
             return text
-        return F.when(self.matches(text), text.try_cast(self.spark_type))
-
-    def refuses(self, text: Column) -> Column:
-        """Whether a non-null text spells no value, or a number beyond the type's range."""
-        value = self.parse(text)
-        unfit = value.isNull()
+        value, fits = text.try_cast(self.spark_type), self.matches(text)
         if self.spark_type == "double":
-            unfit |= (F.abs(value) == float("inf")) & ~text.endswith("Infinity")
-        return text.isNotNull() & unfit
+            fits &= (F.abs(value) != float("inf")) | text.endswith("Infinity")
+        return F.when(fits, value)
 
 
 STRING = TextType("string", "string")
@@ -109,8 +104,9 @@ def infer_types(values: DataFrame, column_key: Names) -> DataFrame:
         F.count(value).alias("value_count"),
         F.max(F.octet_length(value)).alias("_longest"),
     )
+    common = F.col("_fitting")
     typed = F.coalesce(
-        *[F.when(F.col("_fitting").bitwiseAND(bit) != 0, kind.name) for kind, bit in _TYPE_BITS.items()]
+        *[F.when(common.bitwiseAND(bit) != 0, kind.name) for kind, bit in _TYPE_BITS.items()]
     )
     text_length = F.when(typed.isNull(), F.greatest("_longest", F.lit(LEAST_TEXT_LENGTH)))
     return evidence.select(
@@ -133,7 +129,8 @@ def _fitting_types(value: Column) -> Column:
         .when(whole.isNotNull(), bits(BIGINT, PLAIN_DOUBLE))
         .otherwise(bits(PLAIN_DOUBLE))
     )
-    starts_like_a_number = F.left(value, F.lit(1)).between("-", "9")
+    # The digits lie between the minus and the colon.
+    starts_like_a_number = value.between("-", ":")
     return (
         F.when(value.isNull(), None)
         .when(~starts_like_a_number, F.when(BOOLEAN.matches(value), bits(BOOLEAN)).otherwise(0))

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.names import column, columns, quote
-
-LARGE_TABLE_SETTING = "spark.tablewright.largeTableBytes"
-DEFAULT_LARGE_TABLE_BYTES = 1 << 30
+from tablewright.sizes import is_large
 
 _DERIVED_COMMENT = "derived partition: "
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -63,11 +61,8 @@ def if_large(rows: DataFrame, partition_by: PartitionBy) -> tuple[Partition, ...
     """``partition_by`` for a table built from a large input, and no partitions for a small one.
 
     A small table is rewritten whole in less time than it takes to find its touched partitions.
-    The size is the optimizer's estimate, so no data is read.
     """
-    threshold = rows.sparkSession.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES))
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return as_partitions(partition_by) if int(str(estimate)) >= int(threshold) else ()
+    return as_partitions(partition_by) if partition_by and is_large(rows) else ()
 
 
 def as_partitions(partition_by: PartitionBy) -> tuple[Partition, ...]:

@@ -146,7 +146,7 @@ class Relation:
                 self.recover()
 
     def attach(self, path: str) -> None:
-        """Register Parquet files as an external table. They are never copied, changed or removed."""
+        """Register Parquet files as an external table. They are not copied, and only read."""
         location = quote_text(qualified(self.spark, path))
         existing = self.recover()
         if existing is not None:
@@ -302,7 +302,7 @@ class Relation:
     def _patch(
         self, table: Description, build: "Relation", obsolete: Sequence[PartitionValues]
     ) -> None:
-        """Publish a build in place of the ``obsolete`` partitions. From the rename on, it counts."""
+        """Publish a build in place of the ``obsolete`` partitions. Once renamed, it counts."""
         if obsolete:
             build.set_properties({_OBSOLETE_PROPERTY: json.dumps(obsolete)})
         build._rename(self._working("patch"))

@@ -11,17 +11,17 @@ from tablewright.warehouse.partitioning import Partition, PartitionValues, is_de
 _PARQUET_OPTIONS = {
     # Short row groups let several tasks share a file, and let a key range skip most of one.
     "parquet.block.row.count.limit": str(2**18),
-    # It is the catalog that tells whether a table is complete, so marker files would be dead weight.
+    # The catalog tells whether a table is complete, so there is no need for marker files.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 
 def table_definition(fields: Sequence[StructField], partitions: Sequence[Partition]) -> str:
     """What follows the name in ``CREATE TABLE``."""
-    definition = f"{column_list(fields, partitions)} USING parquet OPTIONS {pairs(_PARQUET_OPTIONS)}"
+    clauses = [column_list(fields, partitions), f"USING parquet OPTIONS {pairs(_PARQUET_OPTIONS)}"]
     if partitions:
-        definition += f" PARTITIONED BY ({', '.join(quote(part.name) for part in partitions)})"
-    return definition
+        clauses.append(f"PARTITIONED BY ({', '.join(quote(part.name) for part in partitions)})")
+    return " ".join(clauses)
 
 
 def column_list(fields: Sequence[StructField], partitions: Sequence[Partition] = ()) -> str:

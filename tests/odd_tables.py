@@ -16,7 +16,8 @@ from tablewright.jobs.conventions import GENDERS, ORDER_STATUSES, PAYMENT_METHOD
 from tablewright.jobs.loads.seeds import ACCOUNT_HEADER, MEMBER_TYPES
 
 TEXTS = [
-    *["", " ", " pad ", "a,b", '"', '""', 'say "hi"', "\\", 'end\\"', "\\N", "null", "#note", "a_b"],
+    *["", " ", " pad ", "a,b", '"', '""', 'say "hi"', "\\", 'end\\"'],
+    *["\\N", "null", "#note", "a_b"],
     *["two\nlines", "cr\rinside", "crlf\r\n", "\n", "tab\there", "nul\0", "﻿bom", "\x85 "],
     *["é", "é", "😀😀 ｚｚ", "￿", "o'clock", "Ann", "ann", "x" * 300 + "  "],
 ]
@@ -24,18 +25,27 @@ IDS = [*[1] * 12, *range(-2, 30), -(2**63), 2**63 - 1, 2**53 + 1]
 INTS = [0, 1, 2, 3, 5, 8, -1, -700, 1999, 2000, 35000, 2**31 - 1, -(2**31)]
 DAYS = [date(1582, 10, 10), date(1969, 12, 31), date(2024, 2, 29), date(9998, 12, 31)]
 DAYS += [date(2024, 3, 1) + timedelta(days) for days in range(0, 520, 23)] + [date(2025, 6, 1)]
-TIMES = [datetime(1500, 1, 31, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 2, 29, 23, 59, 59, 10)]
+TIMES = [
+    datetime(1500, 1, 31, 1),
+    datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 2, 29, 23, 59, 59, 10),
+]
 TIMES += [datetime(2025, 1, 31) + timedelta(days=n, microseconds=n % 3 * 250000) for n in range(40)]
-EXTRACT_TIMES = [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 24), datetime(2024, 3, 24, 0, 0, 0, 500)]
-EXTRACT_TIMES += [datetime(2025, 2, 10)]
+EXTRACT_TIMES = [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 24)]
+EXTRACT_TIMES += [datetime(2024, 3, 24, 0, 0, 0, 500), datetime(2025, 2, 10)]
 STATUSES = [*ORDER_STATUSES * 3, "Placed", "returned ", "", "😀", "￿"]
 EMAILS = ["a@mail001.example", "a@mail😀é1.example", "a@mail001.example\n", "@", "x@y@z", *TEXTS[:9]]
 
-WHOLES = ["0", "007", "-5", "-0"] * 6 + ["2147483648", "9223372036854775808", "+1", " 1", "1\n", "١"]
-FRACTIONS = ["1.5", "-0.0000005", "3", "0.1234564999"] * 6 + ["1.", ".5", "1e3", "9" * 23, "9" * 400]
+WHOLES = ["0", "007", "-5", "-0"] * 6
+WHOLES += ["2147483648", "9223372036854775808", "+1", " 1", "1\n", "١"]
+FRACTIONS = ["1.5", "-0.0000005", "3", "0.1234564999"] * 6
+FRACTIONS += ["1.", ".5", "1e3", "9" * 23, "9" * 400]
 TRUTHS = ["true", "FALSE", "True"] * 6 + ["1", "t", "falſe"]
 DAY_TEXTS = ["2024-02-29", "0001-01-01", "1582-10-10"] * 6 + ["2023-02-29", "2024-2-9", "2024"]
-TIME_TEXTS = ["2024-03-10 02:30:00"] * 18 + ["2024-01-01", "2024-01-01 24:00:00", "2024-01-01 00:00:00.5"]
+TIME_TEXTS = ["2024-03-10 02:30:00"] * 18
+TIME_TEXTS += ["2024-01-01", "2024-01-01 24:00:00", "2024-01-01 00:00:00.5"]
+BIRTH_TEXTS = ["02/29/2024", "02/29/2023", "10/10/1582", "01/01/0000", "12/31/9999", "2/3/2024"]
+BIRTH_TEXTS += ["13/01/2024", "01/01/2024\n", " 01/01/2024", "01/01/20245", "01-01-2024", ""]
 BROKEN_LINES = ["", '"', 'a"b,c', '"a"b,c', "a\nb", '"a" ,b', ",", '""', "1,2,3", "x\r"]
 
 
@@ -45,17 +55,11 @@ def write_odd_tables(folder: Path, seed: int = 1, rows: int = 160) -> str:
 
     def draw(pools: Mapping[str, tuple[pa.DataType, Sequence]], **fixed: list) -> pa.Table:
         size = len(next(iter(fixed.values()))) if fixed else rows
-        return pa.table(
-            {
-                name: pa.array(
-                    fixed[name]
-                    if name in fixed
-                    else [None if chance.random() < 0.1 else chance.choice(pool) for _ in range(size)],
-                    kind,
-                )
-                for name, (kind, pool) in pools.items()
-            }
-        )
+        table = {}
+        for name, (kind, pool) in pools.items():
+            drawn = (None if chance.random() < 0.1 else chance.choice(pool) for _ in range(size))
+            table[name] = pa.array(fixed[name] if name in fixed else list(drawn), kind)
+        return pa.table(table)
 
     def record(pools: Sequence[Sequence[str]]) -> str:
         values = ["" if chance.random() < 0.1 else chance.choice(pool) for pool in pools]
@@ -90,7 +94,9 @@ def write_odd_tables(folder: Path, seed: int = 1, rows: int = 160) -> str:
     }
 
     shipping = pa.struct([("carrier", pa.string()), ("parcel_grams", pa.list_(pa.int32()))])
-    parcels = [{"carrier": c, "parcel_grams": g} for c in ("post", None) for g in ([], [1, None], None)]
+    parcels = [
+        {"carrier": c, "parcel_grams": g} for c in ("post", None) for g in ([], [1, None], None)
+    ]
     steps = [3 * place // max(rows, 1) for place in range(rows)]
     updates = draw(
         {
@@ -119,13 +125,26 @@ def write_odd_tables(folder: Path, seed: int = 1, rows: int = 160) -> str:
 
     members = [WHOLES, TEXTS, TRUTHS, WHOLES, FRACTIONS, DAY_TEXTS, TIME_TEXTS, WHOLES, TEXTS]
     accounts = [WHOLES, WHOLES[:4], ["1", "2147483648"], FRACTIONS, DAY_TEXTS[:3], TRUTHS[:3]]
-    accounts += [["0", "1", "1", "true"], ["2024", "9" * 400], TEXTS, ["2024-01-01", TIME_TEXTS[0]], [""]]
+    accounts += [
+        ["0", "1", "1", "true"],
+        ["2024", "9" * 400],
+        TEXTS,
+        ["2024-01-01", TIME_TEXTS[0]],
+        [""],
+    ]
     lines = [("members", record(members)) for _ in range(rows)]
     lines += [("accounts", record(accounts)) for _ in range(rows)]
     if rows:
-        lines += [(name, line) for name in ("members", "Members", "single") for line in BROKEN_LINES]
+        lines += [
+            (name, line) for name in ("members", "Members", "single") for line in BROKEN_LINES
+        ]
         lines.append(("members", '1,a,true,1,1,,,,"' + '""é,' * 30000 + '"'))
-    headers = {"members": ",".join(MEMBER_TYPES), "accounts": ACCOUNT_HEADER, "single": "", "bare": "a,,a"}
+    headers = {
+        "members": ",".join(MEMBER_TYPES),
+        "accounts": ACCOUNT_HEADER,
+        "single": "",
+        "bare": "a,,a",
+    }
 
     tables = {
         "raw_customers": draw(person).slice(0, rows // 4),
@@ -146,24 +165,26 @@ def write_odd_tables(folder: Path, seed: int = 1, rows: int = 160) -> str:
                 "subscribed": (pa.bool_(), [True, False]),
                 "tenure": (pa.int32(), INTS),
                 "created_at": (time[0], TIMES[1:]),
-                "birth_text": (
-                    pa.string(),
-                    ["02/29/2024", "02/29/2023", "10/10/1582", "01/01/0000", "12/31/9999", "2/3/2024"]
-                    + ["13/01/2024", "01/01/2024\n", " 01/01/2024", "01/01/20245", "01-01-2024", ""],
-                ),
+                "birth_text": (pa.string(), BIRTH_TEXTS),
             }
         ),
     }
     tables = {name: pa.concat_tables([table, table.slice(0, 9)]) for name, table in tables.items()}
-    tables["user_extracts"] = pa.Table.from_pylist(sightings, fresh.schema.append(pa.field("extracted_at", time[0])))
-    tables["raw_users"] = pa.Table.from_pylist([s for s in states.values() if chance.random() < 0.8], fresh.schema)
+    tables["user_extracts"] = pa.Table.from_pylist(
+        sightings, fresh.schema.append(pa.field("extracted_at", time[0]))
+    )
+    tables["raw_users"] = pa.Table.from_pylist(
+        [s for s in states.values() if chance.random() < 0.8], fresh.schema
+    )
     tables["csv_lines"] = draw(
         {"line_id": key, "file_name": text, "csv_text": text},
         line_id=list(range(len(lines))),
         file_name=[name for name, _ in lines],
         csv_text=[line for _, line in lines],
     )
-    tables["csv_headers"] = pa.table({"file_name": list(headers), "header_text": list(headers.values())})
+    tables["csv_headers"] = pa.table(
+        {"file_name": list(headers), "header_text": list(headers.values())}
+    )
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -80,7 +80,8 @@ def assert_matches_sql(job: Callable, result: DataFrame, folder: str) -> None:
             return connection.sql(query.format(*tables)).fetchall()
 
         assert fetch(layout, "actual") == fetch(layout, "expected")
-        unexpected, missing = fetch(surplus, "actual", "expected"), fetch(surplus, "expected", "actual")
+        unexpected = fetch(surplus, "actual", "expected")
+        missing = fetch(surplus, "expected", "actual")
         assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 

@@ -25,7 +25,9 @@ from tablewright.operators.profile import profile_columns
 from tests.support import bag, final_plan
 
 PAIRS = "a int, b string"
-pairs = st.lists(st.tuples(st.sampled_from([None, 0, 1]), st.sampled_from([None, "", "x"])), max_size=12)
+pairs = st.lists(
+    st.tuples(st.sampled_from([None, 0, 1]), st.sampled_from([None, "", "x"])), max_size=12
+)
 
 
 @pytest.fixture
@@ -48,20 +50,23 @@ def test_each_check_lists_its_own_offenders(read):
     assert bag(Unique("pets", "id").offenders(read)) == bag([(1, 2)])
     assert bag(Unique("pets", ("id", "owner")).offenders(read)) == bag([])
     assert bag(NotNull("pets", "kind").offenders(read)) == bag([(None, None, None)])
-    assert bag(AcceptedValues("pets", "kind", ["cat", None]).offenders(read)) == bag([("Cat", 1), ("", 1)])
+    assert bag(AcceptedValues("pets", "kind", ["cat", None]).offenders(read)) == bag(
+        [("Cat", 1), ("", 1)]
+    )
     orphans = Relationships("pets", "owner", to="owners", field="id").offenders(read)
     assert bag(orphans) == bag([(1, "Cat", 9), (2, "", 9)])
 
 
 def test_thresholds_and_severity_decide_the_verdict(read):
+    by_id, by_owner = Thresholds("sum(id)"), Thresholds("sum(owner)")
     expected = {
         NotNull("pets", "id", name="strict"): (2, "error"),
         NotNull("pets", "id", name="mild", severity="warn"): (2, "warn"),
         NotNull("pets", "id", name="tolerant", thresholds=Thresholds(error_if="> 2")): (2, "warn"),
         NotNull("pets", "id", name="capped", thresholds=Thresholds(limit=1)): (1, "error"),
         NotNull("pets", "id", name="scoped", where="owner = 9"): (0, "pass"),
-        NotNull("pets", "id", name="null measure", thresholds=Thresholds("sum(id)")): (None, "pass"),
-        Never("pets", "owner > 1", name="weighted", thresholds=Thresholds("sum(owner)")): (18, "error"),
+        NotNull("pets", "id", name="null measure", thresholds=by_id): (None, "pass"),
+        Never("pets", "owner > 1", name="weighted", thresholds=by_owner): (18, "error"),
         Unique("pets", "owner", name="limited", thresholds=Thresholds(limit=0)): (0, "pass"),
         Singular("owners", where="id > 1"): (0, "pass"),
     }
@@ -86,7 +91,11 @@ def test_kept_offenders_are_the_rows_that_were_counted(warehouse, read):
     report = store_checks(warehouse, checks, read).select("column_name", "failures")
     assert dict(report.collect()) == {"id": 2, "owner": 1, "kind": 1}
     sizes = {name: warehouse[name].read().count() for name in warehouse.all_names()}
-    assert sizes == {"check_results": 3, "offenders_pets_id_not_null": 2, "offenders_pets_owner_unique": 1}
+    assert sizes == {
+        "check_results": 3,
+        "offenders_pets_id_not_null": 2,
+        "offenders_pets_owner_unique": 1,
+    }
     with pytest.raises(ConfigError, match="a name of its own"):
         store_checks(warehouse, checks * 2, read)
 
@@ -117,15 +126,26 @@ def test_an_unknown_severity_is_refused():
 def test_bag_differences_agree_with_counters(frame, left, right):
     only_left, only_right = (bag(left) - bag(right)).total(), (bag(right) - bag(left)).total()
     counts = count_differences(frame(PAIRS, *left), frame(PAIRS, *right))
-    assert bag(counts) == bag([(len(left) - len(right), only_left, only_right, only_left + only_right)])
+    assert bag(counts) == bag(
+        [(len(left) - len(right), only_left, only_right, only_left + only_right)]
+    )
 
 
 def test_differences_by_key_name_the_changed_columns(frame):
     schema = "id int, name string, tags map<string,int>"
-    old = frame(schema, (1, "a", {"x": 1, "y": 2}), (2, None, {}), (3, "c", None), (None, "n", None))
-    new = frame(schema, (1, "a", {"y": 2, "x": 1}), (2, "", None), (4, None, None), (None, "N", None))
+    old = frame(
+        schema, (1, "a", {"x": 1, "y": 2}), (2, None, {}), (3, "c", None), (None, "n", None)
+    )
+    new = frame(
+        schema, (1, "a", {"y": 2, "x": 1}), (2, "", None), (4, None, None), (None, "N", None)
+    )
     assert bag(differences_by_key(old, new, "id")) == bag(
-        [(2, "changed", "name,tags"), (3, "removed", None), (4, "added", None), (None, "changed", "name")]
+        [
+            (2, "changed", "name,tags"),
+            (3, "removed", None),
+            (4, "added", None),
+            (None, "changed", "name"),
+        ]
     )
 
 
@@ -135,4 +155,5 @@ def test_a_profile_counts_empty_text_as_a_value(frame):
     assert bag(profile_columns(rows, estimate_distinct=True)) == bag(
         [("a b", 1, "string", 4, 3, 1, 2), ("tags", 2, "map<string,int>", 4, 2, 2, 1)]
     )
-    assert bag(profile_columns(frame("a int"), estimate_distinct=True)) == bag([("a", 1, "int", 0, 0, 0, 0)])
+    empty = profile_columns(frame("a int"), estimate_distinct=True)
+    assert bag(empty) == bag([("a", 1, "int", 0, 0, 0, 0)])

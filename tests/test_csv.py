@@ -64,7 +64,10 @@ def test_a_column_gets_the_narrowest_type_that_fits_every_value(frame):
         ("double", ["9223372036854775808"]),
         ("date", ["2024-02-29"]),
         ("timestamp", ["2024-02-29", "2024-03-10 02:30:00"]),
-        *(("string", ["1", odd]) for odd in ("true", "2024-02-29", " 1", "1\n", "+1", "1.", "-", "١")),
+        *(
+            ("string", ["1", odd])
+            for odd in ("true", "2024-02-29", " 1", "1\n", "+1", "1.", "-", "١")
+        ),
         *(("string", [odd]) for odd in (None, "2023-02-29", "2024-01-01 24:00:00", "falſe")),
     ]
     values = [(number, value) for number, (_, texts) in enumerate(cases) for value in texts]
@@ -84,8 +87,9 @@ def test_a_column_gets_the_narrowest_type_that_fits_every_value(frame):
 )
 def test_a_declared_type_takes_only_its_own_spellings(frame, declared, fitting, unfit):
     kind, text = text_type(declared), F.col("text")
-    rows = frame("text string", *zip([*fitting, *unfit, None])).where(~kind.refuses(text))
-    assert dict(rows.select(text, kind.parse(text)).collect()) == {**fitting, None: None}
+    expected = {**fitting, **dict.fromkeys([*unfit, None])}
+    rows = frame("text string", *zip(expected))
+    assert dict(rows.select(text, kind.parse(text)).collect()) == expected
 
 
 @settings(max_examples=6)
@@ -95,7 +99,9 @@ def test_any_text_survives_the_trip_through_files(spark, frame, tmp_path_factory
     rows = list(zip(texts, reversed(texts), strict=True))
     path = str(tmp_path_factory.mktemp("export") / "texts")
     write_csv(frame("a string, b string", *rows), path)
-    loaded = load_seed(Warehouse.scratch(spark)["texts"], read_csv(spark, path), {"a": "text", "b": "text"})
+    loaded = load_seed(
+        Warehouse.scratch(spark)["texts"], read_csv(spark, path), {"a": "text", "b": "text"}
+    )
     assert bag(loaded) == bag([(a or None, b or None) for a, b in rows])
 
 
@@ -139,7 +145,9 @@ def test_a_bad_edition_leaves_the_previous_one(warehouse, csv_file, types, bad_l
 def test_bad_records_can_be_set_aside(warehouse, csv_file):
     csv, rejects = csv_file("id,name\n1,a\nx,b\n2,b,c\n"), warehouse["rejects"]
     for _ in range(2):
-        assert bag(load_seed(warehouse["people"], csv, {"id": "int"}, rejects=rejects)) == bag([(1, "a")])
+        assert bag(
+            load_seed(warehouse["people"], csv, {"id": "int"}, rejects=rejects)
+        ) == bag([(1, "a")])
     assert bag(rejects.read()) == bag([('["x","b"]', "id is not int"), ("2,b,c", "field_count")])
 
 

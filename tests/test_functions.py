@@ -20,19 +20,23 @@ def value_of(spark, expression):
 
 
 def test_dateadd_clamps_month_ends_and_knows_no_daylight_saving(spark):
-    assert value_of(spark, dateadd(timestamp_literal("2024-03-10 01:30:00"))) == datetime(2024, 3, 10, 2, 30)
-    assert value_of(spark, dateadd(timestamp_literal("2024-01-31"), 1, "month")) == datetime(2024, 2, 29)
+    night, month_end = timestamp_literal("2024-03-10 01:30:00"), timestamp_literal("2024-01-31")
+    assert value_of(spark, dateadd(night)) == datetime(2024, 3, 10, 2, 30)
+    assert value_of(spark, dateadd(month_end, 1, "month")) == datetime(2024, 2, 29)
 
 
 def test_times_are_utc_whatever_the_session_zone(spark):
-    assert abs(value_of(spark, utc_now()) - datetime.now(UTC).replace(tzinfo=None)) < timedelta(minutes=5)
+    now = datetime.now(UTC).replace(tzinfo=None)
+    assert abs(value_of(spark, utc_now()) - now) < timedelta(minutes=5)
     zoned = datetime(2024, 1, 1, 5, tzinfo=timezone(timedelta(hours=2)))
     assert value_of(spark, timestamp_literal(zoned)) == datetime(2024, 1, 1, 3)
 
 
 def test_a_date_must_fit_its_layout_exactly(frame):
     unfit = ["29.02.2023", "1.02.2024", "01x02x2024", "01.02.2024\n", "01.01.0000", "", None]
-    parsed = frame("text string", *zip(["29.02.2024", *unfit])).select("text", parse_date("text", "DD.MM.YYYY"))
+    parsed = frame("text string", *zip(["29.02.2024", *unfit])).select(
+        "text", parse_date("text", "DD.MM.YYYY")
+    )
     assert dict(parsed.collect()) == {"29.02.2024": date(2024, 2, 29), **dict.fromkeys(unfit)}
     with pytest.raises(ConfigError):
         parse_date("text", "mm/yyyy")
@@ -43,7 +47,9 @@ def test_split_part_takes_its_delimiter_literally(spark, part, piece):
     assert value_of(spark, split_part(F.lit("a..c"), ".", part)) == piece
 
 
-@pytest.mark.parametrize(("text", "word"), [("😀😀 abc\tdef", "abc"), ("a\xa0b c", "a\xa0b"), (" \r\n", None)])
+@pytest.mark.parametrize(
+    ("text", "word"), [("😀😀 abc\tdef", "abc"), ("a\xa0b c", "a\xa0b"), (" \r\n", None)]
+)
 def test_the_longest_word_is_the_earliest_by_code_points(spark, text, word):
     assert value_of(spark, longest(words(F.lit(text)))) == word
 
@@ -54,7 +60,10 @@ def test_digest_agrees_with_hashlib(spark, frame):
     cases = [(name, text) for name in names for text in ("", "é😀 ", None)]
     digests = frame("name string, text string", *cases).selectExpr("*", "digest(name, text)")
     assert bag(digests) == bag(
-        [(n, t, t if t is None else hashlib.new(n.lower(), t.encode()).hexdigest()) for n, t in cases]
+        [
+            (n, t, t if t is None else hashlib.new(n.lower(), t.encode()).hexdigest())
+            for n, t in cases
+        ]
     )
     with pytest.raises(Exception, match="unsupported hash type"):
         spark.sql("SELECT digest('rot13', NULL)").collect()
@@ -72,7 +81,11 @@ def test_metrics_group_by_period(frame):
         (datetime(2024, 1, 1), 1, None),
         (None, None, 2),
     )
-    measures = [Measure("rows", "count"), Measure("users", "count_distinct", "user"), Measure("mean", "average", "amount")]
+    measures = [
+        Measure("rows", "count"),
+        Measure("users", "count_distinct", "user"),
+        Measure("mean", "average", "amount"),
+    ]
     metrics = compute_metrics(rows, measures, [Dimension("quarter", "at", grain="quarter")])
     assert bag(metrics) == bag([(date(2024, 1, 1), 2, 1, 5.0), (None, 1, 0, 2.0)])
     with pytest.raises(ConfigError):
@@ -80,6 +93,10 @@ def test_metrics_group_by_period(frame):
 
 
 def test_a_series_reaches_its_function_in_order(frame):
-    points = frame("id bigint, n int, letter string", (2**62 + 1, 2, "b"), (2**62 + 1, 1, "a"), (None, 1, "z"))
-    spelled = map_series(points, "id", ("n", "letter"), lambda _, letters: ["".join(letters)], "word string")
+    points = frame(
+        "id bigint, n int, letter string", (2**62 + 1, 2, "b"), (2**62 + 1, 1, "a"), (None, 1, "z")
+    )
+    spelled = map_series(
+        points, "id", ("n", "letter"), lambda _, letters: ["".join(letters)], "word string"
+    )
     assert bag(spelled) == bag([(2**62 + 1, "ab"), (None, "z")])

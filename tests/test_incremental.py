@@ -12,8 +12,9 @@ from tablewright.materializations.incremental import STRATEGIES
 from tablewright.operators.incremental import delete_insert, drop_stale, merge
 from tablewright.operators.joins import matching_batch
 from tablewright.operators.rows import latest_per_key
+from tablewright.sizes import LARGE_TABLE_SETTING
 from tablewright.sources.batches import MOST_SCANS_OF_A_FEED, pending_batches
-from tests.support import FAULT, bag, failing
+from tests.support import FAULT, bag, failing, settings
 
 KEYED = "shop string, number int, size int, note string"
 KEY = ("shop", "number")
@@ -82,9 +83,10 @@ def test_latest_and_stale_rows_agree_with_a_loop(frame, target, batch):
 
 
 @given(keyed_rows, keyed_rows)
-def test_the_key_range_of_a_batch_loses_no_match(frame, target, batch):
+def test_the_key_range_of_a_batch_loses_no_match(spark, frame, target, batch):
     keys = {row[:2] for row in batch}
-    found = matching_batch(frame(KEYED, *target), frame(KEYED, *batch), KEY)
+    with settings(spark, {LARGE_TABLE_SETTING: "0"}):
+        found = matching_batch(frame(KEYED, *target), frame(KEYED, *batch), KEY)
     assert bag(found) == bag([row for row in target if row[:2] in keys])
 
 
@@ -114,7 +116,9 @@ def test_a_keyed_load_rewrites_only_the_partitions_that_it_touches(warehouse, fr
 
 def test_a_merged_row_stays_in_the_partition_of_its_protected_column(warehouse, frame):
     table = warehouse["orders"]
-    config = Incremental(key="id", strategy="merge", update_columns="note", partition_by=monthly("day"))
+    config = Incremental(
+        key="id", strategy="merge", update_columns="note", partition_by=monthly("day")
+    )
     load_incremental(table, frame(DATED, *YEAR), config)
     load_incremental(table, frame(DATED, (1, date(2024, 12, 5), None)), config)
     assert bag(table.read()) == bag([(1, date(2024, 1, 1), None), *YEAR[1:]])
@@ -217,7 +221,9 @@ def test_batches_are_offered_in_order_and_only_once(warehouse, frame):
 
 
 def test_a_long_backlog_is_split_so_that_each_batch_reads_only_its_own_files(warehouse, frame):
-    rows = [(datetime(2024, 3, 10, 2, 30, 0, n // 2), n) for n in range(2 * MOST_SCANS_OF_A_FEED + 2)]
+    rows = [
+        (datetime(2024, 3, 10, 2, 30, 0, n // 2), n) for n in range(2 * MOST_SCANS_OF_A_FEED + 2)
+    ]
     feed, taken = warehouse["feed"].store(frame("at timestamp_ntz, n int", *rows)), []
     for batch in pending_batches(feed, "at", warehouse["log"]):
         assert len(batch.rows.inputFiles()) == 1 and "log__stage" in batch.rows.inputFiles()[0]

@@ -63,7 +63,11 @@ def test_tokens_match_payload_and_receipt_row_for_row(spark, warehouse, folder):
 
 def test_email_digests_agree_with_hashlib(spark, folder):
     expected = [
-        (user["id"], name, email if email is None else hashlib.new(name, email.encode()).hexdigest())
+        (
+            user["id"],
+            name,
+            email if email is None else hashlib.new(name, email.encode()).hexdigest(),
+        )
         for user in records(folder, "raw_users")
         for email in [user["email"]]
         for name in ("md5", "sha1", "sha256", "sha3_256")
@@ -77,7 +81,10 @@ def test_all_accounts_get_one_stamp_from_within_the_run(spark, folder):
     (stamp,) = {row.checked_at for row in rows}
     assert before <= stamp <= datetime.now(UTC).replace(tzinfo=None)
     assert bag(rows) == bag(
-        [(u["id"], u["updated_at"], u["updated_at"] and u["updated_at"] > stamp, stamp) for u in records(folder, "raw_users")]
+        [
+            (u["id"], u["updated_at"], u["updated_at"] and u["updated_at"] > stamp, stamp)
+            for u in records(folder, "raw_users")
+        ]
     )
 
 
@@ -97,17 +104,23 @@ def test_percentiles_stand_near_their_exact_places(spark, folder):
         if payment["amount"] is not None:
             amounts[payment["payment_method"]].append(payment["amount"])
     estimates = metrics.payment_percentiles(spark, folder).collect()
-    assert {row.payment_method: row.amount_count for row in estimates} == {m: len(a) for m, a in amounts.items()}
+    assert {row.payment_method: row.amount_count for row in estimates} == {
+        m: len(a) for m, a in amounts.items()
+    }
     for row in estimates:
         places = list(enumerate(sorted(amounts[row.payment_method]), start=1))
         for name, level in metrics.PERCENTILES.items():
             slack = 0.002 * len(places) + 1
-            assert row[name] in {a for place, a in places if abs(place - level * len(places)) <= slack}
+            assert row[name] in {
+                a for place, a in places if abs(place - level * len(places)) <= slack
+            }
 
 
 def test_return_risk_fits_as_well_as_the_best_logistic_model(spark, folder):
     scores = python.return_risk_scores(spark, folder)
-    assert bag(scores.select("id")) == bag([(order["id"],) for order in records(folder, "raw_orders")])
+    assert bag(scores.select("id")) == bag(
+        [(order["id"],) for order in records(folder, "raw_orders")]
+    )
     scored = scores.drop("id").toArrow().to_pandas()
     assert scored.risk.between(0, 1).all()
     assert (scored.groupby(list(python.RISK_FEATURES)).risk.nunique() == 1).all()
@@ -125,13 +138,16 @@ def test_return_risk_beats_the_base_rate_on_held_out_orders(spark):
 
 @pytest.mark.parametrize("label", [None, 0, 1])
 def test_return_risk_needs_no_examples_of_both_outcomes(frame, label):
-    orders = frame("item_total int, has_coupon boolean, is_online boolean, label int", (1, True, True, label))
+    orders = frame(
+        "item_total int, has_coupon boolean, is_online boolean, label int", (1, True, True, label)
+    )
     assert 0 < python.return_risk(orders, python.order_segments(orders)).first().risk < 1
 
 
 def test_an_empty_preview_keeps_its_columns(spark, odd_dir):
     preview = relational.largest_payments(spark, odd_dir, limit=0)
-    assert preview.collect() == [] and preview.schema == read_table(spark, odd_dir, "raw_payments").schema
+    assert preview.collect() == []
+    assert preview.schema == read_table(spark, odd_dir, "raw_payments").schema
 
 
 def test_the_shop_is_built_tested_and_cataloged_from_csv(spark, warehouse, odd_dir, tmp_path):
@@ -162,7 +178,11 @@ def test_the_reporting_chain_stores_nothing_for_inlined_models(spark, warehouse,
 
 def test_every_uploaded_line_is_loaded_or_kept_as_a_reject(spark, warehouse, odd_dir):
     loaded = seeds.accounts_table(spark, odd_dir, warehouse)
-    lines = {r["line_id"]: r["csv_text"] for r in records(odd_dir, "csv_lines") if r["file_name"] == "accounts"}
+    lines = {
+        r["line_id"]: r["csv_text"]
+        for r in records(odd_dir, "csv_lines")
+        if r["file_name"] == "accounts"
+    }
     rejects = warehouse["accounts_rejects"].read().collect()
     assert loaded.count() + len(rejects) == len(lines)
     assert all(lines[reject.line_id] == reject.raw_text for reject in rejects)
@@ -177,14 +197,25 @@ def test_orders_that_cannot_be_placed_in_time_are_kept(spark, warehouse, odd_dir
     snapshots.order_status_history(spark, odd_dir, warehouse)
     rows = records(odd_dir, "raw_orders") + records(odd_dir, "order_updates")
     assert bag(warehouse["order_status_set_aside"].read()) == bag(
-        [(r["id"], r["status"], r["updated_at"], r.get("batch_no")) for r in rows if None in (r["id"], r["updated_at"])]
+        [
+            (r["id"], r["status"], r["updated_at"], r.get("batch_no"))
+            for r in rows
+            if None in (r["id"], r["updated_at"])
+        ]
     )
 
 
 def test_the_example_project_builds_in_full_and_in_part(spark, warehouse):
     folder = data_dir("sf0.001")
     report = custom.project_folder_report(spark, folder, warehouse).collect()
-    assert {row.kind for row in report} == {"seed", "table", "view", "incremental", "snapshot", "check"}
+    assert {row.kind for row in report} == {
+        "seed",
+        "table",
+        "view",
+        "incremental",
+        "snapshot",
+        "check",
+    }
     assert {row.status for row in report} == {"built", "pass", "warn"}
     with duckdb_over(folder) as connection:
         ((customers,),) = connection.sql("SELECT count(DISTINCT id) FROM raw_customers").fetchall()

@@ -12,7 +12,7 @@ from tablewright.jobs import expected_sql, find_jobs
 from tablewright.jobs.history import snapshots
 from tablewright.jobs.loads import incremental
 from tablewright.jobs.projects import shop
-from tablewright.warehouse.partitioning import LARGE_TABLE_SETTING
+from tablewright.sizes import LARGE_TABLE_SETTING
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, data_dir
 

@@ -1,4 +1,4 @@
-"""Declaring, selecting and building projects, from Python, from a folder and from the command line."""
+"""Declaring and building projects: in Python, from a folder and on the command line."""
 
 import hashlib
 from datetime import date, datetime
@@ -77,7 +77,8 @@ def test_braces_in_literals_and_comments_are_text(spark, warehouse):
     nodes = [Model("inner_step", "SELECT 1 AS id;\n", Ephemeral())]
     nodes += [Model("as_table", query), Model("as_view", query, View())]
     result = build(Project(nodes, variables={"word": "o'clock"}), warehouse).raise_on_failure()
-    assert bag(result.read("as_table")) == bag(result.read("as_view")) == bag([("{a}", "o'clock", 1)])
+    for name in ("as_table", "as_view"):
+        assert bag(result.read(name)) == bag([("{a}", "o'clock", 1)])
     assert warehouse.all_names() == ["as_table", "as_view"]
     assert not any(table.isTemporary for table in spark.catalog.listTables())
 
@@ -111,7 +112,9 @@ def test_a_failure_skips_only_what_depends_on_it(warehouse):
 
     build(CHAIN, warehouse)
     others = [node for name, node in CHAIN.nodes.items() if name != "base"]
-    project = Project([Model("base", broken), *others], [Unique("top", "id"), Unique("apart", "id")])
+    project = Project(
+        [Model("base", broken), *others], [Unique("top", "id"), Unique("apart", "id")]
+    )
     result = build(project, warehouse, threads=1)
     assert statuses(result) == {"base": "failed", "top": "skipped", "apart": "built"}
     assert bag(result.read("base")) == bag([(1,)])
@@ -133,7 +136,9 @@ def test_incremental_models_see_their_own_table_except_on_a_full_refresh(warehou
 
     def run(run_at, *ids, **options):
         nodes = [
-            Source("feed", rows=frame("id int", *zip(ids)).withColumn("day", F.lit(date(2024, 1, 1)))),
+            Source(
+                "feed", rows=frame("id int", *zip(ids)).withColumn("day", F.lit(date(2024, 1, 1)))
+            ),
             Model("in_python", in_python, Incremental(partition_by=monthly("day"))),
             Model("in_sql", "TABLE {feed}", Incremental(), "id > (SELECT max(id) FROM {this})"),
             Model("history", "TABLE {feed}", Snapshot("id", check="all")),

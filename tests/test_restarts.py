@@ -16,7 +16,9 @@ MON, TUE, WED = (date(2024, 1, day) for day in (1, 2, 3))
 
 def daily_counts(warehouse, stamp=None):
     def count(orders, _):
-        return orders.groupBy("day").agg(F.count("*").alias("orders"), F.lit(str(stamp)).alias("stamp"))
+        return orders.groupBy("day").agg(
+            F.count("*").alias("orders"), F.lit(str(stamp)).alias("stamp")
+        )
 
     return Summary(warehouse["daily"], warehouse["orders"], "day", count)
 
@@ -25,7 +27,9 @@ def test_a_summary_recounts_only_the_days_that_change(warehouse, frame):
     warehouse["orders"].store(frame(DATED, (1, MON), (2, TUE), (3, WED), (4, None)), monthly("day"))
     daily_counts(warehouse, "old").rebuild()
     daily_counts(warehouse, "new").load(frame(DATED, (1, TUE), (5, None)), Incremental(key="id"))
-    assert bag(warehouse["daily"].read()) == bag([(TUE, 2, "new"), (WED, 1, "old"), (None, 2, "new")])
+    assert bag(warehouse["daily"].read()) == bag(
+        [(TUE, 2, "new"), (WED, 1, "old"), (None, 2, "new")]
+    )
 
 
 def test_a_stopped_summary_load_still_empties_the_day_that_a_row_left(spark, frame):
@@ -66,7 +70,9 @@ def test_a_gate_tolerates_exactly_its_share(warehouse, frame):
     feed = frame("batch int, id int", (1, 1), (1, -1), (2, -2), (2, -3), (2, 2), (3, 3))
     warehouse["orders"].store(frame("id int"))
     gate = Gate("id < 0", Fraction(1, 2))
-    ledger = load_audited(warehouse["orders"], warehouse["ledger"], feed, "batch", Incremental(), gate)
+    ledger = load_audited(
+        warehouse["orders"], warehouse["ledger"], feed, "batch", Incremental(), gate
+    )
     assert bag(ledger.select("batch", "verdict", "rows_after")) == bag(
         [(1, "warn", 2), (2, "error", 2), (3, "pass", 3)]
     )
@@ -79,5 +85,7 @@ def test_a_stopped_backfill_goes_on_from_the_stored_rows(spark, frame):
         return backfill(warehouse["orders"], warehouse["runs"], source, "day", parts=2)
 
     for warehouse in stops_at_every_statement(lambda: Warehouse.scratch(spark), fill):
-        assert bag(fill(warehouse)) == bag([(1, MON, TUE, 3, 3), (2, WED, WED, 1, 4), (3, None, None, 1, 5)])
+        assert bag(fill(warehouse)) == bag(
+            [(1, MON, TUE, 3, 3), (2, WED, WED, 1, 4), (3, None, None, 1, 5)]
+        )
         assert bag(warehouse["orders"].read()) == bag(source)

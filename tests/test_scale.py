@@ -82,13 +82,17 @@ def test_equal_rows_are_numbered_by_many_tasks(skewed):
 
 
 def test_a_hot_partition_is_written_by_many_tasks(skewed, warehouse):
-    stored = warehouse["events"].store(skewed.withColumn("part", F.expr("if(key = id, id % 20, -1)")), "part")
+    stored = warehouse["events"].store(
+        skewed.withColumn("part", F.expr("if(key = id, id % 20, -1)")), "part"
+    )
     assert sum("part=-1" in name for name in stored.inputFiles()) > 3
 
 
 def test_filters_and_column_choices_reach_the_files(spark):
     folder = data_dir("sf0.001")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "PushedFilters: [IsNotNull(user_id)" in final_plan(relational.orders_to_follow_up(spark, folder))
-        assert "shipping:struct<carrier:string>>" in final_plan(relational.change_feed(spark, folder))
+        filtered = final_plan(relational.orders_to_follow_up(spark, folder))
+        narrowed = final_plan(relational.change_feed(spark, folder))
+    assert "PushedFilters: [IsNotNull(user_id)" in filtered
+    assert "shipping:struct<carrier:string>>" in narrowed
     assert "TakeOrderedAndProject" in final_plan(relational.largest_payments(spark, folder))

@@ -43,7 +43,9 @@ def test_every_strategy_can_append_columns(warehouse, frame, layout):
     table = warehouse["items"]
     config = Incremental(on_schema_change="append_new_columns", **LAYOUTS[layout])
     load_incremental(table, frame(OLD, *OLD_ROWS), config)
-    load_incremental(table, frame(DRIFTED.replace("bigint", "int"), (DRIFTED_ROW[0], 40, 3)), config)
+    load_incremental(
+        table, frame(DRIFTED.replace("bigint", "int"), (DRIFTED_ROW[0], 40, 3)), config
+    )
     kept = OLD_ROWS if layout == "append" else OLD_ROWS[:2]
     assert types_of(table.read()) == f"{OLD}, parcel struct<grams:array<int>>"
     note = "c" if layout == "merge" else None
@@ -69,7 +71,11 @@ def test_appending_a_new_column_rewrites_no_file(table, frame):
 
 
 def test_ignore_drops_extra_columns_and_refuses_a_missing_one(table, frame):
-    load_incremental(table, frame("NOTE string, extra int, size string, id int", ("d", 0, "40", 4)), Incremental())
+    load_incremental(
+        table,
+        frame("NOTE string, extra int, size string, id int", ("d", 0, "40", 4)),
+        Incremental(),
+    )
     with pytest.raises(SchemaChangeError, match="lacks note"):
         load_incremental(table, frame("id int, size int", (5, 50)), Incremental())
     assert types_of(table.read()) == OLD
@@ -137,9 +143,16 @@ def test_retyping_keeps_the_place_and_the_values(table):
 
 @pytest.mark.parametrize(
     ("stored_type", "value", "new_type"),
-    [("string", "ten", "int"), ("bigint", 2**40, "int"), ("double", 1.5, "bigint"), ("int", 1234, "varchar(3)")],
+    [
+        ("string", "ten", "int"),
+        ("bigint", 2**40, "int"),
+        ("double", 1.5, "bigint"),
+        ("int", 1234, "varchar(3)"),
+    ],
 )
-def test_retyping_fails_on_a_value_that_would_change(warehouse, frame, stored_type, value, new_type):
+def test_retyping_fails_on_a_value_that_would_change(
+    warehouse, frame, stored_type, value, new_type
+):
     table = warehouse["values"]
     table.store(frame(f"v {stored_type}", (value,), (None,)))
     with pytest.raises(Exception, match="does not fit"):

@@ -10,7 +10,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright import ConfigError, KeyViolation, Snapshot, Warehouse, monthly, take_snapshot
-from tablewright.operators.snapshots import as_of, versions_from_observations
+from tablewright.functions.dates import timestamp_literal
+from tablewright.operators.snapshots import (
+    ChangeRule,
+    apply_changes,
+    as_of,
+    change_set,
+    next_history,
+    open_versions,
+    versions_from_observations,
+)
 from tests.support import bag, stops_at_every_statement
 
 SOURCE = "id int, email string, changed timestamp_ntz"
@@ -45,11 +54,14 @@ def history_by_loop(runs, config):
     "config",
     [
         Snapshot("id", updated_at="changed"),
-        Snapshot("id", updated_at="changed", hard_deletes=True, partition_by=monthly("scd_valid_from")),
+        Snapshot(
+            "id", updated_at="changed", hard_deletes=True, partition_by=monthly("scd_valid_from")
+        ),
         Snapshot("id", check="email", hard_deletes=True, partition_by=monthly("scd_valid_to")),
         Snapshot("id", updated_at="changed", check="email"),
+        Snapshot("id", check="email", changes_only=True, partition_by=monthly("scd_valid_from")),
     ],
-    ids=["time", "time with deletes", "check with deletes", "time and check"],
+    ids=["time", "time with deletes", "check with deletes", "time and check", "changes only"],
 )
 @settings(max_examples=3)
 @given(extracts=extracts)
@@ -62,6 +74,16 @@ def test_a_stored_history_agrees_with_a_loop(spark, frame, config, extracts):
     assert versions(table, "id", "email") == bag(history_by_loop(runs, config))
 
 
+@settings(max_examples=4)
+@given(extracts)
+def test_applying_a_change_set_gives_the_next_history(frame, extracts):
+    rule = ChangeRule("id", updated_at="changed", hard_deletes=True)
+    first, second, _ = (frame(SOURCE, *((k, *state) for k, state in e.items())) for e in extracts)
+    history, run_at = open_versions(first, rule, timestamp_literal(MAR)), timestamp_literal(APR)
+    reviewed = apply_changes(history, change_set(second, history, rule, run_at), "id")
+    assert bag(reviewed) == bag(next_history(second, history, rule, run_at))
+
+
 def test_a_version_id_hashes_the_whole_key_and_the_start(warehouse, frame):
     table, long_key = warehouse["history"], "k" * 80
     rows = [(long_key, 1, datetime(2024, 3, 10, 2, 30, 0, 120000)), (long_key, 2, None)]
@@ -75,7 +97,8 @@ def test_a_version_id_hashes_the_whole_key_and_the_start(warehouse, frame):
 def test_the_run_time_is_utc_now_unless_given(warehouse, frame):
     before = datetime.now(UTC).replace(tzinfo=None)
     take_snapshot(warehouse["history"], frame(SOURCE, (1, "a", None)), Snapshot("id", check="all"))
-    assert timedelta(0) <= warehouse["history"].read().first().scd_valid_from - before < timedelta(minutes=5)
+    opened = warehouse["history"].read().first().scd_valid_from
+    assert timedelta(0) <= opened - before < timedelta(minutes=5)
 
 
 def test_nested_values_are_compared_by_content(warehouse, frame):
@@ -88,10 +111,18 @@ def test_nested_values_are_compared_by_content(warehouse, frame):
 
 def test_the_history_gains_and_widens_columns_but_loses_none(warehouse, frame):
     table, config = warehouse["history"], Snapshot("id", check="size")
-    take_snapshot(table, frame("id int, size int, old string", (1, 1, "x"), (2, 2, "y")), config, JAN)
-    take_snapshot(table, frame("ID int, size bigint, new string", (1, 1, "p"), (2, 2**40, "q")), config, FEB)
+    take_snapshot(
+        table, frame("id int, size int, old string", (1, 1, "x"), (2, 2, "y")), config, JAN
+    )
+    take_snapshot(
+        table, frame("ID int, size bigint, new string", (1, 1, "p"), (2, 2**40, "q")), config, FEB
+    )
     assert versions(table, "id", "size", "old", "new") == bag(
-        [(1, 1, "x", None, JAN, None), (2, 2, "y", None, JAN, FEB), (2, 2**40, None, "q", FEB, None)]
+        [
+            (1, 1, "x", None, JAN, None),
+            (2, 2, "y", None, JAN, FEB),
+            (2, 2**40, None, "q", FEB, None),
+        ]
     )
 
 
@@ -131,7 +162,11 @@ def test_a_repeated_or_null_key_is_refused(warehouse, frame, ids):
 
 
 def test_a_senseless_snapshot_is_refused(warehouse, frame):
-    for options in ({}, {"check": []}):
+    for options in (
+        {},
+        {"check": []},
+        {"check": "all", "changes_only": True, "hard_deletes": True},
+    ):
         with pytest.raises(ConfigError):
             Snapshot("id", **options)
     source = warehouse["plain"].store(frame(SOURCE))
@@ -155,12 +190,16 @@ def test_a_version_includes_its_start_and_excludes_its_end(frame):
 
 @given(
     st.dictionaries(
-        st.tuples(st.integers(0, 1), st.integers(0, 19)), st.sampled_from([None, "a", "b"]), min_size=12
+        st.tuples(st.integers(0, 1), st.integers(0, 19)), st.sampled_from(
+            [None, "a", "b"]
+        ), min_size=12
     )
 )
 @example({(0, 0): "a", (0, 1): "b", (0, 2): "a", (0, 4): "a", (0, 8): "a", (0, 9): None})
 def test_versions_from_sightings_agree_with_a_loop(frame, sightings):
-    rows = sorted((key, JAN + timedelta(hours=6 * n), email) for (key, n), email in sightings.items())
+    rows = sorted(
+        (key, JAN + timedelta(hours=6 * n), email) for (key, n), email in sightings.items()
+    )
     expected = []
     for key, own in itertools.groupby(rows, key=lambda row: row[0]):
         openers = [next(same) for _, same in itertools.groupby(own, key=lambda row: row[2])]

@@ -9,8 +9,8 @@ import pytest
 
 from tablewright import ConfigError
 from tablewright.jobs.streams import feeds
+from tablewright.sizes import LARGE_TABLE_SETTING
 from tablewright.streaming.sinks import AddUp, AppendOnce, catch_up
-from tablewright.warehouse.partitioning import LARGE_TABLE_SETTING
 from tests.support import FAULT, assert_matches_sql, bag, settings
 
 STREAMED_TABLES = {
@@ -23,7 +23,9 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_a_stream_survives_shuffled_pieces_and_stops(spark, warehouse, odd_dir, tmp_path, monkeypatch, job):
+def test_a_stream_survives_shuffled_pieces_and_stops(
+    spark, warehouse, odd_dir, tmp_path, monkeypatch, job
+):
     def stop_before_the_commit(stream, target, sink):
         def write_then_stop(*micro_batch):
             sink(*micro_batch)
@@ -54,7 +56,8 @@ def test_changes_without_an_id_are_kept_once(spark, warehouse, odd_dir):
     feeds.latest_order_states(spark, odd_dir, warehouse)
     set_aside = warehouse["latest_order_states_set_aside"].read()
     changes = spark.read.parquet(f"{odd_dir}/order_updates.parquet")
-    assert bag(set_aside) == bag(changes.where("id IS NULL").select(set_aside.columns).distinct()) != bag([])
+    without_id = changes.where("id IS NULL").select(set_aside.columns).distinct()
+    assert bag(set_aside) == bag(without_id) != bag([])
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, warehouse, tmp_path):

@@ -9,15 +9,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablewright import ConfigError, Warehouse, monthly, ranges
+from tablewright.sizes import LARGE_TABLE_SETTING
 from tablewright.warehouse import if_large
-from tablewright.warehouse.partitioning import LARGE_TABLE_SETTING
 from tests.support import FAULT, bag, failing, settings, stops_at_every_statement
 
 DATED = "id int, day date"
 SIX_MONTHS = [(month, date(2024, month, 1)) for month in range(1, 7)] + [(7, None)]
 
 
-@pytest.mark.parametrize("layout", [(), monthly("day"), ranges("id", 2)], ids=["whole", "month", "id"])
+@pytest.mark.parametrize(
+    "layout", [(), monthly("day"), ranges("id", 2)], ids=["whole", "month", "id"]
+)
 def test_a_table_can_be_rebuilt_from_its_own_rows(warehouse, frame, layout):
     table = warehouse["events"]
     table.store(frame(DATED, *SIX_MONTHS), layout)
@@ -174,7 +176,9 @@ def test_a_name_changes_kind_but_not_for_a_broken_query(warehouse, frame):
 
 
 def test_staged_rows_are_evaluated_once_and_then_removed(spark, warehouse):
-    unrepeatable = spark.range(50).select(F.expr("reflect('java.util.UUID', 'randomUUID') AS token"))
+    unrepeatable = spark.range(50).select(
+        F.expr("reflect('java.util.UUID', 'randomUUID') AS token")
+    )
     assert bag(unrepeatable.select("*")) != bag(unrepeatable.select("*"))
     with warehouse["tokens"].staged(unrepeatable) as staged:
         assert bag(warehouse["tokens"].store(staged)) == bag(staged)
