@@ -1,6 +1,6 @@
 """Histories of accounts and of order statuses."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,17 +100,18 @@ def complete_account_history(
     return history.select("id", VALID_FROM, *names, VALID_TO)
 
 
-def snapshot_growing_extracts(warehouse: Warehouse, deliveries: Iterable[DataFrame]) -> DataFrame:
+def snapshot_growing_extracts(warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> DataFrame:
     """Check every column of extracts that gain columns from one delivery to the next.
 
     The history gains them too, and the run that first sees one opens a version for each of its ids.
+    The result has the columns of the last delivery even if that holds no extract yet.
     """
     history, config = warehouse["growing_account_history"], Snapshot("id", check="all")
     for extracts in deliveries:
         names = without(extracts.columns, ("id", "extracted_at"))
         snapshot_extracts(history, extracts, names, config)
-    versions = history.read()
-    details = without(versions.columns, ("id", *HISTORY_COLUMNS))
+    versions = history.read().unionByName(deliveries[-1].limit(0), allowMissingColumns=True)
+    details = without(versions.columns, ("id", "extracted_at", *HISTORY_COLUMNS))
     return versions.select("id", VALID_FROM, *details, VALID_TO)
 
 

@@ -1,10 +1,12 @@
 """Helpers for comparing Spark results with expected rows and with DuckDB."""
 
-import itertools
+import math
 import os
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import TypeVar
 from unittest.mock import patch
@@ -20,6 +22,9 @@ T = TypeVar("T")
 
 FAULT = "fault made up for the test"
 
+# A job on tiny tables keeps about one core busy, so independent trials run in this many threads.
+SIDE_BY_SIDE = 6
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -89,40 +94,41 @@ class Stopped(BaseException):
     """Stands for the death of the application, which no ``except Exception`` gets to see."""
 
 
-def stops_at_every_statement(start: Callable[[], T], work: Callable[[T], object]) -> Iterator[T]:
-    """Run ``work`` on a fresh ``start()`` again and again, allowing it one more change each time.
+def stop_at_every_step(
+    start: Callable[[], T], work: Callable[[T], object], examine: Callable[[T], object]
+) -> set:
+    """Stop ``work`` on a fresh ``start()`` before each of its changes in turn, and once not at all.
 
-    From the stop on, no statement, insert or move of a file goes through, so not even ``finally``
-    can tidy up. The last run is the one that finishes.
+    From a stop on, no statement, insert or move of a file goes through, so not even ``finally``
+    can tidy up. Returns what ``examine`` makes of the states that the trials leave behind.
     """
-    for allowed in itertools.count():
-        state = start()
-        try:
-            with _stopping_after(allowed):
-                work(state)
-        except Stopped:
-            yield state
-        else:
-            yield state
-            return
-
-
-@contextmanager
-def _stopping_after(allowed: int) -> Iterator[None]:
-    changes = itertools.count()
+    trial = threading.local()
 
     def mortal(method: Callable) -> Callable:
         def call(owner: object, subject: object, *args: object, **options: object) -> object:
-            reads_only = str(subject).lstrip().startswith(("SHOW", "DESCRIBE", "SELECT"))
-            if not reads_only and next(changes) >= allowed:
-                raise Stopped
+            if not str(subject).lstrip().startswith(("SHOW", "DESCRIBE", "SELECT")):
+                trial.changes += 1
+                if trial.changes > trial.allowed:
+                    raise Stopped
             return method(owner, subject, *args, **options)
 
         return call
 
+    def run(allowed: float) -> tuple[int, object]:
+        trial.changes, trial.allowed = 0, math.inf
+        state = start()
+        trial.changes, trial.allowed = 0, allowed
+        with suppress(Stopped):
+            work(state)
+        changes, trial.allowed = trial.changes, math.inf
+        return changes, examine(state)
+
     with (
         patch.object(SparkSession, "sql", mortal(SparkSession.sql)),
         patch.object(DataFrameWriter, "insertInto", mortal(DataFrameWriter.insertInto)),
         patch.object(files, "rename", mortal(files.rename)),
+        ThreadPoolExecutor(SIDE_BY_SIDE) as pool,
     ):
-        yield
+        changes, undisturbed = run(math.inf)
+        assert changes > 1
+        return {undisturbed, *(finding for _, finding in pool.map(run, range(changes)))}

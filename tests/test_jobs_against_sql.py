@@ -11,28 +11,21 @@ import tablewright.jobs
 from tablewright.jobs import expected_sql, find_jobs
 from tablewright.jobs.history import snapshots
 from tablewright.jobs.loads import incremental
-from tablewright.jobs.projects import shop
 from tablewright.sizes import LARGE_TABLE_SETTING
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, data_dir
+from tests.support import SIDE_BY_SIDE, assert_matches_sql, data_dir
 
 JOBS = [job for job in find_jobs().values() if expected_sql(job)]
-STARTING_FROM_NOTHING = [
-    incremental.keyed_and_keyless_changes,
-    incremental.order_backfill_runs,
-    snapshots.contact_history,
-    shop.refreshed_customer_mart,
-]
 CASES = {
     **{f"{job.__name__} on the shop tables": (job, "shop") for job in JOBS},
     **{f"{job.__name__} on odd rows in large layouts": (job, "odd") for job in JOBS},
-    **{f"{job.__name__} on empty tables": (job, "empty") for job in STARTING_FROM_NOTHING},
+    **{f"{job.__name__} on empty tables": (job, "empty") for job in JOBS},
 }
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_dir, tmp_path_factory):
-    """A job on tiny tables keeps about one core busy, so the selected cases run side by side."""
+    """Start every selected case; each test then waits for its own."""
     always_partitioning = spark.newSession()
     always_partitioning.conf.set(LARGE_TABLE_SETTING, "0")
     inputs = {
@@ -47,7 +40,7 @@ def comparisons(request, spark, odd_dir, tmp_path_factory):
 
     selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
     cases = [item.callspec.params["case"] for item in selected]
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
         yield {case: pool.submit(compare, *CASES[case]) for case in cases}
         pool.shutdown(cancel_futures=True)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright import Incremental, Summary, Warehouse, monthly
 from tablewright.materializations.audited import Gate, load_audited
 from tablewright.materializations.backfill import backfill
-from tests.support import bag, stops_at_every_statement
+from tests.support import bag, stop_at_every_step
 
 DATED = "id int, day date"
 MON, TUE, WED = (date(2024, 1, day) for day in (1, 2, 3))
@@ -42,11 +42,13 @@ def test_a_stopped_summary_load_still_empties_the_day_that_a_row_left(spark, fra
     def move_the_order(summary):
         summary.load(frame(DATED, (1, TUE)), Incremental(key="id", repeatable=True))
 
-    for summary in stops_at_every_statement(start, move_the_order):
+    def run_again(summary):
         move_the_order(summary)
         assert bag(summary.table.read().drop("stamp")) == bag([(TUE, 1)])
         assert summary.table.warehouse.all_names() == ["daily", "orders"]
 
+    stop_at_every_step(start, move_the_order, run_again)
+
 
 def test_a_stopped_audited_load_writes_the_same_ledger(spark, frame):
     feed = frame("batch int, id int", (1, 1), (1, None))
@@ -60,11 +62,13 @@ def test_a_stopped_audited_load_writes_the_same_ledger(spark, frame):
         config = Incremental(key="id", repeatable=True)
         return load_audited(warehouse["orders"], warehouse["ledger"], feed, "batch", config)
 
-    for warehouse in stops_at_every_statement(start, load):
+    def run_again(warehouse):
         assert bag(load(warehouse)) == bag([(1, 2, 0, "pass", 4, 3, 2, 3)])
         assert bag(warehouse["orders"].read()) == bag([(1,), (2,), (None,)])
         assert warehouse.all_names() == ["ledger", "orders"]
 
+    stop_at_every_step(start, load, run_again)
+
 
 def test_a_gate_tolerates_exactly_its_share(warehouse, frame):
     feed = frame("batch int, id int", (1, 1), (1, -1), (2, -2), (2, -3), (2, 2), (3, 3))
@@ -84,8 +88,10 @@ def test_a_stopped_backfill_goes_on_from_the_stored_rows(spark, frame):
     def fill(warehouse):
         return backfill(warehouse["orders"], warehouse["runs"], source, "day", parts=2)
 
-    for warehouse in stops_at_every_statement(lambda: Warehouse.scratch(spark), fill):
+    def run_again(warehouse):
         assert bag(fill(warehouse)) == bag(
             [(1, MON, TUE, 3, 3), (2, WED, WED, 1, 4), (3, None, None, 1, 5)]
         )
         assert bag(warehouse["orders"].read()) == bag(source)
+
+    stop_at_every_step(lambda: Warehouse.scratch(spark), fill, run_again)

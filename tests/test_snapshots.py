@@ -20,7 +20,7 @@ from tablewright.operators.snapshots import (
     open_versions,
     versions_from_observations,
 )
-from tests.support import bag, stops_at_every_statement
+from tests.support import bag, stop_at_every_step
 
 SOURCE = "id int, email string, changed timestamp_ntz"
 JAN, FEB, MAR, APR = (datetime(2024, month, 1) for month in range(1, 5))
@@ -137,11 +137,32 @@ def test_a_new_checked_column_versions_every_row_once_despite_stops(spark, frame
     def second_run(table):
         take_snapshot(table, frame("id int, a int, b int", (1, 1, None)), config, FEB)
 
-    for table in stops_at_every_statement(start, second_run):
+    def run_again(table):
         second_run(table)
         assert versions(table, "id") == bag([(1, JAN, FEB), (1, FEB, None), (2, JAN, None)])
         assert table.warehouse.all_names() == ["history"]
 
+    stop_at_every_step(start, second_run, run_again)
+
+
+def test_a_stopped_run_on_a_partitioned_history_closes_each_version_once(spark, frame):
+    layout = monthly("scd_valid_to")
+    config = Snapshot("id", check="all", partition_by=layout, verify_key=False)
+
+    def start():
+        table = Warehouse.scratch(spark)["history"]
+        take_snapshot(table, frame("id int, a int", (1, 1), (2, 2)), config, JAN)
+        return table
+
+    def second_run(table):
+        take_snapshot(table, frame("id int, a int", (1, 5), (2, 2)), config, FEB)
+
+    def run_again(table):
+        second_run(table)
+        assert versions(table, "a") == bag([(1, JAN, FEB), (5, FEB, None), (2, JAN, None)])
+
+    stop_at_every_step(start, second_run, run_again)
+
 
 def test_long_closed_versions_are_not_rewritten(warehouse, frame):
     table = warehouse["history"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright import ConfigError, Warehouse, monthly, ranges
 from tablewright.sizes import LARGE_TABLE_SETTING
 from tablewright.warehouse import if_large
-from tests.support import FAULT, bag, failing, settings, stops_at_every_statement
+from tests.support import FAULT, bag, failing, settings, stop_at_every_step
 
 DATED = "id int, day date"
 SIX_MONTHS = [(month, date(2024, month, 1)) for month in range(1, 7)] + [(7, None)]
@@ -46,13 +46,13 @@ def test_a_stopped_rebuild_recovers_to_the_old_or_the_new_table(spark, frame, la
     def rebuild(table):
         table.store(frame(DATED, *SIX_MONTHS[1:3]), layout, {"edition": "new"})
 
-    editions = set()
-    for table in stops_at_every_statement(start, rebuild):
+    def recovered_edition(table):
         edition = table.recover().properties["edition"]
         assert bag(table.read()) == bag(SIX_MONTHS[:2] if edition == "old" else SIX_MONTHS[1:3])
         assert table.warehouse.all_names() == ["events"]
-        editions.add(edition)
-    assert editions == {"old", "new"}
+        return edition
+
+    assert stop_at_every_step(start, rebuild, recovered_edition) == {"old", "new"}
 
 
 def test_a_stopped_partition_rewrite_is_all_or_nothing(spark, frame):
@@ -70,13 +70,13 @@ def test_a_stopped_partition_rewrite_is_all_or_nothing(spark, frame):
             {"moved": "yes"},
         )
 
-    outcomes = set()
-    for table in stops_at_every_statement(start, move_two_rows):
+    def has_finished(table):
         finished = "moved" in table.recover().properties
         assert bag(table.read()) == bag(SIX_MONTHS[1:6] + moved if finished else SIX_MONTHS)
         assert table.warehouse.all_names() == ["events"]
-        outcomes.add(finished)
-    assert outcomes == {False, True}
+        return finished
+
+    assert stop_at_every_step(start, move_two_rows, has_finished) == {False, True}
 
 
 def test_a_stopped_append_of_several_files_is_all_or_nothing(spark, frame):
@@ -88,13 +88,13 @@ def test_a_stopped_append_of_several_files_is_all_or_nothing(spark, frame):
     def append(table):
         table.append(frame(DATED, *SIX_MONTHS[1:3]).repartitionByRange(2, "id"), {"added": "yes"})
 
-    outcomes = set()
-    for table in stops_at_every_statement(start, append):
+    def has_finished(table):
         finished = "added" in table.recover().properties
         assert bag(table.read()) == bag(SIX_MONTHS[: 3 if finished else 1])
         assert table.warehouse.all_names() == ["events"]
-        outcomes.add(finished)
-    assert outcomes == {False, True}
+        return finished
+
+    assert stop_at_every_step(start, append, has_finished) == {False, True}
 
 
 def test_a_warehouse_may_lie_in_a_folder_with_an_awkward_name(spark, frame, tmp_path):
