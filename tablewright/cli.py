@@ -173,5 +173,5 @@ def _show(report: DataFrame) -> list[Row]:
 def _print_aligned(rows: Iterable[Sequence[object]]) -> None:
     lines = [["" if value is None else str(value) for value in row] for row in rows]
     widths = [max(map(len, cells)) for cells in zip(*lines, strict=True)]
-    for line in lines:
-        print("  ".join(map(str.ljust, line, widths)).rstrip())
+    aligned = ("  ".join(map(str.ljust, line, widths)).rstrip() + "\n" for line in lines)
+    sys.stdout.write("".join(aligned))
