@@ -22,6 +22,7 @@ from tablewright.materializations.incremental import Incremental, load_increment
 from tablewright.materializations.summaries import Summary
 from tablewright.operators.rows import stack_labelled
 from tablewright.plans import Model, Project, Source, build
+from tablewright.sizes import is_large
 from tablewright.sources.batches import pending_batches
 from tablewright.sources.tables import read_table
 from tablewright.warehouse import Relation, Warehouse, if_large
@@ -59,7 +60,11 @@ def start_from_export(
     """Fill an order table that does not exist yet with the named columns of the order export."""
     if target.recover() is None:
         orders = _export(target.spark, data_dir).select(*names)
-        target.store(orders, if_large(orders, partition_by))
+        if is_large(orders):
+            target.store(orders, partition_by)
+        else:
+            # A small export is often one file, which would leave every later load to one core.
+            target.store(orders.hint("rebalance"))
 
 
 def appended_orders(

@@ -1,14 +1,13 @@
 """Metrics on sign-ups and payments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.operators.metrics import (
     Dimension,
     Measure,
     compute_metrics,
+    estimate_quantiles,
     fill_calendar,
-    quantiles,
     running_total,
 )
 from tablewright.sources.tables import read_table
@@ -41,13 +40,6 @@ def sign_up_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and high amounts for each payment method."""
-    estimates = quantiles("amount", PERCENTILES.values())
-    return (
-        read_table(spark, data_dir, "raw_payments")
-        .where("amount IS NOT NULL")
-        .groupBy("payment_method")
-        .agg(
-            F.count("*").alias("amount_count"),
-            *[estimates[place].alias(name) for place, name in enumerate(PERCENTILES)],
-        )
-    )
+    payments = read_table(spark, data_dir, "raw_payments")
+    estimates = estimate_quantiles(payments, "amount", PERCENTILES, "payment_method")
+    return estimates.withColumnRenamed("value_count", "amount_count")

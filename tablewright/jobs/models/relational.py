@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.conventions import ORDER_STATUSES, UNSETTLED_STATUSES
 from tablewright.jobs.projects.shop_models import STAGING_QUERIES
-from tablewright.operators.joins import lookup, matching, not_matching
+from tablewright.operators.joins import lookup, matching, not_matching, pairs_where
 from tablewright.operators.metrics import sums_by_category
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.rows import one_row, stack_labelled
@@ -79,13 +79,13 @@ def payment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusually_large_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with those of its payments that are large for its number of items."""
-    orders = read_table(spark, data_dir, "raw_orders").withColumnRenamed("id", "order_id")
-    payments = read_table(spark, data_dir, "raw_payments").withColumnRenamed("id", "payment_id")
-    return (
-        orders.join(payments, "order_id")
-        .where(F.col("amount") > F.col("item_count").cast("bigint") * USUAL_CENTS_PER_ITEM)
-        .select("order_id", "user_id", "item_count", "payment_id", "amount")
-    )
+    orders = read_table(spark, data_dir, "raw_orders")
+    sizes = orders.select(F.col("id").alias("order_id"), "user_id", "item_count")
+    payments = read_table(spark, data_dir, "raw_payments")
+    amounts = payments.select("order_id", F.col("id").alias("payment_id"), "amount")
+    is_large = F.col("amount") > F.col("item_count").cast("bigint") * USUAL_CENTS_PER_ITEM
+    large = pairs_where(amounts, sizes, "order_id", is_large)
+    return large.select("order_id", "user_id", "item_count", "payment_id", "amount")
 
 
 def orders_with_account_email(spark: SparkSession, data_dir: str) -> DataFrame:

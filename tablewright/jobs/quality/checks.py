@@ -96,9 +96,9 @@ def unpaid_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("payment_count"), F.sum("amount").alias("paid_cents")
     )
     orders = read_table(spark, data_dir, "raw_orders").withColumnRenamed("id", "order_id")
-    model = lookup(orders, paid, "order_id").fillna({"payment_count": 0})
-    check = Never("order_payments", "coalesce(paid_cents, 0) <= 0", where="status = 'completed'")
-    unpaid = check.offenders(lambda _: model)
+    completed = orders.where("status = 'completed'")
+    model = lookup(completed, paid, "order_id").fillna({"payment_count": 0})
+    unpaid = Never("completed_orders", "coalesce(paid_cents, 0) <= 0").offenders(lambda _: model)
     return unpaid.select("order_id", "user_id", "payment_count", "paid_cents")
 
 

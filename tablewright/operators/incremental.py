@@ -37,20 +37,23 @@ def merge(
     The batch has one row per key, and its nulls overwrite. Only target rows that satisfy the
     ``predicates`` can match. Matched rows keep their values in the ``protected`` columns.
 
-    A left join and an anti join stand in for one full outer join, which Spark could neither run
-    as a broadcast of a small batch nor split on a hot key.
+    Two left joins stand in for one full outer join, which Spark could neither run as a broadcast
+    of a small batch nor split on a hot key.
     """
     eligible = all_of(predicates)
     changing = without(without(target.columns, key), protected)
-    incoming = batch.select(*columns(key), F.struct(*columns(changing)).alias("_incoming"))
-    matched = F.col("_incoming").isNotNull() & eligible
-    new_values = {
-        name: F.when(matched, F.col("_incoming")[name]).otherwise(column(name)) for name in changing
-    }
-    updated = lookup(target, incoming, key, nulls_match=True).withColumns(new_values)
-    present = matching(target.where(eligible), batch, key, nulls_match=True)
-    inserted = not_matching(batch, present, key, nulls_match=True)
-    return updated.drop("_incoming").unionByName(inserted)
+    values, incoming = F.struct(*columns(changing)), column("_incoming")
+    offered = batch.select(*columns(key), values.alias("_incoming"))
+    updated = (
+        lookup(target, offered, key, nulls_match=True)
+        .withColumn("_merged", F.when(incoming.isNotNull() & eligible, incoming).otherwise(values))
+        .select(*columns(without(target.columns, changing)), "_merged.*")
+        .select(columns(target.columns))
+    )
+    matched = matching(target.where(eligible), batch, key, nulls_match=True)
+    matched_keys = matched.select(*columns(key), F.lit(True).alias("_matched")).distinct()
+    inserted = lookup(batch, matched_keys, key, nulls_match=True).where("_matched IS NULL")
+    return updated.unionByName(inserted.drop("_matched"))
 
 
 def past_high_water_mark(

@@ -1,10 +1,10 @@
 """Joins by key that stay balanced when one key holds much of the data.
 
-Adaptive execution splits a hot partition of the left side, but it cannot split the right side of
-these joins, and it does nothing when the right side is an aggregate whose shuffle the join reuses.
-So the right side is always reduced to one row per key, and keys are always compared with ``<=>``,
-which gives both sides a shuffle of their own. Where null must match nothing, null keys are removed
-from the right side instead. Nothing is forced into a broadcast; Spark chooses one by size.
+The right side has one row per key, or a few, so a hot key multiplies nothing. The hot keys of a
+stored left side are salted. Whatever skew is left, adaptive execution can split, provided that each
+side has a shuffle of its own and does not reuse that of an aggregate. Comparing keys with ``<=>``
+sees to that; where null must match nothing, null keys are removed from the right side. Nothing is
+forced into a broadcast; Spark chooses one by size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tablewright.functions.logic import all_of, any_of
-from tablewright.names import Names, as_names, column, columns, without
+from tablewright.names import Names, column, columns
+from tablewright.operators.skew import SALT, salt_hot_keys
 from tablewright.sizes import is_large
 
 # With several ranges, one old key in a batch does not bring back all the keys after it.
@@ -23,8 +24,7 @@ def matching(
     rows: DataFrame, others: DataFrame, key: Names, *, nulls_match: bool = False
 ) -> DataFrame:
     """The rows whose key occurs in ``others``, each once."""
-    keys, condition, _ = _right_side(others.select(columns(key)), key, nulls_match)
-    return rows.join(keys.distinct(), condition, "left_semi")
+    return _join(rows, others.select(columns(key)).distinct(), key, "left_semi", nulls_match)
 
 
 def not_matching(
@@ -36,18 +36,22 @@ def not_matching(
     only_if: Column | None = None,
 ) -> DataFrame:
     """The rows whose key does not occur in ``others``. A row failing ``only_if`` never matches."""
-    keys, condition, _ = _right_side(others.select(columns(key)), key, nulls_match)
-    if only_if is not None:
-        condition &= only_if
-    return rows.join(keys.distinct(), condition, "left_anti")
+    keys = others.select(columns(key)).distinct()
+    return _join(rows, keys, key, "left_anti", nulls_match, only_if)
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: Names, *, nulls_match: bool = False
 ) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key; null where it has none."""
-    values, condition, aliases = _right_side(table, key, nulls_match)
-    return rows.join(values, condition, "left").drop(*aliases)
+    return _join(rows, table, key, "left", nulls_match)
+
+
+def pairs_where(
+    rows: DataFrame, table: DataFrame, key: Names, condition: Column, how: str = "inner"
+) -> DataFrame:
+    """Pair each row with those of its key's few rows in ``table`` that meet the ``condition``."""
+    return _join(rows, table, key, how, nulls_match=False, only_if=condition)
 
 
 def matching_batch(table: DataFrame, batch: DataFrame, key: Names) -> DataFrame:
@@ -72,15 +76,20 @@ def _in_ranges_of(rows: DataFrame, value: Column) -> Column:
     )
 
 
-def _right_side(
-    table: DataFrame, key: Names, nulls_match: bool
-) -> tuple[DataFrame, Column, list[str]]:
-    aliases = {name: f"_join_key_{place}" for place, name in enumerate(as_names(key))}
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Names,
+    how: str,
+    nulls_match: bool,
+    only_if: Column | None = None,
+) -> DataFrame:
     if not nulls_match:
         table = table.where(all_of(part.isNotNull() for part in columns(key)))
-    renamed = table.select(
-        *[column(name).alias(alias) for name, alias in aliases.items()],
-        *columns(without(table.columns, key)),
-    )
+    rows, table, key = salt_hot_keys(rows, table, key)
+    aliases = {name: f"_join_key_{place}" for place, name in enumerate(key)}
     condition = all_of(column(name).eqNullSafe(column(alias)) for name, alias in aliases.items())
-    return renamed, condition, list(aliases.values())
+    if only_if is not None:
+        condition &= only_if
+    joined = rows.join(table.withColumnsRenamed(aliases), condition, how)
+    return joined.drop(SALT, *aliases.values())

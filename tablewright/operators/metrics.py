@@ -1,6 +1,6 @@
 """Declared measures and dimensions, and the aggregates that they describe."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConfigError
 from tablewright.names import Names, as_names, column, columns
 from tablewright.operators.joins import lookup
+from tablewright.sizes import MOST_SKETCHING_TASKS
 
 AGGREGATES = {
     "sum": F.sum,
@@ -101,6 +102,16 @@ def sums_by_category(
     }
 
 
-def quantiles(value: str, levels: Sequence[float]) -> Column:
-    """An aggregate that estimates quantiles from a mergeable summary, without sorting a group."""
-    return F.percentile_approx(column(value), list(levels), QUANTILE_ACCURACY)
+def estimate_quantiles(
+    rows: DataFrame, value: str, levels: Mapping[str, float], group_by: Names = ()
+) -> DataFrame:
+    """Each group's ``value_count`` and a column for every named level, over its non-null values.
+
+    The estimates come from mergeable summaries, so no group is sorted or gathered in one task.
+    """
+    estimates = F.percentile_approx(column(value), list(levels.values()), QUANTILE_ACCURACY)
+    filled = rows.where(column(value).isNotNull()).coalesce(MOST_SKETCHING_TASKS)
+    return filled.groupBy(columns(group_by)).agg(
+        F.count("*").alias("value_count"),
+        *[estimates[place].alias(name) for place, name in enumerate(levels)],
+    )

@@ -1,16 +1,21 @@
 """Column statistics of a relation, gathered in one scan."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tablewright.functions.compare import comparable
 from tablewright.functions.types import declared_type
-from tablewright.names import column
+from tablewright.names import column, columns
+from tablewright.sizes import MOST_SKETCHING_TASKS
 
 # 2**15 registers: 16 KB for a column, and a standard error of 0.6%.
 SKETCH_BITS = 15
 
+_DESCRIPTIONS = "array<struct<column_name: string, column_index: int, column_type: string>>"
+
 
 def profile_columns(rows: DataFrame, *, estimate_distinct: bool = False) -> DataFrame:
     """One row per column: name, position, type and exact counts of rows, values and nulls.
@@ -18,21 +23,32 @@ def profile_columns(rows: DataFrame, *, estimate_distinct: bool = False) -> Data
     ``estimate_distinct`` adds a HyperLogLog estimate of the number of distinct values. Tasks send
     on counters and sketches of a fixed size, never rows.
     """
-    entries = []
-    for position, field in enumerate(rows.schema, start=1):
-        values = F.count(column(field.name))
-        figures = [
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("column_index"),
-            F.lit(declared_type(field).simpleString()).alias("column_type"),
-            F.count("*").alias("row_count"),
-            values.alias("value_count"),
-            (F.count("*") - values).alias("null_count"),
-        ]
-        if estimate_distinct:
-            figures.append(F.least(_distinct_estimate(field), values).alias("distinct_estimate"))
-        entries.append(F.struct(*figures))
-    return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+    place, row_count = column("column_index"), column("row_count")
+    values = F.element_at("_values", place)
+    totals = [
+        F.count("*").alias("row_count"),
+        F.array(*map(F.count, columns(rows.columns))).alias("_values"),
+    ]
+    figures = [row_count, values.alias("value_count"), (row_count - values).alias("null_count")]
+    if estimate_distinct:
+        rows = rows.coalesce(MOST_SKETCHING_TASKS)
+        totals.append(F.array(*map(_distinct_estimate, rows.schema)).alias("_distinct"))
+        figures.append(F.least(F.element_at("_distinct", place), values).alias("distinct_estimate"))
+    described = rows.agg(*totals).select(F.inline(_descriptions(rows.schema)), "*")
+    return described.select("column_name", place, "column_type", *figures)
+
+
+def _descriptions(schema: StructType) -> Column:
+    """As one constant, which keeps the plan of a wide table small."""
+    described = [
+        {
+            "column_name": field.name,
+            "column_index": position,
+            "column_type": declared_type(field).simpleString(),
+        }
+        for position, field in enumerate(schema, start=1)
+    ]
+    return F.from_json(F.lit(json.dumps(described)), _DESCRIPTIONS)
 
 
 def _distinct_estimate(field: StructField) -> Column:

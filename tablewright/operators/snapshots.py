@@ -16,7 +16,7 @@ from tablewright.functions.compare import comparable, differs
 from tablewright.functions.hashing import surrogate_key
 from tablewright.functions.logic import all_of, any_of, holds
 from tablewright.names import Names, as_names, column, columns, require_columns, without
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, pairs_where
 from tablewright.operators.schema_change import conform, evolved_schema
 
 VERSION_ID = "scd_id"
@@ -73,7 +73,7 @@ def open_versions(source: DataFrame, rule: ChangeRule, run_at: Column) -> DataFr
     """The version that each source row would open; in the first run, the whole history."""
     rule.require_suitable(source)
     start = (column(rule.updated_at) if rule.updated_at else run_at).cast("timestamp_ntz")
-    return source.select("*", *_stamps_of_new_version(columns(rule.key), start))
+    return source.withColumns(_stamps_of_new_version(columns(rule.key), start))
 
 
 def next_history(
@@ -85,11 +85,11 @@ def next_history(
     """
     schema = evolved_schema(history.schema, source.schema, "append_new_columns")
     new, old, moment = column("_new"), column("_old"), column("_moment")
-    values = [new[name].alias(name) for name in without(schema.names, HISTORY_COLUMNS)]
-    stamps = _stamps_of_new_version([new[name] for name in as_names(rule.key)], moment)
+    key, opened = [new[name] for name in as_names(rule.key)], new
+    for name, stamp in _stamps_of_new_version(key, moment).items():
+        opened = opened.withField(name, stamp)
     versions = F.array(
-        old.withField(VALID_TO, F.when(column("_closes"), moment)),
-        F.when(column("_opens"), F.struct(*values, *stamps)),
+        old.withField(VALID_TO, F.when(column("_closes"), moment)), F.when(column("_opens"), opened)
     )
     recent = (
         _compare(source, history, rule, run_at)
@@ -148,15 +148,8 @@ def as_of(facts: DataFrame, history: DataFrame, key: Names, moment: Column) -> D
 
     A fact is compared with the versions of its own key, of which each run adds at most one.
     """
-    aliases = {name: f"_version_key_{place}" for place, name in enumerate(as_names(key))}
-    in_force = all_of(
-        [
-            *(column(name) == F.col(alias) for name, alias in aliases.items()),
-            F.col(VALID_FROM) <= moment,
-            F.col(VALID_TO).isNull() | (moment < F.col(VALID_TO)),
-        ]
-    )
-    return facts.join(history.withColumnsRenamed(aliases), in_force, "left").drop(*aliases.values())
+    in_force = (column(VALID_FROM) <= moment) & (is_open() | (moment < column(VALID_TO)))
+    return pairs_where(facts, history, key, in_force, "left")
 
 
 def versions_from_observations(
@@ -228,10 +221,10 @@ def _compare(source: DataFrame, history: DataFrame, rule: ChangeRule, run_at: Co
     )
 
 
-def _stamps_of_new_version(key: Sequence[Column], start: Column) -> list[Column]:
-    return [
-        surrogate_key(*key, start).alias(VERSION_ID),
-        start.alias(UPDATED_AT),
-        start.alias(VALID_FROM),
-        F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
-    ]
+def _stamps_of_new_version(key: Sequence[Column], start: Column) -> dict[str, Column]:
+    return {
+        VERSION_ID: surrogate_key(*key, start),
+        UPDATED_AT: start,
+        VALID_FROM: start,
+        VALID_TO: F.lit(None).cast("timestamp_ntz"),
+    }

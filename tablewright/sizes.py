@@ -1,21 +1,46 @@
-"""Telling large inputs from small ones, by the optimizer's estimate and without reading data.
+"""What the optimizer can tell about an input without reading it.
 
-Size only ever chooses between two plans that give the same rows.
+These estimates only ever choose between two plans that give the same rows.
 """
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 LARGE_TABLE_SETTING = "spark.tablewright.largeTableBytes"
 DEFAULT_LARGE_TABLE_BYTES = 1 << 30
 
+# Every task sends a sketch to the one that merges them, so their number must not follow the data.
+MOST_SKETCHING_TASKS = 4096
+
 
 def is_large(rows: DataFrame) -> bool:
     threshold = rows.sparkSession.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES))
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) >= int(threshold)
+    return _estimated_bytes(rows) >= int(threshold)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would by itself send the rows to every executor for a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from a table, so that one column is cheap to read again."""
+    plan = _optimized_plan(rows)
+    while plan.nodeName() in ("Project", "Filter", "Repartition"):
+        plan = plan.child()
+    return plan.nodeName().endswith("Relation")
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Share a few files among all cores before costly work on each row. Many files already are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if is_large(rows) else rows.repartition(cores)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(_optimized_plan(rows).stats().sizeInBytes()))
+
+
+def _optimized_plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()

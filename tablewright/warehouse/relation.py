@@ -188,6 +188,10 @@ class Relation:
             carried = {**table.properties, **(properties or {})}
             self._swap(table, self._write_alike(table, change(self.read()), carried), ())
 
+    def compact(self, where: str = "true") -> None:
+        """Merge the small files of many appends, in the partitions that have a row ``where``."""
+        self.rewrite(lambda stored: stored.hint("rebalance"), lambda stored: stored.where(where))
+
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Add columns in the catalog alone; stored rows read as null in them."""
         if fields:

@@ -1,14 +1,16 @@
-"""Jobs that write several tables end the same, wherever they were stopped."""
+"""Jobs end the same, whichever tasks were lost and wherever they were stopped."""
 
 from datetime import date
 from fractions import Fraction
 
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tablewright import Incremental, Summary, Warehouse, monthly
+from tablewright import Incremental, Summary, Warehouse, load_incremental, monthly
 from tablewright.materializations.audited import Gate, load_audited
 from tablewright.materializations.backfill import backfill
-from tests.support import bag, stop_at_every_step
+from tests.support import FAULT, bag, stop_at_every_step
 
 DATED = "id int, day date"
 MON, TUE, WED = (date(2024, 1, day) for day in (1, 2, 3))
@@ -23,6 +25,20 @@ def daily_counts(warehouse, stamp=None):
     return Summary(warehouse["daily"], warehouse["orders"], "day", count)
 
 
+@pytest.mark.parametrize("key", [(), "id"], ids=["append", "keyed"])
+def test_a_task_that_is_lost_after_writing_its_rows_doubles_none(spark, warehouse, key):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError(FAULT)
+
+    table, config = warehouse["numbers"], Incremental(key=key)
+    load_incremental(table, spark.range(10), config)
+    batch = spark.range(10, 40, 1, 3).mapInArrow(die_on_the_first_attempt, "id bigint")
+    load_incremental(table, batch, config)
+    assert bag(table.read()) == bag(spark.range(40))
+
+
 def test_a_summary_recounts_only_the_days_that_change(warehouse, frame):
     warehouse["orders"].store(frame(DATED, (1, MON), (2, TUE), (3, WED), (4, None)), monthly("day"))
     daily_counts(warehouse, "old").rebuild()

@@ -9,6 +9,7 @@ from tablewright.operators.incremental import delete_insert, merge
 from tablewright.operators.joins import lookup, matching, not_matching
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.rows import latest_per_key
+from tablewright.operators.skew import SALT, salt_hot_keys
 from tablewright.operators.snapshots import as_of
 from tests.support import data_dir, final_plan, settings
 
@@ -69,6 +70,33 @@ def test_the_hot_partition_of_a_join_is_split(skewed, name):
     assert "skew=true" in final_plan(JOINS[name](skewed))
 
 
+@pytest.mark.parametrize("name", JOINS)
+def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed, warehouse, name):
+    def checksum(rows):
+        return rows.agg(F.count("*"), F.sum(F.hash(F.to_json(F.struct("*"))))).first()
+
+    salted = JOINS[name](warehouse["events"].store(skewed))
+    assert SALT in final_plan(salted)
+    assert checksum(salted) == checksum(JOINS[name](skewed))
+
+
+def test_salt_balances_a_join_without_adaptive_execution(spark, skewed, warehouse):
+    stored = warehouse["events"].store(skewed)
+    one_task_per_file = {"spark.sql.files.openCostInBytes": "1g"}
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", **one_task_per_file}):
+        joined = lookup(stored, totals(stored), "key").where("total IS NULL OR total > 0")
+        assert largest_task_share(joined) < 0.12
+
+
+def test_no_salt_is_added_without_need_or_between_unlike_types(spark, skewed, warehouse):
+    stored = warehouse["events"].store(skewed)
+    as_text = stored.selectExpr("string(key) AS key")
+    assert salt_hot_keys(stored, stored, "id")[2] == ("id",)
+    assert salt_hot_keys(stored, as_text, "key")[2] == ("key",)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert salt_hot_keys(stored, stored, "key")[2] == ("key",)
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
     plan = final_plan(latest_per_key(skewed, "key", "id"))
     assert "partial_max_by" in plan and "Window" not in plan

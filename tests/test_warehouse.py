@@ -133,6 +133,17 @@ def test_partition_values_may_hold_any_text_but_not_none_at_all(warehouse, frame
         table.append(frame(schema, (6, "", 1)))
 
 
+@pytest.mark.parametrize("layout", [(), monthly("day")], ids=["whole", "partitioned"])
+def test_compacting_merges_files_and_keeps_rows_and_progress(warehouse, frame, layout):
+    table = warehouse["events"]
+    table.store(frame(DATED, SIX_MONTHS[0]), layout)
+    table.append(frame(DATED, SIX_MONTHS[0]), {"batch": "2"})
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    assert bag(table.read()) == bag([SIX_MONTHS[0]] * 2)
+    assert table.describe().properties == {"batch": "2"}
+
+
 def test_reading_near_rows_skips_the_other_partitions(warehouse, frame):
     table = warehouse["events"]
     table.store(frame(DATED, *SIX_MONTHS), monthly("day"))
