@@ -51,15 +51,10 @@ USER_TYPES = {
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded lines that are no sound record of their file, each with the reason."""
     found_fields = F.when(F.col("problem") == "field_count", F.size("fields"))
-    return (
-        _uploaded_records(spark, data_dir)
-        .where(F.col("problem").isNotNull())
-        .select(
-            "line_id",
-            "file_name",
-            F.col("problem").alias("reason"),
-            found_fields.alias("found_fields"),
-        )
+    # Unlike a filter, this drops the sound lines without having each parsed a second time.
+    reason = F.explode(F.array_compact(F.array("problem")))
+    return _uploaded_records(spark, data_dir).select(
+        "line_id", "file_name", reason.alias("reason"), found_fields.alias("found_fields")
     )
 
 
@@ -116,8 +111,9 @@ def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _uploaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     widths = _headers(spark, data_dir).select("file_name", F.size("header").alias("width"))
-    lines = spread_if_small(read_table(spark, data_dir, "csv_lines"))
-    return parse_lines(lookup(lines, widths, "file_name"), "csv_text", F.col("width"))
+    lines = read_table(spark, data_dir, "csv_lines")
+    with_width = spread_if_small(lookup(lines, widths, "file_name"), origin=lines)
+    return parse_lines(with_width, "csv_text", F.col("width"))
 
 
 def _upload(spark: SparkSession, data_dir: str, file_name: str, header: Iterable[str]) -> CsvTable:

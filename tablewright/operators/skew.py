@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.names import Names, as_names, columns
-from tablewright.sizes import fits_broadcast, is_plain_scan
+from tablewright.sizes import fits_broadcast, is_file_scan
 
 SALT = "_salt"
 
@@ -19,26 +19,25 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame, tuple[str, ...]]:
     """Prepare an inner, left, semi or anti join: gives both sides and the key to join them on.
 
-    A row with a hot key takes the number of its input partition as a ``SALT``, which is the same
-    when a task is run again, and ``table`` repeats its rows of that key for every salt. The caller
-    drops the salt after the join.
+    The rows of a hot key take each ``SALT`` in turn, and ``table`` repeats its rows of that key for
+    every salt. The caller drops the salt after the join.
 
-    Nothing changes if either side is small, or if ``rows`` would have to be computed a second time
-    to find the hot keys. Adaptive execution still splits a hot partition then.
+    Nothing changes if either side is small, or unless ``rows`` come straight from files: only then
+    does a task that is run again give each row the same salt.
     """
     hot_hashes = _hot_hashes(rows, key) if _may_need_salt(rows, table, key) else []
     if not hot_hashes:
         return rows, table, as_names(key)
     salts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*columns(key)).isin(hot_hashes)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    own_salt = F.when(is_hot, F.monotonically_increasing_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted_key = (*as_names(key), SALT)
     return rows.withColumn(SALT, own_salt), table.withColumn(SALT, every_salt), salted_key
 
 
 def _may_need_salt(rows: DataFrame, table: DataFrame, key: Names) -> bool:
-    if rows.isStreaming or fits_broadcast(rows) or not is_plain_scan(rows) or fits_broadcast(table):
+    if rows.isStreaming or fits_broadcast(rows) or not is_file_scan(rows) or fits_broadcast(table):
         return False
     # Keys are recognized by their hash, which equal values share only in the same plain type.
     left, right = ([kind for _, kind in side.select(columns(key)).dtypes] for side in (rows, table))

@@ -24,18 +24,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether the rows come straight from a table, so that one column is cheap to read again."""
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files: cheap to read again, and always in one order."""
     plan = _optimized_plan(rows)
-    while plan.nodeName() in ("Project", "Filter", "Repartition"):
+    while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return plan.nodeName().endswith("Relation")
+    is_stored = plan.nodeName() == "LogicalRelation"
+    return is_stored and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Share a few files among all cores before costly work on each row. Many files already are."""
+def spread_if_small(rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Share a few files among all cores before costly work on each row. Many files already are.
+
+    The estimate for a join is far too high, so name the table that it adds to as its ``origin``.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if is_large(rows) else rows.repartition(cores)
+    return rows if is_large(rows if origin is None else origin) else rows.repartition(cores)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -81,11 +81,10 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed, warehouse, name):
 
 
 def test_salt_balances_a_join_without_adaptive_execution(spark, skewed, warehouse):
-    stored = warehouse["events"].store(skewed)
-    one_task_per_file = {"spark.sql.files.openCostInBytes": "1g"}
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", **one_task_per_file}):
-        joined = lookup(stored, totals(stored), "key").where("total IS NULL OR total > 0")
-        assert largest_task_share(joined) < 0.12
+    in_one_file = warehouse["events"].store(skewed.coalesce(1))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(in_one_file, totals(in_one_file), "key")
+        assert largest_task_share(joined.where("total IS NULL OR total > 0")) < 0.07
 
 
 def test_no_salt_is_added_without_need_or_between_unlike_types(spark, skewed, warehouse):
