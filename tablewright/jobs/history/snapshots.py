@@ -1,4 +1,10 @@
-"""Histories of accounts and of order statuses."""
+"""Histories of accounts and of order statuses.
+
+The sources only ever show the present. These jobs keep what they overwrite, so that a report can
+ask how things stood on any day. Each ``extracted_at`` of ``user_extracts`` is one run, in time
+order, and a job returns one row per stored version. The application does not always move
+``updated_at`` when an account changes, so some histories compare the columns instead.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace

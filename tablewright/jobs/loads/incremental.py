@@ -1,4 +1,10 @@
-"""Keeping order and account tables current from batches of changes."""
+"""Keeping order and account tables current from batches of changes.
+
+An order table starts as the export, ``raw_orders``, in which ``batch_no`` is null. Each batch of
+``order_updates`` is then one load, in rising order, and the job returns the stored table. The feed
+is dirty: an id may be null or come many times, and rows may be late or delivered twice. The jobs
+differ in what they make of that, from keeping everything to keeping only each order's newest state.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace

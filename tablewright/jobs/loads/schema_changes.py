@@ -1,4 +1,8 @@
-"""Changing the columns of a table that already holds rows."""
+"""Changing the columns of a table that already holds rows.
+
+The change feed has drifted from the order export: it lost ``note``, widened ``item_count`` and
+gained ``channel`` and ``shipping``. A table may ignore such drift, refuse it, grow or follow it.
+"""
 
 import logging
 from collections.abc import Mapping

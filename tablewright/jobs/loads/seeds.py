@@ -1,4 +1,9 @@
-"""Checking, typing and loading uploaded CSV files."""
+"""Checking, typing and loading uploaded CSV files.
+
+An upload lies unparsed in ``csv_lines``, a row per record, with its header in ``csv_headers``.
+Records are read strictly and nothing is trimmed, so that no value changes silently. An empty field
+is null, and a faulty record never affects another.
+"""
 
 from collections.abc import Iterable
 

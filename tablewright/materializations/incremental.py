@@ -139,6 +139,8 @@ def load_incremental(
 def alter_column_type(target: Relation, name: str, type_name: str) -> None:
     """Retype a stored column in its place. If a value does not fit, the table stays as it was."""
     existing = target.recover()
+    if existing is None or existing.kind != "table":
+        raise ConfigError(f"{target.name} is not a stored table")
     stored = target.read()
     require_columns(name, stored.columns, "retyped")
     new_type = DataType.fromDDL(spark_type(type_name))

@@ -56,11 +56,11 @@ class Summary:
         """Replace detail rows by key, then refresh the groups that they left or joined.
 
         Once the detail has changed, it no longer tells which groups its rows left. So these are
-        first noted in ``<summary>__pending``, where a run that is started again finds them.
+        first noted in ``<summary>__tw_pending``, where a run that is started again finds them.
         """
         if config.effective_strategy != "delete+insert":
             raise ConfigError("a summary follows a detail table that is loaded by delete+insert")
-        pending = self.table.warehouse[f"{self.table.name}__pending"]
+        pending = self.table.warehouse[f"{self.table.name}__tw_pending"]
 
         def note_groups(rows: DataFrame) -> None:
             replaced = matching_batch(self.detail.read(), rows, config.key)

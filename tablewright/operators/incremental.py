@@ -40,20 +40,19 @@ def merge(
     Two left joins stand in for one full outer join, which Spark could neither run as a broadcast
     of a small batch nor split on a hot key.
     """
-    eligible = all_of(predicates)
     changing = without(without(target.columns, key), protected)
     values, incoming = F.struct(*columns(changing)), column("_incoming")
     offered = batch.select(*columns(key), values.alias("_incoming"))
+    paired = lookup(target, offered, key, nulls_match=True)
+    matched = all_of([incoming.isNotNull(), *predicates])
     updated = (
-        lookup(target, offered, key, nulls_match=True)
-        .withColumn("_merged", F.when(incoming.isNotNull() & eligible, incoming).otherwise(values))
+        paired.withColumn("_merged", F.when(matched, incoming).otherwise(values))
         .select(*columns(without(target.columns, changing)), "_merged.*")
         .select(columns(target.columns))
     )
-    matched = matching(target.where(eligible), batch, key, nulls_match=True)
-    matched_keys = matched.select(*columns(key), F.lit(True).alias("_matched")).distinct()
-    inserted = lookup(batch, matched_keys, key, nulls_match=True).where("_matched IS NULL")
-    return updated.unionByName(inserted.drop("_matched"))
+    used = paired.where(matched).select(*columns(key), F.lit(True).alias("_used")).distinct()
+    inserted = lookup(batch, used, key, nulls_match=True).where("_used IS NULL").drop("_used")
+    return updated.unionByName(inserted)
 
 
 def past_high_water_mark(

@@ -3,10 +3,10 @@
 Parquet tables have no ``MERGE``, ``DELETE`` or transactions. New rows are therefore written, once,
 to a working table beside the target, and published by renaming only when they are complete:
 
-``<name>__build_<id>``  is being written and means nothing until it is renamed
-``<name>__backup``      is the previous table, for the moment between two renames
-``<name>__patch``       holds finished files on their way into the table
-``<name>__stage_<id>``  holds a batch that is read more than once
+``<name>__tw_build_<id>``  is being written and means nothing until it is renamed
+``<name>__tw_backup``      is the previous table, for the moment between two renames
+``<name>__tw_patch``       holds finished files on their way into the table
+``<name>__tw_stage_<id>``  holds a batch that is read more than once
 
 ``Relation.recover`` finishes or undoes whatever a stopped job left of these. Each relation is
 assumed to have one writer at a time. Files are only ever removed by the catalog.
@@ -47,7 +47,7 @@ Properties = Mapping[str, str]
 Transform = Callable[[DataFrame], DataFrame]
 
 _WORKING_NAME = re.compile(
-    r"(?P<owner>\w+)__(?:backup|patch|pending|(?P<unfinished>build|stage)_[0-9a-f]{12})"
+    r"(?P<owner>\w+)__tw_(?:backup|patch|pending|(?P<unfinished>build|stage)_[0-9a-f]{12})"
 )
 _OBSOLETE_PROPERTY = "tablewright.partitions_to_drop"
 
@@ -118,7 +118,11 @@ class Relation:
             working = _WORKING_NAME.fullmatch(name)
             if working and working["owner"] == self.name and working["unfinished"]:
                 self.warehouse[name]._drop_table()
-        return self._entry() if self.name in present else None
+        existing = self._entry() if self.name in present else None
+        if existing and existing.kind == "table" and not existing.attached:
+            # Another session may have written since this one listed the table's files.
+            self.spark.catalog.refreshTable(self.sql_name)
+        return existing
 
     def store(
         self, rows: DataFrame, partition_by: PartitionBy = (), properties: Properties | None = None
@@ -248,7 +252,7 @@ class Relation:
         return _hide_derived(stored.where(in_partitions(partitions, chosen)))
 
     def _working(self, role: str) -> "Relation":
-        return self.warehouse[f"{self.name}__{role}"]
+        return self.warehouse[f"{self.name}__tw_{role}"]
 
     def _write_new(
         self,

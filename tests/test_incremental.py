@@ -226,7 +226,7 @@ def test_a_long_backlog_is_split_so_that_each_batch_reads_only_its_own_files(war
     ]
     feed, taken = warehouse["feed"].store(frame("at timestamp_ntz, n int", *rows)), []
     for batch in pending_batches(feed, "at", warehouse["log"]):
-        assert len(batch.rows.inputFiles()) == 1 and "log__stage" in batch.rows.inputFiles()[0]
+        assert ["log__tw_stage" in name for name in batch.rows.inputFiles()] == [True]
         taken += sorted(map(tuple, batch.rows.collect()))
     assert taken == rows
     assert warehouse.all_names() == ["feed"]

@@ -10,7 +10,7 @@ import pytest
 from tablewright import ConfigError
 from tablewright.jobs.streams import feeds
 from tablewright.sizes import LARGE_TABLE_SETTING
-from tablewright.streaming.sinks import AddUp, AppendOnce, catch_up
+from tablewright.streaming.sinks import AddUp, AppendOnce, catch_up, start_stream
 from tests.support import FAULT, assert_matches_sql, bag, settings
 
 STREAMED_TABLES = {
@@ -66,6 +66,18 @@ def test_a_stream_without_files_gives_an_empty_table(spark, warehouse, tmp_path)
     assert (Path(urlparse(warehouse.location()).path) / "_checkpoints" / "landed").is_dir()
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, warehouse, frame, tmp_path):
+    table, stream = warehouse["landed"], spark.readStream.schema("id int").parquet(str(tmp_path))
+    query = start_stream(stream, table, AppendOnce("id"), every="100 milliseconds")
+    try:
+        for ids in [(1, 2), (2, 3)]:
+            frame("id int", *zip(ids)).write.mode("append").parquet(str(tmp_path))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(catch_up(stream, table, AppendOnce("id"))) == bag([(1,), (2,), (3,)])
+
+
 def test_counters_refuse_a_stream_that_starts_over(warehouse, frame):
     sink = AddUp("id", lambda rows: rows.groupBy("id").count())
     sink(warehouse["counters"], frame("id int", (1,)), 5)

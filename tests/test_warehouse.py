@@ -112,6 +112,21 @@ def test_recovery_leaves_the_working_tables_of_other_relations(warehouse, frame)
         assert warehouse.names() == ["events"]
 
 
+def test_recovery_leaves_a_backup_that_a_person_made(warehouse, frame):
+    warehouse["events__backup"].store(frame(DATED, *SIX_MONTHS))
+    warehouse["events"].store(frame(DATED))
+    assert warehouse.names() == ["events", "events__backup"]
+
+
+def test_a_rewrite_keeps_the_rows_that_another_session_has_added(spark, warehouse, frame):
+    table = warehouse["events"]
+    table.store(frame(DATED, SIX_MONTHS[0])).collect()
+    elsewhere = Warehouse(spark.newSession(), warehouse.schema)["events"]
+    elsewhere.append(elsewhere.read())
+    table.compact()
+    assert bag(table.read()) == bag([SIX_MONTHS[0]] * 2)
+
+
 def test_overwriting_partitions_leaves_the_other_files(spark, warehouse, frame):
     table = warehouse["events"]
     table.store(frame(DATED, *SIX_MONTHS), "day")
