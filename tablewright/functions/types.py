@@ -1,17 +1,7 @@
-"""Portable type names, bounded text and casts that refuse to lose a value."""
+"""Portable type names and bounded text."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    NumericType,
-    StringType,
-    StructField,
-    TimestampNTZType,
-    TimestampType,
-    VarcharType,
-)
+from pyspark.sql.types import DataType, StringType, StructField, VarcharType
 
 from tablewright.names import column
 
@@ -32,7 +22,6 @@ PORTABLE_TYPES = {
 
 # Spark reads a VARCHAR(n) column as a string and keeps its declaration under this metadata key.
 _DECLARED_TEXT = "__CHAR_VARCHAR_TYPE_STRING"
-_TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 
 def spark_type(name: str) -> str:
@@ -74,27 +63,3 @@ def with_type(field: StructField, data_type: DataType) -> StructField:
 def same_type(left: DataType, right: DataType) -> bool:
     """Equal but for nullability and the case of nested field names."""
     return left.simpleString().lower() == right.simpleString().lower()
-
-
-def cast_exactly(source: StructField, target: StructField) -> Column:
-    """Convert a column, failing the job on a value that would be nulled, rounded or cut."""
-    original = column(source.name)
-    if source == target:
-        return original
-    value, lost = original, []
-    if not same_type(source.dataType, target.dataType):
-        value = original.try_cast(target.dataType)
-        lost.append(original.isNotNull() & value.isNull())
-        if any(
-            isinstance(source.dataType, family) and isinstance(target.dataType, family)
-            for family in (NumericType, _TIME_TYPES)
-        ):
-            lost.append(~value.try_cast(source.dataType).eqNullSafe(original))
-    wanted = declared_type(target)
-    if isinstance(wanted, VarcharType) and wanted != declared_type(source):
-        lost.append(F.length(value) > wanted.length)
-    for condition in lost:
-        message = f"a value of {source.name} does not fit {wanted.simpleString()}: "
-        error = F.raise_error(F.concat(F.lit(message), original.cast("string")))
-        value = F.when(condition, error).otherwise(value)
-    return value.alias(target.name, metadata=target.metadata)

@@ -34,7 +34,7 @@ class Gate:
     offends: Expression
     tolerated: Fraction = Fraction(0)
 
-    def judge(self, rows: DataFrame, size: int) -> tuple[int, str]:
+    def assess(self, rows: DataFrame, size: int) -> tuple[int, str]:
         failures = rows.where(expression(self.offends)).count()
         if failures == 0:
             return failures, "pass"
@@ -64,7 +64,7 @@ def load_audited(
     rows_after = target.read().count()
     for batch in pending_batches(feed, batch_column, ledger):
         rows_before = rows_after
-        failures, verdict = gate.judge(batch.rows, batch.size) if gate else (0, "pass")
+        failures, verdict = gate.assess(batch.rows, batch.size) if gate else (0, "pass")
         if existing.properties.get(LAST_BATCH_PROPERTY) == batch.label:
             rows_before = int(existing.properties[_ROWS_BEFORE_PROPERTY])
         elif verdict != "error":

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     ByteType,
     DataType,
     DecimalType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
+    MapType,
     ShortType,
     StringType,
     StructField,
@@ -20,7 +22,8 @@ from pyspark.sql.types import (
 )
 
 from tablewright.errors import SchemaChangeError
-from tablewright.functions.types import cast_exactly, declared_type, same_type, with_type
+from tablewright.functions.casts import cast_exactly
+from tablewright.functions.types import declared_type, same_type, with_type
 
 POLICIES = ("ignore", "fail", "append_new_columns", "sync_all_columns")
 
@@ -73,7 +76,8 @@ def evolved_schema(
     ``append_new_columns``  adds the new columns and keeps the vanished ones
     ``sync_all_columns``    adds, drops and retypes to follow the batch
 
-    With ``widen``, a column also grows to a wider type of the same family in the batch.
+    With ``widen``, a column also grows to a wider type of the same family in the batch, and a
+    struct gains the batch's fields.
     """
     difference = compare_schemas(target, batch)
     if policy == "fail" and difference:
@@ -102,18 +106,27 @@ def evolved_schema(
 
 def wider_type(stored: DataType, offered: DataType) -> DataType:
     """The narrowest type of the stored one's family that holds both; else the stored type."""
+    if same_type(stored, offered):
+        return stored
     for order in _WIDENING_ORDERS:
         if stored in order and offered in order:
             return max(stored, offered, key=order.index)
-    if isinstance(stored, VarcharType) and isinstance(offered, VarcharType):
-        return VarcharType(max(stored.length, offered.length))
-    if isinstance(stored, VarcharType) and isinstance(offered, StringType):
-        return offered
-    if isinstance(stored, DecimalType) and isinstance(offered, DecimalType):
-        scale = max(stored.scale, offered.scale)
-        digits = scale + max(stored.precision - stored.scale, offered.precision - offered.scale)
-        if digits <= _MOST_DECIMAL_DIGITS:
-            return DecimalType(digits, scale)
+    match stored, offered:
+        case VarcharType(), VarcharType():
+            return VarcharType(max(stored.length, offered.length))
+        case VarcharType(), StringType():
+            return offered
+        case DecimalType(), DecimalType():
+            scale = max(stored.scale, offered.scale)
+            digits = scale + max(stored.precision - stored.scale, offered.precision - offered.scale)
+            return DecimalType(digits, scale) if digits <= _MOST_DECIMAL_DIGITS else stored
+        case ArrayType(), ArrayType():
+            return ArrayType(wider_type(stored.elementType, offered.elementType))
+        case MapType(), MapType():
+            keys = wider_type(stored.keyType, offered.keyType)
+            return MapType(keys, wider_type(stored.valueType, offered.valueType))
+        case StructType(), StructType():
+            return evolved_schema(stored, offered, "append_new_columns")
     return stored
 
 

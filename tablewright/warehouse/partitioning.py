@@ -99,9 +99,10 @@ def arranged_for_writing(rows: DataFrame, partitions: Sequence[Partition]) -> Da
 
 
 def partitions_of(rows: DataFrame, partitions: Sequence[Partition]) -> list[PartitionValues]:
-    """The partitions in which the rows belong. One row per partition is fetched."""
+    """The partitions in which the rows lie or belong. One row per partition is fetched."""
     names = columns(part.name for part in partitions)
-    present = with_partition_columns(rows, partitions).select(names).distinct()
+    missing = [part for part in partitions if part.name not in rows.columns]
+    present = with_partition_columns(rows, missing).select(names).distinct()
     return [row[0] for row in present.select(_values_as_text(partitions)).collect()]
 
 

@@ -185,7 +185,7 @@ class Relation:
         """
         table = self._writable()
         if table.partitions:
-            obsolete = partitions_of(affected(self.read()), table.partitions)
+            obsolete = partitions_of(affected(self.spark.table(self.sql_name)), table.partitions)
             rows = change(self._read_partitions(table.partitions, obsolete))
             self._patch(table, self._write_alike(table, rows, properties), obsolete)
         else:
@@ -299,11 +299,15 @@ class Relation:
     ) -> None:
         """Publish a build as the whole table."""
         backup = self._working("backup") if existing and existing.kind == "table" else None
-        if backup:
-            self._rename(backup, existing.partitions)
-        elif existing:
-            self.spark.sql(f"DROP VIEW {self.sql_name}")
-        build._rename(self, partitions)
+        try:
+            if backup:
+                self._rename(backup, existing.partitions)
+            elif existing:
+                self.spark.sql(f"DROP VIEW {self.sql_name}")
+            build._rename(self, partitions)
+        except Exception:
+            self.recover()
+            raise
         if backup:
             backup._drop_table()
 

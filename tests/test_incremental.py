@@ -90,6 +90,15 @@ def test_the_key_range_of_a_batch_loses_no_match(spark, frame, target, batch):
     assert bag(found) == bag([row for row in target if row[:2] in keys])
 
 
+def test_a_row_is_replaced_whichever_time_zone_chose_its_month(spark, warehouse):
+    table, config = warehouse["events"], Incremental(key="id", partition_by=monthly("at"))
+    for zone in ("UTC", "America/Los_Angeles"):
+        with settings(spark, {"spark.sql.session.timeZone": zone}):
+            batch = spark.range(1).selectExpr("id", "TIMESTAMP '2024-02-01 01:00:00Z' AS at")
+            load_incremental(table, batch, config)
+    assert table.read().count() == 1
+
+
 def test_a_partition_that_only_gains_rows_keeps_its_files(warehouse, frame):
     table, config = warehouse["orders"], Incremental(key="id", partition_by=monthly("day"))
     load_incremental(table, frame(DATED, *YEAR), config)

@@ -135,6 +135,32 @@ def test_numbers_widen_within_their_family(warehouse, frame):
     assert bag(table.read()) == bag([first, second])
 
 
+def test_nested_fields_match_by_name_and_grow(warehouse, frame):
+    table = warehouse["parcels"]
+    old = frame("id int, box array<struct<w:int,h:int>>", (1, [{"w": 1, "h": 2}, None]))
+    new = frame(
+        "id int, box array<struct<H:bigint,tags:map<string,int>,w:int>>",
+        (2, [{"H": 2**40, "tags": {"a": 1}, "w": 3}]),
+    )
+    wider = frame("id int, box array<struct<tags:map<string,bigint>>>", (3, [{"tags": {}}]))
+    for batch in (old, new, wider):
+        load_incremental(table, batch, Incremental(key="id"))
+    assert table.read().dtypes[1][1] == "array<struct<w:int,h:bigint,tags:map<string,bigint>>>"
+    assert dict(table.read().collect()) == {
+        1: [(1, 2, None), None],
+        2: [(3, 2**40, {"a": 1})],
+        3: [(None, None, {})],
+    }
+
+
+def test_text_that_spells_a_value_exactly_can_be_retyped(warehouse, frame):
+    table = warehouse["prices"]
+    table.store(frame("price string, day string", ("0.10", "2024-03-10"), (None, None)))
+    alter_column_type(table, "price", "decimal(3,1)")
+    alter_column_type(table, "day", "date")
+    assert bag(table.read()) == bag([(Decimal("0.1"), date(2024, 3, 10)), (None, None)])
+
+
 def test_retyping_keeps_the_place_and_the_values(table):
     alter_column_type(table, "SIZE", "numeric")
     assert types_of(table.read()) == "id int, size decimal(28,6), note string"
@@ -148,6 +174,10 @@ def test_retyping_keeps_the_place_and_the_values(table):
         ("bigint", 2**40, "int"),
         ("double", 1.5, "bigint"),
         ("int", 1234, "varchar(3)"),
+        ("int", 5, "boolean"),
+        ("string", "1.239", "decimal(3,2)"),
+        ("string", "2024-01-01 10:00:00", "date"),
+        ("array<bigint>", [1, 2**40], "array<int>"),
     ],
 )
 def test_retyping_fails_on_a_value_that_would_change(
@@ -158,4 +188,4 @@ def test_retyping_fails_on_a_value_that_would_change(
     with pytest.raises(Exception, match="does not fit"):
         alter_column_type(table, "v", new_type)
     assert types_of(table.read()) == f"v {stored_type}"
-    assert bag(table.read()) == bag([(value,), (None,)])
+    assert [row.v for row in table.read().orderBy("v").collect()] == [None, value]

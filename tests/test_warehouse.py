@@ -55,6 +55,21 @@ def test_a_stopped_rebuild_recovers_to_the_old_or_the_new_table(spark, frame, la
     assert stop_at_every_step(start, rebuild, recovered_edition) == {"old", "new"}
 
 
+def test_a_rename_that_fails_brings_the_previous_table_back(spark, warehouse, frame, monkeypatch):
+    def refuse_to_publish(text, *arguments, run=spark.sql):
+        if "__tw_build_" in text and "RENAME TO" in text:
+            raise OSError(FAULT)
+        return run(text, *arguments)
+
+    table = warehouse["events"]
+    table.store(frame(DATED, *SIX_MONTHS), monthly("day"))
+    monkeypatch.setitem(vars(spark), "sql", refuse_to_publish)
+    with pytest.raises(OSError, match=FAULT):
+        table.store(frame(DATED))
+    assert bag(table.read()) == bag(SIX_MONTHS)
+    assert warehouse.all_names() == ["events"]
+
+
 def test_a_stopped_partition_rewrite_is_all_or_nothing(spark, frame):
     moved = [(1, date(2024, 2, 9)), (7, date(2025, 1, 1))]
 
