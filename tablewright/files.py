@@ -11,13 +11,13 @@ from pyspark.sql import SparkSession
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full address of a path, which means the same wherever it is stored and read later."""
-    file_system, place = _locate(spark, path)
+    file_system, place = locate(spark, path)
     return file_system.makeQualified(place).toString()
 
 
 def copy_from_local(spark: SparkSession, source: Path, target: str) -> None:
     """Copy a file or folder of the submitting machine to a path that does not exist yet."""
-    file_system, place = _locate(spark, target)
+    file_system, place = locate(spark, target)
     file_system.copyFromLocalFile(False, False, _hadoop_path(spark, str(source.resolve())), place)
 
 
@@ -26,7 +26,7 @@ def move_contents(spark: SparkSession, source: str, target: str) -> None:
 
     Each entry is either moved or not, so an interrupted call can simply be repeated.
     """
-    file_system, folder = _locate(spark, source)
+    file_system, folder = locate(spark, source)
     for entry in file_system.listStatus(folder):
         name = entry.getPath().getName()
         destination = _hadoop_path(spark, f"{target}/{name}")
@@ -44,7 +44,8 @@ def rename(file_system: JavaObject, source: JavaObject, target: JavaObject) -> N
         raise OSError(f"could not move {source} to {target}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's objects for the path's file system and for the path."""
     place = _hadoop_path(spark, path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 

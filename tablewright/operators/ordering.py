@@ -1,43 +1,72 @@
-"""Numbering a whole table in one order without bringing it into one task."""
+"""Numbering and summing a whole table in one order without bringing it into one task."""
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.names import Names, columns
-from tablewright.session import shared_folder
+from tablewright.names import Names, as_names, column, columns
+from tablewright.operators.joins import lookup
+from tablewright.session import checkpoint
+
+RANGE = "_range"
+PLACE = "_place"
 
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
-def number_rows(rows: DataFrame, order_by: Names, name: str = "row_no") -> DataFrame:
-    """Put each row's place in ascending order, from 1, in a new first column.
+def sorted_into_ranges(rows: DataFrame, order_by: Names, ranges: int | None = None) -> DataFrame:
+    """Sort the rows in ascending order; add each one's ``RANGE`` and its ``PLACE`` there, from 0.
 
-    The table is sorted into ranges, rows are numbered within their range, and each range is
-    shifted by the sizes of those before it. The input partition breaks ties, which lets a large
-    run of equal rows span several ranges. Range bounds come from a sample, so the sorted rows are
-    checkpointed before they are counted.
+    The input partition breaks ties, which lets a large run of equal rows span several ranges.
+    Range bounds come from a sample, so the result is checkpointed to be the same in every use.
     """
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     # Equal rows compress to almost nothing, so adaptive execution would merge their ranges again.
-    range_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranges = ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(range_count, *columns(order_by), "_origin")
+        .repartitionByRange(ranges, *columns(order_by), "_origin")
         .sortWithinPartitions(columns(order_by))
         .select(
             *columns(rows.columns),
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION).alias("_place"),
+            F.spark_partition_id().alias(RANGE),
+            F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION).alias(PLACE),
         )
-        .checkpoint()
     )
-    sizes = dict(ranged.groupBy("_range").count().collect())
+
+
+def number_rows(rows: DataFrame, order_by: Names, name: str = "row_no") -> DataFrame:
+    """Put each row's place in ascending order, from 1, in a new first column.
+
+    Rows are numbered within their range, and each range is shifted by the sizes of those before it.
+    """
+    ranged = sorted_into_ranges(rows, order_by)
+    sizes = dict(ranged.groupBy(RANGE).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = ",".join(map(str, itertools.accumulate(in_order, initial=1)))
-    first_of_range = F.split(F.lit(firsts), ",").cast("array<bigint>")[F.col("_range")]
-    return ranged.select((first_of_range + F.col("_place")).alias(name), *columns(rows.columns))
+    first_of_range = F.split(F.lit(firsts), ",").cast("array<bigint>")[F.col(RANGE)]
+    return ranged.select((first_of_range + F.col(PLACE)).alias(name), *columns(rows.columns))
+
+
+def running_total(
+    rows: DataFrame, value: str, order_by: Names, name: str, within: Names = ()
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, restarting for each ``within`` group.
+
+    Unlike a window over the group, this cuts a large group into ranges: each is summed on its own
+    and then shifted by the totals of the group's earlier ranges.
+    """
+    ranged = sorted_into_ranges(rows, [*as_names(within), *as_names(order_by)])
+    stretch = [RANGE, *as_names(within)]
+    by_range = Window.partitionBy(columns(within)).orderBy(RANGE)
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(columns(stretch))
+        .agg(F.sum(column(value)).alias("_total"))
+        .withColumn("_carry", F.sum("_total").over(earlier))
+        .drop("_total")
+    )
+    own = F.sum(column(value)).over(Window.partitionBy(columns(stretch)).orderBy(PLACE))
+    summed = lookup(ranged, carried, stretch, nulls_match=True)
+    return summed.select(*columns(rows.columns), (own + F.zeroifnull("_carry")).alias(name))

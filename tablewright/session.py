@@ -2,11 +2,14 @@
 
 import functools
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Mapping
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext, SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import ConfigError
 from tablewright.files import copy_from_local
@@ -22,11 +25,14 @@ SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Every batch runs the same plans again, which then need not be compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_shipping = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,6 +62,35 @@ def share_local_files(spark: SparkSession, path: Path) -> str:
     return copy
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Evaluate the rows now into the shared folder, and cut their lineage.
+
+    Spark removes the files with their last user if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on the executors, where it need not be installed."""
+    with _shipping:
+        _ship_once(spark.sparkContext)
+
+
+@functools.cache
+def _ship_once(context: SparkContext) -> None:
+    """Spark hands the archive to every executor, also to one that replaces a lost one."""
+    package = Path(__file__).parent
+    path = Path(SparkFiles.getRootDirectory()) / f"tablewright_{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(path))
+
+
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tablewright-", ignore_cleanup_errors=True)

@@ -27,7 +27,10 @@ SIDE_BY_SIDE = 6
 
 
 def data_dir(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the tables in {scale}/")
+    return str(Path(folder) / scale)
 
 
 def bag(rows: DataFrame | list) -> Counter:
