@@ -22,7 +22,7 @@ from tablewright.llm.hashing import scramble
 from tablewright.llm.rows import ROW, unwrapped, wrapped
 from tablewright.llm.words import Words
 
-# The driver is sent one count per pattern of votes, so at most 3 ** MOST_RULES.
+# One count is fetched per pattern of votes, so at most 3 ** MOST_RULES.
 MOST_RULES = 12
 
 # The bytes that are counted for each kind of character. Beyond ASCII a character is counted by its

@@ -19,8 +19,12 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Evaluate the rows now into a table that stays, for a result that is read later."""
-    return _write_and_read(rows, new_folder(rows.sparkSession))
+    """Evaluate the rows now into a table that lasts until the application ends."""
+    path = new_folder(rows.sparkSession)
+    staged = _write_and_read(rows, path)
+    file_system, folder = locate(rows.sparkSession, path)
+    file_system.deleteOnExit(folder)
+    return staged
 
 
 class Scratch:
