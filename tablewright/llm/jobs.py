@@ -35,6 +35,13 @@ URL_RULES = (
     UrlRule(BLOCK, "example.com", "/de/"),
     UrlRule(ALLOW, "org", "/fr/"),
 )
+# Words by which hosts announce pornography, gambling, drug sales, spam or advertising.
+UNWANTED_HOST_WORDS = (
+    *("adult", "porn", "xxx"),
+    *("casino", "poker", "bets", "betting"),
+    *("pills", "viagra"),
+    *("spam", "ads", "adserver"),
+)
 
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +95,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL.
 
-    A page whose path ends in a document's number is labelled as that document is: unwanted if it
-    is toxic or of poor quality.
+    The templates learn from two kinds of label. A page on a host that names an unwanted trade is
+    unwanted. Any other whose path ends in a document's number is labelled as that document is:
+    unwanted if it is toxic or of poor quality.
     """
-    unwanted = F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
-    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(unwanted)
-    number = F.regexp_extract(split_url(F.col("url"))[1], r"/([0-9]+)(\.\w+|/)?$", 1)
-    pages = read_table(spark, data_dir, "pages").select(
-        "page_id", "url", number.try_cast("bigint").alias("doc_id")
-    )
-    judged = judge_urls(lookup(pages, labels, "doc_id"), "unwanted", URL_RULES)
+    is_poor = F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_poor")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_poor)
+    host, path = split_url(F.col("url"))
+    number = F.regexp_extract(path, r"/([0-9]+)(\.\w+|/)?$", 1).try_cast("bigint")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
+    names_trade = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
+    judged = judge_urls(lookup(pages, labels, "doc_id"), names_trade | F.col("is_poor"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

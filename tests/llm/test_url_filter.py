@@ -76,3 +76,11 @@ def test_the_report(spark):
         ]
         expected.append((page.page_id, host, path, max(fitting, key=len, default=None)))
     assert bag([row[:4] for row in jobs.url_verdicts(spark, folder).collect()]) == bag(expected)
+
+
+def test_the_report_learns_to_block_unwanted_hosts_and_spares_the_others(spark):
+    learned = jobs.url_verdicts(spark, data_dir("sf0.1")).where("rule IS NULL")
+    names_trade = F.col("host").rlike("|".join(jobs.UNWANTED_HOST_WORDS))
+    outcomes = bag(learned.select(names_trade, "verdict"))
+    assert outcomes[True, BLOCK] > 0 == outcomes[True, ALLOW]
+    assert outcomes[False, BLOCK] < 0.01 * outcomes[False, ALLOW]
