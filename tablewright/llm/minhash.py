@@ -54,17 +54,18 @@ class MinHash:
         """The estimated Jaccard similarity, from 0 to 1, of two fingerprints' sets of shingles."""
         lowest_bits = sum(1 << place for place in range(0, 32, self.bits))
 
-        def word_at(side: Column, start: Column) -> Column:
-            return F.conv(F.hex(F.substring(side, start, 4)), 16, 10).cast("bigint")
+        def changed_bits(left: Column, right: Column) -> Column:
+            left, right = (F.conv(digits, 16, 10).cast("bigint") for digits in (left, right))
+            return left.bitwiseXOR(right)
 
         def add_differing_bins(total: Column, changed: Column) -> Column:
             shifted = (F.shiftright(changed, place) for place in range(self.bits))
             folded = functools.reduce(lambda left, right: left.bitwiseOR(right), shifted)
             return total + F.bit_count(folded.bitwiseAND(lowest_bits))
 
-        starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(4))
-        changes = F.transform(starts, lambda at: word_at(one, at).bitwiseXOR(word_at(other, at)))
-        differing = F.aggregate(changes, F.lit(0), add_differing_bins)
+        # Inside a lambda, Spark would take a column's name for an alias of the caller's select.
+        words = [F.regexp_extract_all(F.hex(side), F.lit("(.{8})")) for side in (one, other)]
+        differing = F.aggregate(F.zip_with(*words, changed_bits), F.lit(0), add_differing_bins)
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
         return F.when(estimate < 0, 0.0).otherwise(estimate)
 

@@ -41,6 +41,13 @@ def test_likeness_estimates_jaccard_similarity_without_bias(frame, bits, words,
     assert estimates.std() < 0.08 and 0 <= estimates.min() and estimates.max() <= 1
 
 
+def test_likeness_is_not_misled_by_an_alias_beside_it(frame):
+    (value,) = MinHash().of_texts(pa.array([prose(0, 50)])).to_pylist()
+    likeness = MinHash().likeness(F.col("one"), F.col("other"))
+    pair = frame("one binary, other binary", (value, value))
+    assert pair.select(F.hex("one").alias("one"), likeness).first()[1] == 1
+
+
 def test_odd_rows(odd_docs):
     result = MinHash().fingerprint(odd_docs)
     rows = result.select("text", "fingerprint").collect()
