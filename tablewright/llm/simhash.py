@@ -25,10 +25,11 @@ from tablewright.llm.arrays import bounds_of, owners_and_places
 from tablewright.llm.batches import Batches, map_batches, per_text
 from tablewright.llm.components import LINKS, as_stars, connected_components
 from tablewright.llm.rows import ROW_HASH, row_hash, take_copies
-from tablewright.llm.staging import Scratch, stage
+from tablewright.llm.staging import Scratch, parts_for, stage
 from tablewright.llm.words import Words
 from tablewright.operators.joins import lookup, pairs_where
 
+_FINGERPRINTS_PER_TASK = 1 << 15
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VISITS = pa.schema({"anchor": pa.int64(), "fingerprint": pa.int64(), "is_home": pa.bool_()})
 
@@ -134,7 +135,11 @@ def _members(
     with Scratch(docs.sparkSession) as scratch:
         hashed = scratch.stage(docs.select(doc_id, fingerprint.alias("fingerprint"), *carried))
         # Exact copies travel as one fingerprint, however many they are.
-        links = close_fingerprints(hashed.select("fingerprint").distinct(), max_distance, tile_side)
+        distinct = hashed.select("fingerprint").distinct()
+        # Spark would size the tasks by these few bytes, not by the visits that they turn into.
+        tasks = parts_for(hashed.count(), _FINGERPRINTS_PER_TASK)
+        spread = distinct.repartition(tasks, F.xxhash64("fingerprint"))
+        links = close_fingerprints(spread, max_distance, tile_side)
         roots = connected_components(links).withColumnRenamed("node", "fingerprint")
         rooted = lookup(hashed, roots, "fingerprint")
         return stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
