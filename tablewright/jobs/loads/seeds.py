@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import empty_as_null
 from tablewright.materializations.seeds import load_seed
 from tablewright.operators.joins import lookup
 from tablewright.sizes import spread_if_small
@@ -30,6 +31,13 @@ MEMBER_TYPES = {
     "note": "text",
 }
 
+BOUNDED_MEMBER_TYPES = {
+    **dict.fromkeys(MEMBER_TYPES, "text"),
+    "full_name": "varchar(20)",
+    "postal_code": "varchar(10)",
+    "note": "varchar(300)",
+}
+
 ACCOUNT_HEADER = (
     "Account_Id,branch code,Seats,rate,Opened,is_active,flag,fiscal_year,quota,last_seen,spare"
 )
@@ -86,6 +94,27 @@ def members_table(
     return load_seed(members, upload, MEMBER_TYPES, rejects=rejects)
 
 
+def bounded_member_outcomes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the members file into text columns of bounded length, and tell what became of each line.
+
+    A line is ``loaded``, or set aside whole as ``malformed`` or as ``too_long`` in ``bad_column``.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    upload = _upload(spark, data_dir, "members", BOUNDED_MEMBER_TYPES)
+    rejects = warehouse["bounded_members_rejects"]
+    members = load_seed(warehouse["bounded_members"], upload, BOUNDED_MEMBER_TYPES, rejects=rejects)
+    bad_column = empty_as_null(F.regexp_extract("problem", "^(.+) is not varchar", 1))
+    set_aside = rejects.read().select(
+        F.when(bad_column.isNull(), "malformed").otherwise("too_long").alias("outcome"),
+        "line_id",
+        bad_column.alias("bad_column"),
+    )
+    loaded = members.selectExpr("'loaded' AS outcome", "id", "full_name", "postal_code", "note")
+    return set_aside.unionByName(loaded, allowMissingColumns=True)
+
+
 def accounts_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import empty_as_null
+from tablewright.functions.types import bounded_text
 from tablewright.names import column, require_columns
 from tablewright.sources.csv import CsvTable
 from tablewright.sources.text_types import (
@@ -30,46 +31,53 @@ def load_seed(
     """Replace ``target`` by the records, under the header's exact names.
 
     Columns without a declared type get one inferred from all of their values. A malformed record,
-    or one that does not fit a declared type, fails the load and leaves the previous table, unless
-    there is a ``rejects`` table to keep it in.
+    or one with a value that does not fit its type or ``varchar`` bound, fails the load and leaves
+    the previous table, unless there is a ``rejects`` table to keep it in. No value is ever cut.
     """
     column_types = column_types or {}
     require_columns(column_types, csv.header, "declared")
-    declared = {name.lower(): text_type(kind) for name, kind in column_types.items()}
+    by_name = {name.lower(): text_type(kind) for name, kind in column_types.items()}
     # Until the end the values go by their place, so that no header can clash with a working column.
     slots = {f"_value_{place}": name for place, name in enumerate(csv.header)}
-    undeclared = [slot for slot, name in slots.items() if name.lower() not in declared]
+    kinds = {slot: by_name.get(name.lower(), STRING) for slot, name in slots.items()}
+    undeclared = [slot for slot, name in slots.items() if name.lower() not in by_name]
 
     def store(rows: DataFrame) -> DataFrame:
-        return target.store(rows.select(*slots).toDF(*csv.header), properties=properties)
+        if rejects is None:
+            rows = _failing_on_problems(rows, "_value_0", f"bad CSV record for {target.name}")
+        else:
+            rejects.store(rows.where("problem IS NOT NULL").drop(*slots))
+            rows = rows.where("problem IS NULL")
+        bounds = {slots[slot]: kind.most_characters for slot, kind in kinds.items()}
+        stored = [
+            column(name) if bound is None else bounded_text(name, bound)
+            for name, bound in bounds.items()
+        ]
+        return target.store(rows.select(*slots).toDF(*csv.header).select(stored), (), properties)
 
-    records = _with_values(csv.records, slots, declared)
-    if rejects is None:
-        records = _failing_on_problems(records, "_value_0", f"bad CSV record for {target.name}")
-        if not undeclared:
-            return store(records)
+    texts = {slot: empty_as_null(F.get("fields", place)) for place, slot in enumerate(slots)}
+    records = _parsed(csv.records, texts, kinds, slots)
+    if rejects is None and not undeclared:
+        return store(records)
+    with target.staged(records) as staged:
+        return store(_with_inferred_types(staged, undeclared, slots) if undeclared else staged)
 
-    with target.staged(records) as parsed:
-        if rejects is not None:
-            rejects.store(parsed.where("problem IS NOT NULL").drop(*slots))
-        sound = parsed.where("problem IS NULL")
-        return store(_with_inferred_types(sound, undeclared) if undeclared else sound)
 
-
-def _with_values(
-    records: DataFrame, slots: Mapping[str, str], declared: Mapping[str, TextType]
+def _parsed(
+    records: DataFrame,
+    texts: Mapping[str, Column],
+    kinds: Mapping[str, TextType],
+    names: Mapping[str, str],
 ) -> DataFrame:
-    """Turn the fields into typed columns, parsing each once; one that does not fit is a problem."""
-    values, unfit = {}, []
-    for place, (slot, name) in enumerate(slots.items()):
-        text, kind = empty_as_null(F.get("fields", place)), declared.get(name.lower(), STRING)
-        values[slot] = kind.parse(text)
-        if kind.pattern:
-            was_lost = column(slot).isNull() & text.isNotNull()
-            unfit.append(F.when(was_lost, f"{name} is not {kind.name}"))
+    """Turn texts of ``fields`` into typed columns; one that does not fit is a problem."""
+    unfit = [
+        F.when(column(slot).isNull() & texts[slot].isNotNull(), f"{names[slot]} is not {kind.name}")
+        for slot, kind in kinds.items()
+        if kind.pattern or kind.most_characters is not None
+    ]
     raw_text = F.when(F.isnotnull("problem"), F.coalesce("raw_text", F.to_json("fields")))
     return (
-        records.withColumns(values)
+        records.withColumns({slot: kind.parse(texts[slot]) for slot, kind in kinds.items()})
         .withColumn("problem", F.coalesce("problem", *unfit))
         .withColumn("raw_text", raw_text)
         .drop("fields")
@@ -82,8 +90,14 @@ def _failing_on_problems(records: DataFrame, slot: str, complaint: str) -> DataF
     return records.withColumn(slot, F.when(F.isnull("problem"), column(slot)).otherwise(error))
 
 
-def _with_inferred_types(rows: DataFrame, slots: Sequence[str]) -> DataFrame:
-    values = rows.select(F.posexplode(F.array(*slots)).alias("place", "value"))
-    one_per_column = infer_types(values, "place").collect()
-    types = {slots[row.place]: inferred_text_type(row.inferred_type) for row in one_per_column}
-    return rows.withColumns({slot: kind.parse(column(slot)) for slot, kind in types.items()})
+def _with_inferred_types(
+    records: DataFrame, undeclared: Sequence[str], names: Mapping[str, str]
+) -> DataFrame:
+    """A number can look like a double and still be too large for one; its record is a problem."""
+    sound = records.where("problem IS NULL")
+    values = sound.select(F.posexplode(F.array(*undeclared)).alias("place", "value"))
+    one_per_column = sorted(infer_types(values, "place").collect())
+    kinds = {undeclared[row.place]: inferred_text_type(row.inferred_type) for row in one_per_column}
+    fields = F.array(*[column(slot).cast("string") for slot in names])
+    texts = {slot: F.get("fields", place) for place, slot in enumerate(names)}
+    return _parsed(records.withColumn("fields", fields), texts, kinds, names)

@@ -4,19 +4,29 @@ Both routes give *records*: ``fields``, an array of text in which empty and null
 ``problem``, null if the record is sound; and ``raw_text``, the text of a record with a problem.
 """
 
+import csv
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from tablewright.errors import ConfigError
+from tablewright.functions.logic import holds
 from tablewright.functions.text import empty_as_null
 from tablewright.names import Names, column, columns
+from tablewright.session import checkpoint
 
-# RFC 4180. The quantifiers are possessive, so a long field costs no stack and no backtracking.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_FIELD_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
+# RFC 4180, in which each comma stands for the delimiter. The quantifiers are possessive, so a long
+# field costs no stack and no backtracking.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = rf'\G"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
+
+# The first, an inner and the last line of a record that has line breaks in its fields.
+_FIRST_LINE = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_INNER_LINE = rf'\A{_QUOTED_TEXT}(?:",(?:{_FIELD},)*+"{_QUOTED_TEXT})?\z'
+_LAST_LINE = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
 
 _FILE_OPTIONS = {
     "header": True,
@@ -26,7 +36,6 @@ _FILE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_UNPARSED = "_unparsed_record"
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,17 +46,20 @@ class CsvTable:
     records: DataFrame
 
 
-def parse_lines(lines: DataFrame, text_column: str, width: int | Column) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, text_column: str, width: int | Column, delimiter: str = ","
+) -> DataFrame:
     """Read each line as one strict record of ``width`` fields; the other columns stay.
 
     ``problem`` is ``no_header`` if the width is null, else ``blank``, ``quoting`` or
     ``field_count``. A faulty line affects no other.
     """
     text, fields, width = F.col("raw_text"), F.col("fields"), F.lit(width)
-    contents = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_CONTENT))
+    between, record, content = (_with(delimiter, p) for p in (",", _RECORD, _FIELD_CONTENT))
+    contents = F.regexp_extract_all(F.concat(text, F.lit(delimiter)), F.lit(content))
     unescaped = F.transform(contents, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
     is_plain = ~(text.contains('"') | text.contains("\r") | text.contains("\n"))
-    split = F.when(is_plain, F.split(text, ",")).when(text.rlike(_RECORD), unescaped)
+    split = F.when(is_plain, F.split(text, between)).when(text.rlike(record), unescaped)
     problem = (
         F.when(width.isNull(), "no_header")
         .when(text == "", "blank")
@@ -72,23 +84,36 @@ def field_values(records: DataFrame, keep: Names = ()) -> DataFrame:
 def read_csv(
     spark: SparkSession, path: str, *, delimiter: str = ",", multiline: bool = True
 ) -> CsvTable:
-    """Read files with a header; all must have the same one.
+    """Read files that all have the same header, as strictly as ``parse_lines``.
 
-    A file whose fields may hold line breaks cannot be split, so each is read by one task. Pass
-    ``multiline=False`` to spread a single large file over the cluster.
+    Every line ends up in exactly one record. Lines are joined only where they make a well-quoted
+    record together, so a quote that is never closed spoils its own line and no other. With
+    ``multiline=False`` no lines are joined. Either way a large file is shared among many tasks.
     """
-    options = {**_FILE_OPTIONS, "sep": delimiter, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
-    as_text = StructType([StructField(name, StringType()) for name in [*header, _UNPARSED]])
-    rows = spark.read.options(
-        **options, columnNameOfCorruptRecord=_UNPARSED, columnPruning=False, enforceSchema=False
-    ).csv(path, as_text)
-    records = rows.select(
-        F.col(_UNPARSED).alias("raw_text"),
-        F.array(*columns(header)).alias("fields"),
-        F.when(F.col(_UNPARSED).isNotNull(), "field_count").alias("problem"),
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ConfigError(f"{delimiter!r} cannot be the delimiter of a CSV file")
+    lines = checkpoint(
+        spark.read.text(path, lineSep="\n").select(
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("text"),
+        )
     )
-    return CsvTable(tuple(header), records)
+    first_line = F.min(F.when(F.col("block") == 0, F.col("place")))
+    files = lines.groupBy("file").agg(first_line, F.bool_or(_has_odd_quotes())).collect()
+    if not files:
+        raise ConfigError(f"{path} has no header")
+    is_header = F.expr(f"place IN ({', '.join(f'{place}L' for _, place, _ in files)})")
+    header = _common_header(lines.where(is_header), delimiter, path)
+
+    body = lines.where(~is_header)
+    if multiline and any(has_odd_quotes for _, _, has_odd_quotes in files):
+        body = _join_lines(_in_segments(body, delimiter))
+    text = F.col("text")
+    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = parse_lines(body.select(text.alias("text")), "text", len(header), delimiter)
+    return CsvTable(header, records)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -98,3 +123,81 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """
     as_text = rows.select([column(name).cast("string").alias(name) for name in rows.columns])
     as_text.write.options(**_FILE_OPTIONS, quoteAll=True).csv(path)
+
+
+def _with(delimiter: str, pattern: str) -> str:
+    return pattern if delimiter == "," else pattern.replace(",", rf"\x{{{ord(delimiter):x}}}")
+
+
+def _has_odd_quotes() -> Column:
+    return (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2 == 1
+
+
+def _common_header(first_lines: DataFrame, delimiter: str, path: str) -> tuple[str, ...]:
+    try:
+        headers = {
+            tuple(next(csv.reader([text], delimiter=delimiter, strict=True)))
+            for (text,) in first_lines.select("text").distinct().collect()
+        }
+    except csv.Error as error:
+        raise ConfigError(f"the header of {path} is malformed: {error}") from error
+    if len(headers) > 1 or () in headers:
+        raise ConfigError(f"the files of {path} do not have one header: {sorted(headers)[:2]}")
+    return tuple(name or f"_c{place}" for place, name in enumerate(headers.pop()))
+
+
+def _in_segments(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Tell what part of a record each line could be, and cut the files where no record goes on.
+
+    Each block that Spark reads is cut before its first line that can continue no record. A block in
+    which no record can end is cut at its start, so a record may not span a whole block.
+    """
+    text, place, is_odd = F.col("text"), F.col("place"), _has_odd_quotes()
+    lines = lines.withColumns(
+        {
+            "opens": is_odd & text.rlike(_with(delimiter, _FIRST_LINE)),
+            "goes_on": ~text.contains('"') | text.rlike(_with(delimiter, _INNER_LINE)),
+            "closes": is_odd & text.rlike(_with(delimiter, _LAST_LINE)),
+        }
+    )
+    first_start = F.min(F.when(~F.col("goes_on") & ~F.col("closes"), place))
+    cut = F.when(F.bool_or("closes"), first_start).otherwise(F.min(place))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        lines.groupBy("file", "block")
+        .agg(cut.alias("cut"))
+        .withColumn("cut_before", F.max(F.when(F.isnotnull("cut"), F.col("block"))).over(earlier))
+    )
+    segment = F.when(place >= F.col("cut"), F.col("block")).otherwise(F.col("cut_before"))
+    return lines.join(cuts, ["file", "block"]).withColumn("segment", segment)
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Join a line that opens with the inner ones after it and the next, if that one closes.
+
+    A line such as a lone quote can do either. In a chain of those, every second one closes.
+    """
+    in_order = Window.partitionBy("file", "segment").orderBy("block", "place")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy("file", "segment").orderBy(F.desc("number"))
+    after = backward.rowsBetween(Window.unboundedPreceding, -1)
+    is_edge, edges, number = ~F.col("goes_on"), F.col("edges"), F.col("number")
+
+    can_close = F.col("closes") & F.last(F.when(is_edge, F.col("opens")), True).over(before)
+    chain_start = F.max(F.when(is_edge & ~F.col("can_close"), edges)).over(in_order)
+    closed_here = F.when(F.col("can_close") & ((edges - chain_start) % 2 == 1), number)
+    next_edge = F.last(F.when(is_edge, F.struct("closed_here")), True).over(after)
+    parts = F.array_sort(F.collect_list(F.struct(number, "text")))
+    return (
+        lines.withColumns(
+            {
+                "number": F.row_number().over(in_order),
+                "edges": F.count_if(is_edge).over(in_order),
+                "can_close": holds(can_close),
+            }
+        )
+        .withColumn("closed_here", closed_here)
+        .withColumn("record", F.coalesce("closed_here", next_edge.closed_here, number))
+        .groupBy("file", "segment", "record")
+        .agg(F.array_join(parts.text, "\n").alias("text"))
+    )

@@ -31,12 +31,15 @@ class TextType:
     name: str
     spark_type: str
     pattern: str | None = None
+    most_characters: int | None = None
 
     def matches(self, text: Column) -> Column:
         return text.rlike(rf"\A(?:{self.pattern})\z")
 
     def parse(self, text: Column) -> Column:
-        """The value, or null if the text spells none or a number beyond the type's range."""
+        """The value, or null if the text spells none or one beyond the type's range or bound."""
+        if self.most_characters is not None:
+            return F.when(F.length(text) <= self.most_characters, text)
         if self.pattern is None:
             return text
         value, fits = text.try_cast(self.spark_type), self.matches(text)
@@ -81,6 +84,8 @@ def text_type(declared: str | TextType) -> TextType:
     if declared.lower() == BIT.name:
         return BIT
     target = spark_type(declared).lower()
+    if bound := re.fullmatch(r"\s*varchar\s*\(\s*([0-9]+)\s*\)\s*", target):
+        return TextType(declared, "string", most_characters=int(bound[1]))
     family = re.sub(r"\(.*", "", target)
     if family not in _DECLARED_PATTERNS:
         raise ConfigError(f"a CSV column cannot have the type {declared!r}")

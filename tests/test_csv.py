@@ -1,5 +1,6 @@
 """CSV parsing, type inference and seeds. The malformed records are made up for the tests."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,10 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright import ConfigError, Warehouse, load_seed, read_csv
+from tablewright.functions.types import declared_type
 from tablewright.sources.csv import parse_lines, write_csv
 from tablewright.sources.text_types import infer_types, text_type
 from tests.odd_tables import TEXTS
 from tests.support import bag, types_of
+from tests.support import settings as session_settings
 
 
 def split_strictly(text):
@@ -132,7 +135,7 @@ def test_a_file_with_only_a_header_gives_an_empty_table(warehouse, csv_file):
 
 
 @pytest.mark.parametrize("types", [{"id": "int"}, {"id": "int", "name": "text"}])
-@pytest.mark.parametrize("bad_line", ["x,b", "2", "2,b,c"])
+@pytest.mark.parametrize("bad_line", ["x,b", "2", "2,b,c", '2,"b', '2,b"', ""])
 def test_a_bad_edition_leaves_the_previous_one(warehouse, csv_file, types, bad_line):
     table = warehouse["people"]
     load_seed(table, csv_file("id,name\n1,a\n"), types)
@@ -148,7 +151,70 @@ def test_bad_records_can_be_set_aside(warehouse, csv_file):
         assert bag(
             load_seed(warehouse["people"], csv, {"id": "int"}, rejects=rejects)
         ) == bag([(1, "a")])
-    assert bag(rejects.read()) == bag([('["x","b"]', "id is not int"), ("2,b,c", "field_count")])
+    assert bag(rejects.read()) == bag([("x,b", "id is not int"), ("2,b,c", "field_count")])
+
+
+def records_by_loop(lines):
+    """Take the fewest lines that make a well-quoted record, or else one line as a bad one."""
+    records, first = [], 0
+    while first < len(lines):
+        ends = range(first + 1, min(first + 60, len(lines)) + 1)
+        texts = {end: "\n".join(lines[first:end]).removesuffix("\r") for end in ends}
+        first = next((end for end in ends if split_strictly(texts[end]) is not None), ends[0])
+        records.append((texts[first], str(split_strictly(texts[first]))))
+    return records
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "900"])
+def test_every_line_of_a_file_ends_up_in_one_record(spark, csv_file, block_bytes):
+    chance = random.Random(0)
+    lines = ["".join(chance.choices('""",,a\r', k=chance.randrange(6))) for _ in range(3000)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        records = csv_file("\n".join(["a,b", *lines, ""])).records.collect()
+    assert bag([(row.raw_text, str(row.fields)) for row in records]) == bag(records_by_loop(lines))
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_broken_quoting_spoils_only_its_own_line(warehouse, csv_file, multiline):
+    text = 'id,name\n1,a\n2,"b\n3,c\n\n4,"a"x\n5,b"c\nid,name\n6,e'
+    rejects, csv = warehouse["rejects"], csv_file(text, multiline=multiline)
+    loaded = load_seed(warehouse["people"], csv, rejects=rejects)
+    assert bag(loaded) == bag([("1", "a"), ("3", "c"), ("id", "name"), ("6", "e")])
+    assert dict(rejects.read().collect()) == {
+        "": "blank",
+        **dict.fromkeys(['2,"b', '4,"a"x', '5,b"c'], "quoting"),
+    }
+
+
+def test_a_single_column_loses_neither_a_null_nor_a_blank_line(spark, frame, csv_file, tmp_path):
+    assert bag(csv_file("a\nx\n\n").records.select("problem")) == bag([(None,), ("blank",)])
+    write_csv(frame("a string", (None,)), str(tmp_path / "nulls"))
+    assert read_csv(spark, str(tmp_path / "nulls")).records.collect() == [('""', [""], None)]
+
+
+def test_files_must_agree_on_their_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text('"a","b"\n3,4\n')
+    assert read_csv(spark, str(tmp_path)).records.count() == 2
+    (tmp_path / "three.csv").write_text("b,a\n")
+    with pytest.raises(ConfigError, match="one header"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_bounded_text_is_declared_and_never_cut(warehouse, csv_file):
+    csv, rejects = csv_file("a,b\né😀x,1\nab  ,2\n,3\n"), warehouse["rejects"]
+    loaded = load_seed(warehouse["codes"], csv, {"a": "VARCHAR(3)"}, rejects=rejects)
+    assert declared_type(loaded.schema["a"]).simpleString() == "varchar(3)"
+    assert bag(loaded) == bag([("é😀x", 1), (None, 3)])
+    assert bag(rejects.read()) == bag([("ab  ,2", "a is not VARCHAR(3)")])
+
+
+def test_a_number_too_large_for_its_inferred_type_is_set_aside(warehouse, csv_file):
+    csv, rejects = csv_file(f"n\n1\n{'9' * 400}\n"), warehouse["rejects"]
+    assert bag(load_seed(warehouse["numbers"], csv, rejects=rejects)) == bag([(1.0,)])
+    assert bag(rejects.read().select("problem")) == bag([("n is not double",)])
+    with pytest.raises(Exception, match="n is not double"):
+        load_seed(warehouse["numbers"], csv)
 
 
 def test_unknown_columns_and_types_are_refused(warehouse, csv_file):
