@@ -256,6 +256,12 @@ def _count(check: RowCheck) -> Column:
     return count if limit is None else F.least(count, F.lit(limit))
 
 
+def _rounded_outward(measure: Column) -> Column:
+    """A whole number that is 0 only if the measure is."""
+    whole, exact = measure.cast("bigint"), measure.cast("double")
+    return whole + F.signum(exact - whole).cast("bigint")
+
+
 def _report(measures: DataFrame, checks: Sequence[Check]) -> DataFrame:
     entries = [
         F.struct(
@@ -263,7 +269,8 @@ def _report(measures: DataFrame, checks: Sequence[Check]) -> DataFrame:
             F.lit(check.column_name).cast("string").alias("column_name"),
             F.lit(check.test_name).alias("test_name"),
             F.lit(check.severity).alias("severity"),
-            F.col(f"measure_{place}").cast("bigint").alias("failures"),
+            _rounded_outward(F.col(f"measure_{place}")).alias("failures"),
+            F.col(f"measure_{place}").cast("double").alias("measure"),
             holds(f"measure_{place} {check.thresholds.warn_if}").alias("should_warn"),
             holds(f"measure_{place} {check.thresholds.error_if}").alias("should_error"),
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import ConfigError
 from tablewright.functions.compare import comparable, differs
 from tablewright.functions.logic import all_of
 from tablewright.names import Names, as_names, column, columns, without
@@ -12,12 +13,16 @@ from tablewright.operators.joins import lookup
 def count_differences(
     left: DataFrame, right: DataFrame, compared: Names | None = None, per: Names = ()
 ) -> DataFrame:
-    """Compare two bags of rows on the ``compared`` columns, by default all of ``right``'s.
+    """Compare two bags of rows on the ``compared`` columns, by default all, which must agree.
 
     Gives row_count_difference, only_in_left, only_in_right and mismatched_rows: in one row, or for
     every ``per`` group of ``left``, each compared with all of ``right``. Equal rows are counted
     before the join, and ``right`` is joined once however many groups there are.
     """
+    unpaired = without(left.columns, [*right.columns, *as_names(per)])
+    unpaired += without(right.columns, left.columns)
+    if compared is None and unpaired:
+        raise ConfigError(f"only one side has {', '.join(unpaired)}; name the columns to compare")
     fields = right.select(columns(right.columns if compared is None else compared)).schema
     row = F.struct(*[comparable(column(f.name), f.dataType).alias(f.name) for f in fields])
     left_counts = left.groupBy(*columns(per), row.alias("_row")).agg(F.count("*").alias("_left"))

@@ -131,6 +131,20 @@ def test_bag_differences_agree_with_counters(frame, left, right):
     )
 
 
+def test_unequal_columns_are_compared_only_if_named(frame):
+    wide, narrow = frame("a int, b int", (1, 2)), frame("A int", (1,))
+    for left, right in ((wide, narrow), (narrow, wide)):
+        with pytest.raises(ConfigError, match="only one side has b"):
+            count_differences(left, right)
+    assert count_differences(wide, narrow, "a").first().mismatched_rows == 0
+
+
+def test_a_fractional_measure_is_reported_as_it_is(frame):
+    check = NotNull("pets", "id", thresholds=Thresholds(measure="avg(share)"))
+    report = run_checks([check], lambda _: frame("id int, share double", (None, 0.4))).first()
+    assert (report.measure, report.failures, report.verdict) == (0.4, 1, "error")
+
+
 def test_differences_by_key_name_the_changed_columns(frame):
     schema = "id int, name string, tags map<string,int>"
     old = frame(
