@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.errors import ConfigError
 from tablewright.names import Names, as_names, column, columns
 from tablewright.operators.joins import lookup
-from tablewright.sizes import MOST_SKETCHING_TASKS
+from tablewright.sizes import sketch_share
 
 AGGREGATES = {
     "sum": F.sum,
@@ -22,8 +23,8 @@ AGGREGATES = {
 }
 GRAINS = ("day", "week", "month", "quarter", "year")
 
-# An estimate stands within n / QUANTILE_ACCURACY places of the true quantile of n values.
-QUANTILE_ACCURACY = 5000
+# With a KLL sketch of this size, 99 estimates in 100 stand within n / 5000 places of the truth.
+QUANTILE_SKETCH_SIZE = 16384
 
 
 @dataclass(frozen=True)
@@ -107,11 +108,27 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Each group's ``value_count`` and a column for every named level, over its non-null values.
 
-    The estimates come from mergeable summaries, so no group is sorted or gathered in one task.
+    The values are numbers. The estimates come from sketches that are merged in two levels, so no
+    group is sorted or gathered in one task.
     """
-    estimates = F.percentile_approx(column(value), list(levels.values()), QUANTILE_ACCURACY)
-    filled = rows.where(column(value).isNotNull()).coalesce(MOST_SKETCHING_TASKS)
-    return filled.groupBy(columns(group_by)).agg(
-        F.count("*").alias("value_count"),
-        *[estimates[place].alias(name) for place, name in enumerate(levels)],
+    value_type = rows.select(column(value)).schema[0].dataType
+    kind = "bigint" if isinstance(value_type, IntegralType) else "double"
+
+    def kll(function: str, *arguments: Column) -> Column:
+        return F.call_function(f"kll_{function}_{kind}", *arguments)
+
+    def estimate(level: float) -> Column:
+        quantile = kll("sketch_get_quantile", F.col("_sketch"), F.lit(float(level)))
+        return F.when(F.col("value_count") > 0, quantile.cast(value_type))
+
+    sketch = kll("sketch_agg", column(value).cast(kind), F.lit(QUANTILE_SKETCH_SIZE))
+    return (
+        rows.where(column(value).isNotNull())
+        .groupBy(*columns(group_by), sketch_share())
+        .agg(F.count("*").alias("_count"), sketch.alias("_sketch"))
+        .groupBy(columns(group_by))
+        .agg(F.zeroifnull(F.sum("_count")), kll("merge_agg", F.col("_sketch")))
+        .toDF(*as_names(group_by), "value_count", "_sketch")
+        .withColumns({name: estimate(level) for name, level in levels.items()})
+        .drop("_sketch")
     )

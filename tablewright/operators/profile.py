@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from tablewright.functions.compare import comparable
 from tablewright.functions.types import declared_type
 from tablewright.names import column, columns
-from tablewright.sizes import MOST_SKETCHING_TASKS
+from tablewright.sizes import sketch_share
 
 # 2**15 registers: 16 KB for a column, and a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -24,20 +24,35 @@ def profile_columns(rows: DataFrame, *, estimate_distinct: bool = False) -> Data
     on counters and sketches of a fixed size, never rows.
     """
     place, row_count = column("column_index"), column("row_count")
-    values = F.element_at("_values", place)
+    descriptions, values = _descriptions(rows.schema), F.element_at("_values", place)
     totals = [
         F.count("*").alias("row_count"),
         F.array(*map(F.count, columns(rows.columns))).alias("_values"),
     ]
     figures = [row_count, values.alias("value_count"), (row_count - values).alias("null_count")]
     if estimate_distinct:
-        rows = rows.coalesce(MOST_SKETCHING_TASKS)
-        totals.append(F.array(*map(_distinct_estimate, rows.schema)).alias("_distinct"))
+        rows, totals = _sketched_in_shares(rows)
         figures.append(F.least(F.element_at("_distinct", place), values).alias("distinct_estimate"))
-    described = rows.agg(*totals).select(F.inline(_descriptions(rows.schema)), "*")
+    described = rows.agg(*totals).select(F.inline(descriptions), "*")
     return described.select("column_name", place, "column_type", *figures)
 
 
+def _sketched_in_shares(rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Counts and sketches for each share of the tasks, and the aggregates that add them up."""
+    shares = rows.groupBy(sketch_share()).agg(
+        F.count("*").alias("_rows"),
+        F.array(*map(F.count, columns(rows.columns))).alias("_counts"),
+        F.array(*map(_distinct_sketch, rows.schema)).alias("_sketches"),
+    )
+    places = range(len(rows.columns))
+    merged = [F.hll_union_agg(F.col("_sketches")[place]) for place in places]
+    return shares, [
+        F.zeroifnull(F.sum("_rows")).alias("row_count"),
+        F.array(*[F.zeroifnull(F.sum(F.col("_counts")[p])) for p in places]).alias("_values"),
+        F.array(*map(F.hll_sketch_estimate, merged)).alias("_distinct"),
+    ]
+
+
 def _descriptions(schema: StructType) -> Column:
     """As one constant, which keeps the plan of a wide table small."""
     described = [
@@ -51,8 +66,8 @@ def _descriptions(schema: StructType) -> Column:
     return F.from_json(F.lit(json.dumps(described)), _DESCRIPTIONS)
 
 
-def _distinct_estimate(field: StructField) -> Column:
+def _distinct_sketch(field: StructField) -> Column:
     """Values are hashed first because the sketch takes few types and skips empty text."""
     value = column(field.name)
     hashed = F.when(value.isNotNull(), F.xxhash64(comparable(value, field.dataType)))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
+    return F.hll_sketch_agg(hashed, SKETCH_BITS)

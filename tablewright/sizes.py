@@ -4,13 +4,18 @@ These estimates only ever choose between two plans that give the same rows.
 """
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 LARGE_TABLE_SETTING = "spark.tablewright.largeTableBytes"
 DEFAULT_LARGE_TABLE_BYTES = 1 << 30
 
-# Every task sends a sketch to the one that merges them, so their number must not follow the data.
-MOST_SKETCHING_TASKS = 4096
+_SKETCH_SHARES = 1024
+
+
+def sketch_share() -> Column:
+    """Groups the tasks of a scan, so that their sketches can be merged in two levels."""
+    return (F.spark_partition_id() % _SKETCH_SHARES).alias("_share")
 
 
 def is_large(rows: DataFrame) -> bool:
