@@ -13,6 +13,10 @@ class KeyViolation(TablewrightError):
     """A key that must identify one row is repeated or missing."""
 
 
+class StaleChanges(TablewrightError):
+    """A history has moved on since the changes for it were found."""
+
+
 class SchemaChangeError(TablewrightError):
     """A batch was refused because its columns do not suit the target."""
 

@@ -3,11 +3,19 @@
 Nothing here deletes or overwrites a file.
 """
 
+import functools
+import posixpath
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_MOVES_PER_SHARE = 64
+_MOVING_THREADS = 16
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full address of a path, which means the same wherever it is stored and read later."""
@@ -21,21 +29,41 @@ def copy_from_local(spark: SparkSession, source: Path, target: str) -> None:
     file_system.copyFromLocalFile(False, False, _hadoop_path(spark, str(source.resolve())), place)
 
 
-def move_contents(spark: SparkSession, source: str, target: str) -> None:
-    """Move all that one folder holds into another, merging the subfolders that both have.
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the data files under a folder, relative to it."""
+    file_system, place = locate(spark, folder)
+    found = []
+    for entry in file_system.listStatus(place):
+        name = entry.getPath().getName()
+        if entry.isDirectory() and "=" in name:
+            found += [f"{name}/{inner}" for inner in list_files(spark, f"{folder}/{name}")]
+        elif not name.startswith(("_", ".")):
+            found.append(name)
+    return found
+
 
-    Each entry is either moved or not, so an interrupted call can simply be repeated.
+def move_files(
+    spark: SparkSession, names: Sequence[str], source: str, target: str, prefix: str = ""
+) -> None:
+    """Move files to the same relative paths under another folder, with a prefix to their names.
+
+    Each is either moved or not. Many are moved side by side, and none is still under way on return.
     """
-    file_system, folder = locate(spark, source)
-    for entry in file_system.listStatus(folder):
-        name = entry.getPath().getName()
-        destination = _hadoop_path(spark, f"{target}/{name}")
-        if not file_system.exists(destination):
-            rename(file_system, entry.getPath(), destination)
-        elif entry.isDirectory():
-            move_contents(spark, f"{source}/{name}", f"{target}/{name}")
-        elif name != "_SUCCESS":
-            raise FileExistsError(f"{target}/{name}")
+    file_system, _ = locate(spark, source)
+    for folder in {posixpath.dirname(name) for name in names}:
+        file_system.mkdirs(_hadoop_path(spark, f"{target}/{folder}"))
+
+    def move(share: Sequence[str]) -> None:
+        for name in share:
+            folder, file = posixpath.split(name)
+            destination = _hadoop_path(spark, posixpath.join(target, folder, prefix + file))
+            rename(file_system, _hadoop_path(spark, f"{source}/{name}"), destination)
+
+    shares = [names[at : at + _MOVES_PER_SHARE] for at in range(0, len(names), _MOVES_PER_SHARE)]
+    with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+        others = pool.map(move, shares[1:])
+        move(names[:_MOVES_PER_SHARE])
+        list(others)
 
 
 def rename(file_system: JavaObject, source: JavaObject, target: JavaObject) -> None:
@@ -51,4 +79,9 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
-    return getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _path_class(spark.sparkContext)(path)
+
+
+@functools.cache
+def _path_class(context: SparkContext) -> JavaClass:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path")

@@ -1,6 +1,6 @@
-"""The codes that the shop's systems use, and how its large tables are laid out."""
+"""The codes that the shop's systems use, and how its tables are laid out."""
 
-from tablewright.warehouse import monthly, ranges
+from tablewright.warehouse import monthly
 
 # The states of an order, in the order in which it passes through them.
 ORDER_STATUSES = ("placed", "shipped", "completed", "return_pending", "returned")
@@ -22,4 +22,3 @@ NEWEST_CHANGE = ("updated_at", "change_id")
 # Changes reach back a few months, so in these layouts the older history is never rewritten.
 BY_ORDER_MONTH = monthly("order_date")
 BY_UPDATE_MONTH = monthly("updated_at")
-BY_ID_RANGE = ranges("id", 100_000_000)

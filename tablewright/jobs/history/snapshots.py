@@ -19,6 +19,7 @@ from tablewright.materializations.incremental import Incremental, load_increment
 from tablewright.materializations.snapshots import Snapshot, take_snapshot
 from tablewright.names import without
 from tablewright.operators.checks import NoOverlap
+from tablewright.operators.metrics import fill_calendar, running_total
 from tablewright.operators.rows import latest_per_key
 from tablewright.operators.snapshots import (
     CHANGE_TYPE,
@@ -34,7 +35,7 @@ from tablewright.operators.snapshots import (
 )
 from tablewright.sources.batches import pending_batches
 from tablewright.sources.tables import read_table
-from tablewright.warehouse import Relation, Warehouse, if_large, monthly
+from tablewright.warehouse import Relation, Warehouse, monthly
 
 ACCOUNT_DETAILS = ("first_name", "last_name", "email", "gender", "ip_address")
 
@@ -42,14 +43,18 @@ ACCOUNT_DETAILS = ("first_name", "last_name", "email", "gender", "ip_address")
 BY_UPDATE_TIME = Snapshot("id", updated_at="updated_at", verify_key=False, repeatable=True)
 BY_UPDATE_TIME_WITH_DELETES = replace(BY_UPDATE_TIME, hard_deletes=True)
 
+# A receipt is known by its store and number. Without an update time, it dates from its order's day.
+RECEIPT_KEY = "coalesce(store_code, 'online') || '-' || string(receipt_no)"
+RECEIPT_TIME = "coalesce(updated_at, CAST(order_date AS TIMESTAMP_NTZ))"
+
 
 def snapshot_extracts(
     history: Relation, extracts: DataFrame, names: Sequence[str], config: Snapshot
 ) -> DataFrame:
     """Snapshot the named columns of every extract that the history has not seen, in time order."""
-    layout = if_large(extracts, monthly(VALID_TO))
-    config = replace(config, partition_by=layout, verify_key=False, repeatable=True)
-    for extract in pending_batches(extracts, "extracted_at", history):
+    config = replace(config, partition_by=monthly(VALID_TO), verify_key=False, repeatable=True)
+    needed = extracts.select("id", "extracted_at", *without(names, "extracted_at"))
+    for extract in pending_batches(needed, "extracted_at", history):
         source = extract.rows.select("id", *names)
         take_snapshot(history, source, config, extract.value, properties=extract.progress)
     return history.read()
@@ -178,10 +183,9 @@ def order_status_history(
         "id",
         updated_at="updated_at",
         check="status",
-        partition_by=if_large(export, monthly(VALID_FROM)),
+        partition_by=monthly(VALID_FROM),
         changes_only=True,
         verify_key=False,
-        repeatable=True,
     )
 
     def latest_states(rows: DataFrame) -> DataFrame:
@@ -198,6 +202,62 @@ def order_status_history(
     return history.read().select("id", VALID_FROM, "status", VALID_TO, seconds)
 
 
+def daily_order_backlog(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store how many orders entered, left and stood in each status on every day of the history.
+
+    Versions are only counted on the days of their start and end, not spread over those between.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    moves = order_status_history(spark, data_dir, warehouse).selectExpr(
+        "status", f"stack(2, {VALID_FROM}, 1, 0, {VALID_TO}, 0, 1) AS (moment, enters, exits)"
+    )
+    daily = (
+        moves.where("moment IS NOT NULL")
+        .groupBy(F.to_date("moment").alias("metric_day"), "status")
+        .agg(F.sum("enters").alias("entered"), F.sum("exits").alias("exited"))
+    )
+    mart, flows = warehouse["daily_order_backlog"], ("entered", "exited")
+    entered, exited = (running_total(flow, "metric_day", "status") for flow in flows)
+    with mart.staged(daily) as counted:
+        every_day = fill_calendar(counted, "metric_day", "status", flows)
+        standing = (entered - exited).alias("order_count")
+        return mart.store(every_day.select("metric_day", "status", *flows, standing))
+
+
+def receipt_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep every state of each till or online receipt, from the export and the batches after it.
+
+    Neither the key nor the time is a column of the source. Rows that lack either are left out.
+    """
+    history = (warehouse or Warehouse.scratch(spark))["receipt_history"]
+    names = ["store_code", "receipt_no", "order_date", "updated_at", "status"]
+    config = Snapshot(
+        RECEIPT_KEY,
+        updated_at=RECEIPT_TIME,
+        partition_by=monthly(VALID_FROM),
+        changes_only=True,
+        verify_key=False,
+    )
+
+    def latest_states(rows: DataFrame) -> DataFrame:
+        placed = rows.selectExpr(*names, f"{RECEIPT_KEY} AS key", f"{RECEIPT_TIME} AS time")
+        usable = placed.where("key IS NOT NULL AND time IS NOT NULL")
+        return latest_per_key(usable, "key", ("time", "status")).select(names)
+
+    if history.recover() is None:
+        take_snapshot(history, latest_states(read_table(spark, data_dir, "raw_orders")), config)
+    updates = read_table(spark, data_dir, "order_updates").select(*names, "batch_no")
+    for batch in pending_batches(updates, "batch_no", history):
+        take_snapshot(history, latest_states(batch.rows), config, properties=batch.progress)
+    return history.read().selectExpr(
+        f"{RECEIPT_KEY} AS receipt_key", VALID_FROM, "status", VALID_TO, VERSION_ID
+    )
+
+
 def _history(
     spark: SparkSession,
     data_dir: str,

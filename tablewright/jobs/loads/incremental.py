@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.conventions import (
-    BY_ID_RANGE,
     BY_ORDER_MONTH,
     BY_UPDATE_MONTH,
     NEWEST_CHANGE,
@@ -26,13 +25,13 @@ from tablewright.materializations.audited import Gate, load_audited
 from tablewright.materializations.backfill import backfill
 from tablewright.materializations.incremental import Incremental, load_incremental
 from tablewright.materializations.summaries import Summary
+from tablewright.names import as_names
 from tablewright.operators.rows import stack_labelled
 from tablewright.plans import Model, Project, Source, build
-from tablewright.sizes import is_large
 from tablewright.sources.batches import pending_batches
 from tablewright.sources.tables import read_table
-from tablewright.warehouse import Relation, Warehouse, if_large
-from tablewright.warehouse.partitioning import PartitionBy
+from tablewright.warehouse import Relation, Warehouse
+from tablewright.warehouse.relation import Transform
 
 ORDER_COLUMNS = ("id", "user_id", "order_date", "status", "updated_at", "batch_no")
 MERGED_COLUMNS = ("id", "user_id", "order_date", "status", "coupon_codes", "updated_at", "batch_no")
@@ -47,30 +46,20 @@ TOLERATED_OFFENDERS = Fraction(5, 100)
 def load_batches(
     target: Relation, feed: DataFrame, batch_column: str, config: Incremental
 ) -> DataFrame:
-    """Run an incremental model once for every batch of a stored feed that it has not yet taken.
-
-    The table takes the model's layout once it or the feed has grown large.
-    """
-    layout = if_large(feed, config.partition_by)
-    if config.partition_by and not layout and target.recover():
-        layout = if_large(target.read(), config.partition_by)
-    config = replace(config, repeatable=True, partition_by=layout)
+    """Run an incremental model once for every batch of a stored feed that it has not yet taken."""
+    config = replace(config, repeatable=True)
     for batch in pending_batches(feed, batch_column, target):
         load_incremental(target, batch.rows, config, properties=batch.progress)
     return target.read()
 
 
 def start_from_export(
-    target: Relation, data_dir: str, names: Sequence[str], partition_by: PartitionBy = ()
+    target: Relation, data_dir: str, names: Sequence[str], config: Incremental
 ) -> None:
-    """Fill an order table that does not exist yet with the named columns of the order export."""
+    """Fill an order table that does not exist yet from the export, laid out for later loads."""
     if target.recover() is None:
         orders = _export(target.spark, data_dir).select(*names)
-        if is_large(orders):
-            target.store(orders, partition_by)
-        else:
-            # A small export is often one file, which would leave every later load to one core.
-            target.store(orders.hint("rebalance"))
+        target.store(orders, config.partition_by, order_by=config.key)
 
 
 def appended_orders(
@@ -78,9 +67,10 @@ def appended_orders(
 ) -> DataFrame:
     """Append every change to the order export. Columns are matched by name, not by position."""
     target = (warehouse or Warehouse.scratch(spark))["appended_orders"]
-    start_from_export(target, data_dir, ORDER_COLUMNS)
+    config = Incremental(strategy="append")
+    start_from_export(target, data_dir, ORDER_COLUMNS, config)
     updates = read_table(spark, data_dir, "order_updates").select(*reversed(ORDER_COLUMNS))
-    return load_batches(target, updates, "batch_no", Incremental(strategy="append"))
+    return load_batches(target, updates, "batch_no", config)
 
 
 def orders_past_high_water_mark(
@@ -165,8 +155,8 @@ def orders_with_late_changes(
         never_older_by="updated_at",
         partition_by=BY_ORDER_MONTH,
     )
-    start_from_export(target, data_dir, ORDER_COLUMNS, config.partition_by)
-    updates = read_table(spark, data_dir, "order_updates").where("id IS NOT NULL")
+    start_from_export(target, data_dir, ORDER_COLUMNS, config)
+    updates = _changes(spark, data_dir, ORDER_COLUMNS, config).where("id IS NOT NULL")
     return load_batches(target, updates, "batch_no", config)
 
 
@@ -230,6 +220,20 @@ def synced_users(
     return load_batches(target, extracts, "extracted_at", config)
 
 
+def contacts_by_email(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep, for each email whatever its case and outer spaces, its rows of the last extract.
+
+    The key is an expression, so the stored addresses stay as they were typed.
+    """
+    target = (warehouse or Warehouse.scratch(spark))["contacts"]
+    extracts = read_table(spark, data_dir, "user_extracts").select(
+        "id", "extracted_at", "first_name", "last_name", "email", "updated_at"
+    )
+    return load_batches(target, extracts, "extracted_at", Incremental(key="lower(trim(email))"))
+
+
 def daily_order_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -243,13 +247,14 @@ def daily_order_summary(
             F.count("*").alias("order_count"), F.count_distinct("user_id").alias("customer_count")
         ),
     )
+    names = ("id", "user_id", "order_date", "status")
+    config = Incremental(key="id", latest_by=NEWEST_CHANGE, partition_by=BY_ORDER_MONTH)
     if summary.table.recover() is None:
-        names = ("id", "user_id", "order_date", "status")
-        start_from_export(summary.detail, data_dir, names, BY_ORDER_MONTH)
+        start_from_export(summary.detail, data_dir, names, config)
         summary.rebuild()
-    updates = read_table(spark, data_dir, "order_updates").where("id IS NOT NULL")
+    updates = _changes(spark, data_dir, names, config).where("id IS NOT NULL")
     for batch in pending_batches(updates, "batch_no", summary.table):
-        summary.load(batch.rows, Incremental(key="id", latest_by=NEWEST_CHANGE), batch.progress)
+        summary.load(batch.rows, config, batch.progress)
     return summary.table.read()
 
 
@@ -260,8 +265,7 @@ def order_backfill_runs(
     warehouse = warehouse or Warehouse.scratch(spark)
     orders = read_table(spark, data_dir, "raw_orders")
     target, ledger = warehouse["backfilled_orders"], warehouse["backfill_runs"]
-    layout = if_large(orders, BY_ORDER_MONTH)
-    return backfill(target, ledger, orders, "order_date", BACKFILL_RUNS, layout)
+    return backfill(target, ledger, orders, "order_date", BACKFILL_RUNS, BY_ORDER_MONTH)
 
 
 def gated_order_loads(
@@ -270,21 +274,28 @@ def gated_order_loads(
     """Test each batch for missing ids and unknown statuses, and refuse it if over 5% offend."""
     warehouse = warehouse or Warehouse.scratch(spark)
     target, ledger = warehouse["published_orders"], warehouse["publish_ledger"]
-    start_from_export(target, data_dir, ("id", "user_id", "status"), BY_ID_RANGE)
+    names, config = ("id", "user_id", "status"), Incremental(key="id", repeatable=True)
+    start_from_export(target, data_dir, names, config)
     gate = Gate(F.isnull("id") | ~F.col("status").isin(*ORDER_STATUSES), TOLERATED_OFFENDERS)
-    updates = read_table(spark, data_dir, "order_updates")
-    config = Incremental(key="id", repeatable=True)
+    updates = _changes(spark, data_dir, names, config)
     return load_audited(target, ledger, updates, "batch_no", config, gate).selectExpr(
         "batch_no", "batch_rows", "failures", "verdict", "rows_after AS target_rows"
     )
 
 
-def audited_order_loads(warehouse: Warehouse, data_dir: str, updates: DataFrame) -> DataFrame:
-    """Replace orders by id and report what each load changed. After a stop, just run it again."""
+def audited_order_loads(
+    warehouse: Warehouse, data_dir: str, prepare: Transform | None = None
+) -> DataFrame:
+    """Replace orders by id and report what each load changed. After a stop, just run it again.
+
+    ``prepare`` is applied to the rows of each batch as it is loaded.
+    """
     target, ledger = warehouse["audited_orders"], warehouse["load_ledger"]
-    start_from_export(target, data_dir, ("id", "user_id", "status", "updated_at"), BY_UPDATE_MONTH)
-    config = Incremental(key="id", repeatable=True)
-    return load_audited(target, ledger, updates, "batch_no", config).select(
+    names = ("id", "user_id", "status", "updated_at")
+    config = Incremental(key="id", repeatable=True, partition_by=BY_UPDATE_MONTH)
+    start_from_export(target, data_dir, names, config)
+    updates = _changes(warehouse.spark, data_dir, names, config)
+    return load_audited(target, ledger, updates, "batch_no", config, prepare=prepare).select(
         "batch_no", "rows_before", "rows_deleted", "rows_inserted", "rows_after"
     )
 
@@ -308,6 +319,14 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_orders").withColumn("batch_no", F.lit(None).cast("int"))
 
 
+def _changes(
+    spark: SparkSession, data_dir: str, names: Sequence[str], config: Incremental
+) -> DataFrame:
+    """The change feed, cut to what a table of these columns needs for its loads."""
+    needed = dict.fromkeys([*names, *as_names(config.latest_by), "batch_no"])
+    return read_table(spark, data_dir, "order_updates").select(*needed)
+
+
 def _load_orders(
     spark: SparkSession,
     data_dir: str,
@@ -317,5 +336,5 @@ def _load_orders(
     names: Sequence[str] = ORDER_COLUMNS,
 ) -> DataFrame:
     target = (warehouse or Warehouse.scratch(spark))[table]
-    start_from_export(target, data_dir, names, config.partition_by)
-    return load_batches(target, read_table(spark, data_dir, "order_updates"), "batch_no", config)
+    start_from_export(target, data_dir, names, config)
+    return load_batches(target, _changes(spark, data_dir, names, config), "batch_no", config)

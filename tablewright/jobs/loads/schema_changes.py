@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import SchemaChangeError
 from tablewright.functions.types import bounded_text, declared_type
-from tablewright.jobs.conventions import BY_ID_RANGE, BY_ORDER_MONTH
+from tablewright.jobs.conventions import BY_ORDER_MONTH
 from tablewright.jobs.loads.incremental import start_from_export
 from tablewright.materializations.incremental import (
     Incremental,
@@ -38,8 +38,10 @@ def load_ignoring_drift(
     A batch's extra columns are dropped. A batch that lacks one is refused; later ones still run.
     """
     target = warehouse["steady_orders"]
-    start_from_export(target, data_dir, (*GUARDED_COLUMNS, "coupon_codes"), BY_ORDER_MONTH)
-    config = Incremental(key="id", on_schema_change="ignore", repeatable=True)
+    config = Incremental(
+        key="id", on_schema_change="ignore", partition_by=BY_ORDER_MONTH, repeatable=True
+    )
+    start_from_export(target, data_dir, (*GUARDED_COLUMNS, "coupon_codes"), config)
     for name, batch in batches.items():
         _offer(target, name, batch, config)
     return target.read()
@@ -50,10 +52,11 @@ def load_refusing_drift(
 ) -> DataFrame:
     """Append only the batches that have exactly the table's columns, and report on each attempt."""
     target = warehouse["guarded_orders"]
-    start_from_export(target, data_dir, GUARDED_COLUMNS, BY_ORDER_MONTH)
+    config = Incremental(on_schema_change="fail", partition_by=BY_ORDER_MONTH)
+    start_from_export(target, data_dir, GUARDED_COLUMNS, config)
     attempts = []
     for name, batch in batches.items():
-        at_fault = _offer(target, name, batch, Incremental(on_schema_change="fail"))
+        at_fault = _offer(target, name, batch, config)
         attempts.append(
             one_row(
                 warehouse.spark,
@@ -72,8 +75,8 @@ def load_with_new_columns(warehouse: Warehouse, data_dir: str, batch: DataFrame)
     Returns the stored orders with their shipping shown as a carrier and a number of parcels.
     """
     target = warehouse["extended_orders"]
-    start_from_export(target, data_dir, ("id", "status", "note"), BY_ID_RANGE)
     config = Incremental(key="id", on_schema_change="append_new_columns", repeatable=True)
+    start_from_export(target, data_dir, ("id", "status", "note"), config)
     load_incremental(target, batch, config)
     parcel_count = F.array_size("shipping.parcel_grams").alias("parcel_count")
     return target.read().select("id", "status", "note", "channel", "shipping.carrier", parcel_count)
@@ -84,9 +87,9 @@ def orders_in_feed_schema(
 ) -> DataFrame:
     """Let the order table follow the feed, which dropped a column, widened one and added one."""
     target = (warehouse or Warehouse.scratch(spark))["synced_orders"]
-    start_from_export(target, data_dir, ("id", "status", "item_count", "note"), BY_ID_RANGE)
-    updates = read_table(spark, data_dir, "order_updates")
     config = Incremental(key="id", on_schema_change="sync_all_columns", repeatable=True)
+    start_from_export(target, data_dir, ("id", "status", "item_count", "note"), config)
+    updates = read_table(spark, data_dir, "order_updates")
     load_incremental(target, updates.select("id", "status", "item_count", "channel"), config)
     return target.read()
 
@@ -107,7 +110,9 @@ def users_with_widened_gender(
 ) -> DataFrame:
     """Append new accounts to a table whose ``VARCHAR`` gender grows to fit every extract."""
     target = (warehouse or Warehouse.scratch(spark))["bounded_users"]
-    extracts = read_table(spark, data_dir, "user_extracts")
+    extracts = read_table(spark, data_dir, "user_extracts").select(
+        "id", "email", "gender", "extracted_at"
+    )
     config = Incremental(high_water_mark="id")
     needed_width = F.greatest(F.max(F.length("gender")), F.lit(LEAST_GENDER_WIDTH))
     for extract in pending_batches(extracts, "extracted_at", target):

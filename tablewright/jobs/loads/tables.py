@@ -12,7 +12,7 @@ from tablewright.materializations.incremental import Incremental
 from tablewright.operators.rows import stack
 from tablewright.plans import Ephemeral, Model, Project, Source, Table, View, build
 from tablewright.sources.tables import read_table, table_path
-from tablewright.warehouse import Warehouse, if_large, monthly
+from tablewright.warehouse import Warehouse, monthly
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def returned_orders_table(
     table = (warehouse or Warehouse.scratch(spark))["returned_orders"]
     returned = read_table(spark, data_dir, "raw_orders").where("status = 'returned'")
     rows = returned.select("id", "user_id", "order_date", "item_count", "updated_at")
-    return table.store(rows, if_large(rows, monthly("order_date")))
+    return table.store(rows, monthly("order_date"))
 
 
 def unsettled_orders_view(

@@ -14,13 +14,13 @@ from tablewright.jobs.projects.shop_models import (
 )
 from tablewright.materializations.incremental import Incremental
 from tablewright.materializations.summaries import Summary
-from tablewright.operators.joins import matching_batch
-from tablewright.operators.rows import latest_per_key, stack
+from tablewright.operators.joins import lookup, matching_batch
+from tablewright.operators.rows import latest_per_key, stack_labelled
 from tablewright.plans import BuildResult, Seed, Source, build
 from tablewright.plans.catalog import store_catalog
 from tablewright.sources.batches import pending_batches
 from tablewright.sources.tables import read_table, table_path
-from tablewright.warehouse import Warehouse, if_large
+from tablewright.warehouse import Warehouse
 
 # How to get a row's money in cents, for the relations that hold any.
 CENTS = {
@@ -39,17 +39,15 @@ def build_shop_from_csv(warehouse: Warehouse, csv_folder: str) -> DataFrame:
     """
     seeds = [Seed(name, f"{csv_folder}/{name}.csv", types) for name, types in RAW_TABLES.items()]
     built = list(build(shop_project(seeds), warehouse).raise_on_failure().outcomes)
-    store_catalog(warehouse, built)
-    return stack(
-        warehouse[name]
-        .read()
-        .agg(
-            F.lit(name).alias("relation_name"),
-            F.lit(warehouse[name].describe().kind).alias("kind"),
-            F.count("*").alias("row_count"),
-            in_currency(F.sum(F.expr(CENTS.get(name, "NULL")))).alias("money_total"),
-        )
-        for name in built
+    counted = store_catalog(warehouse, built).where("column_index = 1")
+    money = {
+        name: warehouse[name].read().agg(in_currency(F.sum(F.expr(cents))).alias("money_total"))
+        for name, cents in CENTS.items()
+    }
+    return lookup(
+        counted.selectExpr("table_name AS relation_name", "table_type AS kind", "row_count"),
+        stack_labelled("relation_name", money),
+        "relation_name",
     )
 
 
@@ -95,7 +93,7 @@ def refreshed_customer_mart(
     )
     if mart.table.recover() is None:
         orders = staged("stg_orders", "raw_orders")
-        mart.detail.store(with_cents_paid(orders, payments), if_large(orders, BY_ORDER_MONTH))
+        mart.detail.store(with_cents_paid(orders, payments), BY_ORDER_MONTH, order_by="order_id")
         mart.rebuild()
 
     updates = (
@@ -106,7 +104,8 @@ def refreshed_customer_mart(
     for batch in pending_batches(updates, "batch_no", mart.table):
         newest = latest_per_key(batch.rows, "id", NEWEST_CHANGE)
         orders = spark.sql(STAGING_QUERIES["stg_orders"], raw_orders=newest)
-        changed = with_cents_paid(orders, matching_batch(payments, orders, "order_id"))
+        ids = batch.rows.selectExpr("id AS order_id")
+        changed = with_cents_paid(orders, matching_batch(payments, ids, "order_id"))
         mart.load(changed, Incremental(key="order_id"), batch.progress)
     return mart.table.read()
 

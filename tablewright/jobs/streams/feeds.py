@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.conventions import (
-    BY_ID_RANGE,
     BY_ORDER_MONTH,
     BY_UPDATE_MONTH,
     NEWEST_CHANGE,
@@ -26,7 +25,7 @@ from tablewright.streaming.sinks import (
     catch_up,
     track_history,
 )
-from tablewright.warehouse import Warehouse, if_large, monthly
+from tablewright.warehouse import Warehouse, monthly
 
 
 def landed_changes(
@@ -37,8 +36,7 @@ def landed_changes(
     changes = stream_table(spark, data_dir, "order_updates").select(
         "change_id", "batch_no", "id", "user_id", "status", "updated_at"
     )
-    layout = if_large(read_table(spark, data_dir, "order_updates"), BY_UPDATE_MONTH)
-    return catch_up(changes, target, AppendOnce("change_id", layout))
+    return catch_up(changes, target, AppendOnce("change_id", BY_UPDATE_MONTH))
 
 
 def latest_order_states(
@@ -49,8 +47,7 @@ def latest_order_states(
     changes = stream_table(spark, data_dir, "order_updates").select(
         "id", "user_id", "order_date", "status", "coupon_codes", "updated_at", "change_id"
     )
-    layout = if_large(read_table(spark, data_dir, "order_updates"), BY_ORDER_MONTH)
-    return catch_up(changes, target, KeepLatest("id", NEWEST_CHANGE, "change_id", layout))
+    return catch_up(changes, target, KeepLatest("id", NEWEST_CHANGE, "change_id", BY_ORDER_MONTH))
 
 
 def daily_change_metrics(
@@ -74,8 +71,7 @@ def daily_change_metrics(
             F.count("*").alias("change_count"), F.count_if("is_return").alias("return_count")
         )
 
-    layout = if_large(read_table(spark, data_dir, "order_updates"), monthly("metric_day"))
-    sink = Summarize(AppendOnce("change_id", layout), "metric_day", count_by_day)
+    sink = Summarize(AppendOnce("change_id", monthly("metric_day")), "metric_day", count_by_day)
     return catch_up(changes, target, sink)
 
 
@@ -87,8 +83,7 @@ def observed_contact_history(
     contact = ("email", "ip_address")
     extracts = stream_table(spark, data_dir, "user_extracts")
     sightings = extracts.select("id", "extracted_at", *contact)
-    layout = if_large(read_table(spark, data_dir, "user_extracts"), BY_ID_RANGE)
-    history = catch_up(sightings, target, track_history("id", "extracted_at", contact, layout))
+    history = catch_up(sightings, target, track_history("id", "extracted_at", contact))
     return history.select("id", VALID_FROM, *contact, VALID_TO)
 
 

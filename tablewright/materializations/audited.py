@@ -13,6 +13,7 @@ from tablewright.names import column
 from tablewright.operators.rows import one_row
 from tablewright.sources.batches import LAST_BATCH_PROPERTY, pending_batches
 from tablewright.warehouse import Relation
+from tablewright.warehouse.relation import Transform
 
 LEDGER_FIGURES = {
     "batch_rows": "bigint",
@@ -48,12 +49,13 @@ def load_audited(
     batch_column: str,
     config: Incremental,
     gate: Gate | None = None,
+    prepare: Transform | None = None,
 ) -> DataFrame:
     """Load into an existing table each batch that the ledger lacks, and return the ledger.
 
-    A refused batch changes nothing, and later ones still run. A load publishes its label and the
-    table's former size with its rows, so a job stopped at any point writes the same ledger when it
-    is started again.
+    ``prepare`` turns each row of a batch into the row to load. A refused batch changes nothing, and
+    later ones still run. A load publishes its label and the table's former size with its rows, so a
+    job stopped at any point writes the same ledger when it is started again.
     """
     if config.effective_strategy == "merge" or config.high_water_mark or config.latest_by:
         raise ConfigError("the ledger accounts only for loads that insert their whole batch")
@@ -69,7 +71,8 @@ def load_audited(
             rows_before = int(existing.properties[_ROWS_BEFORE_PROPERTY])
         elif verdict != "error":
             progress = {**batch.progress, _ROWS_BEFORE_PROPERTY: str(rows_before)}
-            load_incremental(target, batch.rows, config, properties=progress)
+            rows = prepare(batch.rows) if prepare else batch.rows
+            load_incremental(target, rows, config, properties=progress)
             rows_after = target.read().count()
         rows_inserted = 0 if verdict == "error" else batch.size
         entry = one_row(

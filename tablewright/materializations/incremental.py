@@ -1,6 +1,6 @@
 """Folding a batch into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -14,10 +14,11 @@ from tablewright.functions.types import declared_type, spark_type, with_type
 from tablewright.names import Names, as_names, require_columns, without
 from tablewright.operators.incremental import delete_insert, drop_stale, merge, past_high_water_mark
 from tablewright.operators.joins import matching_batch
+from tablewright.operators.keys import Key
 from tablewright.operators.rows import latest_per_key, require_unique_key
 from tablewright.operators.schema_change import POLICIES, conform, evolved_schema
-from tablewright.warehouse import Description, Relation
-from tablewright.warehouse.partitioning import PartitionBy, as_partitions
+from tablewright.warehouse import Partition, Relation
+from tablewright.warehouse.partitioning import PartitionBy, as_partitions, with_partition_columns
 from tablewright.warehouse.relation import Properties
 
 STRATEGIES = ("append", "delete+insert", "merge", "insert_overwrite")
@@ -27,7 +28,7 @@ STRATEGIES = ("append", "delete+insert", "merge", "insert_overwrite")
 class Incremental:
     """How batches are folded into a table.
 
-    key               the columns that identify a row; null matches null
+    key               the columns or SQL expressions that identify a row; null matches null
     strategy          one of ``STRATEGIES``; by default delete+insert with a key, else append
     predicates        SQL conditions that a stored row must meet to be replaced or updated
     exclude_columns   for merge, the columns that a matched row keeps
@@ -93,17 +94,19 @@ def load_incremental(
     *,
     full_refresh: bool = False,
     properties: Properties | None = None,
-    before_change: Callable[[DataFrame], None] | None = None,
+    before_change: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
-    """Run an incremental model once. A refused or failed load leaves the previous rows.
+    """Run an incremental model once. A refused or failed load leaves the previous rows and columns.
 
     If there is no table yet, or only a view, or on a ``full_refresh``, the batch becomes the table.
-    Otherwise ``before_change`` is shown the very rows that are about to be loaded.
+    Otherwise a keyed load searches the table once, by its key columns alone, and from then on reads
+    only the files that hold a match. ``before_change`` is shown the batch and those files' rows.
     """
-    require_columns(config.key, batch.columns, "key")
+    key = Key(config.key, batch)
+    order = [name for name in key.names if not without(name, batch.columns)]
     existing = target.recover()
     if full_refresh or existing is None or existing.kind == "view":
-        target.store(_reduce(batch, config), config.partition_by, properties)
+        target.store(_reduce(batch, key, config), config.partition_by, properties, order_by=order)
         return
 
     stored = target.read()
@@ -113,27 +116,36 @@ def load_incremental(
     if config.high_water_mark and not (config.fill_when_empty and stored.isEmpty()):
         batch = past_high_water_mark(batch, stored, config.high_water_mark, config.lookback)
     unused = without(batch.columns, [*schema.names, *as_names(config.latest_by)])
-    batch = _reduce(batch.drop(*unused), config)
-    if config.never_older_by:
-        batch = drop_stale(batch, stored, config.key, config.never_older_by)
+    batch = _reduce(batch.drop(*unused), key, config)
     if config.effective_strategy == "merge":
         config = _with_protected_columns(config, schema.names, batch.columns)
-    batch = conform(batch, schema)
+    batch = key.attach(conform(batch, schema))
 
     layout = existing.partitions or as_partitions(config.partition_by)
     rebuilds = layout != existing.partitions or not _only_gains_columns(stored.schema, schema)
+    gained = [field for field in schema if field.name not in stored.columns]
     must_stage = _must_stage(config, rebuilds, is_shown=before_change is not None)
     with target.staged(batch) if must_stage else nullcontext(batch) as rows:
         if config.effective_strategy == "merge" and not config.latest_by:
-            require_unique_key(rows, config.key, allow_null=True)
+            require_unique_key(rows, key.names, allow_null=True)
+        files = [] if rebuilds else _files_with_matches(target, rows, key, config)
+        held = key.attach(conform(stored if rebuilds else target.read_files(files), schema))
         if before_change:
-            before_change(rows)
-        # A keyed load writes a table without partitions anew, so new columns can come with it.
-        if rebuilds or (config.is_keyed and not layout and schema.names != stored.columns):
-            _rebuild(target, replace(existing, partitions=layout), rows, config, schema, properties)
+            before_change(key.detach(rows), key.detach(held))
+        if config.never_older_by:
+            rows = drop_stale(rows, held, key.names, config.never_older_by)
+
+        if rebuilds:
+            whole = conform(_fold(held, rows, key.names, config, layout), schema)
+            carried = {**existing.properties, **(properties or {})}
+            target.store(whole, layout, carried, order_by=order)
+        elif config.effective_strategy == "insert_overwrite":
+            target.overwrite_partitions(rows, properties, new_columns=gained)
+        elif config.is_keyed:
+            folded = _fold(held, rows, key.names, config, layout)
+            target.replace_files(files, folded, properties, new_columns=gained, order_by=key.names)
         else:
-            target.add_columns([field for field in schema if field.name not in stored.columns])
-            _change_in_place(target, rows, config, properties)
+            target.replace_files((), rows, properties, new_columns=gained)
 
 
 def alter_column_type(target: Relation, name: str, type_name: str) -> None:
@@ -150,8 +162,10 @@ def alter_column_type(target: Relation, name: str, type_name: str) -> None:
     target.store(conform(stored, StructType(fields)), existing.partitions, existing.properties)
 
 
-def _reduce(batch: DataFrame, config: Incremental) -> DataFrame:
-    return latest_per_key(batch, config.key, config.latest_by) if config.latest_by else batch
+def _reduce(batch: DataFrame, key: Key, config: Incremental) -> DataFrame:
+    if not config.latest_by:
+        return batch
+    return key.detach(latest_per_key(key.attach(batch), key.names, config.latest_by))
 
 
 def _with_protected_columns(config: Incremental, stored: Names, offered: Names) -> Incremental:
@@ -164,12 +178,10 @@ def _with_protected_columns(config: Incremental, stored: Names, offered: Names)
 
 def _must_stage(config: Incremental, rebuilds: bool, is_shown: bool) -> bool:
     """Whether a second reading of the batch would be costly or could give other rows."""
-    if config.effective_strategy == "insert_overwrite" and rebuilds:
-        return True
-    if is_shown and config.latest_by:
-        return True
-    read_again = config.is_keyed or is_shown
-    return read_again and (not config.repeatable or bool(config.never_older_by))
+    overwrites_by_join = config.effective_strategy == "insert_overwrite" and rebuilds
+    read_again = config.is_keyed or is_shown or overwrites_by_join or bool(config.never_older_by)
+    is_derived = bool(config.latest_by or config.high_water_mark)
+    return read_again and (is_derived or not config.repeatable)
 
 
 def _only_gains_columns(old: StructType, new: StructType) -> bool:
@@ -177,42 +189,28 @@ def _only_gains_columns(old: StructType, new: StructType) -> bool:
     return all(kept.get(field.name) == declared_type(field) for field in old)
 
 
-def _rebuild(
-    target: Relation,
-    table: Description,
-    batch: DataFrame,
-    config: Incremental,
-    schema: StructType,
-    properties: Properties | None,
-) -> None:
-    """Load the batch while writing the whole table with other columns or in another layout."""
-    stored = conform(target.read(), schema)
-    if config.effective_strategy == "insert_overwrite":
-        target.store(stored, table.partitions, table.properties)
-        target.overwrite_partitions(batch, properties)
-    else:
-        rows = conform(_fold(stored, batch, config), schema)
-        target.store(rows, table.partitions, {**table.properties, **(properties or {})})
-
-
-def _change_in_place(
-    target: Relation, batch: DataFrame, config: Incremental, properties: Properties | None
-) -> None:
-    def replaced(stored: DataFrame) -> DataFrame:
-        return matching_batch(stored.where(all_of(as_names(config.predicates))), batch, config.key)
-
-    if config.is_keyed:
-        target.rewrite(lambda stored: _fold(stored, batch, config), replaced, properties)
-    elif config.effective_strategy == "insert_overwrite":
-        target.overwrite_partitions(batch, properties)
-    else:
-        target.append(batch, properties)
+def _files_with_matches(
+    target: Relation, batch: DataFrame, key: Key, config: Incremental
+) -> list[str]:
+    if not (config.is_keyed or config.never_older_by):
+        return []
+    # A row that the predicates protect can still show a batch row to be stale.
+    relevant = all_of(() if config.never_older_by else as_names(config.predicates))
+    return target.files_holding(
+        lambda stored: matching_batch(key.attach(stored.where(relevant)), batch, key.names)
+    )
 
 
-def _fold(stored: DataFrame, batch: DataFrame, config: Incremental) -> DataFrame:
+def _fold(
+    held: DataFrame, batch: DataFrame, key: Names, config: Incremental, layout: Sequence[Partition]
+) -> DataFrame:
     predicates = as_names(config.predicates)
-    if config.effective_strategy == "append":
-        return stored.unionByName(batch)
-    if config.effective_strategy == "delete+insert":
-        return delete_insert(stored, batch, config.key, predicates)
-    return merge(stored, batch, config.key, predicates, config.exclude_columns)
+    match config.effective_strategy:
+        case "append":
+            return held.unionByName(batch)
+        case "insert_overwrite":
+            held, batch = (with_partition_columns(rows, layout) for rows in (held, batch))
+            return delete_insert(held, batch, [part.name for part in layout])
+        case "delete+insert":
+            return delete_insert(held, batch, key, predicates)
+    return merge(held, batch, key, predicates, config.exclude_columns)

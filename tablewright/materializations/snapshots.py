@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.errors import ConfigError
+from tablewright.errors import ConfigError, StaleChanges
 from tablewright.functions.dates import timestamp_literal
 from tablewright.names import without
 from tablewright.operators.joins import matching, matching_batch, not_matching
+from tablewright.operators.keys import Key
 from tablewright.operators.rows import one_row, require_unique_key
 from tablewright.operators.schema_change import conform, evolved_schema
 from tablewright.operators.snapshots import (
@@ -25,6 +26,8 @@ from tablewright.warehouse import Description, Relation
 from tablewright.warehouse.partitioning import PartitionBy, as_partitions
 from tablewright.warehouse.relation import Properties
 
+_LAST_RUN_PROPERTY = "tablewright.last_run_at"
+
 
 @dataclass(frozen=True)
 class Snapshot(ChangeRule):
@@ -56,23 +59,40 @@ def take_snapshot(
     *,
     properties: Properties | None = None,
 ) -> None:
-    """Record the source's state at ``run_at``, by default now. Repeating a run adds nothing."""
+    """Record the source's state at ``run_at``, by default now. Repeating a run adds nothing.
+
+    Where versions start at the time of their run, a run before the last one is refused.
+    """
     run_at = run_at if isinstance(run_at, Column) else timestamp_literal(run_at)
     config.require_suitable(source)
     existing = target.recover()
     if existing and (existing.kind != "table" or without(HISTORY_COLUMNS, target.read().columns)):
         raise ConfigError(f"{target.name} exists and is not a snapshot table")
+    if config.updated_at is None:
+        properties = {**(properties or {}), **_progress(target, existing, run_at)}
 
-    must_stage = (config.verify_key or config.changes_only) and not config.repeatable
+    read_again = config.verify_key or (config.changes_only and existing is not None)
+    must_stage = read_again and not config.repeatable
     with target.staged(source) if must_stage else nullcontext(source) as rows:
         if config.verify_key:
-            require_unique_key(rows, config.key, allow_null=False)
+            key = Key(config.key, rows)
+            require_unique_key(key.attach(rows), key.names, allow_null=False)
         if existing is None:
             target.store(open_versions(rows, config, run_at), config.partition_by, properties)
         else:
             _advance(target, existing, rows, config, run_at, properties or {})
 
 
+def _progress(target: Relation, existing: Description | None, run_at: Column) -> Properties:
+    last = existing.properties.get(_LAST_RUN_PROPERTY) if existing else None
+    run_at = run_at.cast("timestamp_ntz")
+    is_early = run_at < F.lit(last).cast("timestamp_ntz")
+    run = one_row(target.spark, time=run_at.cast("string"), is_early=is_early).first()
+    if run.is_early:
+        raise StaleChanges(f"{target.name} has a run at {last}, which is after {run.time}")
+    return {_LAST_RUN_PROPERTY: run.time}
+
+
 def _advance(
     target: Relation,
     existing: Description,
@@ -81,24 +101,30 @@ def _advance(
     run_at: Column,
     properties: Properties,
 ) -> None:
-    stored = target.read()
+    stored, key = target.read(), Key(config.key, source)
     schema = evolved_schema(stored.schema, source.schema, "append_new_columns")
+    offered = key.attach(source)
 
     def change(history: DataFrame) -> DataFrame:
         if not config.changes_only:
             return next_history(source, history, config, run_at)
-        advanced = next_history(source, matching(history, source, config.key), config, run_at)
-        return conform(not_matching(history, source, config.key), schema).unionByName(advanced)
+        at_stake, others = (
+            key.detach(pick(key.attach(history), offered, key.names))
+            for pick in (matching, not_matching)
+        )
+        return conform(others, schema).unionByName(next_history(source, at_stake, config, run_at))
 
     def versions_at_stake(history: DataFrame) -> DataFrame:
-        if all(part.source == VALID_TO for part in existing.partitions):
-            # All open versions share one partition, so there is no need to search for it.
-            return one_row(target.spark, **{VALID_TO: F.lit(None).cast("timestamp_ntz")})
-        current = history.where(is_open())
-        return matching_batch(current, source, config.key) if config.changes_only else current
+        current = key.attach(history.where(is_open()))
+        return matching_batch(current, offered, key.names) if config.changes_only else current
 
     layout = existing.partitions or as_partitions(config.partition_by)
-    if schema == stored.schema and layout == existing.partitions:
-        target.rewrite(change, versions_at_stake, properties)
-    else:
+    if schema != stored.schema or layout != existing.partitions:
         target.store(change(stored), layout, {**existing.properties, **properties})
+    elif [part.source for part in layout] == [VALID_TO] and not config.changes_only:
+        # All open versions share one partition, so there is no need to search for their files.
+        no_end = one_row(target.spark, **{VALID_TO: F.lit(None).cast("timestamp_ntz")})
+        files = target.files_near(no_end)
+        target.replace_files(files, change(target.read_files(files)), properties)
+    else:
+        target.rewrite(change, versions_at_stake, properties)

@@ -9,6 +9,7 @@ from tablewright.errors import ConfigError
 from tablewright.materializations.incremental import Incremental, load_incremental
 from tablewright.names import Names, columns
 from tablewright.operators.joins import matching, matching_batch, not_matching
+from tablewright.operators.keys import Key
 from tablewright.warehouse import Relation
 from tablewright.warehouse.partitioning import PartitionBy
 from tablewright.warehouse.relation import Properties, Transform
@@ -19,8 +20,7 @@ class Summary:
     """A table whose rows for one ``group_by`` value depend only on that value's detail rows.
 
     ``summarize(detail_rows, narrow)`` computes the rows. If it reads another table by group, it
-    passes that through ``narrow``, which keeps the groups being computed. The summary may be
-    partitioned only by its ``group_by`` columns.
+    passes that through ``narrow``, which keeps the groups being computed.
     """
 
     table: Relation
@@ -31,7 +31,7 @@ class Summary:
 
     def rebuild(self, properties: Properties | None = None) -> None:
         rows = self.summarize(self.detail.read(), lambda everything: everything)
-        self.table.store(rows, self.partition_by, properties)
+        self.table.store(rows, self.partition_by, properties, order_by=self.group_by)
 
     def refresh(self, groups: DataFrame, properties: Properties | None = None) -> None:
         """Compute these groups again and leave the others. An emptied group disappears."""
@@ -41,14 +41,14 @@ class Summary:
         groups = groups.select(columns(self.group_by))
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return matching(rows, groups, self.group_by, nulls_match=True)
+            return matching_batch(rows, groups, self.group_by)
 
         fresh = self.summarize(narrow(self.detail.read_near(groups)), narrow)
 
         def change(stored: DataFrame) -> DataFrame:
             return not_matching(stored, groups, self.group_by, nulls_match=True).unionByName(fresh)
 
-        self.table.rewrite(change, lambda _: groups, properties)
+        self.table.rewrite(change, narrow, properties, order_by=self.group_by)
 
     def load(
         self, batch: DataFrame, config: Incremental, properties: Properties | None = None
@@ -62,9 +62,9 @@ class Summary:
             raise ConfigError("a summary follows a detail table that is loaded by delete+insert")
         pending = self.table.warehouse[f"{self.table.name}__tw_pending"]
 
-        def note_groups(rows: DataFrame) -> None:
-            replaced = matching_batch(self.detail.read(), rows, config.key)
-            group = columns(self.group_by)
+        def note_groups(rows: DataFrame, held: DataFrame) -> None:
+            key, group = Key(config.key, rows), columns(self.group_by)
+            replaced = matching(key.attach(held), key.attach(rows), key.names, nulls_match=True)
             affected = replaced.select(group).union(rows.select(group)).distinct()
             load_incremental(pending, affected, Incremental())
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import Expression, all_of
 from tablewright.names import Names, column, columns, without
-from tablewright.operators.joins import lookup, matching, not_matching
+from tablewright.operators.joins import lookup, not_matching
 
 
 def delete_insert(
@@ -37,21 +37,20 @@ def merge(
     The batch has one row per key, and its nulls overwrite. Only target rows that satisfy the
     ``predicates`` can match. Matched rows keep their values in the ``protected`` columns.
 
-    Two left joins stand in for one full outer join, which Spark could neither run as a broadcast
-    of a small batch nor split on a hot key.
+    A left join and an anti-join on the keys alone stand in for one full outer join, which Spark
+    could neither run as a broadcast of a small batch nor split on a hot key.
     """
     changing = without(without(target.columns, key), protected)
     values, incoming = F.struct(*columns(changing)), column("_incoming")
     offered = batch.select(*columns(key), values.alias("_incoming"))
-    paired = lookup(target, offered, key, nulls_match=True)
     matched = all_of([incoming.isNotNull(), *predicates])
     updated = (
-        paired.withColumn("_merged", F.when(matched, incoming).otherwise(values))
+        lookup(target, offered, key, nulls_match=True)
+        .withColumn("_merged", F.when(matched, incoming).otherwise(values))
         .select(*columns(without(target.columns, changing)), "_merged.*")
         .select(columns(target.columns))
     )
-    used = paired.where(matched).select(*columns(key), F.lit(True).alias("_used")).distinct()
-    inserted = lookup(batch, used, key, nulls_match=True).where("_used IS NULL").drop("_used")
+    inserted = not_matching(batch, target.where(all_of(predicates)), key, nulls_match=True)
     return updated.unionByName(inserted)
 
 
@@ -68,12 +67,11 @@ def past_high_water_mark(
 
 
 def drop_stale(batch: DataFrame, target: DataFrame, key: Names, order_by: Names) -> DataFrame:
-    """The batch rows for whose key the target holds nothing later, null being earliest."""
+    """The batch rows for whose key the target holds nothing later, null being earliest.
+
+    Pass only the part of a large target that holds the batch's keys.
+    """
     version = F.struct(*columns(order_by))
-    stored = (
-        matching(target, batch, key, nulls_match=True)
-        .groupBy(columns(key))
-        .agg(F.max(version).alias("_stored"))
-    )
+    stored = target.groupBy(columns(key)).agg(F.max(version).alias("_stored"))
     compared = lookup(batch, stored, key, nulls_match=True)
     return compared.where(F.col("_stored").isNull() | (version >= F.col("_stored"))).drop("_stored")

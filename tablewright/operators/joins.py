@@ -85,7 +85,10 @@ def _join(
     only_if: Column | None = None,
 ) -> DataFrame:
     if not nulls_match:
-        table = table.where(all_of(part.isNotNull() for part in columns(key)))
+        has_key = all_of(part.isNotNull() for part in columns(key))
+        table = table.where(has_key)
+        if how in ("inner", "left_semi"):
+            rows = rows.where(has_key)
     rows, table, key = salt_hot_keys(rows, table, key)
     aliases = {name: f"_join_key_{place}" for place, name in enumerate(key)}
     condition = all_of(column(name).eqNullSafe(column(alias)) for name, alias in aliases.items())

@@ -4,6 +4,7 @@ A history has the source's columns and four of its own. ``scd_valid_to`` is null
 version of a key, and setting it is the only change that a version ever undergoes.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.errors import ConfigError
+from tablewright.errors import ConfigError, StaleChanges
 from tablewright.functions.compare import comparable, differs
 from tablewright.functions.hashing import surrogate_key
 from tablewright.functions.logic import all_of, any_of, holds
 from tablewright.names import Names, as_names, column, columns, require_columns, without
-from tablewright.operators.joins import lookup, pairs_where
+from tablewright.operators.joins import lookup, matching, not_matching, pairs_where
+from tablewright.operators.keys import Key, term
 from tablewright.operators.schema_change import conform, evolved_schema
 
 VERSION_ID = "scd_id"
@@ -24,6 +26,7 @@ UPDATED_AT = "scd_updated_at"
 VALID_FROM = "scd_valid_from"
 VALID_TO = "scd_valid_to"
 CHANGE_TYPE = "scd_change_type"
+COMPARED_AT = "scd_compared_at"
 HISTORY_COLUMNS = (VERSION_ID, UPDATED_AT, VALID_FROM, VALID_TO)
 
 ALL_COLUMNS = "all"
@@ -36,7 +39,7 @@ class ChangeRule:
     With ``updated_at``, when that time is after the start of the open version; versions start at
     that time. With ``check``, a list of columns or ``"all"``, when one of them differs; versions
     start at the time of the run. With both, when both hold. ``hard_deletes`` closes the versions
-    of keys that have left the source.
+    of keys that have left the source. ``key`` and ``updated_at`` may be SQL expressions.
     """
 
     key: Names
@@ -57,11 +60,18 @@ class ChangeRule:
             return without(source.columns, self.key)
         return list(as_names(self.check or ()))
 
+    def key_of(self, rows: DataFrame) -> list[Column]:
+        return [term(rows, part) for part in as_names(self.key)]
+
+    def start_of(self, source: DataFrame, run_at: Column) -> Column:
+        start = term(source, self.updated_at, "update time") if self.updated_at else run_at
+        return start.cast("timestamp_ntz")
+
     def require_suitable(self, source: DataFrame) -> None:
-        require_columns(self.key, source.columns, "key")
-        require_columns(self.updated_at or (), source.columns, "update time")
+        self.key_of(source)
+        self.start_of(source, F.lit(None))
         require_columns(self.checked_columns(source), source.columns, "checked")
-        if without(source.columns, (*HISTORY_COLUMNS, CHANGE_TYPE)) != source.columns:
+        if without(source.columns, (*HISTORY_COLUMNS, CHANGE_TYPE, COMPARED_AT)) != source.columns:
             raise ConfigError("the source has a column named like one of the history's own")
 
 
@@ -72,8 +82,8 @@ def is_open() -> Column:
 def open_versions(source: DataFrame, rule: ChangeRule, run_at: Column) -> DataFrame:
     """The version that each source row would open; in the first run, the whole history."""
     rule.require_suitable(source)
-    start = (column(rule.updated_at) if rule.updated_at else run_at).cast("timestamp_ntz")
-    return source.withColumns(_stamps_of_new_version(columns(rule.key), start))
+    start = rule.start_of(source, run_at)
+    return source.withColumns(_stamps_of_new_version(rule.key_of(source), start))
 
 
 def next_history(
@@ -85,8 +95,8 @@ def next_history(
     """
     schema = evolved_schema(history.schema, source.schema, "append_new_columns")
     new, old, moment = column("_new"), column("_old"), column("_moment")
-    key, opened = [new[name] for name in as_names(rule.key)], new
-    for name, stamp in _stamps_of_new_version(key, moment).items():
+    opened = new
+    for name, stamp in _stamps_of_new_version(columns(_key_names("_new", rule)), moment).items():
         opened = opened.withField(name, stamp)
     versions = F.array(
         old.withField(VALID_TO, F.when(column("_closes"), moment)), F.when(column("_opens"), opened)
@@ -106,7 +116,7 @@ def change_set(
     """What a run would do to the history, for review before ``apply_changes``.
 
     ``insert`` rows are the new versions. ``update`` and ``delete`` rows carry the id of the version
-    that they close and its end.
+    that they close and its end. Every row has the time of the run as ``scd_compared_at``.
     """
     new, old, moment = column("_new"), column("_old"), column("_moment")
     change_types = (
@@ -114,32 +124,55 @@ def change_set(
         .when(column("_closes"), F.lit(["delete"]))
         .when(column("_opens"), F.lit(["insert"]))
     )
-    key = {name: F.coalesce(new[name], old[name]) for name in as_names(rule.key)}
+    key_columns = [name for name in as_names(rule.key) if not without(name, source.columns)]
     inserts = column(CHANGE_TYPE) == "insert"
-    version_id = F.when(inserts, surrogate_key(*key.values(), moment)).otherwise(old[VERSION_ID])
+    new_id = surrogate_key(*_key_names("_new", rule), moment)
+    version_id = F.when(inserts, new_id).otherwise(old[VERSION_ID])
     return (
         _compare(source, history, rule, run_at)
         .withColumn(CHANGE_TYPE, F.explode(change_types))
         .select(
             CHANGE_TYPE,
-            *[value.alias(name) for name, value in key.items()],
+            *[F.coalesce(new[name], old[name]).alias(name) for name in key_columns],
             *[new[name].alias(name) for name in without(source.columns, rule.key)],
             version_id.alias(VERSION_ID),
             moment.alias(UPDATED_AT),
             moment.alias(VALID_FROM),
             F.when(~inserts, moment).alias(VALID_TO),
+            run_at.cast("timestamp_ntz").alias(COMPARED_AT),
         )
     )
 
 
 def apply_changes(history: DataFrame, changes: DataFrame, key: Names) -> DataFrame:
-    """The history after a change set: its versions closed, and its new ones added."""
-    inserts = column(CHANGE_TYPE) == "insert"
-    ends = changes.where(~inserts).select(*columns(key), VALID_TO)
+    """The history after a change set: the versions that it names closed, and its new ones added.
+
+    Changes that the history already has are passed over, so a set can safely be applied again.
+    Raises ``StaleChanges`` if one of the set's keys has meanwhile changed in another way.
+    """
+    is_insert, key = column(CHANGE_TYPE) == "insert", Key(key, history)
+    current = history.where(is_open())
+    closes = changes.where(~is_insert).select(VERSION_ID, VALID_TO)
+    closes = not_matching(closes, history, (VERSION_ID, VALID_TO))
+    advanced = lookup(current.drop(VALID_TO), closes, VERSION_ID)
+
+    # A key that returns may repeat the id of a version that had ended by the time of the run.
+    ends = history.groupBy(VERSION_ID).agg(F.max(VALID_TO).alias("_ended"))
+    inserts = lookup(changes.where(is_insert), ends.withColumn("_known", F.lit(True)), VERSION_ID)
+    inserts = key.attach(inserts.where(~holds(column("_ended") > column(COMPARED_AT))))
+    still_open = key.attach(advanced.where(is_open()))
+
+    overtaken = matching(inserts.where("_known IS NULL"), still_open, key.names).select(VERSION_ID)
+    stale = not_matching(closes, current, VERSION_ID).select(VERSION_ID).union(overtaken).first()
+    if stale:
+        raise StaleChanges(f"the history has changed since version {stale[0]} was compared")
+    added = key.detach(not_matching(inserts, still_open, key.names))
     return (
         history.where(~is_open())
-        .unionByName(lookup(history.where(is_open()).drop(VALID_TO), ends, key))
-        .unionByName(changes.where(inserts).drop(CHANGE_TYPE), allowMissingColumns=True)
+        .unionByName(advanced)
+        .unionByName(
+            added.drop(CHANGE_TYPE, COMPARED_AT, "_ended", "_known"), allowMissingColumns=True
+        )
     )
 
 
@@ -197,12 +230,15 @@ def _compare(source: DataFrame, history: DataFrame, rule: ChangeRule, run_at: Co
     schema = evolved_schema(history.schema, source.schema, "append_new_columns")
     values = StructType([field for field in schema if field.name not in HISTORY_COLUMNS])
     new, old = column("_new"), column("_old")
-    offered = conform(source, values).select(F.struct(*columns(values.names)).alias("_new"))
-    current = conform(history.where(is_open()), schema).select(
-        F.struct(*columns([*values.names, *HISTORY_COLUMNS])).alias("_old")
-    )
+    new_key, old_key, start = _key_names("_new", rule), _key_names("_old", rule), column("_start")
+    offered, current = conform(source, values), conform(history.where(is_open()), schema)
+    key = rule.key_of(offered)
+    offered = offered.select(
+        F.struct(*columns(values.names)), rule.start_of(offered, run_at), *key
+    ).toDF("_new", "_start", *new_key)
+    whole_version = F.struct(*columns([*values.names, *HISTORY_COLUMNS]))
+    current = current.select(whole_version, *key).toDF("_old", *old_key)
 
-    start = (new[rule.updated_at] if rule.updated_at else run_at).cast("timestamp_ntz")
     conditions = [start > old[VALID_FROM]] if rule.updated_at else []
     checked = rule.checked_columns(source)
     # A checked column that the history lacks is itself a change to every row.
@@ -211,16 +247,25 @@ def _compare(source: DataFrame, history: DataFrame, rule: ChangeRule, run_at: Co
         conditions.append(any_of(differs(new[f.name], old[f.name], f.dataType) for f in fields))
     gone, changed = new.isNull(), holds(all_of(conditions))
 
-    same_key = all_of(new[name] == old[name] for name in as_names(rule.key))
+    moment = F.when(gone, run_at.cast("timestamp_ntz")).otherwise(start)
+    if rule.updated_at is None:
+        too_early = F.raise_error(F.lit("the run is earlier than a version of the history"))
+        moment = F.when(moment < old[VALID_FROM], too_early).otherwise(moment)
+    same_key = all_of(map(operator.eq, columns(new_key), columns(old_key)))
     return offered.join(current, same_key, "full").select(
         new,
         old,
-        F.when(gone, run_at.cast("timestamp_ntz")).otherwise(start).alias("_moment"),
+        *new_key,
+        moment.alias("_moment"),
         (old.isNotNull() & F.when(gone, rule.hard_deletes).otherwise(changed)).alias("_closes"),
         (~gone & (old.isNull() | changed)).alias("_opens"),
     )
 
 
+def _key_names(side: str, rule: ChangeRule) -> list[str]:
+    return [f"{side}_key_{place}" for place in range(len(as_names(rule.key)))]
+
+
 def _stamps_of_new_version(key: Sequence[Column], start: Column) -> dict[str, Column]:
     return {
         VERSION_ID: surrogate_key(*key, start),

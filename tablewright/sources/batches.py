@@ -12,9 +12,6 @@ from tablewright.warehouse import Relation
 
 LAST_BATCH_PROPERTY = "tablewright.last_batch"
 
-# Copying a feed costs about as much as this many scans of it.
-MOST_SCANS_OF_A_FEED = 8
-
 _LABEL_HASH = "batch__hash"
 
 
@@ -36,10 +33,11 @@ class Batch:
 def pending_batches(feed: DataFrame, batch_column: str, target: Relation) -> Iterator[Batch]:
     """The feed's batches after the last one that ``target`` took, in rising order.
 
-    Only the label and size of each batch are fetched; its rows stay a filter on the feed, and are
-    to be used before the next batch is asked for. A long backlog is first staged in one partition
-    per batch, so that the feed is not scanned once for each of them. If there is neither a target
-    nor a row yet, one empty batch without a label lets the first run create the table.
+    The feed is split once into a partition per batch, so that each batch reads only its own rows.
+    Pass it as it is stored, cut to the columns needed, and transform each batch afterwards: a fault
+    then holds up no earlier batch. Only labels and sizes are fetched, and the rows last as long as
+    the iteration. If there is neither a target nor a row yet, one empty batch without a label lets
+    the first run create the table.
     """
     label = column(batch_column)
     label_type = feed.select(label).schema[0].dataType
@@ -54,10 +52,7 @@ def pending_batches(feed: DataFrame, batch_column: str, target: Relation) -> Ite
     sizes = _batch_sizes(feed, batch_column)
     if existing is None and not sizes:
         yield Batch(None, typed(None), feed, 0)
-    elif len(sizes) <= MOST_SCANS_OF_A_FEED:
-        for text, size in sizes.items():
-            yield Batch(text, typed(text), feed.where(label == typed(text)), size)
-    else:
+    elif sizes:
         with target.staged(feed.withColumn(_LABEL_HASH, F.xxhash64(label)), _LABEL_HASH) as split:
             for text, size in sizes.items():
                 near = split.where(F.col(_LABEL_HASH) == F.xxhash64(typed(text))).drop(_LABEL_HASH)

@@ -19,7 +19,7 @@ from tablewright.materializations.summaries import Summary
 from tablewright.names import Names, as_names, column, columns, without
 from tablewright.operators.joins import matching_batch, not_matching
 from tablewright.operators.snapshots import versions_from_observations
-from tablewright.warehouse import Relation, Warehouse
+from tablewright.warehouse import Relation, Warehouse, monthly
 from tablewright.warehouse.partitioning import PartitionBy
 from tablewright.warehouse.relation import Transform
 
@@ -124,12 +124,12 @@ class Summarize:
 def track_history(
     key: Names, observed_at: str, check: Names, partition_by: PartitionBy = ()
 ) -> Summarize:
-    """Keeps a type-2 history, partitioned by its key if at all.
+    """Keeps a type-2 history, and rewrites only the files that hold a key of the micro-batch.
 
-    Every sighting is kept, since a late one can split a stretch that had looked unchanged.
+    Every sighting is kept, by month, since a late one can split a stretch that looked unchanged.
     """
     return Summarize(
-        AppendOnce((*as_names(key), observed_at), partition_by),
+        AppendOnce((*as_names(key), observed_at), monthly(observed_at)),
         key,
         lambda sightings: versions_from_observations(sightings, key, observed_at, check),
         partition_by,

@@ -1,7 +1,7 @@
 """Tables and views in Spark's catalog, changed in ways that survive a failed or stopped job."""
 
-from tablewright.warehouse.partitioning import Partition, if_large, monthly, ranges
+from tablewright.warehouse.partitioning import Partition, monthly, ranges
 from tablewright.warehouse.relation import Description, Relation
 from tablewright.warehouse.schema import Warehouse
 
-__all__ = ["Description", "Partition", "Relation", "Warehouse", "if_large", "monthly", "ranges"]
+__all__ = ["Description", "Partition", "Relation", "Warehouse", "monthly", "ranges"]

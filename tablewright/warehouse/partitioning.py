@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablewright.names import column, columns, quote
-from tablewright.sizes import is_large
+from tablewright.names import Names, column, columns, quote
 
 _DERIVED_COMMENT = "derived partition: "
+_ORIGIN = "__tw_origin"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -52,17 +52,12 @@ def monthly(source: str) -> Partition:
     return Partition(f"{source}__month", source, f"year({value}) * 100 + month({value})")
 
 
-def ranges(source: str, width: int) -> Partition:
-    """One partition per ``width`` consecutive values; suits ids that rise over time."""
-    return Partition(f"{source}__range", source, f"{quote(source)} div {width:d}")
+def ranges(source: str, width: int, most: int = 64) -> Partition:
+    """One partition per ``width`` consecutive values; suits ids that rise over time.
 
-
-def if_large(rows: DataFrame, partition_by: PartitionBy) -> tuple[Partition, ...]:
-    """``partition_by`` for a table built from a large input, and no partitions for a small one.
-
-    A small table is rewritten whole in less time than it takes to find its touched partitions.
+    After ``most`` partitions the ranges begin again with the first, however sparse the values are.
     """
-    return as_partitions(partition_by) if partition_by and is_large(rows) else ()
+    return Partition(f"{source}__range", source, f"pmod({quote(source)} div {width:d}, {most:d})")
 
 
 def as_partitions(partition_by: PartitionBy) -> tuple[Partition, ...]:
@@ -78,6 +73,11 @@ def derived_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if is_derived(field.metadata.get("comment"))]
 
 
+def without_derived(rows: DataFrame) -> DataFrame:
+    hidden = derived_columns(rows)
+    return rows.drop(*hidden) if hidden else rows
+
+
 def with_partition_columns(rows: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
     for part in partitions:
         if part.expression:
@@ -85,9 +85,21 @@ def with_partition_columns(rows: DataFrame, partitions: Sequence[Partition]) ->
     return rows
 
 
-def arranged_for_writing(rows: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
-    """Gather each partition into few files, yet spread a large one over many tasks."""
-    names = [part.name for part in partitions]
+def arranged_for_writing(
+    rows: DataFrame, partitions: Sequence[Partition], order_by: Names = ()
+) -> DataFrame:
+    """Gather each partition into few files, yet spread a large one over many tasks.
+
+    Files are sorted by ``order_by``. Without partitions each file gets a range of its own of those
+    values, so that a batch of neighbouring keys touches few files.
+    """
+    names, order = [part.name for part in partitions], columns(order_by)
+    if not partitions:
+        if not order:
+            return rows
+        # The input partition breaks ties, so that a hot key can span several files.
+        spread = rows.withColumn(_ORIGIN, F.spark_partition_id())
+        return spread.repartitionByRange(*order, _ORIGIN).sortWithinPartitions(order)
     rows = with_partition_columns(rows, partitions)
     for field in rows.select(columns(names)).schema:
         if isinstance(field.dataType, StringType):
@@ -95,7 +107,7 @@ def arranged_for_writing(rows: DataFrame, partitions: Sequence[Partition]) -> Da
             value = column(field.name)
             error = F.raise_error(F.lit(f"partition column {field.name} holds empty text"))
             rows = rows.withColumn(field.name, F.when(value == "", error).otherwise(value))
-    return rows.hint("rebalance", *columns(names))
+    return rows.hint("rebalance", *columns(names)).sortWithinPartitions(*columns(names), *order)
 
 
 def partitions_of(rows: DataFrame, partitions: Sequence[Partition]) -> list[PartitionValues]:
@@ -113,7 +125,7 @@ def in_partitions(partitions: Sequence[Partition], chosen: Sequence[PartitionVal
 
 
 def values_in_folder_name(folder: str) -> PartitionValues:
-    """Read a line of ``SHOW PARTITIONS``."""
+    """Read the path of a partition's folder within its table."""
     values = [unquote(level.partition("=")[2]) for level in folder.split("/")]
     return [None if value == _NULL_FOLDER else value for value in values]
 

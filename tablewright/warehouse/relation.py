@@ -5,27 +5,32 @@ to a working table beside the target, and published by renaming only when they a
 
 ``<name>__tw_build_<id>``  is being written and means nothing until it is renamed
 ``<name>__tw_backup``      is the previous table, for the moment between two renames
-``<name>__tw_patch``       holds finished files on their way into the table
+``<name>__tw_new``         marks a first table whose partitions may not be listed yet
+``<name>__tw_undo``        holds the files that a load takes out, until it has put all its own in
 ``<name>__tw_stage_<id>``  holds a batch that is read more than once
 
-``Relation.recover`` finishes or undoes whatever a stopped job left of these. Each relation is
-assumed to have one writer at a time. Files are only ever removed by the catalog.
+A write that raises has left the previous rows, columns and properties. After a killed one,
+``Relation.read`` still gives a whole table, and ``Relation.recover`` undoes what was not finished.
+Each relation is assumed to have one writer at a time. Files are only ever removed by the catalog.
 """
 
 import json
+import logging
+import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from tablewright.errors import ConfigError
-from tablewright.files import move_contents, qualified
-from tablewright.names import columns, quote, quote_text, require_columns, without
+from tablewright.files import list_files, move_files, qualified
+from tablewright.names import Names, columns, quote, quote_text, require_columns, without
 from tablewright.warehouse.partitioning import (
     Partition,
     PartitionBy,
@@ -37,6 +42,7 @@ from tablewright.warehouse.partitioning import (
     partitions_of,
     values_in_folder_name,
     with_partition_columns,
+    without_derived,
 )
 from tablewright.warehouse.statements import column_list, pairs, partition_clause, table_definition
 
@@ -47,9 +53,13 @@ Properties = Mapping[str, str]
 Transform = Callable[[DataFrame], DataFrame]
 
 _WORKING_NAME = re.compile(
-    r"(?P<owner>\w+)__tw_(?:backup|patch|pending|(?P<unfinished>build|stage)_[0-9a-f]{12})"
+    r"(?P<owner>\w+)__tw_(?:backup|new|undo|pending|(?P<unfinished>build|stage)_[0-9a-f]{12})"
 )
-_OBSOLETE_PROPERTY = "tablewright.partitions_to_drop"
+_FILE = "__tw_file"
+_LAST_WRITE_PROPERTY = "tablewright.last_write"
+_PARTITIONS_PER_STATEMENT = 100
+
+log = logging.getLogger(__name__)
 
 
 def is_working_name(name: str) -> bool:
@@ -65,6 +75,8 @@ class Description:
     properties: Properties
     location: str | None
     attached: bool
+    column_count: int
+    last_write: str | None
 
 
 class Relation:
@@ -84,11 +96,19 @@ class Relation:
 
     def describe(self) -> Description | None:
         """The catalog's entry, or ``None`` if nothing has this name."""
-        return self._entry() if self.spark.catalog.tableExists(self.sql_name) else None
+        return self._entry() if self._exists() else None
 
     def read(self) -> DataFrame:
-        """The current rows. Read again after every write: the old files are gone."""
-        return _hide_derived(self.spark.table(self.sql_name))
+        """The rows of the last finished write. Read again after every write: old files are gone."""
+        backup, undo = self._working("backup"), self._working("undo")
+        if undo._exists() and (write := self._unfinished_write()):
+            untouched = self._read_folder(f"NOT startswith({_FILE}.file_name, '{write}')")
+            return untouched.union(undo._read_folder())
+        if backup._exists() and not self._exists():
+            return backup._read_folder()
+        if (backup._exists() or self._working("new")._exists()) and self._entry().partitions:
+            return self._read_folder()
+        return without_derived(self.spark.table(self.sql_name))
 
     def sql_rows(self) -> str:
         """What to write after ``FROM`` to get the columns that ``read`` gives."""
@@ -102,18 +122,43 @@ class Relation:
         known = [p for p in self._entry().partitions if not without(p.source, rows.columns)]
         return self._read_partitions(known, partitions_of(rows, known)) if known else self.read()
 
+    def files_near(self, rows: DataFrame) -> list[str]:
+        """The files that ``read_near`` would read, as paths within the table."""
+        return self._relative(self.read_near(rows).inputFiles())
+
+    def files_holding(self, pick: Transform) -> list[str]:
+        """The files that hold a row of ``pick(stored)``, a filter or semi-join, from one scan.
+
+        One name is fetched per file found, so never more than Spark itself lists for the scan.
+        """
+        found = pick(self._with_file_paths()).select(_FILE).distinct()
+        return self._relative(path for (path,) in found.collect())
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        stored, location = self.spark.table(self.sql_name), self._entry().location
+        visible = without_derived(stored)
+        if not files:
+            return visible.limit(0)
+        reader = self.spark.read.schema(stored.schema).option("basePath", location)
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{location}/{name}") for name in files]
+        return reader.parquet(*paths).select(columns(visible.columns))
+
     def recover(self) -> Description | None:
-        """Finish or undo what a stopped write left behind, then describe the relation."""
+        """Undo a write that was stopped midway and clear its leftovers; describe the relation."""
         present = set(self.warehouse.all_names(self.name))
-        backup = self._working("backup")
-        if backup.name in present:
-            if self.name not in present:
-                backup._rename(self)
-                present.add(self.name)
-            self._sync_partitions(self._entry().partitions)
-            backup._drop_table()
-        if self._working("patch").name in present:
-            self._apply_patch(self._entry())
+        backup, new, undo = map(self._working, ("backup", "new", "undo"))
+        if backup.name in present and self.name not in present:
+            self._mark_as_new()
+            backup._rename(self)
+            present = present - {backup.name} | {self.name, new.name}
+        for marker in (backup, new):
+            if marker.name in present:
+                self._sync_partitions(self._entry().partitions if self.name in present else ())
+                marker._drop_table()
+        if undo.name in present:
+            if write := self._unfinished_write():
+                self._undo(write)
+            undo._drop_table()
         for name in present - self.warehouse.staged_names:
             working = _WORKING_NAME.fullmatch(name)
             if working and working["owner"] == self.name and working["unfinished"]:
@@ -125,14 +170,21 @@ class Relation:
         return existing
 
     def store(
-        self, rows: DataFrame, partition_by: PartitionBy = (), properties: Properties | None = None
+        self,
+        rows: DataFrame,
+        partition_by: PartitionBy = (),
+        properties: Properties | None = None,
+        *,
+        order_by: Names = (),
     ) -> DataFrame:
         """Store ``rows`` as a table, replacing what has the name only once they are all written.
 
-        ``rows`` may read the table that they replace. Returns the stored rows.
+        ``rows`` may read the table that they replace. Order the files by the key of later loads,
+        which then rewrite fewer of them. Returns the stored rows.
         """
         existing, partitions = self.recover(), as_partitions(partition_by)
-        self._swap(existing, self._write_new("build", rows, partitions, properties), partitions)
+        build = self._write_new("build", rows, partitions, properties, order_by)
+        self._swap(existing, build, partitions)
         return self.read()
 
     def store_view(self, query: str, arguments: Mapping[str, object] | None = None) -> None:
@@ -162,45 +214,64 @@ class Relation:
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
         """Add rows, matched to the table's columns by name, without touching the stored ones."""
-        table = self._writable()
-        self._patch(table, self._write_alike(table, rows, properties), obsolete=())
+        self.replace_files((), rows, properties)
 
-    def overwrite_partitions(self, rows: DataFrame, properties: Properties | None = None) -> None:
+    def overwrite_partitions(
+        self,
+        rows: DataFrame,
+        properties: Properties | None = None,
+        *,
+        new_columns: Sequence[StructField] = (),
+    ) -> None:
         """Replace exactly the partitions for which there are ``rows``."""
         table = self._writable()
         if not table.partitions:
             raise ConfigError(f"{self.name} has no partitions to overwrite")
-        build = self._write_alike(table, rows, properties)
-        written = self.spark.sql(f"SHOW PARTITIONS {build.sql_name}").collect()
-        self._patch(table, build, [values_in_folder_name(row.partition) for row in written])
+        with self._patching(table, rows, new_columns) as build:
+            folders = _folders_of(build._files())
+            held = self._read_partitions(table.partitions, [*map(values_in_folder_name, folders)])
+            listed = self._relative(held.inputFiles())
+            obsolete = [name for name in listed if posixpath.dirname(name) in folders]
+            self._exchange_files(table, build, obsolete, properties, new_columns)
+
+    def replace_files(
+        self,
+        files: Sequence[str],
+        rows: DataFrame,
+        properties: Properties | None = None,
+        *,
+        new_columns: Sequence[StructField] = (),
+        order_by: Names = (),
+    ) -> None:
+        """Put ``rows``, which may read the table, in the place of some of its files.
+
+        The table gains ``new_columns`` with them, in which the other files read as null.
+        """
+        table = self._writable()
+        with self._patching(table, rows, new_columns, order_by) as build:
+            self._exchange_files(table, build, files, properties, new_columns)
 
     def rewrite(
-        self, change: Transform, affected: Transform, properties: Properties | None = None
+        self,
+        change: Transform,
+        affected: Transform,
+        properties: Properties | None = None,
+        *,
+        order_by: Names = (),
     ) -> None:
-        """Replace the stored rows by ``change(stored)``, writing as little as the layout allows.
+        """Replace the stored rows by ``change(stored)``, writing as little as possible.
 
-        In a partitioned table, ``affected(stored)`` picks the rows that the change may alter or
-        has to see. Only their partitions are passed to ``change`` and replaced. What it gives for
-        any other partition is added to it.
+        ``affected(stored)`` picks the rows that the change may alter or has to see. Only the files
+        that hold one are passed to ``change`` and replaced.
         """
-        table = self._writable()
-        if table.partitions:
-            obsolete = partitions_of(affected(self.spark.table(self.sql_name)), table.partitions)
-            rows = change(self._read_partitions(table.partitions, obsolete))
-            self._patch(table, self._write_alike(table, rows, properties), obsolete)
-        else:
-            carried = {**table.properties, **(properties or {})}
-            self._swap(table, self._write_alike(table, change(self.read()), carried), ())
+        self._writable()
+        files = self.files_holding(affected)
+        self.replace_files(files, change(self.read_files(files)), properties, order_by=order_by)
 
     def compact(self, where: str = "true") -> None:
-        """Merge the small files of many appends, in the partitions that have a row ``where``."""
+        """Merge the small files of many appends, as far as they have a row ``where``."""
         self.rewrite(lambda stored: stored.hint("rebalance"), lambda stored: stored.where(where))
 
-    def add_columns(self, fields: Sequence[StructField]) -> None:
-        """Add columns in the catalog alone; stored rows read as null in them."""
-        if fields:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS {column_list(fields)}")
-
     def set_properties(self, properties: Properties | None) -> None:
         if properties:
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET TBLPROPERTIES {pairs(properties)}")
@@ -217,26 +288,33 @@ class Relation:
             yield stage.read()
         finally:
             self.warehouse.staged_names.discard(stage.name)
-            stage._drop_table()
+            stage._discard()
 
     def drop(self) -> None:
         existing = self.recover()
         if existing:
             self.spark.sql(f"DROP {existing.kind} {self.sql_name}")
 
+    def _exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.sql_name)
+
     def _entry(self) -> Description:
         (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").collect()
         entry = json.loads(described.json_metadata)
         comments = {field["name"]: field.get("comment") for field in entry["columns"]}
+        properties = entry.get("table_properties", {})
+        last_write = properties.pop(_LAST_WRITE_PROPERTY, None)
         return Description(
             kind="view" if entry["type"] == "VIEW" else "table",
             partitions=tuple(
                 Partition.from_catalog(name, comments[name])
                 for name in entry.get("partition_columns", ())
             ),
-            properties=entry.get("table_properties", {}),
+            properties=properties,
             location=entry.get("location"),
             attached=entry["type"] == "EXTERNAL",
+            column_count=len(comments),
+            last_write=last_write,
         )
 
     def _writable(self) -> Description:
@@ -249,91 +327,168 @@ class Relation:
         self, partitions: Sequence[Partition], chosen: Sequence[PartitionValues]
     ) -> DataFrame:
         stored = self.spark.table(self.sql_name)
-        return _hide_derived(stored.where(in_partitions(partitions, chosen)))
+        return without_derived(stored.where(in_partitions(partitions, chosen)))
+
+    def _read_folder(self, condition: str = "true") -> DataFrame:
+        """Read the files as they lie, whichever partitions the catalog lists."""
+        stored = self.spark.table(self.sql_name)
+        rows = self.spark.read.schema(stored.schema).parquet(self._entry().location)
+        described = rows.withColumn(_FILE, rows.metadataColumn("_metadata"))
+        return described.where(condition).select(columns(without_derived(stored).columns))
+
+    def _with_file_paths(self) -> DataFrame:
+        stored = self.spark.table(self.sql_name)
+        path = stored.metadataColumn("_metadata").file_path
+        return without_derived(stored.withColumn(_FILE, path))
+
+    def _files(self) -> list[str]:
+        return self._relative(self.spark.table(self.sql_name).inputFiles())
+
+    def _relative(self, addresses: Iterable[str]) -> list[str]:
+        levels = len(self._entry().partitions) + 1
+        return sorted(unquote("/".join(address.split("/")[-levels:])) for address in addresses)
 
     def _working(self, role: str) -> "Relation":
         return self.warehouse[f"{self.name}__tw_{role}"]
 
+    def _create(self, role: str, definition: str, properties: Properties | None) -> "Relation":
+        """Create a table before filling it, so that the catalog knows of a half-written one."""
+        working = self._working(role)
+        if properties:
+            definition += f" TBLPROPERTIES {pairs(properties)}"
+        self.spark.sql(f"CREATE TABLE {working.sql_name} {definition}")
+        return working
+
+    def _fill(self, rows: DataFrame, partitions: Sequence[Partition], order_by: Names) -> None:
+        in_table_order = columns(self.spark.table(self.sql_name).columns)
+        arranged = arranged_for_writing(rows, partitions, order_by)
+        arranged.select(in_table_order).write.insertInto(self.sql_name)
+
     def _write_new(
         self,
         role: str,
         rows: DataFrame,
         partitions: Sequence[Partition],
         properties: Properties | None,
+        order_by: Names = (),
     ) -> "Relation":
         """Write a working table whose columns are those of the rows."""
         require_columns([part.source for part in partitions], rows.columns, "partition")
         fields = with_partition_columns(rows, partitions).schema.fields
-        return self._write(role, table_definition(fields, partitions), rows, partitions, properties)
-
-    def _write_alike(
-        self, table: Description, rows: DataFrame, properties: Properties | None
-    ) -> "Relation":
-        """Write a working table whose columns, format and layout are those of this one."""
-        return self._write("build", f"LIKE {self.sql_name}", rows, table.partitions, properties)
-
-    def _write(
-        self,
-        role: str,
-        definition: str,
-        rows: DataFrame,
-        partitions: Sequence[Partition],
-        properties: Properties | None,
-    ) -> "Relation":
-        """Create the table before filling it, so that the catalog knows of a half-written one."""
-        working = self._working(f"{role}_{uuid.uuid4().hex[:12]}")
-        if properties:
-            definition += f" TBLPROPERTIES {pairs(properties)}"
-        self.spark.sql(f"CREATE TABLE {working.sql_name} {definition}")
+        working = self._create(_numbered(role), table_definition(fields, partitions), properties)
         try:
-            arranged = arranged_for_writing(rows, partitions) if partitions else rows
-            in_table_order = columns(self.spark.table(working.sql_name).columns)
-            arranged.select(in_table_order).write.insertInto(working.sql_name)
+            working._fill(rows, partitions, order_by)
         except Exception:
-            working._drop_table()
+            working._discard()
             raise
         return working
 
     def _swap(
         self, existing: Description | None, build: "Relation", partitions: Sequence[Partition]
     ) -> None:
-        """Publish a build as the whole table."""
-        backup = self._working("backup") if existing and existing.kind == "table" else None
+        """Publish a build as the whole table. It counts as soon as it has the table's name."""
+        leftover = None
         try:
-            if backup:
-                self._rename(backup, existing.partitions)
-            elif existing:
-                self.spark.sql(f"DROP VIEW {self.sql_name}")
+            if existing and existing.kind == "table":
+                leftover = self._working("backup")
+                self._rename(leftover, existing.partitions)
+            else:
+                leftover = self._mark_as_new() if partitions else None
+                if existing:
+                    self.spark.sql(f"DROP VIEW {self.sql_name}")
             build._rename(self, partitions)
+            if leftover:
+                leftover._drop_table()
+        except Exception as error:
+            was_published = not build._exists()
+            self.recover()
+            if not was_published:
+                raise
+            log.warning("%s was published at the second attempt: %s", self.name, error)
+
+    def _mark_as_new(self) -> "Relation":
+        marker = self._working("new")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {marker.sql_name} (unused INT) USING parquet")
+        return marker
+
+    @contextmanager
+    def _patching(
+        self,
+        table: Description,
+        rows: DataFrame,
+        new_columns: Sequence[StructField],
+        order_by: Names = (),
+    ) -> Iterator["Relation"]:
+        """Write the rows as a table like this one, and undo everything if the block fails."""
+        try:
+            build = self._create(_numbered("build"), f"LIKE {self.sql_name}", None)
+            build._add_columns(new_columns)
+            build._fill(rows, table.partitions, order_by)
+            yield build
         except Exception:
             self.recover()
             raise
-        if backup:
-            backup._drop_table()
+        build._discard()
+        self._working("undo")._discard()
 
-    def _patch(
-        self, table: Description, build: "Relation", obsolete: Sequence[PartitionValues]
+    def _exchange_files(
+        self,
+        table: Description,
+        build: "Relation",
+        obsolete: Sequence[str],
+        properties: Properties | None,
+        new_columns: Sequence[StructField],
     ) -> None:
-        """Publish a build in place of the ``obsolete`` partitions. Once renamed, it counts."""
-        if obsolete:
-            build.set_properties({_OBSOLETE_PROPERTY: json.dumps(obsolete)})
-        build._rename(self._working("patch"))
-        self._apply_patch(table)
-
-    def _apply_patch(self, table: Description) -> None:
-        """Every step can be repeated after a stop, since no partition is dropped after a move."""
-        patch = self._working("patch")
-        entry = patch._entry()
-        properties = dict(entry.properties)
-        if obsolete := json.loads(properties.pop(_OBSOLETE_PROPERTY, "[]")):
-            clauses = ", ".join(partition_clause(table.partitions, values) for values in obsolete)
-            self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {clauses}")
-            patch.set_properties({_OBSOLETE_PROPERTY: "[]"})
-        move_contents(self.spark, entry.location, table.location)
-        self._sync_partitions(table.partitions)
-        self.spark.catalog.refreshTable(self.sql_name)
-        self.set_properties(properties)
-        patch._drop_table()
+        """Take the obsolete files out and put the build's in, under names that tell their write.
+
+        It counts once the table names this write and has all its columns. Until then ``_undo`` can
+        reverse every step, which is why the columns, that cannot be dropped again, come last.
+        """
+        write, incoming = _numbered("write"), build._files()
+        note = {
+            "write": write,
+            "column_count": str(table.column_count + len(new_columns)),
+            "previous": json.dumps(table.properties),
+        }
+        undo = self._create("undo", f"LIKE {self.sql_name}", note)
+        try:
+            move_files(self.spark, obsolete, table.location, undo._entry().location)
+            move_files(self.spark, incoming, build._entry().location, table.location, f"{write}_")
+        finally:
+            self.spark.catalog.refreshTable(self.sql_name)
+        self._add_partitions(table.partitions, _folders_of(incoming) - _folders_of(obsolete))
+        self.set_properties({**(properties or {}), _LAST_WRITE_PROPERTY: write})
+        self._add_columns(new_columns)
+
+    def _unfinished_write(self) -> str | None:
+        table, note = self._entry(), self._working("undo")._entry().properties
+        reached = (table.last_write, str(table.column_count))
+        return None if reached == (note["write"], note["column_count"]) else note["write"]
+
+    def _undo(self, write: str) -> None:
+        """Every step can be repeated, should this be stopped too."""
+        table, undo = self._entry(), self._working("undo")._entry()
+        stored = list_files(self.spark, table.location)
+        arrived = [name for name in stored if posixpath.basename(name).startswith(write)]
+        build = self._create(_numbered("build"), f"LIKE {self.sql_name}", None)
+        move_files(self.spark, arrived, table.location, build._entry().location)
+        move_files(self.spark, list_files(self.spark, undo.location), undo.location, table.location)
+        previous = json.loads(undo.properties["previous"])
+        if added := table.properties.keys() - previous.keys():
+            names = ", ".join(map(quote_text, added))
+            self.spark.sql(f"ALTER TABLE {self.sql_name} UNSET TBLPROPERTIES ({names})")
+        self.set_properties(previous)
+        build._drop_table()
+
+    def _add_columns(self, fields: Sequence[StructField]) -> None:
+        if fields:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS {column_list(fields)}")
+
+    def _add_partitions(self, partitions: Sequence[Partition], folders: Iterable[str]) -> None:
+        clauses = [partition_clause(partitions, values_in_folder_name(name)) for name in folders]
+        for first in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+            some = " ".join(clauses[first : first + _PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {some}")
 
     def _rename(self, other: "Relation", partitions: Sequence[Partition] = ()) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} RENAME TO {other.sql_name}")
@@ -351,7 +506,17 @@ class Relation:
     def _drop_table(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
 
+    def _discard(self) -> None:
+        """Drop a working table. A failure here must not make a finished write look failed."""
+        try:
+            self._drop_table()
+        except Exception as error:
+            log.warning("%s is left for the next write to drop: %s", self.name, error)
+
+
+def _numbered(role: str) -> str:
+    return f"{role}_{uuid.uuid4().hex[:12]}"
+
 
-def _hide_derived(rows: DataFrame) -> DataFrame:
-    hidden = derived_columns(rows)
-    return rows.drop(*hidden) if hidden else rows
+def _folders_of(files: Iterable[str]) -> set[str]:
+    return {posixpath.dirname(name) for name in files} - {""}

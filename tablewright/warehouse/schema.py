@@ -31,6 +31,10 @@ class Warehouse:
         schema = f"scratch_{uuid.uuid4().hex[:16]}"
         return cls.open(spark, schema, f"{shared_folder(spark)}/tablewright/{schema}")
 
+    def sibling(self, suffix: str) -> "Warehouse":
+        """Use the schema whose name and folder are this one's with ``_<suffix>`` added."""
+        return self.open(self.spark, f"{self.schema}_{suffix}", f"{self.location()}_{suffix}")
+
     def __getitem__(self, name: str) -> Relation:
         return Relation(self, name)
 

@@ -49,8 +49,12 @@ BIRTH_TEXTS += ["13/01/2024", "01/01/2024\n", " 01/01/2024", "01/01/20245", "01-
 BROKEN_LINES = ["", '"', 'a"b,c', '"a"b,c', "a\nb", '"a" ,b', ",", '""', "1,2,3", "x\r"]
 
 
-def write_odd_tables(folder: Path, seed: int = 1, rows: int = 160) -> str:
-    """With ``rows=0`` every table is empty."""
+def write_odd_tables(folder: Path, seed: int = 1, rows: int = 160, extreme: bool = True) -> str:
+    """With ``rows=0`` every table is empty. Unless ``extreme``, all dates lie in recent years."""
+    days, times = (
+        [moment for moment in pool if extreme or moment.year in (2024, 2025)]
+        for pool in (DAYS, TIMES)
+    )
     chance = random.Random(seed)
 
     def draw(pools: Mapping[str, tuple[pa.DataType, Sequence]], **fixed: list) -> pa.Table:
@@ -71,14 +75,14 @@ def write_odd_tables(folder: Path, seed: int = 1, rows: int = 160) -> str:
         )
 
     def drifting_times(steps: Sequence[int]) -> list:
-        return [chance.choice([None, *TIMES[: 12 + 8 * step]]) for step in steps]
+        return [chance.choice([None, *times[: 12 + 8 * step]]) for step in steps]
 
-    key, text, time = (pa.int64(), IDS), (pa.string(), TEXTS), (pa.timestamp("us"), TIMES)
+    key, text, time = (pa.int64(), IDS), (pa.string(), TEXTS), (pa.timestamp("us"), times)
     person = {"id": key, "first_name": text, "last_name": text}
     order = {
         "id": (pa.int64(), [*IDS, *range(30, 90)]),
         "user_id": key,
-        "order_date": (pa.date32(), DAYS),
+        "order_date": (pa.date32(), days),
         "status": (pa.string(), STATUSES),
         "store_code": (pa.string(), ["S1", "S11", "s1", "", " "]),
         "receipt_no": (pa.int64(), [0, 200, 1200, *range(1, 12)]),
@@ -148,7 +152,7 @@ def write_odd_tables(folder: Path, seed: int = 1, rows: int = 160) -> str:
 
     tables = {
         "raw_customers": draw(person).slice(0, rows // 4),
-        "raw_orders": draw({**order, "note": text, "updated_at": (time[0], TIMES[:15])}),
+        "raw_orders": draw({**order, "note": text, "updated_at": (time[0], times[:15])}),
         "raw_payments": draw(
             {
                 "id": key,
@@ -164,7 +168,7 @@ def write_odd_tables(folder: Path, seed: int = 1, rows: int = 160) -> str:
                 "favorite_color": text,
                 "subscribed": (pa.bool_(), [True, False]),
                 "tenure": (pa.int32(), INTS),
-                "created_at": (time[0], TIMES[1:]),
+                "created_at": (time[0], times[1:]),
                 "birth_text": (pa.string(), BIRTH_TEXTS),
             }
         ),

@@ -69,7 +69,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""})
     for table in Path(folder).glob("*.parquet"):
         pattern = table / "*.parquet" if table.is_dir() else table
         connection.read_parquet(str(pattern)).create_view(table.stem)
@@ -105,26 +105,40 @@ def stop_at_every_step(
     From a stop on, no statement, insert or move of a file goes through, so not even ``finally``
     can tidy up. Returns what ``examine`` makes of the states that the trials leave behind.
     """
+    return _interrupt_each(start, work, lambda state, _: examine(state), for_good=True)
+
+
+def fail_at_every_step(
+    start: Callable[[], T], work: Callable[[T], object], examine: Callable[[T, bool], object]
+) -> set:
+    """Like ``stop_at_every_step``, but one change raises; ``examine`` learns if ``work`` did."""
+    return _interrupt_each(start, work, examine, for_good=False)
+
+
+def _interrupt_each(start: Callable, work: Callable, examine: Callable, for_good: bool) -> set:
     trial = threading.local()
 
     def mortal(method: Callable) -> Callable:
         def call(owner: object, subject: object, *args: object, **options: object) -> object:
             if not str(subject).lstrip().startswith(("SHOW", "DESCRIBE", "SELECT")):
                 trial.changes += 1
-                if trial.changes > trial.allowed:
+                if trial.changes > trial.allowed and for_good:
                     raise Stopped
+                if trial.changes == trial.allowed + 1:
+                    raise OSError(FAULT)
             return method(owner, subject, *args, **options)
 
         return call
 
     def run(allowed: float) -> tuple[int, object]:
         trial.changes, trial.allowed = 0, math.inf
-        state = start()
+        state, has_raised = start(), True
         trial.changes, trial.allowed = 0, allowed
-        with suppress(Stopped):
+        with suppress(Stopped if for_good else OSError):
             work(state)
+            has_raised = False
         changes, trial.allowed = trial.changes, math.inf
-        return changes, examine(state)
+        return changes, examine(state, has_raised)
 
     with (
         patch.object(SparkSession, "sql", mortal(SparkSession.sql)),

@@ -13,7 +13,7 @@ from tablewright.operators.incremental import delete_insert, drop_stale, merge
 from tablewright.operators.joins import matching_batch
 from tablewright.operators.rows import latest_per_key
 from tablewright.sizes import LARGE_TABLE_SETTING
-from tablewright.sources.batches import MOST_SCANS_OF_A_FEED, pending_batches
+from tablewright.sources.batches import pending_batches
 from tests.support import FAULT, bag, failing, settings
 
 KEYED = "shop string, number int, size int, note string"
@@ -110,7 +110,7 @@ def test_a_partition_that_only_gains_rows_keeps_its_files(warehouse, frame):
 
 
 @pytest.mark.parametrize("strategy", ["delete+insert", "merge"])
-def test_a_keyed_load_rewrites_only_the_partitions_that_it_touches(warehouse, frame, strategy):
+def test_a_keyed_load_rewrites_only_the_files_that_hold_a_match(warehouse, frame, strategy):
     table = warehouse["orders"]
     config = Incremental(key="id", strategy=strategy, partition_by=monthly("day"))
     load_incremental(table, frame(DATED, *YEAR), config)
@@ -119,10 +119,35 @@ def test_a_keyed_load_rewrites_only_the_partitions_that_it_touches(warehouse, fr
     for _ in range(2):
         load_incremental(table, frame(DATED, *batch), config)
         assert bag(table.read()) == bag([*YEAR[:10], YEAR[11], *batch])
-    assert len(before & set(table.read().inputFiles())) == 10
+    assert len(before & set(table.read().inputFiles())) == 11
     assert warehouse.all_names() == ["orders"]
 
 
+@pytest.mark.parametrize("ids", ["id", "xxhash64(id)"], ids=["dense", "hashed"])
+def test_a_one_row_batch_rewrites_one_file(spark, warehouse, ids):
+    table, config = warehouse["orders"], Incremental(key="id")
+    orders = spark.range(20_000).selectExpr(f"{ids} AS id", "md5(string(id)) AS note")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_incremental(table, orders, config)
+    before = set(table.read().inputFiles())
+    load_incremental(table, orders.limit(1).withColumn("note", F.lit("new")), config)
+    assert len(before) == 8 and len(before - set(table.read().inputFiles())) == 1
+    assert (table.read().count(), table.read().where("note = 'new'").count()) == (20_000, 1)
+
+
+@pytest.mark.parametrize("strategy", ["delete+insert", "merge"])
+def test_a_key_may_be_an_expression(warehouse, frame, strategy):
+    table, schema = warehouse["contacts"], "shop int, email string, seen int"
+    config = Incremental(key=("shop", "lower(trim(email))"), strategy=strategy, latest_by="seen")
+    first = frame(schema, (1, "A ", 1), (2, "a", 1), (1, None, 1), (1, "", 1))
+    load_incremental(table, first, config)
+    load_incremental(table, frame(schema, (1, "A", 2), (1, " a", 3), (1, None, 2)), config)
+    assert bag(table.read()) == bag([(1, " a", 3), (2, "a", 1), (1, None, 2), (1, "", 1)])
+    for key in ("phone", "lower(phone)", "lower(email"):
+        with pytest.raises(ConfigError, match="unknown key column"):
+            load_incremental(table, frame(schema), Incremental(key=key))
+
+
 def test_a_merged_row_stays_in_the_partition_of_its_protected_column(warehouse, frame):
     table = warehouse["orders"]
     config = Incremental(
@@ -223,16 +248,15 @@ def test_batches_are_offered_in_order_and_only_once(warehouse, frame):
     table, feed = warehouse["log"], frame("batch int", (10,), (-1,), (2,), (2,))
     batches = list(pending_batches(feed, "batch", table))
     assert [(batch.label, batch.size) for batch in batches] == [("-1", 1), ("2", 2), ("10", 1)]
-    table.store(batches[1].rows, properties=batches[1].progress)
+    table.store(feed.where("batch <= 2"), properties=batches[1].progress)
     assert [batch.label for batch in pending_batches(feed, "batch", table)] == ["10"]
     with pytest.raises(KeyViolation, match="no batch"):
         next(pending_batches(frame("batch int", (None,)), "batch", table))
 
 
-def test_a_long_backlog_is_split_so_that_each_batch_reads_only_its_own_files(warehouse, frame):
-    rows = [
-        (datetime(2024, 3, 10, 2, 30, 0, n // 2), n) for n in range(2 * MOST_SCANS_OF_A_FEED + 2)
-    ]
+@pytest.mark.parametrize("batches", [1, 4, 12])
+def test_a_feed_is_split_so_that_each_batch_reads_only_its_own_files(warehouse, frame, batches):
+    rows = [(datetime(2024, 3, 10, 2, 30, 0, n // 2), n) for n in range(2 * batches)]
     feed, taken = warehouse["feed"].store(frame("at timestamp_ntz, n int", *rows)), []
     for batch in pending_batches(feed, "at", warehouse["log"]):
         assert ["log__tw_stage" in name for name in batch.rows.inputFiles()] == [True]

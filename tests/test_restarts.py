@@ -1,5 +1,6 @@
 """Jobs end the same, whichever tasks were lost and wherever they were stopped."""
 
+import functools
 from datetime import date
 from fractions import Fraction
 
@@ -86,6 +87,20 @@ def test_a_stopped_audited_load_writes_the_same_ledger(spark, frame):
     stop_at_every_step(start, load, run_again)
 
 
+@pytest.mark.parametrize("batches", [4, 12])
+def test_a_fault_in_the_last_batch_holds_up_no_earlier_one(warehouse, frame, batches):
+    table, ledger = warehouse["orders"], warehouse["ledger"]
+    table.store(frame("id int"))
+    feed = frame("batch int, id int", *[(number, number) for number in range(1, batches + 1)])
+    poisoned = F.when(F.col("batch") == batches, F.raise_error(F.lit(FAULT))).otherwise(F.col("id"))
+    load = functools.partial(load_audited, table, ledger, feed, "batch", Incremental())
+    with pytest.raises(Exception, match=FAULT):
+        load(prepare=lambda rows: rows.withColumn("id", poisoned))
+    assert table.read().count() == ledger.read().count() == batches - 1
+    assert load().count() == batches
+    assert bag(table.read()) == bag(feed.select("id"))
+
+
 def test_a_gate_tolerates_exactly_its_share(warehouse, frame):
     feed = frame("batch int, id int", (1, 1), (1, -1), (2, -2), (2, -3), (2, 2), (3, 3))
     warehouse["orders"].store(frame("id int"))

@@ -7,7 +7,7 @@ from tablewright.jobs.models import relational
 from tablewright.jobs.projects import shop_models
 from tablewright.operators.incremental import delete_insert, merge
 from tablewright.operators.joins import lookup, matching, not_matching
-from tablewright.operators.ordering import number_rows
+from tablewright.operators.ordering import number_rows, running_total
 from tablewright.operators.rows import latest_per_key
 from tablewright.operators.skew import SALT, salt_hot_keys
 from tablewright.operators.snapshots import as_of
@@ -96,6 +96,23 @@ def test_no_salt_is_added_without_need_or_between_unlike_types(spark, skewed, wa
         assert salt_hot_keys(stored, stored, "key")[2] == ("key",)
 
 
+def test_a_merge_reads_whole_rows_once_and_keys_once_more(spark, warehouse):
+    rows = spark.range(9000).selectExpr("id", "md5(string(id)) AS payload")
+    target, batch = warehouse["target"].store(rows), warehouse["batch"].store(rows.limit(50))
+    with settings(spark, SMALL_CLUSTER):
+        plan = final_plan(merge(target, batch, "id"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and ".target[" in line]
+    assert sorted("payload" in scan for scan in scans) == [False, True]
+    assert plan.count("Exchange hashpartitioning") <= 5
+
+
+def test_a_hot_group_is_summed_by_many_tasks(skewed):
+    summed = running_total(skewed.select("id", "key"), "id", "id", "total", within="key")
+    assert largest_task_share(summed.where("total >= 0")) < 0.15
+    hot = summed.where("id % 3 = 0 AND id > 7").withColumn("steps", F.expr("id div 3"))
+    assert hot.where("total - 3 * steps * (steps + 1) / 2 != coalesce(key, 0)").isEmpty()
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
     plan = final_plan(latest_per_key(skewed, "key", "id"))
     assert "partial_max_by" in plan and "Window" not in plan

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright import ConfigError, KeyViolation, Snapshot, Warehouse, monthly, take_snapshot
+from tablewright.errors import StaleChanges
 from tablewright.functions.dates import timestamp_literal
 from tablewright.operators.snapshots import (
     ChangeRule,
@@ -84,6 +85,54 @@ def test_applying_a_change_set_gives_the_next_history(frame, extracts):
     assert bag(reviewed) == bag(next_history(second, history, rule, run_at))
 
 
+def test_a_change_set_can_be_replayed_but_not_applied_once_stale(warehouse, frame):
+    table, rule = warehouse["history"], Snapshot("id", updated_at="changed", hard_deletes=True)
+
+    def review(name, run_at, *rows):
+        found = change_set(frame(SOURCE, *rows), table.read(), rule, timestamp_literal(run_at))
+        return warehouse[name].store(found)
+
+    def apply(changes):
+        return bag(table.store(apply_changes(table.read(), changes, "id")))
+
+    take_snapshot(table, frame(SOURCE, (1, "a", JAN), (2, "a", JAN)), rule, JAN)
+    stale_update = review("stale_update", MAR, (1, "x", MAR), (2, "a", JAN))
+    stale_insert = review("stale_insert", MAR, (1, "a", JAN), (2, "a", JAN), (3, "x", JAN))
+    first = review("first", FEB, (1, "b", FEB), (3, "a", FEB))
+    assert apply(first) == apply(first)
+    for changes in (stale_update, stale_insert):
+        with pytest.raises(StaleChanges):
+            apply(changes)
+
+    second = review("second", APR, (1, "c", MAR), (2, "a", JAN))
+    assert apply(second) == apply(first) == apply(second)
+    assert versions(table, "id") == bag(
+        [(1, JAN, FEB), (1, FEB, MAR), (1, MAR, None), (2, JAN, FEB), (2, JAN, None), (3, FEB, APR)]
+    )
+
+
+def test_a_run_before_the_last_one_is_refused(warehouse, frame):
+    table, config = warehouse["history"], Snapshot("id", check="email")
+    take_snapshot(table, frame(SOURCE, (1, "a", None)), config, MAR)
+    late = frame(SOURCE, (1, "b", None))
+    with pytest.raises(StaleChanges, match="2024-03-01"):
+        take_snapshot(table, late, config, FEB)
+    with pytest.raises(Exception, match="the run is earlier"):
+        next_history(late, table.read(), config, timestamp_literal(FEB)).collect()
+    assert versions(table, "email") == bag([("a", MAR, None)])
+
+
+@pytest.mark.parametrize("changes_only", [False, True])
+def test_key_and_update_time_may_be_expressions(warehouse, frame, changes_only):
+    table, time = warehouse["history"], "coalesce(changed, TIMESTAMP_NTZ '2024-01-01')"
+    config = Snapshot("id || '-' || lower(email)", updated_at=time, changes_only=changes_only)
+    take_snapshot(table, frame(SOURCE, (1, "a", None), (1, "b", FEB)), config)
+    take_snapshot(table, frame(SOURCE, (1, "A", MAR), (1, "B", None)), config)
+    assert versions(table, "email") == bag([("a", JAN, MAR), ("A", MAR, None), ("b", FEB, None)])
+    newest = table.read().where("email = 'A'").first()
+    assert newest.scd_id == hashlib.md5(b"1-a|2024-03-01 00:00:00").hexdigest()
+
+
 def test_a_version_id_hashes_the_whole_key_and_the_start(warehouse, frame):
     table, long_key = warehouse["history"], "k" * 80
     rows = [(long_key, 1, datetime(2024, 3, 10, 2, 30, 0, 120000)), (long_key, 2, None)]

@@ -9,9 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablewright import ConfigError, Warehouse, monthly, ranges
-from tablewright.sizes import LARGE_TABLE_SETTING
-from tablewright.warehouse import if_large
-from tests.support import FAULT, bag, failing, settings, stop_at_every_step
+from tests.support import FAULT, bag, failing, stop_at_every_step
 
 DATED = "id int, day date"
 SIX_MONTHS = [(month, date(2024, month, 1)) for month in range(1, 7)] + [(7, None)]
@@ -47,8 +45,10 @@ def test_a_stopped_rebuild_recovers_to_the_old_or_the_new_table(spark, frame, la
         table.store(frame(DATED, *SIX_MONTHS[1:3]), layout, {"edition": "new"})
 
     def recovered_edition(table):
+        unrecovered = bag(table.read())
         edition = table.recover().properties["edition"]
         assert bag(table.read()) == bag(SIX_MONTHS[:2] if edition == "old" else SIX_MONTHS[1:3])
+        assert bag(table.read()) == unrecovered
         assert table.warehouse.all_names() == ["events"]
         return edition
 
@@ -86,7 +86,9 @@ def test_a_stopped_partition_rewrite_is_all_or_nothing(spark, frame):
         )
 
     def has_finished(table):
+        unrecovered = bag(table.read())
         finished = "moved" in table.recover().properties
+        assert bag(table.read()) == unrecovered
         assert bag(table.read()) == bag(SIX_MONTHS[1:6] + moved if finished else SIX_MONTHS)
         assert table.warehouse.all_names() == ["events"]
         return finished
@@ -104,7 +106,9 @@ def test_a_stopped_append_of_several_files_is_all_or_nothing(spark, frame):
         table.append(frame(DATED, *SIX_MONTHS[1:3]).repartitionByRange(2, "id"), {"added": "yes"})
 
     def has_finished(table):
+        unrecovered = bag(table.read())
         finished = "added" in table.recover().properties
+        assert bag(table.read()) == unrecovered
         assert bag(table.read()) == bag(SIX_MONTHS[: 3 if finished else 1])
         assert table.warehouse.all_names() == ["events"]
         return finished
@@ -116,6 +120,7 @@ def test_a_warehouse_may_lie_in_a_folder_with_an_awkward_name(spark, frame, tmp_
     table = Warehouse.open(spark, "awkward_place", str(tmp_path / "our tables é"))["events"]
     table.store(frame(DATED, *SIX_MONTHS[:2]), monthly("day"))
     table.append(frame(DATED, *SIX_MONTHS[1:3]))
+    table.compact()
     assert bag(table.read()) == bag(SIX_MONTHS[:2] + SIX_MONTHS[1:3])
 
 
@@ -245,11 +250,16 @@ def test_scratch_schemas_lie_in_the_shared_folder(spark, warehouse):
     assert Warehouse.scratch(spark).location() != warehouse.location()
 
 
-def test_only_large_inputs_are_partitioned(spark, frame):
-    rows = frame(DATED, *SIX_MONTHS)
-    assert if_large(rows, monthly("day")) == ()
-    with settings(spark, {LARGE_TABLE_SETTING: "1"}):
-        assert if_large(rows, monthly("day")) == (monthly("day"),)
+def test_sparse_ids_make_a_bounded_number_of_ranges(spark, warehouse):
+    hashed = spark.range(200).selectExpr("xxhash64(id) AS id")
+    assert len(warehouse["events"].store(hashed, ranges("id", 1000, most=8)).inputFiles()) == 8
+
+
+def test_many_files_are_exchanged_at_once(spark, warehouse):
+    table = warehouse["events"]
+    table.store(spark.range(0, 150, 1, 150))
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 and bag(table.read()) == bag(spark.range(150))
 
 
 def test_misuse_is_refused(warehouse, frame):
