@@ -5,6 +5,7 @@ from tablewright.errors import (
     ConfigError,
     KeyViolation,
     SchemaChangeError,
+    StaleChanges,
     TablewrightError,
 )
 from tablewright.materializations.checks import store_checks
@@ -40,6 +41,7 @@ from tablewright.plans import (
     build,
 )
 from tablewright.plans.folder import load_project
+from tablewright.plans.trial import try_changes
 from tablewright.session import build_session
 from tablewright.sources.csv import read_csv
 from tablewright.warehouse import Relation, Warehouse, monthly, ranges
@@ -65,6 +67,7 @@ __all__ = [
     "Singular",
     "Snapshot",
     "Source",
+    "StaleChanges",
     "Summary",
     "Table",
     "TablewrightError",
@@ -84,4 +87,5 @@ __all__ = [
     "run_checks",
     "store_checks",
     "take_snapshot",
+    "try_changes",
 ]

@@ -12,10 +12,11 @@ from tablewright.errors import ConfigError, TablewrightError
 from tablewright.jobs import find_jobs
 from tablewright.operators.diff import count_differences
 from tablewright.plans.build import BuildResult, build, check
-from tablewright.plans.catalog import catalog
+from tablewright.plans.catalog import catalog_of_schemas
 from tablewright.plans.folder import load_project
 from tablewright.session import build_session
 from tablewright.warehouse import Warehouse
+from tablewright.warehouse.partitioning import without_derived
 
 EXIT_OK, EXIT_FINDINGS, EXIT_MISUSE = 0, 1, 2
 
@@ -55,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--no-checks", action="store_true")
     command.add_argument("--run-at", help="the UTC time that snapshots record; by default now")
     command.add_argument("--threads", type=int, default=4, help="models to build side by side")
+    command.add_argument("--defer-to", metavar="SCHEMA", help="read unselected models from there")
     command.set_defaults(run=_build)
 
     command = commands.add_parser("test", parents=[project], help="test what is already built")
@@ -68,13 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", help="a new Parquet folder for the result, else it is shown")
     command.set_defaults(run=_run_job)
 
-    command = commands.add_parser("catalog", parents=[session], help="profile a schema's columns")
-    command.add_argument("schema")
+    command = commands.add_parser("catalog", parents=[session], help="profile schemas' columns")
+    command.add_argument("schemas", nargs="+")
     command.set_defaults(run=_catalog)
 
     command = commands.add_parser("diff", parents=[session], help="compare the rows of two tables")
     command.add_argument("left")
     command.add_argument("right")
+    command.add_argument("--columns", nargs="+", help="by default all, which must then agree")
     command.set_defaults(run=_diff)
     return parser
 
@@ -103,6 +106,7 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
         run_at=arguments.run_at,
         with_checks=not arguments.no_checks,
         threads=arguments.threads,
+        defer_to=arguments.defer_to and _existing_warehouse(spark, arguments.defer_to),
     )
     return _report(result)
 
@@ -134,12 +138,14 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    _show(catalog(_existing_warehouse(spark, arguments.schema), estimate_distinct=True))
+    schemas = [_existing_warehouse(spark, schema) for schema in arguments.schemas]
+    _show(catalog_of_schemas(schemas, estimate_distinct=True))
     return EXIT_OK
 
 
 def _diff(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    (counts,) = _show(count_differences(spark.table(arguments.left), spark.table(arguments.right)))
+    left, right = (without_derived(spark.table(name)) for name in (arguments.left, arguments.right))
+    (counts,) = _show(count_differences(left, right, arguments.columns))
     return EXIT_FINDINGS if counts.mismatched_rows else EXIT_OK
 
 

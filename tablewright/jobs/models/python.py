@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import longest, words
 from tablewright.jobs.conventions import RETURN_STATUSES
 from tablewright.operators.joins import lookup
-from tablewright.operators.python_steps import map_frames, map_series
+from tablewright.operators.python_steps import map_frames, map_groups, map_series
 from tablewright.plans import Ephemeral, Model, Project, Source, build
 from tablewright.sources.tables import table_path
 from tablewright.warehouse import Warehouse
@@ -22,6 +22,10 @@ from tablewright.warehouse import Warehouse
 NEWEST_GAP_WEIGHT = 0.3
 EARLIER_GAPS_WEIGHT = 0.7
 
+SEASON_DAYS = 7
+LAST_WEEK_WEIGHT = 0.3
+EARLIER_WEEKS_WEIGHT = 0.7
+
 RISK_FEATURES = ("item_total", "has_coupon", "is_online")
 # A segment's own return rate outweighs the fitted curve once it has this many settled orders.
 CURVE_WEIGHT_IN_ORDERS = 20
@@ -48,6 +52,13 @@ def ordering_rhythms(
     return _build(spark, data_dir, warehouse, Model("customer_rhythms", customer_rhythms))
 
 
+def store_order_forecasts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store every store's orders by day, with a forecast up to a week past its last order."""
+    return _build(spark, data_dir, warehouse, Model("store_forecasts", store_forecasts))
+
+
 def return_risk_scores(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -111,6 +122,33 @@ def rhythm(
     return sum(orders), len(days), statistics.median(gaps), smoothed
 
 
+def store_forecasts(raw_orders: DataFrame) -> DataFrame:
+    """Orders are counted by day first, so a store's frame follows the calendar and not its size."""
+    daily = (
+        raw_orders.where("order_date IS NOT NULL")
+        .groupBy("store_code", F.unix_date("order_date").alias("day"))
+        .agg(F.count("*").alias("order_count"))
+    )
+    schema = "day int, order_count bigint, forecast double"
+    return map_groups(daily, "store_code", weekly_forecast, schema).selectExpr(
+        "store_code", "date_from_unix_date(day) AS metric_day", "order_count", "forecast"
+    )
+
+
+def weekly_forecast(store: pd.DataFrame) -> pd.DataFrame:
+    """Fill one store's quiet days, and forecast each weekday by smoothing its earlier counts."""
+    first, last = store["day"].min(), store["day"].max()
+    counts = store.set_index("day")["order_count"].reindex(range(first, last + 1), fill_value=0)
+    forecasts: list[float | None] = [None] * SEASON_DAYS
+    for count in counts:
+        expected = forecasts[-SEASON_DAYS]
+        if expected is not None:
+            count = LAST_WEEK_WEIGHT * count + EARLIER_WEEKS_WEIGHT * expected
+        forecasts.append(count)
+    days = pd.RangeIndex(first, last + SEASON_DAYS + 1, name="day")
+    return counts.astype("Int64").reindex(days).reset_index().assign(forecast=forecasts)
+
+
 def order_features(raw_orders: DataFrame) -> DataFrame:
     status = F.col("status")
     return raw_orders.select(

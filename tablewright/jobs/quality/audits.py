@@ -7,12 +7,28 @@ from tablewright.jobs.projects.shop_models import STAGING_QUERIES
 from tablewright.operators.diff import count_differences, differences_by_key
 from tablewright.operators.profile import profile_columns
 from tablewright.operators.rows import stack_labelled
-from tablewright.plans.catalog import catalog
+from tablewright.plans.catalog import catalog, catalog_of_schemas
 from tablewright.sources.tables import read_table, table_path
 from tablewright.warehouse import Warehouse
 
 CATALOGED_TABLES = ("raw_customers", "raw_orders", "raw_payments", "raw_users", "people")
 LARGE_TABLES = ("raw_orders", "raw_payments", "user_extracts")
+CATALOG_COLUMNS = (
+    "table_name",
+    "column_name",
+    "table_type",
+    "column_index",
+    "column_type",
+    "row_count",
+    "null_count",
+)
+
+# The tables of each schema, and the raw table behind each.
+LAYERS = {
+    "raw": {"customers": "raw_customers", "orders": "raw_orders", "payments": "raw_payments"},
+    "reporting": {"customers": "raw_users"},
+    "raw_old": {"customers": "people"},
+}
 
 
 def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +66,31 @@ def raw_layer_catalog(
         warehouse[name].attach(table_path(data_dir, name))
     staging = STAGING_QUERIES["stg_orders"].format(raw_orders=warehouse["raw_orders"].sql_name)
     warehouse["stg_orders"].store_view(staging)
-    return catalog(warehouse).select(
-        "table_name",
-        "column_name",
-        "table_type",
-        "column_index",
-        "column_type",
-        "row_count",
-        "null_count",
+    return catalog(warehouse).select(*CATALOG_COLUMNS)
+
+
+def layered_catalog(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Catalog the raw and the reporting schema together, though their relations share names.
+
+    A retired schema is not asked for, and one that was never created is, without harm.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    layers = {name: warehouse.sibling(name) for name in LAYERS}
+    for name, tables in LAYERS.items():
+        for table, source in tables.items():
+            layers[name][table].attach(table_path(data_dir, source))
+    layers["reporting"]["orders"].store_view(
+        f"""
+        SELECT id AS order_id, user_id AS customer_id, order_date
+        FROM {layers["raw"]["orders"].sql_name}
+        WHERE status = 'completed'
+        """
     )
+    layers["absent"] = Warehouse(spark, f"{warehouse.schema}_absent")
+    chosen = {name: layers[name] for name in ("raw", "reporting", "absent")}
+    return catalog_of_schemas(chosen).select("table_schema", *CATALOG_COLUMNS)
 
 
 def distinct_value_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

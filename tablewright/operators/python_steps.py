@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.names import Names, as_names, columns
+from tablewright.names import Names, as_names, columns, without
 
 # Models are built side by side, and cloudpickle has one registry for the whole process.
 _packing = threading.Lock()
@@ -30,6 +30,28 @@ def map_frames(
     return rows.mapInPandas(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: Names, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Turn each key's rows, as one frame in any order, into a frame of any length.
+
+    The function sees and returns only the other columns; the key, which may be null, is put in
+    front of ``schema``. A group is held in memory, so aggregate the input to a bounded grain first.
+    """
+    key, packed = as_names(key), _pack(function)
+    values, returned = without(rows.columns, key), StructType.fromDDL(schema)
+    output = StructType(rows.select(columns(key)).schema.fields + returned.fields)
+    arrow_returned, arrow_output = to_arrow_schema(returned), to_arrow_schema(output)
+
+    def run(group: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
+        frame = cloudpickle.loads(packed)(own.select(values).to_pandas())
+        result = pa.Table.from_pandas(frame, arrow_returned, preserve_index=False)
+        repeated_key = [pa.repeat(part, len(result)) for part in group]
+        return pa.table([*repeated_key, *result.columns], schema=arrow_output)
+
+    return rows.groupBy(columns(key)).applyInArrow(run, output)
+
+
 def map_series(
     points: DataFrame,
     key: Names,

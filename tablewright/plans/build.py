@@ -95,15 +95,18 @@ def build(
     run_at: datetime | str | None = None,
     with_checks: bool = True,
     threads: int = 4,
+    defer_to: Warehouse | None = None,
 ) -> BuildResult:
     """Build the selected nodes, by default all; the others are read as they were last stored.
 
     Nodes that do not depend on each other are submitted to Spark side by side. A node that fails
     keeps its previous relation, and only what depends on it is skipped. All snapshots of a run
-    share ``run_at``, and a full refresh never discards their history.
+    share ``run_at``, and a full refresh never discards their history. With ``defer_to``, the nodes
+    that are not selected are read from that warehouse, which is not written to.
     """
     chosen = _choose(project, select, exclude)
-    resolver, run_at = Resolver(project, warehouse), run_at or datetime.now(UTC)
+    elsewhere = dict.fromkeys(project.nodes.keys() - chosen, defer_to or warehouse)
+    resolver, run_at = Resolver(project, warehouse, elsewhere), run_at or datetime.now(UTC)
     futures: dict[str, Future[Outcome]] = {}
 
     def attempt(name: str) -> Outcome:

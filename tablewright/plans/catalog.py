@@ -1,13 +1,14 @@
 """The catalog of a warehouse: every column of every table and view, with its counts."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
+from tablewright.names import quote
 from tablewright.operators.profile import profile_columns
-from tablewright.operators.rows import stack
+from tablewright.operators.rows import one_row, stack, stack_labelled
 from tablewright.warehouse import Warehouse
 
 CATALOG_TABLE = "column_catalog"
@@ -21,14 +22,37 @@ def catalog(
     if not relations:
         raise ConfigError(f"schema {warehouse.schema} has nothing to catalog")
     return stack(
-        profile_columns(relation.read(), estimate_distinct=estimate_distinct).select(
-            F.lit(relation.name).alias("table_name"),
-            F.lit(relation.describe().kind).alias("table_type"),
-            "*",
-        )
+        _entries(relation.read(), relation.name, relation.describe().kind, estimate_distinct)
         for relation in relations
     )
 
 
+def catalog_of_schemas(
+    schemas: Iterable[Warehouse] | Mapping[str, Warehouse], *, estimate_distinct: bool = False
+) -> DataFrame:
+    """One ``catalog`` of several schemas, told apart by ``table_schema``.
+
+    That is a schema's own name, or its key in a mapping. One that is missing or empty gives no row.
+    """
+    named = schemas if isinstance(schemas, Mapping) else {w.schema: w for w in schemas}
+    if not named:
+        raise ConfigError("name at least one schema to catalog")
+    spark = next(iter(named.values())).spark
+    catalogs = {
+        name: catalog(warehouse, estimate_distinct=estimate_distinct)
+        for name, warehouse in named.items()
+        if spark.catalog.databaseExists(quote(warehouse.schema)) and warehouse.names()
+    }
+    if not catalogs:
+        blank = _entries(one_row(spark, blank=0), "", "", estimate_distinct)
+        return stack_labelled("table_schema", {"": blank}).limit(0)
+    return stack_labelled("table_schema", catalogs)
+
+
 def store_catalog(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     return warehouse[CATALOG_TABLE].store(catalog(warehouse, names).hint("rebalance"))
+
+
+def _entries(rows: DataFrame, name: str, kind: str, estimate_distinct: bool) -> DataFrame:
+    profile = profile_columns(rows, estimate_distinct=estimate_distinct)
+    return profile.select(F.lit(name).alias("table_name"), F.lit(kind).alias("table_type"), "*")

@@ -3,6 +3,7 @@
 import re
 import threading
 import uuid
+from collections.abc import Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from tablewright.plans.project import (
     Source,
     fill_placeholders,
 )
-from tablewright.warehouse import Warehouse
+from tablewright.warehouse import Relation, Warehouse
 
 
 def is_stored(node: Node) -> bool:
@@ -34,12 +35,18 @@ def is_stored(node: Node) -> bool:
 
 
 class Resolver:
-    """Finds the rows behind the names of one project in one warehouse."""
-
-    def __init__(self, project: Project, warehouse: Warehouse):
+    """Finds the rows behind the names of one project: in its warehouse, unless ``elsewhere``."""
+
+    def __init__(
+        self,
+        project: Project,
+        warehouse: Warehouse,
+        elsewhere: Mapping[str, Warehouse] | None = None,
+    ):
         self.project = project
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self._elsewhere = elsewhere or {}
         self._files: dict[str, DataFrame] = {}
         self._functions: dict[str, str] = {}
         self._defining = threading.RLock()
@@ -47,7 +54,7 @@ class Resolver:
     def read(self, name: str) -> DataFrame:
         node = self.project.nodes[name]
         if is_stored(node):
-            return self.warehouse[name].read()
+            return self._stored(name).read()
         if isinstance(node, Model):
             return self.evaluate(node)
         if isinstance(node, Macro):
@@ -79,10 +86,13 @@ class Resolver:
         """The model's SQL with every input written out, so that any later session can run it."""
         return fill_placeholders(model.query, self._lasting_name).strip().removesuffix(";")
 
+    def _stored(self, name: str) -> Relation:
+        return self._elsewhere.get(name, self.warehouse)[name]
+
     def _lasting_name(self, name: str) -> str:
         node = self.project.nodes.get(name)
         if node is not None and is_stored(node):
-            return self.warehouse[name].sql_rows()
+            return self._stored(name).sql_rows()
         if isinstance(node, Macro):
             return self._function(node)
         if isinstance(node, Source) and node.rows is None:

@@ -11,14 +11,17 @@ import tablewright.jobs
 from tablewright.jobs import expected_sql, find_jobs
 from tablewright.jobs.history import snapshots
 from tablewright.jobs.loads import incremental
+from tablewright.jobs.models import python
 from tablewright.sizes import LARGE_TABLE_SETTING
 from tests.odd_tables import write_odd_tables
 from tests.support import SIDE_BY_SIDE, assert_matches_sql, data_dir
 
 JOBS = [job for job in find_jobs().values() if expected_sql(job)]
+# These give a row for every day between the first and the last, so millennia would be too many.
+DAILY = (snapshots.daily_order_backlog, python.store_order_forecasts)
 CASES = {
     **{f"{job.__name__} on the shop tables": (job, "shop") for job in JOBS},
-    **{f"{job.__name__} on odd rows in large layouts": (job, "odd") for job in JOBS},
+    **{f"{job.__name__} on odd rows": (job, "recent" if job in DAILY else "odd") for job in JOBS},
     **{f"{job.__name__} on empty tables": (job, "empty") for job in JOBS},
 }
 
@@ -26,11 +29,13 @@ CASES = {
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_dir, tmp_path_factory):
     """Start every selected case; each test then waits for its own."""
-    always_partitioning = spark.newSession()
-    always_partitioning.conf.set(LARGE_TABLE_SETTING, "0")
+    planning_large = spark.newSession()
+    planning_large.conf.set(LARGE_TABLE_SETTING, "0")
+    recent = write_odd_tables(tmp_path_factory.mktemp("recent_tables"), extreme=False)
     inputs = {
         "shop": (spark, data_dir("sf0.001")),
-        "odd": (always_partitioning, odd_dir),
+        "odd": (planning_large, odd_dir),
+        "recent": (planning_large, recent),
         "empty": (spark, write_odd_tables(tmp_path_factory.mktemp("empty_tables"), rows=0)),
     }
 
