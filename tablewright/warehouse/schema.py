@@ -44,7 +44,8 @@ class Warehouse:
 
     def all_names(self, prefix: str = "") -> list[str]:
         listing = self.spark.sql(f"SHOW TABLES IN {quote(self.schema)} LIKE '{prefix}*'")
-        return sorted(row.tableName for row in listing.collect() if not row.isTemporary)
+        # A temporary view has no namespace. If it is dropped meanwhile, isTemporary is false.
+        return sorted(row.tableName for row in listing.collect() if row.namespace)
 
     def location(self) -> str:
         return self.spark.catalog.getDatabase(quote(self.schema)).locationUri
