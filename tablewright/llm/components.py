@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` has the same two columns, each link pointing from its larger end to its smaller. In
     every round, links skip ahead to their target's own target, which halves long paths, and each
-    task replaces its share by stars. So a hub's links never have to meet in one task.
+    task replaces its share by stars. So a hub's links never have to meet in one task. A share is
+    about ``links_per_task``; the larger it is, the fewer rounds are needed.
     """
     contract = functools.partial(_contract, most_links=links_per_task)
     with Scratch(links.sparkSession) as scratch:
@@ -31,8 +32,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             shortened = (
                 lookup(links, ahead, "root")
                 .select("node", F.coalesce("ahead", "root").alias("root"))
-                .repartitionByRange(parts_for(links.count(), links_per_task), "node")
+                .repartition("node")
                 .distinct()
+                .coalesce(parts_for(links.count(), links_per_task))
                 .sortWithinPartitions("node")
             )
             links = scratch.stage(map_batches(shortened, contract, LINKS))
