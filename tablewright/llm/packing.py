@@ -6,16 +6,17 @@ A piece longer than half a sequence opens one of its own. The others are placed
 2. Every range is swept by its own task. A piece's successor, the tightest gap that holds it, is the
    nearest open gap before it. The task learns which gaps are still open on reaching its range from
    the number of rows of each size, so no task waits for another.
-3. Pieces that want the same gap are served by rank, and the rest move on to the next one.
+3. Pieces that want the same gap are served by rank, and the rest move on to the next one. A piece
+   whose best fit is what others leave of a gap in this round waits for it.
 4. Gaps shrink by what they took, and are sorted into their new places in the next round.
 
-A round opens only as many empty sequences as any way of finishing would need. A gap takes pieces
-until less than half of it is left, so a few rounds suffice even if all pieces are tiny.
+So the rounds pack as tightly as best-fit decreasing does piece by piece. A gap takes pieces until
+less than half of it is left, so a few rounds suffice even if all pieces are tiny.
 """
 
 import functools
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,13 +52,17 @@ _SWEPT = pa.schema(
     }
 )
 
+# How many rows there are of each size, as gaps (false) and as pieces (true).
+Runs = Counter[tuple[int, bool]]
 
-class Run(NamedTuple):
-    """Neighbours in the sorted order that are all gaps, or all pieces, of one size."""
 
-    size: int
-    is_piece: bool
+class _Gaps(NamedTuple):
+    """Gaps of one room and consecutive ranks. Unless ready, they only arise in this round."""
+
+    room: int
+    first: int
     rows: int
+    is_ready: bool
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -143,19 +148,15 @@ def _sweep(state: DataFrame, capacity: int, ranges: int) -> DataFrame:
     """
     descending = state.withColumn("order", -F.col("size"))
     ordered = sorted_into_ranges(descending, ("order", "is_piece", "key"), ranges)
-    range_rows, run_rows = np.zeros(ordered.rdd.getNumPartitions(), np.int64), Counter()
-    counts = ordered.groupBy(RANGE, "order", "is_piece").count()
-    for index, order, is_piece, rows in counts.collect():
+    range_rows, runs = np.zeros(ordered.rdd.getNumPartitions(), np.int64), Counter()
+    for index, size, is_piece, rows in ordered.groupBy(RANGE, "size", "is_piece").count().collect():
         range_rows[index] += rows
-        run_rows[order, is_piece] += rows
-    runs = [Run(-order, is_piece, rows) for (order, is_piece), rows in sorted(run_rows.items())]
+        runs[size, is_piece] += rows
     sweep = functools.partial(_sweep_range, bounds_of(range_rows), runs, capacity)
     return map_batches(ordered, sweep, _SWEPT)
 
 
-def _sweep_range(
-    range_starts: np.ndarray, runs: Sequence[Run], capacity: int, batches: Batches
-) -> Batches:
+def _sweep_range(range_starts: np.ndarray, runs: Runs, capacity: int, batches: Batches) -> Batches:
     grants, reached = _successors(runs, capacity), [(-1, 0, 0, capacity)]
     for batch in filter(len, batches):
         ranks = range_starts[batch[RANGE].to_numpy()] + batch[PLACE].to_numpy()
@@ -172,40 +173,33 @@ def _sweep_range(
         yield pa.record_batch(columns, schema=_SWEPT)
 
 
-def _successors(runs: Sequence[Run], capacity: int) -> Iterator[tuple[int, int, int, int]]:
+def _successors(runs: Runs, capacity: int) -> Iterator[tuple[int, int, int, int]]:
     """Sweep from the largest size down, with the open gaps on a stack and the tightest on top.
 
     Gives ``(first_piece, served, first_gap, room)``: that many pieces, from that rank on, fill gaps
-    of that room one after the other. The empty sequences of this round have negative ranks.
+    of that room one after the other. Pieces that fit nowhere open sequences of negative rank.
     """
-    fresh = _sequences_to_open(runs, capacity)
-    open_gaps = [(capacity, -fresh, fresh)] if fresh else []
-    end = 0
-    for size, is_piece, rows in runs:
-        rank, end = end, end + rows
-        if not is_piece:
-            open_gaps.append((size, rank, rows))
-            continue
-        while rank < end and open_gaps:
-            room, first_gap, gaps = open_gaps.pop()
-            served = min(end - rank, gaps * (room // size))
-            yield rank, served, first_gap, room
+    open_gaps: list[_Gaps] = []
+    leftovers, opened, end = Counter(), 0, 0
+    for size in range(capacity - 1, 0, -1):
+        coming = _Gaps(size, 0, leftovers[size], is_ready=False)
+        present = _Gaps(size, end, runs[size, False], is_ready=True)
+        open_gaps += [gaps for gaps in (coming, present) if gaps.rows]
+        rank = end + present.rows
+        end = rank + runs[size, True]
+        while rank < end:
+            if not open_gaps:
+                needed = -(-(end - rank) // (capacity // size))
+                opened += needed
+                open_gaps.append(_Gaps(capacity, -opened, needed, is_ready=True))
+            room, first, rows, is_ready = open_gaps.pop()
+            served = min(end - rank, rows * (room // size))
+            if is_ready:
+                yield rank, served, first, room
             rank += served
             filled, in_last = divmod(served, room // size)
-            if (touched := filled + (in_last > 0)) < gaps:
-                open_gaps.append((room, first_gap + touched, gaps - touched))
+            leftovers[room % size] += filled
+            if (touched := filled + (in_last > 0)) < rows:
+                open_gaps.append(_Gaps(room, first + touched, rows - touched, is_ready))
             if in_last:
-                open_gaps.append((room - in_last * size, first_gap + filled, 1))
-
-
-def _sequences_to_open(runs: Sequence[Run], capacity: int) -> int:
-    """A lower bound: pieces from any size up need both room and slots in gaps from that size up."""
-    sizes, is_piece, rows = np.array(runs, np.int64).reshape(-1, 3).T
-    pieces, gaps = rows * is_piece, rows * (1 - is_piece)
-    excess_tokens, pieces_so_far = np.cumsum((pieces - gaps) * sizes), np.cumsum(pieces)
-    needed = 0
-    for at in np.flatnonzero(is_piece):
-        excess_pieces = pieces_so_far[at] - gaps[:at] @ (sizes[:at] // sizes[at])
-        by_slots = -(-excess_pieces // (capacity // sizes[at]))
-        needed = max(needed, by_slots, -(-excess_tokens[at] // capacity))
-    return int(needed)
+                open_gaps.append(_Gaps(room - in_last * size, first + filled, 1, is_ready))

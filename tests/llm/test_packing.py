@@ -17,6 +17,7 @@ CHANCE = random.Random(0)
 LENGTHS = {
     "uniform": [CHANCE.randint(1, 1024) for _ in range(3000)],
     "mostly short": [min(1024, 1 + int(CHANCE.lognormvariate(5, 0.8))) for _ in range(3000)],
+    "no fillers": [CHANCE.randint(100, 400) for _ in range(3000)],
     "thirds": [CHANCE.randint(250, 520) for _ in range(1500)],
     "a flood of single tokens": [1] * 20_000 + [600] * 10,
     "all different and tiny": list(range(1, 45)),
@@ -51,11 +52,11 @@ def plain_pieces(rows, plain_ids, capacity):
 
 
 @pytest.mark.parametrize("case", LENGTHS)
-def test_rounds_pack_about_as_well_as_one_piece_at_a_time(frame, case):
+def test_rounds_pack_as_well_as_one_piece_at_a_time(frame, case):
     pieces = frame("id int, length int", *enumerate(LENGTHS[case]))
     rows = best_fit(pieces, 1024, rows_per_range=2000).collect()
     assert bag([row[:2] for row in rows]) == bag(pieces)
-    assert count_sound_sequences(rows, 1024) <= 1.005 * sequential_best_fit(LENGTHS[case], 1024)
+    assert count_sound_sequences(rows, 1024) <= sequential_best_fit(LENGTHS[case], 1024)
 
 
 def test_a_piece_takes_the_tightest_gap_and_the_longer_one_wins_it(frame):
@@ -88,4 +89,4 @@ def test_the_report(spark, plain_ids):
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(docs, plain_ids, 1024)]
     assert bag([row[:5] for row in rows]) == bag(expected)
     best = sequential_best_fit([row.length for row in rows], 1024)
-    assert count_sound_sequences(rows, 1024) <= 1.002 * best
+    assert count_sound_sequences(rows, 1024) <= best
