@@ -18,6 +18,7 @@ from tablewright.errors import ConfigError
 from tablewright.llm.arrays import bounds_of, flatten, run_bounds
 from tablewright.llm.automaton import SEPARATOR, START, Automaton
 from tablewright.llm.batches import per_text
+from tablewright.names import column
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -80,15 +81,23 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = RULES, placeholder: str = "[SECRET]"
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = RULES,
+    *,
+    placeholder: str = "[SECRET]",
+    length_column: str | None = None,
 ) -> DataFrame:
     """Replace each secret in ``text`` by the placeholder; overlapping ones share one.
 
-    All rows and columns are kept, and a text without secrets, a null one too, stays as it is.
+    All rows and columns are kept, and a row without secrets, one with a null text too, stays as it
+    is. Where a text changes, ``length_column`` is set to its new number of characters.
     """
     scanner = Scanner(rules)
     redacted = per_text(docs, lambda texts: scanner.redacted(texts, placeholder), pa.string())
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    changes = {"text": F.coalesce(redacted, "text")}
+    if length_column:
+        changes[length_column] = F.coalesce(F.length(redacted), column(length_column))
+    return docs.withColumns(changes)
 
 
 class Scanner:

@@ -101,6 +101,12 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(frame):
     assert find_secrets(redacted).where("size(secrets) > 0").isEmpty()
 
 
+def test_only_a_redacted_text_is_counted_again(frame):
+    docs = frame("text string, size bigint", ("token=abcdefghij", 16), ("plain", None), (None, 3))
+    redacted = redact_secrets(docs, length_column="size")
+    assert bag(redacted) == bag([("token=[SECRET]", 14), ("plain", None), (None, 3)])
+
+
 def test_odd_rows(odd_docs):
     assert [row.secrets for row in find_secrets(odd_docs).collect()] == [[]] * len(odd_documents())
     redacted = redact_secrets(odd_docs)
