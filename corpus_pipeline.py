@@ -36,11 +36,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact every secret and count ``n_chars`` again. No row goes, and a null text stays null."""
-    redacted = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Redact every secret, and correct ``n_chars`` with it. All other rows stay as they are."""
+    return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
