@@ -11,7 +11,6 @@ passes through all of them.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.llm import jobs
 from tablewright.llm.mixing import mix_sources
