@@ -51,6 +51,14 @@ def map_batches(
     return rows.mapInArrow(lambda batches: function(batches), from_arrow_schema(schema))
 
 
+def map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """Call ``function`` with the rows of each ``key``. The caller bounds their size."""
+    ship_library(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(lambda group: function(group), from_arrow_schema(schema))
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,

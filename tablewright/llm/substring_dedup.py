@@ -13,7 +13,7 @@ against the blocks that come before it, and its long factors are the duplicate s
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from tablewright.llm.batches import (
     in_slices,
     map_batches,
     map_cogroups,
+    map_groups,
 )
 from tablewright.llm.hashing import hash_together, scramble
 from tablewright.llm.staging import parts_for, releasing_shuffles, stage
@@ -44,10 +45,10 @@ _BLOCK_CYCLE = 1 << _BLOCK_BITS
 _GROUPS_PER_BUCKET = 3
 _AFTER_ALL_IDS = np.iinfo(np.int64).max
 
-_INDEX = pa.schema(
-    {"bucket": pa.int64(), "entries": pa.list_(pa.int64()), "holders": pa.list_(pa.int64())}
-)
+_NUMBERS = pa.list_(pa.int64())
+_INDEX = pa.schema({"bucket": pa.int64(), "entries": _NUMBERS, "holders": _NUMBERS})
 _NEEDS = pa.schema({"reader": pa.int64(), "rank": pa.int64(), "block": pa.int64()})
+_ANSWERS = pa.schema({"bucket": pa.int64(), **dict.fromkeys(_NEEDS.names, _NUMBERS)})
 _BLOCKS = pa.schema(
     {"rank": pa.int64(), "block": pa.int64(), "start": pa.int64(), "text": pa.string()}
 )
@@ -113,11 +114,11 @@ def _needed_blocks(
         for part in in_slices(batches, slice_bytes):
             yield _index_blocks(part.sort_by("rank"), min_words, block_words, buckets)
 
-    return (
-        map_batches(texts.select("rank", "text"), index, _INDEX)
-        .groupBy("bucket")
-        .applyInArrow(_refer_to_earliest, "reader bigint, rank bigint, block bigint")
-    )
+    entries = map_batches(texts.select("rank", "text"), index, _INDEX)
+    refer = functools.partial(_refer_to_earliest, buckets=buckets)
+    # A block's windows lie in many buckets, which all give the same answer. These meet by reader.
+    answers = map_groups(entries, "bucket", refer, _ANSWERS)
+    return map_groups(answers, "bucket", lambda own: _distinct_rows(_unpacked(own)), _NEEDS)
 
 
 def _index_blocks(
@@ -138,18 +139,13 @@ def _index_blocks(
 
     hashes = np.concatenate([windows.hashes[new], meetings, meetings])
     entered = np.concatenate([new, later[chosen], first[later[chosen]]])
-    bucket = (scramble(hashes) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket, entered = bucket[order], entered[order]
-    entries = hashes[order].view(np.int64) << _BLOCK_BITS | blocks[entered] & _BLOCK_CYCLE - 1
-    rows = run_bounds(bucket)
-    lists = [pa.ListArray.from_arrays(rows, values) for values in (entries, holders[entered])]
-    return pa.record_batch([bucket[rows[:-1]].astype(np.int64), *lists], schema=_INDEX)
+    entries = hashes.view(np.int64) << _BLOCK_BITS | blocks[entered] & _BLOCK_CYCLE - 1
+    return _packed_by_bucket(hashes, buckets, [entries, holders[entered]], _INDEX)
 
 
-def _refer_to_earliest(bucket: pa.Table) -> pa.Table:
+def _refer_to_earliest(bucket: pa.Table, buckets: int) -> pa.Table:
     """Refer every holder of a window to the block of its earliest holder."""
-    entries, holders = (pc.list_flatten(bucket[name]).to_numpy() for name in ("entries", "holders"))
+    entries, holders = (values.to_numpy() for values in _unpacked(bucket).columns)
     order = np.argsort(entries)
     sizes = np.diff(run_bounds(entries[order] >> _BLOCK_BITS))
     shared, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
@@ -159,7 +155,28 @@ def _refer_to_earliest(bucket: pa.Table) -> pa.Table:
     own_blocks = np.where(readers == sources, entries[shared] & _BLOCK_CYCLE - 1, _BLOCK_CYCLE)
     blocks = np.repeat(np.minimum.reduceat(own_blocks, starts), sizes)
     needs = pa.table([readers, sources, blocks], schema=_NEEDS).filter(readers != sources)
-    return needs.group_by(_NEEDS.names, use_threads=False).aggregate([])
+    columns = [values.to_numpy() for values in _distinct_rows(needs).sort_by("reader").columns]
+    return pa.Table.from_batches([_packed_by_bucket(columns[0], buckets, columns, _ANSWERS)])
+
+
+def _packed_by_bucket(
+    keys: np.ndarray, buckets: int, columns: Sequence[np.ndarray], schema: pa.Schema
+) -> pa.RecordBatch:
+    """One row of lists for each key's bucket, which shuffles far more cheaply than a row each."""
+    bucket = (scramble(keys) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    rows = run_bounds(bucket[order])
+    lists = [pa.ListArray.from_arrays(rows, values[order]) for values in columns]
+    return pa.record_batch([bucket[order[rows[:-1]]].astype(np.int64), *lists], schema=schema)
+
+
+def _unpacked(bucket: pa.Table) -> pa.Table:
+    lists = bucket.drop_columns("bucket")
+    return pa.table([pc.list_flatten(values) for values in lists.columns], lists.column_names)
+
+
+def _distinct_rows(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
 
 
 def _cut_blocks(own: pa.Table, wanted: pa.Table, min_words: int, block_words: int) -> pa.Table:
