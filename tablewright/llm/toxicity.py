@@ -90,32 +90,38 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         sizes: Sequence[int] = (4, 6, 8),
+        max_labels: int = 1_000_000,
         max_features: int = 1 << 14,
         max_examples: int = 30_000,
         penalty: float = 1.0,
     ) -> "ToxicityModel":
         """Learn from ``labels``, which has ``doc_id`` and ``toxic`` (1 or 0).
 
-        The executors count the n-grams of all labelled documents, of which the ``max_features``
-        most telling are kept. The regression is fitted on the features of at most ``max_examples``
-        of those documents, chosen by a hash of their id.
+        At most ``max_labels`` labelled documents are used, chosen by a hash of their id, so that
+        the labels can be broadcast and no text is shuffled. The executors count all their n-grams,
+        of which the ``max_features`` most telling are kept. The regression is fitted on the
+        features of at most ``max_examples`` of those documents.
 
         Null labels and ids are left out, and a document labelled both ways counts as toxic. Without
         any label, every text gets the score 0.5.
         """
-        if min(sizes, default=0) < 2 or min(max_features, max_examples, penalty) <= 0:
+        if min(sizes, default=0) < 2 or min(max_labels, max_features, max_examples, penalty) <= 0:
             raise ConfigError("n-grams need at least 2 characters, and the limits must be positive")
         known = (
             labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-            .groupBy("doc_id")
+            .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
             .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         )
-        texts = ids_and_texts(docs)
-        counts = _count_ngrams(texts.join(known, "doc_id"), sizes)
+        lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+
+        def labelled(most: int) -> DataFrame:
+            drawn = known.where(lot < most).orderBy(lot, "doc_id").limit(most)
+            return ids_and_texts(docs).join(F.broadcast(drawn), "doc_id")
+
+        counts = _count_ngrams(labelled(max_labels), sizes)
         features = Features(sizes, *_telling_ngrams(counts, max_features))
 
-        lot = F.xxhash64("doc_id")
-        chosen = texts.join(F.broadcast(known.orderBy(lot).limit(max_examples)), "doc_id")
+        chosen = labelled(min(max_examples, max_labels))
         example = per_text(chosen, features.of_texts, _EXAMPLE).alias("example")
         sample = chosen.select(lot.alias("lot"), "toxic", example)
         sample = sample.orderBy(*sample.columns).limit(max_examples).toArrow()
