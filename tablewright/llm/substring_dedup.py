@@ -36,6 +36,7 @@ from tablewright.llm.hashing import hash_together, scramble
 from tablewright.llm.staging import parts_for, releasing_shuffles, stage
 from tablewright.llm.words import Words
 from tablewright.operators.joins import pairs_where
+from tablewright.sizes import is_file_scan
 
 # An index entry is 48 bits of a window's hash above 16 bits of its block's number. Its bucket takes
 # all 64 bits into account and has a bounded size, so a larger corpus hardly has more collisions.
@@ -114,7 +115,9 @@ def _needed_blocks(
         for part in in_slices(batches, slice_bytes):
             yield _index_blocks(part.sort_by("rank"), min_words, block_words, buckets)
 
-    entries = map_batches(texts.select("rank", "text"), index, _INDEX)
+    # A task that is run again must cut the same slices, so it must see its rows in the same order.
+    in_order = texts if is_file_scan(texts) else texts.sortWithinPartitions("rank", "text")
+    entries = map_batches(in_order.select("rank", "text"), index, _INDEX)
     refer = functools.partial(_refer_to_earliest, buckets=buckets)
     # A block's windows lie in many buckets, which all give the same answer. These meet by reader.
     answers = map_groups(entries, "bucket", refer, _ANSWERS)
