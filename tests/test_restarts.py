@@ -67,6 +67,8 @@ def test_a_stopped_summary_load_still_empties_the_day_that_a_row_left(spark, fra
     stop_at_every_step(start, move_the_order, run_again)
 
 
+# The stop also hits the tidying up of the abandoned iteration over the batches.
+@pytest.mark.filterwarnings("ignore::pytest.PytestUnraisableExceptionWarning")
 def test_a_stopped_audited_load_writes_the_same_ledger(spark, frame):
     feed = frame("batch int, id int", (1, 1), (1, None))
 
