@@ -90,7 +90,7 @@ def _progress(target: Relation, existing: Description | None, run_at: Column) ->
     run = one_row(target.spark, time=run_at.cast("string"), is_early=is_early).first()
     if run.is_early:
         raise StaleChanges(f"{target.name} has a run at {last}, which is after {run.time}")
-    return {_LAST_RUN_PROPERTY: run.time}
+    return {_LAST_RUN_PROPERTY: run.time} if run.time else {}
 
 
 def _advance(
