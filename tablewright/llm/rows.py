@@ -38,16 +38,13 @@ def take_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     ``plan`` has ``doc_id``, ``ROW_HASH`` and ``copies``. Equal rows are interchangeable, so they
     are reduced to one before the shuffle and their copies are added up.
     """
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), row_hash(docs)).alias("key")
-    wanted = (
-        plan.where("copies > 0")
-        .groupBy(F.struct("doc_id", ROW_HASH).alias("key"))
-        .agg(F.sum("copies").alias("copies"))
-    )
+    # The hash already tells a null id from 0.
+    key, doc_id = ["doc_id", ROW_HASH], F.zeroifnull(F.col("doc_id").cast("bigint")).alias("doc_id")
+    wanted = plan.where("copies > 0").groupBy(doc_id, ROW_HASH).agg(F.sum("copies").alias("copies"))
     repeated = (
-        docs.select(key, wrapped(docs))
-        .dropDuplicates(["key"])
-        .join(wanted, "key")
+        docs.select(doc_id, row_hash(docs), wrapped(docs))
+        .dropDuplicates(key)
+        .join(wanted, key)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
     return unwrapped(repeated, {})
