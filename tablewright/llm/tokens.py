@@ -62,7 +62,10 @@ def map_encoded(
 
     def encode(batches: Batches) -> Iterator[Encoded]:
         for part in in_slices(batches, _SLICE_BYTES):
-            yield Encoded(part["doc_id"], *_encoder(definition.value).encode(part["text"], end_id))
+            tokens, bounds = _encoder(definition.value).encode(part["text"], end_id)
+            # Arrow would keep the pages of every outgrown copy of what the encoder remembers.
+            pa.default_memory_pool().release_unused()
+            yield Encoded(part["doc_id"], tokens, bounds)
 
     return map_batches(texts, lambda batches: function(encode(batches)), schema)
 
