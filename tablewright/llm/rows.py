@@ -5,11 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.staging import stage
 from tablewright.names import columns, without
 
 ROW = "row"
 ROW_HASH = "row_hash"
 
+_COPIES_PER_SHARE = 1 << 12
+
 
 def wrapped(rows: DataFrame) -> Column:
     """All columns in one struct named ``ROW``, where no working column can clash with them."""
@@ -41,10 +44,23 @@ def take_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     # The hash already tells a null id from 0.
     key, doc_id = ["doc_id", ROW_HASH], F.zeroifnull(F.col("doc_id").cast("bigint")).alias("doc_id")
     wanted = plan.where("copies > 0").groupBy(doc_id, ROW_HASH).agg(F.sum("copies").alias("copies"))
-    repeated = (
-        docs.select(doc_id, row_hash(docs), wrapped(docs))
-        .dropDuplicates(key)
-        .join(wanted, key)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    )
-    return unwrapped(repeated, {})
+    wanted = stage(wanted)
+    (most_copies,) = wanted.agg(F.zeroifnull(F.max("copies"))).first()
+    distinct = docs.select(doc_id, row_hash(docs), wrapped(docs)).dropDuplicates(key)
+    return unwrapped(repeat_rows(distinct.join(wanted, key), most_copies), {})
+
+
+def repeat_rows(rows: DataFrame, most_copies: int) -> DataFrame:
+    """Replace the column ``copies``, from 1 to ``most_copies``, by that many copies of its row.
+
+    Very many copies are first dealt out in shares, so that no one task has to make them all.
+    """
+    copies = F.col("copies")
+    if most_copies > _COPIES_PER_SHARE:
+        outstanding = F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_SHARE)))
+        rows = (
+            rows.withColumn("copies", outstanding)
+            .withColumn("copies", F.least(copies, F.lit(_COPIES_PER_SHARE)))
+            .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        )
+    return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), copies))).drop("copies")

@@ -58,3 +58,8 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     extra = {name: F.lit("extra") for name in CLASHING_NAMES}
     return rows.withColumns({**extra, "tags": F.create_map(F.lit("k"), F.lit(1))})
+
+
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that any one task yields."""
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tablewright.llm.rows import row_hash, take_copies
-from tests.llm.support import TEXTS
+from tests.llm.support import TEXTS, largest_task
 from tests.support import bag, final_plan, settings
 
 
@@ -12,3 +12,10 @@ def test_rows_that_share_an_id_are_told_apart_in_one_shuffle_of_each_side(spark,
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert final_plan(taken).count("Exchange hashpartitioning") == 2
     assert bag(taken) == {(None, "a"): 3, (0, "b"): 4}
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark):
+    docs = spark.range(150_000).selectExpr("if(id < 3, id, 7) AS doc_id", "map('k', 1) AS tags")
+    taken = take_copies(docs, docs.select("doc_id", row_hash(docs), F.lit(2).alias("copies")))
+    assert dict(taken.groupBy("doc_id").count().collect()) == {0: 2, 1: 2, 2: 2, 7: 299_994}
+    assert largest_task(taken) < 60_000
