@@ -33,9 +33,11 @@ from tablewright.llm.batches import (
     map_groups,
 )
 from tablewright.llm.hashing import hash_together, scramble
+from tablewright.llm.rows import repeat_rows
 from tablewright.llm.staging import parts_for, releasing_shuffles, stage
 from tablewright.llm.words import Words
 from tablewright.operators.joins import pairs_where
+from tablewright.operators.ordering import number_rows
 from tablewright.sizes import is_file_scan
 
 # An index entry is 48 bits of a window's hash above 16 bits of its block's number. Its bucket takes
@@ -61,6 +63,7 @@ _RESULT = pa.schema(
         "n_removed": pa.int64(),
         "spans": pa.list_(_SPAN),
         "text": pa.string(),
+        "copies": pa.int64(),
     }
 )
 
@@ -70,19 +73,20 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each word that lies in ``min_words`` consecutive ones which also start earlier.
 
-    Earlier means under a smaller ``doc_id``, or under the same one at a smaller place. Returns a
-    row per input row: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (in words, from
-    0, end exclusive) and ``text``, the kept words joined by single spaces.
+    Earlier means under a smaller ``doc_id``, or at a smaller place of the same text. Returns a row
+    per input row: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (in words, from 0,
+    end exclusive) and ``text``, the kept words joined by single spaces.
 
-    A null, empty or too short text loses nothing. Rows that share an id are compared by place
-    alone, so a repeated row gets the same result twice. Null ids count as one id after all others.
-    Other columns are ignored, and an empty table gives an empty result. ``block_words`` and
-    ``group_bytes`` only divide the work.
+    A null, empty or too short text loses nothing. Null ids come after all others, and texts that
+    share an id are in the order of their SHA-256. Rows with the same id and text are one document,
+    whose result each of them gets. Other columns are ignored, and an empty table gives an empty
+    result. ``block_words`` and ``group_bytes`` only divide the work.
     """
     if min(min_words, block_words, group_bytes) < 1:
         raise ConfigError("min_words, block_words and group_bytes must be positive")
     texts = ids_and_texts(docs).withColumn("rank", F.coalesce("doc_id", F.lit(_AFTER_ALL_IDS)))
-    (size,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + ROW_BYTES))).first()
+    size, most_per_rank = _measure(texts)
+    texts = _ranked_apart(texts) if most_per_rank > 1 else texts.selectExpr("*", "1L AS copies")
     groups = parts_for(size, group_bytes)
 
     def group_of(rank: str) -> Column:
@@ -102,7 +106,21 @@ def remove_repeated_passages(
     blocks = map_cogroups(grouped, wanted, "group", cut, _BLOCKS)
     delivered = pairs_where(requests, blocks, ("rank", "block"), F.lit(True))
     parse = functools.partial(_parse_group, min_words=min_words)
-    return map_cogroups(grouped, delivered, "group", parse, _RESULT)
+    return repeat_rows(map_cogroups(grouped, delivered, "group", parse, _RESULT), most_per_rank)
+
+
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most rows that have one ``rank``."""
+    size = F.sum(F.octet_length("text") + ROW_BYTES).alias("size")
+    per_rank = texts.groupBy("rank").agg(size, F.count("*").alias("rows"))
+    return per_rank.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("rows"))).first()
+
+
+def _ranked_apart(texts: DataFrame) -> DataFrame:
+    """Give each distinct row a ``rank`` of its own, so that a crowded id fills no single group."""
+    distinct = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    ordered = distinct.withColumns({"is_null": F.isnull("doc_id"), "digest": F.sha2("text", 256)})
+    return number_rows(ordered, ("is_null", "doc_id", "digest"), "rank").drop("is_null", "digest")
 
 
 def _needed_blocks(
@@ -116,7 +134,7 @@ def _needed_blocks(
             yield _index_blocks(part.sort_by("rank"), min_words, block_words, buckets)
 
     # A task that is run again must cut the same slices, so it must see its rows in the same order.
-    in_order = texts if is_file_scan(texts) else texts.sortWithinPartitions("rank", "text")
+    in_order = texts if is_file_scan(texts) else texts.sortWithinPartitions("rank")
     entries = map_batches(in_order.select("rank", "text"), index, _INDEX)
     refer = functools.partial(_refer_to_earliest, buckets=buckets)
     # A block's windows lie in many buckets, which all give the same answer. These meet by reader.
@@ -218,7 +236,8 @@ def _parse_group(own: pa.Table, blocks: pa.Table, min_words: int) -> pa.Table:
         _merged_spans(texts, starts, ends, words.text_bounds),
         words.joined(~removed),
     ]
-    return pa.table([own["doc_id"], *[values[: len(own)] for values in columns]], schema=_RESULT)
+    of_documents = [values[: len(own)] for values in columns]
+    return pa.table([own["doc_id"], *of_documents, own["copies"]], schema=_RESULT)
 
 
 def _long_factors(

@@ -1,25 +1,27 @@
+import hashlib
 import random
 
 import pytest
 
 from tablewright.llm import jobs
 from tablewright.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import TEXTS, odd_documents, prose, words_of
-from tests.support import assert_matches_sql, bag, data_dir, final_plan
+from tests.llm.support import TEXTS, largest_task, odd_documents, prose, words_of
+from tests.support import assert_matches_sql, bag, data_dir, final_plan, settings
 
 
 def brute_force(rows, width):
-    def windows(doc_id, words):
+    def windows(doc_id, text):
+        words, digest = words_of(text), hashlib.sha256((text or "").encode()).digest()
         for start in range(len(words) - width + 1):
-            yield tuple(words[start : start + width]), (doc_id is None, doc_id or 0, start)
+            yield tuple(words[start : start + width]), (doc_id is None, doc_id or 0, digest, start)
 
     earliest, results = {}, []
     for doc_id, text in rows:
-        for window, place in windows(doc_id, words_of(text)):
+        for window, place in windows(doc_id, text):
             earliest[window] = min(earliest.get(window, place), place)
     for doc_id, text in rows:
         words = words_of(text)
-        starts = [place[2] for window, place in windows(doc_id, words) if earliest[window] < place]
+        starts = [place[-1] for window, place in windows(doc_id, text) if earliest[window] < place]
         removed = {start + step for start in starts for step in range(width)}
         kept = " ".join(word for place, word in enumerate(words) if place not in removed)
         results.append((doc_id, len(words), len(removed), kept))
@@ -56,6 +58,16 @@ def test_a_passage_in_every_document_stays_only_in_the_first(frame):
     assert "ReusedExchange" in final_plan(result)
 
 
+@pytest.mark.parametrize("crowded_id", [7, None])
+def test_the_rows_of_a_crowded_id_are_parsed_by_many_tasks(spark, frame, crowded_id):
+    passage = prose(1000, 25)
+    rows = [(crowded_id if n % 3 else n, f"{prose(n % 280, 9)} {passage}") for n in range(300)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = remove_repeated_passages(frame(TEXTS, *rows), group_bytes=3000)
+        assert bag(result.drop("spans")) == brute_force(rows, 20)
+        assert largest_task(result) < 100
+
+
 def test_block_numbers_may_wrap_around(frame):
     words = [f"w{number}" for number in range(70_000)]
     quotes = [(n, " ".join(words[68_000 + 9 * n :][:5])) for n in range(2, 8)]
