@@ -1,9 +1,10 @@
 """Scoring toxicity with a linear classifier over character n-grams.
 
 A text's features are the n-grams that occur within its lower-cased words, the spaces around a word
-included. Each is scaled by its naive Bayes log-count ratio before a logistic regression weighs it
-(Wang and Manning, "Baselines and bigrams", 2012). The penalty then costs telling n-grams little and
-incidental ones much, so that few labels go a long way.
+included, and count with the logarithm of their frequency. Each is scaled by its naive Bayes
+log-count ratio before a logistic regression weighs it (Wang and Manning, "Baselines and bigrams",
+2012). The penalty then costs telling n-grams little and incidental ones much. The sum of all
+features is a further one, so that with few labels the weights lean towards naive Bayes, not zero.
 """
 
 from collections import defaultdict
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
-from tablewright.llm.arrays import bounds_of, distinct
+from tablewright.llm.arrays import bounds_of, run_bounds
 from tablewright.llm.batches import Batches, ids_and_texts, in_slices, map_batches, per_text
 from tablewright.llm.logistic import fit_logistic, sigmoid
 from tablewright.llm.words import SPACE, Words
@@ -33,13 +34,15 @@ _ROLL, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 _PARTS = 256
 _PART_SHAPE = ((1 << _HASH_BITS) // _PARTS, 2)
 _COUNTS = pa.schema({"part": pa.int32(), "counts": pa.binary()})
-_EXAMPLE = pa.struct({"features": pa.list_(pa.int32()), "log_size": pa.float64()})
+_EXAMPLE = pa.struct(
+    {"features": pa.list_(pa.int32()), "repeats": pa.list_(pa.int32()), "log_size": pa.float64()}
+)
 
 # Occurrences added to every n-gram, shared between the classes by their sizes.
 _SMOOTHING = 2
 # The G statistic that chance exceeds for one n-gram in ten thousand.
 _LEAST_EVIDENCE = 15.1
-# Keeps the intercept finite when all labels are alike.
+# On the columns that are no n-gram. It keeps the intercept finite when all labels are alike.
 _SLIGHT_PENALTY = 0.01
 
 
@@ -51,30 +54,36 @@ class Features:
     hashes: np.ndarray
     ratios: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.hashes)
+
     @cached_property
     def _columns(self) -> np.ndarray:
         columns = np.full(1 << _HASH_BITS, -1, np.int32)
-        columns[self.hashes] = np.arange(len(self.hashes))
+        columns[self.hashes] = np.arange(len(self))
         return columns
 
     def of_texts(self, texts: pa.Array) -> pa.StructArray:
-        """Which features each text has, and its size: long texts have more of them by chance."""
-        owners, hashes = _ngrams(texts, self.sizes)
+        """How often each text has which features, and its size: long texts have more by chance."""
+        owners, hashes, repeats = _ngrams(texts, self.sizes)
         columns = self._columns[hashes]
         used = np.flatnonzero(columns >= 0)
         bounds = bounds_of(np.bincount(owners[used], minlength=len(texts)))
         log_size = np.log((np.bincount(owners, minlength=len(texts)) + 100) / 1000)
-        features = pa.ListArray.from_arrays(bounds, columns[used])
-        return pa.StructArray.from_arrays([features, log_size], type=_EXAMPLE)
+        lists = [pa.ListArray.from_arrays(bounds, values[used]) for values in (columns, repeats)]
+        return pa.StructArray.from_arrays([*lists, log_size], type=_EXAMPLE)
 
     def matrix(self, examples: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, columns and values; the last two columns are the size and the constant 1."""
-        features, each = examples.field("features"), np.arange(len(examples))
-        columns, ones = features.flatten().to_numpy(), np.ones(len(examples), np.int64)
+        """Rows, columns and values. After the features come their sum, the size and a 1."""
+        features, each, width = examples.field("features"), np.arange(len(examples)), len(self)
+        rows, columns = np.repeat(each, features.value_lengths()), features.flatten().to_numpy()
+        values = self.ratios[columns] * (1 + np.log(examples.field("repeats").flatten().to_numpy()))
+        naive_bayes = np.bincount(rows, values, len(each)) / np.sqrt(max(width, 1))
+        dense = [naive_bayes, examples.field("log_size"), np.ones(len(each))]
         return (
-            np.concatenate([np.repeat(each, features.value_lengths()), each, each]),
-            np.concatenate([columns, ones * len(self.hashes), ones * len(self.hashes) + 1]),
-            np.concatenate([self.ratios[columns], examples.field("log_size"), ones]),
+            np.concatenate([rows, np.tile(each, len(dense))]),
+            np.concatenate([columns, np.repeat(width + np.arange(len(dense)), len(each))]),
+            np.concatenate([values, *dense]),
         )
 
 
@@ -125,7 +134,7 @@ class ToxicityModel:
         example = per_text(chosen, features.of_texts, _EXAMPLE).alias("example")
         sample = chosen.select(lot.alias("lot"), "toxic", example)
         sample = sample.orderBy(*sample.columns).limit(max_examples).toArrow()
-        penalties = np.append(np.full(len(features.hashes), penalty), [_SLIGHT_PENALTY] * 2)
+        penalties = np.append(np.full(len(features), penalty), [_SLIGHT_PENALTY] * 3)
         matrix = features.matrix(sample["example"].combine_chunks())
         return cls(features, fit_logistic(*matrix, sample["toxic"].to_numpy(), penalties))
 
@@ -142,9 +151,9 @@ class ToxicityModel:
         return pa.array(sigmoid(np.bincount(rows, values * self.weights[columns], len(texts))))
 
 
-def _ngrams(texts: pa.Array, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash of the n-gram, once for each distinct pair."""
-    owners, hashes = [], []
+def _ngrams(texts: pa.Array, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct n-gram of each text: the text's number, the hash, and its frequency."""
+    owners, hashes, repeats = [], [], []
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         words = Words(pc.utf8_lower(texts[first : first + _TEXTS_AT_ONCE]))
         points = np.frombuffer(f" {words.spaced.tobytes().decode()}".encode("utf-32-le"), "<u4")
@@ -159,10 +168,13 @@ def _ngrams(texts: pa.Array, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarr
                 keys = numbers[: len(rolling)] | rolling * _SPREAD >> 32 - _HASH_BITS
                 pairs.append(keys.compress(unbroken))
             unbroken = unbroken[:-1] & in_word[size - 1 : -1]
-        keys = distinct(np.concatenate(pairs)).astype(np.int64)
+        occurrences = np.sort(np.concatenate(pairs))
+        runs = run_bounds(occurrences)
+        keys = occurrences[runs[:-1]].astype(np.int64)
         owners.append(first + (keys >> _HASH_BITS))
         hashes.append(keys & (1 << _HASH_BITS) - 1)
-    return np.concatenate(owners), np.concatenate(hashes)
+        repeats.append(np.diff(runs).astype(np.int32))
+    return np.concatenate(owners), np.concatenate(hashes), np.concatenate(repeats)
 
 
 def _count_ngrams(labelled: DataFrame, sizes: Sequence[int]) -> np.ndarray:
@@ -171,7 +183,7 @@ def _count_ngrams(labelled: DataFrame, sizes: Sequence[int]) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         counts = np.zeros(2 << _HASH_BITS, np.int64)
         for part in in_slices(batches):
-            owners, hashes = _ngrams(part["text"], sizes)
+            owners, hashes, _ = _ngrams(part["text"], sizes)
             np.add.at(counts, 2 * hashes + np.asarray(part["toxic"])[owners], 1)
         return _packed(enumerate(counts.reshape(_PARTS, -1)))
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -26,15 +28,16 @@ def model(frame):
     return ToxicityModel.fit(docs, frame(LABELS, *labels, *odd_labels), max_examples=150)
 
 
-def test_ngrams_are_the_distinct_ones_within_words():
+def test_the_distinct_ngrams_within_words_are_counted():
     texts = ["Añb añb  CDEFG", "", "a", "😀😀😀😀😀"] * 300
-    owners, _ = toxicity._ngrams(pa.array(texts), (3, 5))
+    owners, _, repeats = toxicity._ngrams(pa.array(texts), (3, 5))
     padded = [[f" {word} " for word in words_of(text.lower())] for text in texts]
     expected = [
-        len({word[n : n + k] for word in words for k in (3, 5) for n in range(len(word) - k + 1)})
+        Counter(w[n : n + k] for w in words for k in (3, 5) for n in range(len(w) - k + 1))
         for words in padded
     ]
-    assert np.bincount(owners).tolist() == expected
+    for number, counts in enumerate(expected):
+        assert sorted(repeats[owners == number]) == sorted(counts.values())
 
 
 def test_the_regression_finds_the_weights_behind_its_labels():
@@ -51,6 +54,11 @@ def test_unseen_texts_are_told_apart(frame, model):
     assert "Exchange" not in final_plan(scored)
 
 
+def test_a_repeated_insult_counts_for_more(model):
+    once, often = model.of_texts(pa.array([made_up_text(501) + " grümblefoot" * n for n in (1, 4)]))
+    assert once.as_py() < often.as_py()
+
+
 def test_odd_rows(odd_docs, model):
     rows = model.score(odd_docs, "size").collect()
     assert all(0 <= row["size"] <= 1 for row in rows)
