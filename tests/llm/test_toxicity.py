@@ -55,8 +55,9 @@ def test_unseen_texts_are_told_apart(frame, model):
 
 
 def test_a_repeated_insult_counts_for_more(model):
-    once, often = model.of_texts(pa.array([made_up_text(501) + " grümblefoot" * n for n in (1, 4)]))
-    assert once.as_py() < often.as_py()
+    texts = [made_up_text(501) + " grümblefoot" * times for times in (1, 4)]
+    once, often = model.of_texts(pa.array(texts)).to_pylist()
+    assert once < often
 
 
 def test_odd_rows(odd_docs, model):
