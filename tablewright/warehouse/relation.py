@@ -131,7 +131,8 @@ class Relation:
 
         One name is fetched per file found, so never more than Spark itself lists for the scan.
         """
-        found = pick(self._with_file_paths()).select(_FILE).distinct()
+        stored = self._rows_and_files()
+        found = pick(stored.withColumn(_FILE, stored[_FILE].file_path)).select(_FILE).distinct()
         return self._relative(path for (path,) in found.collect())
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
@@ -330,16 +331,17 @@ class Relation:
         return without_derived(stored.where(in_partitions(partitions, chosen)))
 
     def _read_folder(self, condition: str = "true") -> DataFrame:
-        """Read the files as they lie, whichever partitions the catalog lists."""
-        stored = self.spark.table(self.sql_name)
-        rows = self.spark.read.schema(stored.schema).parquet(self._entry().location)
-        described = rows.withColumn(_FILE, rows.metadataColumn("_metadata"))
-        return described.where(condition).select(columns(without_derived(stored).columns))
+        return self._rows_and_files().where(condition).drop(_FILE)
+
+    def _rows_and_files(self) -> DataFrame:
+        """Read the files as they lie, whichever partitions the catalog lists, and name each row's.
 
-    def _with_file_paths(self) -> DataFrame:
+        The optimizer then knows their size too, which the catalog does not for a partitioned table.
+        """
         stored = self.spark.table(self.sql_name)
-        path = stored.metadataColumn("_metadata").file_path
-        return without_derived(stored.withColumn(_FILE, path))
+        rows = self.spark.read.schema(stored.schema).parquet(self._entry().location)
+        file = rows.metadataColumn("_metadata").alias(_FILE)
+        return rows.select(*columns(without_derived(stored).columns), file)
 
     def _files(self) -> list[str]:
         return self._relative(self.spark.table(self.sql_name).inputFiles())

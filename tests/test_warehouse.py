@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablewright import ConfigError, Warehouse, monthly, ranges
+from tablewright.sizes import is_large
 from tests.support import FAULT, bag, failing, stop_at_every_step
 
 DATED = "id int, day date"
@@ -179,6 +180,17 @@ def test_compacting_merges_files_and_keeps_rows_and_progress(warehouse, frame, l
     assert table.describe().properties == {"batch": "2"}
 
 
+def test_the_search_for_files_knows_the_size_of_a_partitioned_table(warehouse, frame):
+    def in_february(stored):
+        assert not is_large(stored)
+        return stored.where("id = 2")
+
+    table = warehouse["events"]
+    table.store(frame(DATED, *SIX_MONTHS), monthly("day"))
+    (file,) = table.files_holding(in_february)
+    assert bag(table.read_files([file])) == bag([SIX_MONTHS[1]])
+
+
 def test_reading_near_rows_skips_the_other_partitions(warehouse, frame):
     table = warehouse["events"]
     table.store(frame(DATED, *SIX_MONTHS), monthly("day"))
