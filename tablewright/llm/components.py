@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import Batches, map_batches
-from tablewright.llm.staging import Scratch, parts_for, stage
+from tablewright.llm.staging import Scratch, parts_for, shuffled_if_many, stage
 from tablewright.operators.joins import lookup
 
 LINKS = pa.schema({"node": pa.int64(), "root": pa.int64()})
@@ -28,13 +28,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     with Scratch(links.sparkSession) as scratch:
         links = scratch.stage(links)
         while not _are_stars(links):
+            count = links.count()
             ahead = links.groupBy("node").agg(F.min("root")).toDF("root", "ahead")
             shortened = (
-                lookup(links, ahead, "root")
+                lookup(links, shuffled_if_many(ahead, count), "root")
                 .select("node", F.coalesce("ahead", "root").alias("root"))
                 .repartition("node")
                 .distinct()
-                .coalesce(parts_for(links.count(), links_per_task))
+                .coalesce(parts_for(count, links_per_task))
                 .sortWithinPartitions("node")
             )
             links = scratch.stage(map_batches(shortened, contract, LINKS))

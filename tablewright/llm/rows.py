@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.staging import stage
+from tablewright.llm.staging import shuffled_if_many, stage
 from tablewright.names import columns, without
 
 ROW = "row"
@@ -45,7 +45,8 @@ def take_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     key, doc_id = ["doc_id", ROW_HASH], F.zeroifnull(F.col("doc_id").cast("bigint")).alias("doc_id")
     wanted = plan.where("copies > 0").groupBy(doc_id, ROW_HASH).agg(F.sum("copies").alias("copies"))
     wanted = stage(wanted)
-    (most_copies,) = wanted.agg(F.zeroifnull(F.max("copies"))).first()
+    count, most_copies = wanted.agg(F.count("*"), F.zeroifnull(F.max("copies"))).first()
+    wanted = shuffled_if_many(wanted, count)
     distinct = docs.select(doc_id, row_hash(docs), wrapped(docs)).dropDuplicates(key)
     return unwrapped(repeat_rows(distinct.join(wanted, key), most_copies), {})
 

@@ -25,7 +25,7 @@ from tablewright.llm.arrays import bounds_of, owners_and_places
 from tablewright.llm.batches import Batches, map_batches, per_text
 from tablewright.llm.components import LINKS, as_stars, connected_components
 from tablewright.llm.rows import ROW_HASH, row_hash, take_copies
-from tablewright.llm.staging import Scratch, parts_for, stage
+from tablewright.llm.staging import Scratch, parts_for, shuffled_if_many, stage
 from tablewright.llm.words import Words
 from tablewright.operators.joins import lookup, pairs_where
 
@@ -112,8 +112,9 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, tile_side: in
 
     as_visitor, as_resident = tiles("visitors", "residents"), tiles("residents", "visitors")
     roles = F.when(F.col("is_home"), F.concat(as_visitor, as_resident)).otherwise(as_visitor)
+    # Spark takes the visits to be as few as the fingerprints, and would broadcast either side.
     gathered = (
-        pairs_where(visits, crowds, "anchor", F.lit(True))
+        pairs_where(visits, crowds.hint("merge"), "anchor", F.lit(True))
         .select("anchor", "fingerprint", F.inline(roles))
         .groupBy("anchor", "tile")
         .agg(
@@ -141,7 +142,7 @@ def _members(
         spread = distinct.repartition(tasks, F.xxhash64("fingerprint"))
         links = close_fingerprints(spread, max_distance, tile_side)
         roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-        rooted = lookup(hashed, roots, "fingerprint")
+        rooted = lookup(hashed, shuffled_if_many(roots, roots.count()), "fingerprint")
         return stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.files import locate
 from tablewright.session import shared_folder
 
+# A broadcast is built in one machine's memory, where even a narrow row takes about 100 bytes.
+_MOST_BROADCAST_ROWS = 1 << 16
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,6 +58,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
 
 
+def shuffled_if_many(table: DataFrame, most_rows: int) -> DataFrame:
+    """Keep a join from broadcasting a table of up to ``most_rows`` rows, unless those are few.
+
+    Spark goes by the size of the files, which for rows of numbers is a fraction of that in memory.
+    """
+    return table.hint("merge") if most_rows > _MOST_BROADCAST_ROWS else table
+
+
 def parts_for(amount: int, per_part: int) -> int:
     """Into how many parts to cut an amount of work."""
     return max(1, math.ceil(amount / per_part))

@@ -14,6 +14,13 @@ def test_rows_that_share_an_id_are_told_apart_in_one_shuffle_of_each_side(spark,
     assert bag(taken) == {(None, "a"): 3, (0, "b"): 4}
 
 
+def test_a_long_plan_in_small_files_is_not_broadcast(spark):
+    docs = spark.range(100_000).toDF("doc_id")
+    taken = take_copies(docs, docs.select("doc_id", row_hash(docs), F.lit(1).alias("copies")))
+    assert "BroadcastExchange" not in final_plan(taken)
+    assert bag(taken) == bag(docs)
+
+
 def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark):
     docs = spark.range(150_000).selectExpr("if(id < 3, id, 7) AS doc_id", "map('k', 1) AS tags")
     taken = take_copies(docs, docs.select("doc_id", row_hash(docs), F.lit(2).alias("copies")))

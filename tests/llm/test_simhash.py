@@ -9,7 +9,7 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from tablewright.sources.tables import read_table
 from tests.llm.support import TEXTS, odd_documents, prose
-from tests.support import bag, data_dir
+from tests.support import bag, data_dir, final_plan
 
 
 def plain_simhash(text):
@@ -66,6 +66,11 @@ def test_a_dense_group_gives_few_links(spark):
     assert close_fingerprints(prints, 3, 1024).count() < 20 * 2048
 
 
+def test_the_visits_of_few_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(2000).selectExpr("xxhash64(id) AS fingerprint")
+    assert "BroadcastExchange" not in final_plan(close_fingerprints(prints, 3, 1024))
+
+
 def test_components_that_span_many_tasks(frame):
     path = random.Random(0).sample(range(150), 150)
     pairs = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(200, 300)]]
