@@ -47,8 +47,11 @@ def near_duplicate_groups(
     any id is named null. Other columns are ignored, and an empty table gives an empty result.
     """
     members = _members(docs, [], shingle_words, max_distance, tile_side)
-    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return lookup(members, names, "root").select("doc_id", "fingerprint", "component_id")
+    components = members.groupBy("root").agg(F.min("doc_id").alias("name"), F.count("*").alias("n"))
+    # A row that is alone in its component names it, and has nothing to look up.
+    names = stage(components.where("n > 1").drop("n"))
+    named = lookup(members, shuffled_if_many(names, names.count()), "root")
+    return named.select("doc_id", "fingerprint", F.coalesce("name", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(

@@ -79,6 +79,14 @@ def test_components_that_span_many_tasks(frame):
     assert bag(connected_components(links, links_per_task=40)) == bag([*expected.items()])
 
 
+def test_the_names_of_many_components_are_not_broadcast(spark):
+    name = "if(id < 140000, id - id % 2, id)"
+    docs = spark.range(141_000).selectExpr("id AS doc_id", f"string({name}) AS text")
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert "BroadcastExchange" not in final_plan(groups)
+    assert bag(groups) == bag(docs.selectExpr("doc_id", "bigint(text)"))
+
+
 def test_odd_rows(odd_docs):
     assert bag(near_duplicate_groups(odd_docs)) == bag(plain_groups(odd_documents()))
 
