@@ -27,7 +27,9 @@ Span = tuple[str, int, int]
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A match is ``before`` followed by ``secret``, and the span reported is that of ``secret``.
+    """A match is ``before`` followed by ``secret``, which is the part that gets redacted.
+
+    The span reported is that of ``secret``, or with ``whole_match`` that of both parts.
 
     A rule's matches are the leftmost and longest that do not overlap. One whose secret has fewer
     than ``min_length`` bytes is then dropped; a count in the pattern would need many more states.
@@ -38,6 +40,7 @@ class SecretRule:
     before: str = ""
     min_length: int = 1
     ignore_case: bool = False
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -47,6 +50,7 @@ BASE_RULES = (
         secret=r"[A-Za-z0-9+/_.=-]+",
         min_length=6,
         ignore_case=True,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
@@ -108,13 +112,13 @@ class Scanner:
         self.combined = Automaton.of([matcher.whole for matcher in self._matchers], anywhere=True)
 
     def spans(self, texts: pa.Array) -> pa.Array:
-        found = dict(self._search(texts))
+        found = dict(self._search(texts, secret_only=False))
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
     def redacted(self, texts: pa.Array, placeholder: str) -> pa.Array:
         """The texts that change, and null for all others, which then need not be sent back."""
         changed: list[str | None] = [None] * len(texts)
-        for row, spans in self._search(texts):
+        for row, spans in self._search(texts, secret_only=True):
             text, kept, done = texts[row].as_py(), [], 0
             for _, start, end in spans:
                 if start >= done:
@@ -123,7 +127,7 @@ class Scanner:
             changed[row] = placeholder.join([*kept, text[done:]])
         return pa.array(changed, pa.string())
 
-    def _search(self, texts: pa.Array) -> Iterator[tuple[int, list[Span]]]:
+    def _search(self, texts: pa.Array, secret_only: bool) -> Iterator[tuple[int, list[Span]]]:
         """The number and the spans of each text that has any."""
         data, bounds = flatten(texts, SEPARATOR)
         states = self.combined.scan(data)
@@ -136,7 +140,9 @@ class Scanner:
             found = sorted(
                 (start, place, end, matcher.rule.kind)
                 for place, matcher in enumerate(self._matchers)
-                for start, end in matcher.secrets(own.tobytes(), ends[accepted >> place & 1 > 0])
+                for start, end in matcher.spans(
+                    own.tobytes(), ends[accepted >> place & 1 > 0], secret_only
+                )
             )
             if found:
                 points = bounds_of(own & 0xC0 != 0x80)
@@ -158,8 +164,8 @@ class _Matcher:
         self._before, self._secret = Automaton.of([before]), Automaton.of([secret])
         self._backward = Automaton.of([self.whole], anywhere=True, backward=True)
 
-    def secrets(self, text: bytes, ends: np.ndarray) -> Iterator[tuple[int, int]]:
-        done = 0
+    def spans(self, text: bytes, ends: np.ndarray, secret_only: bool) -> Iterator[tuple[int, int]]:
+        done, is_whole = 0, self.rule.whole_match and not secret_only
         for start in reversed(self._starts(text, ends)):
             if start >= done:
                 done, secret_start = max(
@@ -168,7 +174,7 @@ class _Matcher:
                     for end in self._secret.match_ends(text, middle)[-1:]
                 )
                 if done - secret_start >= self.rule.min_length:
-                    yield secret_start, done
+                    yield (start if is_whole else secret_start), done
 
     def _starts(self, text: bytes, ends: np.ndarray) -> list[int]:
         """Where matches can begin, last first. Text in which none is under way is skipped."""

@@ -31,7 +31,8 @@ def plain_spans(text):
         flags = re.ASCII | (re.IGNORECASE if rule.ignore_case else 0)
         for match in re.finditer(f"(?:{rule.before})(?P<secret>{rule.secret})", text or "", flags):
             if len(match["secret"]) >= rule.min_length:
-                spans.append((match.start("secret"), place, match.end("secret"), rule.kind))
+                start = match.start() if rule.kind == "assign" else match.start("secret")
+                spans.append((start, place, match.end("secret"), rule.kind))
     return [(kind, start, end) for start, _, end, kind in sorted(spans)]
 
 
@@ -117,6 +118,14 @@ def test_an_empty_table(frame):
     assert find_secrets(frame(TEXTS)).collect() == []
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, frame, tmp_path):
+    docs = frame(TEXTS, (1, f"é😀 API_KEY = '{'ab' * 12}' password=short"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:3:38,hex:14:38"
+    expected = (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert bag(jobs.secrets_found(spark, str(tmp_path))) == bag([expected])
+
+
 def test_the_report(spark):
     folder, expected, base = data_dir("sf0.01"), [], ("assign", "access", "hex")
     for doc in read_table(spark, folder, "documents").collect():
