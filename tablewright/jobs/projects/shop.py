@@ -1,5 +1,7 @@
 """Running the shop project: in full, in part, and incrementally."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,8 @@ def refreshed_customer_mart(
 ) -> DataFrame:
     """Fold each batch of order changes in, and recompute the customers who gain or lose by it.
 
-    The order table keeps what each order was paid, so a run sums only its own batch's payments.
+    The order table keeps what each order was paid, so only the payments of changed orders are
+    summed, in one pass for all the batches that are waiting.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
 
@@ -101,12 +104,19 @@ def refreshed_customer_mart(
         .where("id IS NOT NULL")
         .select("id", "user_id", "order_date", "status", "batch_no", *NEWEST_CHANGE)
     )
-    for batch in pending_batches(updates, "batch_no", mart.table):
-        newest = latest_per_key(batch.rows, "id", NEWEST_CHANGE)
-        orders = spark.sql(STAGING_QUERIES["stg_orders"], raw_orders=newest)
-        ids = batch.rows.selectExpr("id AS order_id")
-        changed = with_cents_paid(orders, matching_batch(payments, ids, "order_id"))
-        mart.load(changed, Incremental(key="order_id"), batch.progress)
+    batches = pending_batches(updates, "batch_no", mart.table)
+    first = next(batches, None)
+    if first is None:
+        return mart.table.read()
+
+    ids = updates.where(F.col("batch_no") >= first.value).selectExpr("id AS order_id", "batch_no")
+    sums = with_cents_paid(ids.distinct(), matching_batch(payments, ids, "order_id"))
+    with mart.detail.staged(sums.where("cents IS NOT NULL"), "batch_no") as sums_by_batch:
+        for batch in chain([first], batches):
+            newest = latest_per_key(batch.rows, "id", NEWEST_CHANGE)
+            orders = spark.sql(STAGING_QUERIES["stg_orders"], raw_orders=newest)
+            paid = sums_by_batch.where(F.col("batch_no") == batch.value).drop("batch_no")
+            mart.load(lookup(orders, paid, "order_id"), Incremental(key="order_id"), batch.progress)
     return mart.table.read()
 
 
