@@ -17,7 +17,7 @@ from tablewright.jobs.projects.shop_models import (
 from tablewright.materializations.incremental import Incremental
 from tablewright.materializations.summaries import Summary
 from tablewright.operators.joins import lookup, matching_batch
-from tablewright.operators.rows import latest_per_key, stack_labelled
+from tablewright.operators.rows import latest_per_key, one_row, stack_labelled
 from tablewright.plans import BuildResult, Seed, Source, build
 from tablewright.plans.catalog import store_catalog
 from tablewright.sources.batches import pending_batches
@@ -41,15 +41,16 @@ def build_shop_from_csv(warehouse: Warehouse, csv_folder: str) -> DataFrame:
     """
     seeds = [Seed(name, f"{csv_folder}/{name}.csv", types) for name, types in RAW_TABLES.items()]
     built = list(build(shop_project(seeds), warehouse).raise_on_failure().outcomes)
-    counted = store_catalog(warehouse, built).where("column_index = 1")
     money = {
-        name: warehouse[name].read().agg(in_currency(F.sum(F.expr(cents))).alias("money_total"))
+        name: one_row(
+            warehouse.spark,
+            money_total=warehouse[name].read().agg(in_currency(F.sum(F.expr(cents)))).scalar(),
+        )
         for name, cents in CENTS.items()
     }
-    return lookup(
-        counted.selectExpr("table_name AS relation_name", "table_type AS kind", "row_count"),
-        stack_labelled("relation_name", money),
-        "relation_name",
+    counted = store_catalog(warehouse, built, stack_labelled("table_name", money))
+    return counted.where("column_index = 1").selectExpr(
+        "table_name AS relation_name", "table_type AS kind", "row_count", "money_total"
     )
 
 

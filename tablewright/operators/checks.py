@@ -158,6 +158,12 @@ class Relationships(Check):
         parents = read(self.to).select(column(self.field).alias(self.column))
         return not_matching(children, parents, self.column)
 
+    def offending_values(self, read: Reader) -> DataFrame:
+        """The offenders' values, with ``n_records``. Counted before the join, none can be hot."""
+        values = self.tested_rows(read).select(column(self.column).alias("value"))
+        sides = {"children": _count_by(values, "value"), "parents": read(self.to)}
+        return Relationships("children", "value", "parents", self.field).offenders(sides.get)
+
 
 @dataclass(frozen=True)
 class Fresh(Check):
@@ -210,18 +216,24 @@ def run_checks(
     """One report row per check, whichever fail; ``read`` gives a model's rows by name.
 
     Columns: model_name, column_name, test_name, severity, failures, should_warn, should_error and
-    verdict. The report is one query, in which a model's plain row counts share a scan. ``keep``
-    stores the offenders of the checks that ask for it, and returns the rows to be measured.
+    verdict. The report is one query, in which a model's plain counts of offending rows and of
+    unlisted values share a scan. ``keep`` stores the offenders of the checks that ask for it, and
+    returns the rows to be measured.
     """
     if not checks:
         raise ConfigError("there are no checks to run")
-    counted: dict[str, list[RowCheck]] = defaultdict(list)
+    counted: dict[str, list[RowCheck | AcceptedValues]] = defaultdict(list)
     reports = []
     for check in checks:
         kept = keep is not None and check.keep_offenders
-        if isinstance(check, RowCheck) and check.thresholds.measure == COUNT_ROWS and not kept:
+        only_counted = check.thresholds.measure == COUNT_ROWS and not kept
+        if only_counted and isinstance(check, RowCheck | AcceptedValues):
             counted[check.model].append(check)
             continue
+        if only_counted and isinstance(check, Relationships):
+            orphans = _limited(F.zeroifnull(F.sum("n_records")), check).alias("measure_0")
+            reports.append(_report(check.offending_values(read).agg(orphans), [check]))
+            continue
         offenders = check.offenders(read)
         if check.thresholds.limit is not None:
             offenders = offenders.limit(check.thresholds.limit)
@@ -250,8 +262,16 @@ def _count_by(rows: DataFrame, key: Names) -> DataFrame:
     return rows.groupBy(columns(key)).agg(F.count("*").alias("n_records"))
 
 
-def _count(check: RowCheck) -> Column:
-    count = F.count_if(all_of([check.offends(), check.where or "true"]))
+def _count(check: RowCheck | AcceptedValues) -> Column:
+    """The number of offenders, as an aggregate over all of the model's rows."""
+    tested = check.where or "true"
+    if isinstance(check, AcceptedValues):
+        unlisted = F.when(all_of([tested, check.offends()]), column(check.column))
+        return _limited(F.count_distinct(unlisted), check)
+    return _limited(F.count_if(all_of([check.offends(), tested])), check)
+
+
+def _limited(count: Column, check: Check) -> Column:
     limit = check.thresholds.limit
     return count if limit is None else F.least(count, F.lit(limit))
 

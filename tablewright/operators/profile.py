@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from tablewright.functions.compare import comparable
 from tablewright.functions.types import declared_type
 from tablewright.names import column, columns
+from tablewright.operators.rows import one_row
 from tablewright.sizes import sketch_share
 
 # 2**15 registers: 16 KB for a column, and a standard error of 0.6%.
@@ -22,6 +23,9 @@ def profile_columns(rows: DataFrame, *, estimate_distinct: bool = False) -> Data
 
     ``estimate_distinct`` adds a HyperLogLog estimate of the number of distinct values. Tasks send
     on counters and sketches of a fixed size, never rows.
+
+    The counts are a scalar subquery. Spark merges those of a query that read the same rows, so a
+    table, the plain views on it and other totals over them share one scan.
     """
     place, row_count = column("column_index"), column("row_count")
     descriptions, values = _descriptions(rows.schema), F.element_at("_values", place)
@@ -33,7 +37,8 @@ def profile_columns(rows: DataFrame, *, estimate_distinct: bool = False) -> Data
     if estimate_distinct:
         rows, totals = _sketched_in_shares(rows)
         figures.append(F.least(F.element_at("_distinct", place), values).alias("distinct_estimate"))
-    described = rows.agg(*totals).select(F.inline(descriptions), "*")
+    counted = one_row(rows.sparkSession, totals=rows.agg(F.struct(*totals)).scalar())
+    described = counted.select(F.inline(descriptions), "totals.*")
     return described.select("column_name", place, "column_type", *figures)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
 from tablewright.names import quote
+from tablewright.operators.joins import lookup
 from tablewright.operators.profile import profile_columns
 from tablewright.operators.rows import one_row, stack, stack_labelled
+from tablewright.session import checkpoint
 from tablewright.warehouse import Warehouse
 
 CATALOG_TABLE = "column_catalog"
@@ -49,8 +51,20 @@ def catalog_of_schemas(
     return stack_labelled("table_schema", catalogs)
 
 
-def store_catalog(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
-    return warehouse[CATALOG_TABLE].store(catalog(warehouse, names).hint("rebalance"))
+def store_catalog(
+    warehouse: Warehouse, names: Iterable[str], totals: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``column_catalog`` by the catalog of the named relations, and return it.
+
+    ``totals`` has further figures by ``table_name``, which are returned but not stored. They are
+    evaluated with the catalog, so those written as scalar subqueries need no scan of their own.
+    """
+    table, entries = warehouse[CATALOG_TABLE], catalog(warehouse, names)
+    if totals is None:
+        return table.store(entries.hint("rebalance"))
+    with_totals = checkpoint(lookup(entries, totals, "table_name").hint("rebalance"))
+    table.store(with_totals.select(entries.columns))
+    return with_totals
 
 
 def _entries(rows: DataFrame, name: str, kind: str, estimate_distinct: bool) -> DataFrame:

@@ -22,7 +22,7 @@ from tablewright import (
 )
 from tablewright.operators.diff import count_differences, differences_by_key
 from tablewright.operators.profile import profile_columns
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, settings
 
 PAIRS = "a int, b string"
 pairs = st.lists(
@@ -82,6 +82,45 @@ def test_row_checks_on_one_model_share_a_scan(warehouse, read):
     assert final_plan(run_checks(checks, lambda _: stored)).count("FileScan") == 1
 
 
+def test_unlisted_values_are_counted_in_the_scan_of_the_row_checks(warehouse, read):
+    stored = warehouse["pets"].store(read("pets"))
+    checks = [
+        NotNull("pets", "id"),
+        AcceptedValues("pets", "kind", ["cat"]),
+        AcceptedValues("pets", "owner", [1]),
+    ]
+    report = run_checks(checks, lambda _: stored).select("column_name", "failures")
+    assert dict(report.collect()) == {"id": 2, "kind": 2, "owner": 1}
+    assert final_plan(report).count("FileScan") == 1
+
+
+def test_children_are_counted_by_value_before_they_are_shuffled(spark, read):
+    report = run_checks([Relationships("pets", "owner", to="owners", field="id")], read)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "partial_count" in final_plan(report).partition("LeftAnti")[2]
+
+
+@pytest.mark.parametrize("present", ["true", "id IS NULL", "false"])
+def test_counted_failures_equal_the_listed_offenders(read, present):
+    def some(name):
+        return read(name).where(present)
+
+    at_most_one = Thresholds(limit=1)
+    checks = [
+        AcceptedValues("pets", "kind", ["cat", None]),
+        AcceptedValues("pets", "kind", ["dog"], name="scoped kinds", where="id = 1"),
+        AcceptedValues("pets", "owner", [], name="limited owners", thresholds=at_most_one),
+        Relationships("pets", "owner", "owners", "id"),
+        Relationships("pets", "owner", "pets", "id", name="own parent", where="kind != ''"),
+        Relationships("pets", "owner", "owners", "id", name="limited", thresholds=at_most_one),
+    ]
+    report = run_checks(checks, some).select("test_name", "failures")
+    assert dict(report.collect()) == {
+        check.test_name: len(check.offenders(some).collect()[: check.thresholds.limit])
+        for check in checks
+    }
+
+
 def test_kept_offenders_are_the_rows_that_were_counted(warehouse, read):
     checks = [
         NotNull("pets", "id", keep_offenders=True),

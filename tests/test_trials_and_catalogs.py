@@ -1,5 +1,7 @@
 """Work that spans several schemas, and pandas steps per group."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tablewright import (
@@ -13,9 +15,14 @@ from tablewright import (
     build,
     try_changes,
 )
+from tablewright.jobs.projects.shop import build_shop_from_csv
 from tablewright.operators.python_steps import map_groups
-from tablewright.plans.catalog import catalog_of_schemas
-from tests.support import FAULT, bag
+from tablewright.plans.catalog import catalog, catalog_of_schemas
+from tablewright.session import checkpoint
+from tests.support import FAULT, bag, final_plan, settings
+
+# An adaptive plan prints each of its subqueries twice.
+FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
 
 
 def test_a_trial_rebuilds_only_what_the_change_reaches(warehouse):
@@ -54,6 +61,47 @@ def test_a_catalog_keeps_schemas_apart_and_overlooks_missing_ones(spark, warehou
     )
 
 
+def test_a_table_and_its_plain_view_are_cataloged_in_one_scan(spark, warehouse, frame):
+    pets = warehouse["pets"]
+    pets.store(frame("id int", (1,), (1,), (2,), (None,)))
+    warehouse["masked"].store_view(f"SELECT nullif(id, 1) AS code FROM {pets.sql_name}")
+    warehouse["few"].store_view(f"SELECT id FROM {pets.sql_name} WHERE id > 1")
+    counts = catalog(warehouse).select("table_name", "row_count", "null_count")
+    assert bag(counts) == bag([("pets", 4, 1), ("masked", 4, 3), ("few", 1, 0)])
+    with settings(spark, FIXED_PLAN):
+        assert final_plan(catalog(warehouse, ["pets", "masked"])).count("FileScan") == 1
+
+
+def test_the_shop_is_cataloged_and_totalled_in_one_scan_per_table(spark, warehouse, tmp_path):
+    # These exports are made up for the test.
+    exports = {
+        "raw_customers": "id,first_name,last_name\n",
+        "raw_orders": "id,user_id,order_date,status\n1,7,,placed\n1,7,,placed\n,,,\n",
+        "raw_payments": "id,order_id,payment_method,amount\n1,1,coupon,250\n2,,,50\n2,1,,\n",
+    }
+    for name, text in exports.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    with patch("tablewright.plans.catalog.checkpoint", wraps=checkpoint) as evaluated:
+        report = build_shop_from_csv(warehouse, str(tmp_path))
+    assert bag(report) == bag(
+        [
+            ("raw_customers", "table", 0, None),
+            ("stg_customers", "view", 0, None),
+            ("raw_orders", "table", 3, None),
+            ("stg_orders", "view", 3, None),
+            ("raw_payments", "table", 3, 3.0),
+            ("stg_payments", "view", 3, 3.0),
+            ("orders", "table", 3, 5.0),
+            ("customers", "table", 0, None),
+        ]
+    )
+    names = [row.relation_name for row in report.collect()]
+    assert bag(warehouse["column_catalog"].read()) == bag(catalog(warehouse, names))
+    assert "FileScan" not in final_plan(report)
+    with settings(spark, FIXED_PLAN):
+        assert final_plan(evaluated.call_args.args[0].select("*")).count("FileScan") == 5
+
+
 def test_a_group_may_become_any_number_of_rows_and_a_fault_keeps_the_table(warehouse, frame):
     rows = frame("shop bigint, times int", (2**62 + 1, 2), (None, 1), (None, 1), (3, 0))
 
