shop_change_trial: compare live and trial rows in one shuffle

Symptom: The trial shuffled ten times as much as it read.
Evidence: On 0.06 GB, the comparison wrote 400 of the 601 MB. Each side's whole rows were shuffled to be counted, and shuffled again to be joined.
Fix: count_differences stacks both sides with a sign of 1 or -1 and nets them out in one aggregate, without a join or broadcast. Comparisons per group or between unlike types keep the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1073 -> 720 s, shuffle 6.30 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 5141 -> 3338 s, shuffle 37.69 -> 26.43 GB, spill 4.03 -> 4.61 GB, read 11.83 -> 11.83 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 918 -> 1174 MB; with hot keys, at 1 GB of input CPU 993 -> 728 s, shuffle 6.21 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.errors import ConfigError
 from tablewright.functions.compare import comparable, differs
@@ -17,13 +18,39 @@ def count_differences(
 
     Gives row_count_difference, only_in_left, only_in_right and mismatched_rows: in one row, or for
     every ``per`` group of ``left``, each compared with all of ``right``. Equal rows are counted
-    before the join, and ``right`` is joined once however many groups there are.
+    before they are shuffled, and ``right`` is not repeated however many groups there are.
     """
     unpaired = without(left.columns, [*right.columns, *as_names(per)])
     unpaired += without(right.columns, left.columns)
     if compared is None and unpaired:
         raise ConfigError(f"only one side has {', '.join(unpaired)}; name the columns to compare")
     fields = right.select(columns(right.columns if compared is None else compared)).schema
+    left_types = [f.dataType for f in left.select(columns(fields.names)).schema]
+    if as_names(per) or left_types != [f.dataType for f in fields]:
+        return _differences_by_join(left, right, fields, per)
+    return _differences_by_surplus(left, right, fields)
+
+
+def _differences_by_surplus(left: DataFrame, right: DataFrame, fields: StructType) -> DataFrame:
+    """A row counts 1 on the left and -1 on the right, so that a single shuffle nets them out.
+
+    Both sides must have the same types, or the union would convert text to numbers.
+    """
+    values = [comparable(column(f.name), f.dataType) for f in fields]
+    slots = [f"_value_{place}" for place in range(len(values))]
+    signed = left.select(*values, F.lit(1)).union(right.select(*values, F.lit(-1)))
+    netted = signed.toDF(*slots, "_sign").groupBy(slots).agg(F.sum("_sign").alias("_surplus"))
+    return netted.selectExpr(
+        "zeroifnull(sum(_surplus)) AS row_count_difference",
+        "zeroifnull(sum(greatest(_surplus, 0))) AS only_in_left",
+        "zeroifnull(sum(greatest(-_surplus, 0))) AS only_in_right",
+        "zeroifnull(sum(abs(_surplus))) AS mismatched_rows",
+    )
+
+
+def _differences_by_join(
+    left: DataFrame, right: DataFrame, fields: StructType, per: Names
+) -> DataFrame:
     row = F.struct(*[comparable(column(f.name), f.dataType).alias(f.name) for f in fields])
     left_counts = left.groupBy(*columns(per), row.alias("_row")).agg(F.count("*").alias("_left"))
     right_counts = right.groupBy(row.alias("_row")).agg(F.count("*").alias("_right"))

@@ -170,6 +170,26 @@ def test_bag_differences_agree_with_counters(frame, left, right):
     )
 
 
+def test_two_bags_are_compared_in_one_shuffle(spark, warehouse, frame):
+    left = warehouse["left"].store(frame(PAIRS, (1, "x"), (1, "x"), (None, None), (2, "")))
+    right = warehouse["right"].store(frame(PAIRS, (1, "x"), (None, None), (2, None)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = count_differences(left, right.select("b", "a"))
+        plan = final_plan(counts)
+    assert bag(counts) == bag([(1, 2, 1, 3)])
+    assert (plan.count("Exchange hashpartitioning"), plan.count("FileScan")) == (1, 2)
+    assert bag(count_differences(left.limit(0), right.limit(0))) == bag([(0, 0, 0, 0)])
+
+
+def test_bags_compare_maps_odd_numbers_and_wider_types_by_value(frame):
+    schema, nan = "_sign double, `a.b` map<string, int>", float("nan")
+    left = frame(schema, (nan, [("x", 1), ("y", None)]), (0.0, None), (None, []))
+    right = frame(schema, (nan, [("y", None), ("x", 1)]), (-0.0, None), (None, None))
+    assert bag(count_differences(left, right)) == bag([(0, 1, 1, 2)])
+    narrow, wide = frame("a int", (1,), (1,)), frame("a bigint", (1,), (2**32 + 1,))
+    assert bag(count_differences(narrow, wide)) == bag([(0, 1, 1, 2)])
+
+
 def test_unequal_columns_are_compared_only_if_named(frame):
     wide, narrow = frame("a int, b int", (1, 2)), frame("A int", (1,))
     for left, right in ((wide, narrow), (narrow, wide)):
